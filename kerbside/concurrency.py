@@ -1,0 +1,23 @@
+"""Submit independent Spark actions together, so that one's tail does not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Run the actions in the caller's job group and return their results in order.
+
+    The first failure is raised once the running actions have ended; those not yet started are dropped.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,0 +1,91 @@
+"""Row numbers and successors for groups that are too large to sort in one task."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbside.functions.clock import period_number
+from kerbside.operators.skew import heavy_keys
+
+SLICE_SECONDS = 1800
+COPIES_PER_CHUNK = 10_000
+
+
+def total_before(value: Column | str, window: Window) -> Column:
+    """Sum over the earlier rows of an ordered window; 0 for its first row."""
+    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def number_rows(rows: DataFrame, blocks: list[str], order: list[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1, by their non-null ``blocks`` columns and then by ``order``.
+
+    Blocks are sorted in parallel; only their sizes, one row per block, are added up in sequence.
+    """
+    sizes = rows.groupBy(*blocks).count()
+    offsets = sizes.select(*blocks, total_before("count", Window.orderBy(*blocks)).alias("offset"))
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*blocks).orderBy(*order)))
+    return numbered.join(offsets, blocks).select(*rows.columns, (F.col("offset") + F.col(name)).alias(name))
+
+
+def with_successor(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """Add each row's position ``seq`` within its key, from 1, and the struct ``next`` of the row after it.
+
+    Rows are ordered by ``time`` and then by their other columns from left to right, nulls last. Key and
+    time must not be null. Ordinary keys take one window; heavy keys are cut into slices of time.
+    """
+    order = [time, *(name for name in rows.columns if name not in (key, time))]
+    heavy = heavy_keys(rows, [key])
+    in_key = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, order))
+    ordinary = rows.join(heavy, key, "anti").withColumns(
+        {"seq": F.row_number().over(in_key).cast("long"), "next": F.lead(F.struct(*order)).over(in_key)}
+    )
+    runs = _link_slices(rows.join(heavy, key, "semi"), key, order)
+    return ordinary.unionByName(_expand_runs(runs, key, order))
+
+
+def _link_slices(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per run of identical rows, with its ``copies``, the rows ``before`` it and the row ``after``.
+
+    Copies are merged before the shuffle, because no slicing by time would spread them. Each slice is then
+    sorted alone and learns its offset and its neighbour's first row from a table of one row per slice.
+    """
+    runs = (
+        rows.groupBy(key, *order)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("slice", period_number(F.col(order[0]), SLICE_SECONDS))
+    )
+    row = F.struct(*order)
+    nulls_last = F.struct(*(F.struct(F.isnull(name), name) for name in order))
+    across_slices = Window.partitionBy(key).orderBy("slice")
+    slices = (
+        runs.groupBy(key, "slice")
+        .agg(F.sum("copies").alias("size"), F.min_by(row, nulls_last).alias("head"))
+        .select(
+            key,
+            "slice",
+            total_before("size", across_slices).alias("offset"),
+            F.lead("head").over(across_slices).alias("next_head"),
+        )
+    )
+    in_slice = Window.partitionBy(key, "slice").orderBy(*map(F.asc_nulls_last, order))
+    return (
+        runs.withColumns({"before": total_before("copies", in_slice), "after": F.lead(row).over(in_slice)})
+        .join(slices, [key, "slice"])
+        .withColumns({"before": F.col("offset") + F.col("before"), "after": F.coalesce("after", "next_head")})
+        .select(key, *order, "copies", "before", "after")
+    )
+
+
+def _expand_runs(runs: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Turn runs back into rows, in chunks that are dealt out so that no task expands a huge run alone."""
+    copies, first, copy = F.col("copies"), F.col("first_copy"), F.col("copy")
+    return (
+        runs.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
+        .repartition(key, "before", "first_copy")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + (COPIES_PER_CHUNK - 1), copies))))
+        .select(
+            key,
+            *order,
+            (F.col("before") + copy).alias("seq"),
+            F.when(copy < copies, F.struct(*order)).otherwise(F.col("after")).alias("next"),
+        )
+    )

@@ -1,0 +1,66 @@
+"""Joins that stay balanced when one key, such as a garage's shared licence, holds much of a table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Session settings, with their defaults.
+BROADCAST_LIMIT = "spark.kerbside.broadcastLimitBytes"
+HEAVY_KEY_ROWS = "spark.kerbside.heavyKeyRows"
+_DEFAULTS = {BROADCAST_LIMIT: 128 * 1024 * 1024, HEAVY_KEY_ROWS: 5000}
+
+# Bounds what is broadcast about heavy keys. Any key outside the heaviest N holds under 1/N of the rows, and
+# takes the ordinary path with the same result.
+MAX_HEAVY_KEYS = 10_000
+
+_BYTES_PER_HASH = 64
+
+
+def _setting(frame: DataFrame, name: str) -> int:
+    return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
+def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
+    return size_bytes <= _setting(frame, BROADCAST_LIMIT)
+
+
+def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
+    """Hint a broadcast if the measured size allows one, and otherwise ask for a shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame, size_bytes) else frame.hint("merge")
+
+
+def heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that are too frequent to leave to one task, ready to be broadcast."""
+    counts = rows.groupBy(*keys).count().where(F.col("count") > _setting(rows, HEAVY_KEY_ROWS))
+    return F.broadcast(counts.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS).select(*keys))
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], lookup_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join to a lookup table that has one row per key and takes at most ``lookup_bytes``.
+
+    A small lookup is broadcast. Of a large one only the rows for the heaviest keys are, so that those
+    facts stay where they are, and the rest is joined by a shuffle that has no skew left.
+    """
+    if fits_broadcast(lookup, lookup_bytes) or facts.isStreaming:
+        return facts.join(broadcast_if_small(lookup, lookup_bytes), keys, how)
+    heavy = heavy_keys(facts, keys)
+    in_place = facts.join(heavy, keys, "semi").join(F.broadcast(lookup.join(heavy, keys, "semi")), keys, how)
+    shuffled = facts.dropna(subset=keys).join(heavy, keys, "anti").join(lookup.hint("merge"), keys, how)
+    joined = in_place.unionByName(shuffled)
+    if how == "inner":
+        return joined
+    keyless = facts.where(F.array_contains(F.array(*(F.isnull(key) for key in keys)), True))
+    return joined.unionByName(keyless, allowMissingColumns=True)
+
+
+def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int) -> DataFrame:
+    """A superset of the stored rows that share their key with a batch, found without shuffling them.
+
+    If the hashes of the batch's keys are too many to broadcast, all stored rows are returned; the batch is
+    then of a size that makes shuffling them worthwhile.
+    """
+    if not fits_broadcast(stored, batch_rows * _BYTES_PER_HASH):
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("key_hash")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "semi")

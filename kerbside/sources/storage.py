@@ -1,0 +1,143 @@
+"""Paths on any Hadoop file system, and scratch space that every executor can reach."""
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def join_path(root: str, *parts: str) -> str:
+    return "/".join([str(root).rstrip("/"), *parts])
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.create(location).close()
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file of one line, which appears whole or not at all."""
+    system, draft = _locate(spark, f"{path}.draft")
+    stream = system.create(draft)
+    try:
+        stream.write(line.encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
+
+
+def finished_at(spark: SparkSession, folder: str) -> int | None:
+    """When Spark committed its write to the folder, in epoch milliseconds; None if it never did."""
+    system, marker = _locate(spark, join_path(folder, SUCCESS_MARKER))
+    return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
+
+
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def data_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that Spark reads for a pattern: those it matches, and those in the folders it matches."""
+    system, location = _locate(spark, pattern)
+    files = []
+    for match in system.globStatus(location) or []:
+        members = system.listStatus(match.getPath()) if match.isDirectory() else [match]
+        files += [member.getPath().toString() for member in members if member.isFile()]
+    return sorted(file for file in files if not file.rpartition("/")[2].startswith(("_", ".")))
+
+
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a plain or compressed UTF-8 file; None if the file is empty."""
+    system, location = _locate(spark, file)
+    jvm = spark._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet. The cluster's retention policy clears it."""
+    application = f"kerbside-{spark.sparkContext.applicationId}"
+    return join_path(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared folder. Unlike ``pin`` it keeps partitions and row order."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
+class Pinned(NamedTuple):
+    """An intermediate result read back from shared storage, with its row count and size in memory."""
+
+    frame: DataFrame
+    rows: int
+    size_bytes: int
+
+
+def _size_in_memory(value: Column, kind: DataType) -> Column:
+    """A generous estimate of the bytes that a value takes in a broadcast row."""
+    if isinstance(kind, StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+    if isinstance(kind, ArrayType):
+        header = F.lit(32).cast("long")
+        size = F.aggregate(value, header, lambda total, item: total + _size_in_memory(item, kind.elementType))
+        return F.coalesce(size, header)
+    if isinstance(kind, StructType):
+        varying = [f for f in kind if isinstance(f.dataType, (StringType, ArrayType, StructType))]
+        return sum((_size_in_memory(value[f.name], f.dataType) for f in varying), F.lit(16 + 8 * len(kind)))
+    return F.lit(8)
+
+
+def write_observed(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict:
+    """Write a Parquet folder, replacing it, and return aggregates of its rows without a second pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    writer = observed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return observation.get
+
+
+def pin(frame: DataFrame, purpose: str) -> Pinned:
+    """Compute a result once and cut its lineage, in a way that survives the loss of executors."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, purpose)
+    size = F.sum(_size_in_memory(F.struct(*frame.columns), frame.schema))
+    measured = write_observed(frame, path, rows=F.count("*"), size=size)
+    return Pinned(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured["size"] or 0)
