@@ -1 +1,5 @@
-"""Column expressions: parsing, wall-clock time, ride measures and planar geometry."""
+"""Column expressions: parsing, wall-clock time, ride measures and planar geometry.
+
+Long formulas are written as Spark SQL over column names. Every operator on a ``Column`` costs several calls
+into the JVM, which for the geometry would add seconds to each job before it starts.
+"""

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 KM_PER_MILE = 1.60934
 EARTH_RADIUS_KM = 6378.137
 
-Position = tuple[Column | str, Column | str]
-
 
 def miles_to_km(miles: Column) -> Column:
     return miles * KM_PER_MILE
@@ -21,12 +19,12 @@ def speed_kmh(km: Column, seconds: Column) -> Column:
     return F.when(seconds == 0, km * math.inf).otherwise(km / seconds * 3600)
 
 
-def great_circle_km(start: Position, end: Position) -> Column:
-    """Haversine distance between two (longitude, latitude) positions in degrees."""
-    lon1, lat1, lon2, lat2 = (F.radians(degrees) for degrees in (*start, *end))
-    haversine = F.sin((lat2 - lat1) / 2) ** 2 + F.cos(lat1) * F.cos(lat2) * F.sin((lon2 - lon1) / 2) ** 2
+def great_circle_km(start: tuple[str, str], end: tuple[str, str]) -> Column:
+    """Haversine distance between two points, each named by its longitude and latitude columns."""
+    lon1, lat1, lon2, lat2 = (f"radians({degrees})" for degrees in (*start, *end))
+    haversine = f"pow(sin(({lat2} - {lat1}) / 2), 2) + cos({lat1}) * cos({lat2}) * pow(sin(({lon2} - {lon1}) / 2), 2)"
     # Rounding can push the haversine just outside [0, 1] for opposite or out-of-range positions.
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * atan2(sqrt(abs({haversine})), sqrt(abs(1 - ({haversine}))))")
 
 
 def bin_index(column: str, width: float) -> Column:

@@ -13,29 +13,30 @@ _FRACTION_ONLY = r"\A *[+-]?\.\d+ *\z"
 _DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_text(text: Column) -> Column:
+def parse_text(column: str) -> Column:
     """The text unchanged, or null if it is empty."""
-    return F.when(text != "", text)
+    return F.expr(f"CASE WHEN {column} <> '' THEN {column} END")
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(column: str) -> Column:
     """ASCII digits with an optional sign, decimal point and exponent, between optional spaces."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_DECIMAL}' THEN try_cast({column} AS DOUBLE) END")
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(column: str) -> Column:
     """A 32-bit whole number. A fraction is cut off, so ``1.9`` is 1."""
-    whole = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(_WHOLE_AND_FRACTION), whole).when(text.rlike(_FRACTION_ONLY), 0)
+    return F.expr(f"""CASE
+        WHEN {column} RLIKE r'{_WHOLE_AND_FRACTION}' THEN try_cast(substring_index({column}, '.', 1) AS INT)
+        WHEN {column} RLIKE r'{_FRACTION_ONLY}' THEN 0 END""")
 
 
-def parse_time(text: Column) -> Column:
+def parse_time(column: str) -> Column:
     """A real wall-clock time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(text.rlike(_DATE_AND_TIME), text.try_cast("timestamp_ntz"))
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_DATE_AND_TIME}' THEN try_cast({column} AS TIMESTAMP_NTZ) END")
 
 
 _PARSERS = {TEXT: parse_text, DOUBLE: parse_double, INT: parse_int, TIME: parse_time}
 
 
-def parse(text: Column, kind: DataType) -> Column:
-    return _PARSERS[kind](text)
+def parse(column: str, kind: DataType) -> Column:
+    return _PARSERS[kind](column)

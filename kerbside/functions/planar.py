@@ -1,120 +1,107 @@
-"""Planar geometry as column expressions. Units are degrees; x is longitude.
+"""Planar geometry as Spark SQL expressions. Units are degrees; x is longitude.
 
 Shapes are nested arrays: polygon, ring, vertex, [x, y]. A polygon's first ring is its shell, the others are
 holes, and every ring ends where it starts.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 POLYGONS_TYPE = "array<array<array<array<double>>>>"
 SEGMENT_COLUMNS = ("x1", "y1", "x2", "y2")
 
 
-class Point(NamedTuple):
-    x: Column
-    y: Column
+def double(value: float) -> str:
+    """A literal that SQL will not take for a decimal."""
+    return f"({float(value)!r}D)"
+
+
+def clamp_fraction(fraction: str) -> str:
+    """The fraction held to [0, 1]; null becomes 0."""
+    return f"least(greatest({fraction}, 0D), 1D)"
 
-    @classmethod
-    def of(cls, x: str, y: str) -> "Point":
-        return cls(F.col(x), F.col(y))
+
+class Point(NamedTuple):
+    x: str
+    y: str
 
 
-@dataclass(eq=False)
-class Segment:
+class Segment(NamedTuple):
     """A directed straight segment. Positions along it are fractions, 0 at the start and 1 at the end."""
 
     start: Point
     end: Point
 
     @classmethod
-    def of(cls, struct: Column | None = None) -> "Segment":
+    def of(cls, struct: str | None = None) -> "Segment":
         """The segment in the fields ``x1, y1, x2, y2`` of a struct, or in the columns of those names."""
-        x1, y1, x2, y2 = (F.col(name) if struct is None else struct[name] for name in SEGMENT_COLUMNS)
+        x1, y1, x2, y2 = (f"{struct}.{name}" if struct else name for name in SEGMENT_COLUMNS)
         return cls(Point(x1, y1), Point(x2, y2))
 
-    @cached_property
-    def dx(self) -> Column:
-        return self.end.x - self.start.x
+    def offset(self, point: Point) -> Point:
+        """The point relative to the start. Subtracting first keeps the precision of nearby coordinates."""
+        return Point(f"({point.x} - {self.start.x})", f"({point.y} - {self.start.y})")
 
-    @cached_property
-    def dy(self) -> Column:
-        return self.end.y - self.start.y
+    @property
+    def step(self) -> Point:
+        return self.offset(self.end)
 
-    @cached_property
-    def extent(self) -> Column:
+    @property
+    def extent(self) -> str:
         """Width plus height: an upper bound on the length that needs no square root."""
-        return F.abs(self.dx) + F.abs(self.dy)
+        return f"(abs{self.step.x} + abs{self.step.y})"
 
-    def at(self, fraction: Column) -> Point:
-        return Point(self.start.x + fraction * self.dx, self.start.y + fraction * self.dy)
+    def at(self, fraction: str) -> Point:
+        return Point(*(f"({start} + {fraction} * {step})" for start, step in zip(self.start, self.step)))
 
-    def side(self, point: Point) -> Column:
+    def side(self, point: Point) -> str:
         """The point's distance from the segment's line times the segment's length; positive on the left."""
-        return self.dx * (point.y - self.start.y) - self.dy * (point.x - self.start.x)
+        x, y = self.offset(point)
+        return f"({self.step.x} * {y} - {self.step.y} * {x})"
+
+    def dot(self, direction: Point) -> str:
+        return f"({self.step.x} * {direction.x} + {self.step.y} * {direction.y})"
 
-    def nearest_fraction(self, point: Point) -> Column:
-        along = (point.x - self.start.x) * self.dx + (point.y - self.start.y) * self.dy
-        return clamp_fraction(F.try_divide(along, self.dx * self.dx + self.dy * self.dy))
+    def nearest_fraction(self, point: Point) -> str:
+        return clamp_fraction(f"try_divide({self.dot(self.offset(point))}, {self.dot(self.step)})")
 
-    def distance(self, point: Point) -> Column:
-        fraction = self.nearest_fraction(point)
-        return F.hypot(
-            point.x - self.start.x - fraction * self.dx, point.y - self.start.y - fraction * self.dy
-        )
+    def distance(self, point: Point) -> str:
+        (x, y), fraction = self.offset(point), self.nearest_fraction(point)
+        return f"hypot({x} - {fraction} * {self.step.x}, {y} - {fraction} * {self.step.y})"
 
-    def touches(self, point: Point, tolerance: float) -> Column:
+    def touches(self, point: Point, tolerance: float) -> str:
         """Whether the point is within the tolerance. The cheap test against the line settles most points."""
-        near_line = F.abs(self.side(point)) <= self.extent * tolerance
-        return near_line & (self.distance(point) <= tolerance)
+        limit = double(tolerance)
+        return f"(abs{self.side(point)} <= {self.extent} * {limit} AND {self.distance(point)} <= {limit})"
 
 
-def clamp_fraction(fraction: Column) -> Column:
-    """The fraction held to [0, 1]; null becomes 0."""
-    return F.least(F.greatest(fraction, F.lit(0.0)), F.lit(1.0))
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0D, (total, term) -> total + term)"
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _for_edges(ring: str, formula: str) -> str:
+    """The formula over each pair ``a``, ``b`` of consecutive vertices."""
+    return f"zip_with(slice({ring}, 1, size({ring}) - 1), slice({ring}, 2, size({ring})), (a, b) -> {formula})"
 
 
-def ring_edges(ring: Column) -> Column:
-    """The ring's consecutive vertices as an array of ``x1, y1, x2, y2`` structs."""
-    edges = F.size(ring) - 1
-    return F.zip_with(
-        F.slice(ring, 1, edges),
-        F.slice(ring, 2, edges),
-        lambda a, b: F.struct(a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2")),
-    )
+def ring_edges(ring: str) -> str:
+    return _for_edges(ring, "struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2)")
 
 
-def signed_ring_area(ring: Column) -> Column:
+def signed_ring_area(ring: str) -> str:
     """Positive for a counter-clockwise ring. Heights count from the first vertex to keep their precision."""
-    base = ring[0][1]
-    return _total(
-        F.transform(ring_edges(ring), lambda e: (e.x1 - e.x2) * ((e.y1 - base) + (e.y2 - base)) / 2)
-    )
+    return _total(_for_edges(ring, f"(a[0] - b[0]) * ((a[1] - {ring}[0][1]) + (b[1] - {ring}[0][1])) / 2"))
 
 
-def polygon_area(polygons: Column) -> Column:
+def polygon_area(polygons: str) -> str:
     """Area of the shells minus that of the holes, in square degrees, whichever way the rings run."""
-
-    def covered(ring: Column, ring_no: Column) -> Column:
-        return F.abs(signed_ring_area(ring)) * F.when(ring_no == 0, 1).otherwise(-1)
-
-    return _total(F.flatten(F.transform(polygons, lambda rings: F.transform(rings, covered))))
+    covered = f"(ring, ring_no) -> abs({signed_ring_area('ring')}) * IF(ring_no = 0, 1, -1)"
+    return _total(f"flatten(transform({polygons}, rings -> transform(rings, {covered})))")
 
 
-def polygon_bounds(polygons: Column) -> dict[str, Column]:
-    vertices = F.flatten(F.flatten(polygons))
-    xs, ys = F.transform(vertices, lambda v: v[0]), F.transform(vertices, lambda v: v[1])
+def polygon_bounds(polygons: str) -> dict[str, str]:
+    """``xmin, ymin, xmax, ymax`` of all vertices."""
     return {
-        "xmin": F.array_min(xs),
-        "ymin": F.array_min(ys),
-        "xmax": F.array_max(xs),
-        "ymax": F.array_max(ys),
+        f"{axis}{end}": f"array_{end}(transform(flatten(flatten({polygons})), vertex -> vertex[{number}]))"
+        for end in ("min", "max")
+        for number, axis in enumerate("xy")
     }

@@ -44,8 +44,9 @@ class RideTypes:
         types = cls([mean or 0.0 for mean in means], [scale or 0.0 for scale in scales], [[0.0] * len(MEASURES)])
         if not count:
             return types
-        positions = training_layout(moving.select(F.array(*types.position()).alias("features")), count)
-        fitted = KMeans(k=kinds, seed=SEED, maxIter=50, tol=0.01).fit(positions)
+        positions = training_layout(moving.select(types.position()).toDF(*MEASURES), count)
+        vectors = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(positions)
+        fitted = KMeans(k=kinds, seed=SEED, maxIter=50, tol=0.01).fit(vectors)
         types = replace(types, centres=[centre.tolist() for centre in fitted.clusterCenters()])
         lengths = moving.groupBy(types.cluster()).agg(F.avg("trip_distance_km")).collect()
         in_order = sorted(lengths, key=lambda row: (row[1], row[0]))
@@ -106,13 +107,13 @@ def compare_duration_models(rides: DataFrame, kinds: int = 5) -> DataFrame:
     )
     measures = []
     for approach in _APPROACHES:
-        measures += [F.avg(duration.squared_error(approach)), F.avg(F.abs(F.col(approach) - F.col("label")))]
+        measures += [duration.mean_squared_error(approach), f"avg(abs({approach} - label))"]
     return (
         predictions.unionByName(train.select(cluster), allowMissingColumns=True)
         .rollup("cluster")
         .agg(
             F.count_if(F.isnull("label")).alias("train_rides"),
             F.count("label").alias("test_rides"),
-            *(measure.alias(name) for measure, name in zip(measures, errors)),
+            *(F.expr(f"{measure} AS {name}") for measure, name in zip(measures, errors)),
         )
     )

@@ -11,18 +11,17 @@ from kerbside.schemas import FARE_ITEMS, RIDE_KEY, TEXT, TRIP_FIELDS
 
 def audit_fields(raw: DataFrame, fields: dict[str, DataType]) -> DataFrame:
     """Per month and typed field, how many texts are missing, unreadable and readable."""
-
-    def counts(name: str) -> Column:
-        filled, readable = F.count_if(F.col(name) != ""), F.count(parse(F.col(name), fields[name]))
-        return F.struct(
-            F.lit(name).alias("field"),
-            (F.count("*") - filled).alias("missing"),
-            (filled - readable).alias("unreadable"),
-            readable.alias("readable"),
-        )
-
-    per_field = F.array(*(counts(name) for name, kind in fields.items() if kind != TEXT))
-    return raw.groupBy("file_month").agg(per_field.alias("fields")).select("file_month", F.inline("fields"))
+    typed = {name: kind for name, kind in fields.items() if kind != TEXT}
+    counts = (
+        F.struct(F.lit(name), F.expr(f"count_if({name} <> '')"), F.count(parse(name, kind)))
+        for name, kind in typed.items()
+    )
+    return (
+        raw.groupBy("file_month")
+        .agg(F.count("*").alias("delivered"), F.array(*counts).alias("counts"))
+        .selectExpr("*", "inline_outer(counts) AS (field, filled, readable)")
+        .selectExpr("file_month", "field", "delivered - filled AS missing", "filled - readable AS unreadable", "readable")
+    )
 
 
 def audit_deliveries(raw: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def audit_deliveries(raw: DataFrame) -> DataFrame:
 
     Of identical rows, one in the earliest month is the original and the others count as repeated.
     """
-    pickup_month = F.month(parse_time(F.col("pickup_datetime")))
+    pickup_month = F.month(parse_time("pickup_datetime"))
     delivered = raw.groupBy("file_month").agg(
         F.count("*").alias("delivered"),
         F.count_if(pickup_month.isNull()).alias("undated"),

@@ -1,58 +1,50 @@
-"""Exact quantiles that neither hold a group's values in memory, as ``percentile`` does, nor sort them all."""
+"""Exact quantiles from counts. Unlike Spark's ``percentile`` they never hold a group's values in memory."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.ordering import total_before
 
-_BANDS_PER_DOUBLING = 4096
-# Lifts the logarithm of the smallest positive double above zero.
-_SMALLEST_EXPONENT = 1075
+# A number that never decreases with ``value`` and changes about every 0.02%. Adding 1075 lifts the logarithm
+# of the smallest positive double above zero.
+_BAND = "coalesce(floor(signum(value) * (log2(abs(value)) + 1075) * 4096), 0)"
 
 
-def _band(value: Column) -> Column:
-    """A number that never decreases with the value and changes about every 0.02%."""
-    magnitude = F.floor((F.log2(F.abs(value)) + _SMALLEST_EXPONENT) * _BANDS_PER_DOUBLING)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+def with_ranks(counts: DataFrame, keys: list[str], order: str = "value") -> DataFrame:
+    """To rows that each stand for ``size`` values, add how many come ``before`` and the key's ``total``."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns({"before": total_before("size", in_order), "total": F.sum("size").over(whole)})
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: list[str], value: str, quantiles: dict[str, float], weight: str | None = None
-) -> DataFrame:
-    """One row per non-null key with a column for each named quantile, interpolated linearly.
+def _holds_neighbours(share: float) -> list[str]:
+    """Whether a ranked row holds the value just below a quantile's position, and the one just above."""
+    return [f"{whole}((total - 1) * {share}D) - before BETWEEN 0 AND size - 1" for whole in ("floor", "ceil")]
 
-    Nulls are skipped, and a row counts ``weight`` times. A histogram over narrow bands shows which bands
-    hold the wanted ranks, and only the distinct values in those are sorted.
+
+def quantile(share: float) -> Column:
+    """The aggregate over ranked rows that gives a quantile of ``value``, interpolated linearly."""
+    low, high = (f"max(value) FILTER (WHERE {holds})" for holds in _holds_neighbours(share))
+    return F.expr(f"{low} + ({high} - {low}) * ((max(total) - 1) * {share}D % 1)")
+
+
+def exact_quantiles(rows: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """One row per non-null key with the named quantiles of ``value``, for any number of distinct values.
+
+    A histogram over narrow bands shows which bands hold the wanted ranks, and only those are sorted.
     """
     values = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("size"))
-        .withColumn("band", _band(F.col("value")))
-    )
-    in_group = Window.partitionBy(*keys)
-    ranks = {name: (F.col("total") - 1) * share for name, share in quantiles.items()}
-
-    def holds(rank: Column) -> Column:
-        return (F.col("before") <= rank) & (rank < F.col("before") + F.col("size"))
-
-    holds_any = F.array(*(holds(whole(rank)) for rank in ranks.values() for whole in (F.floor, F.ceil)))
-    wanted_bands = (
-        values.groupBy(*keys, "band")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("before", total_before("size", in_group.orderBy("band")))
-        .withColumn("total", F.sum("size").over(in_group))
-        .where(F.array_contains(holds_any, True))
-        .drop("size")
+        rows.where("value IS NOT NULL")
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias("size"))
+        .withColumn("band", F.expr(_BAND))
     )
+    bands = with_ranks(values.groupBy(*keys, "band").agg(F.sum("size").alias("size")), keys, "band")
+    wanted = bands.where(" OR ".join(test for q in quantiles.values() for test in _holds_neighbours(q)))
     in_band = Window.partitionBy(*keys, "band").orderBy("value")
-    candidates = values.join(wanted_bands, [*keys, "band"]).withColumn(
-        "before", F.col("before") + total_before("size", in_band)
+    return (
+        values.join(wanted.drop("size"), [*keys, "band"])
+        .withColumn("before", F.col("before") + total_before("size", in_band))
+        .groupBy(*keys)
+        .agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
     )
-
-    def interpolate(rank: Column) -> Column:
-        low, high = (F.max(F.when(holds(whole(rank)), F.col("value"))) for whole in (F.floor, F.ceil))
-        return F.when(low == high, low).otherwise(low + (high - low) * (rank - F.floor(rank)))
-
-    named = (interpolate(rank).alias(name) for name, rank in ranks.items())
-    return candidates.groupBy(*keys, "total").agg(*named).drop("total")

@@ -40,7 +40,7 @@ def leaderboards(totals: DataFrame, name: str, measures: Sequence[str], size: in
 def efficiency_outliers(driver_totals: DataFrame, spread: float = 1.5) -> DataFrame:
     """The drivers who earn more per second or per kilometre than Tukey's upper fence."""
     values = _by_metric(driver_totals, ["hack_license", F.col("count").alias("rides")], EFFICIENCIES)
-    quartiles = exact_quantiles(values, ["metric"], "value", {"q1": 0.25, "q3": 0.75})
+    quartiles = exact_quantiles(values, ["metric"], {"q1": 0.25, "q3": 0.75})
     fences = quartiles.select("metric", (F.col("q3") + spread * (F.col("q3") - F.col("q1"))).alias("fence"))
     # There is one fence per metric, so two rows are broadcast.
     flagged = values.join(F.broadcast(fences), "metric").where(F.col("value") - F.col("fence") > 1e-9)

@@ -20,7 +20,7 @@ TRIP_COLUMNS = [name for name in RIDE_COLUMNS if name in RIDE_KEY or name not in
 
 def parsed(fields: dict[str, DataType], names: Sequence[str]) -> list[Column]:
     """Those of the named columns that are raw fields, each parsed to its type."""
-    return [parse(F.col(name), fields[name]).alias(name) for name in names if name in fields]
+    return [parse(name, fields[name]).alias(name) for name in names if name in fields]
 
 
 def type_trips(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.measures import bin_index
 from kerbside.operators.cleaning import STANDARD_RATE
-from kerbside.operators.quantiles import exact_quantiles
+from kerbside.operators.quantiles import quantile, with_ranks
 
 # Groupings that are computed from a ride: calendar parts of its pickup, and (column, bin width) histograms.
 CALENDAR_KEYS = {"day_year": F.dayofyear, "day_week": F.dayofweek, "month": F.month, "hour": F.hour}
@@ -126,17 +126,17 @@ def high_standard_fares(rides: DataFrame, width: float = 5, above_bin: int = 10)
 def tip_rates(rides: DataFrame) -> DataFrame:
     """Tipping by normalised payment type and pickup hour, among the rides whose tip is known."""
     keys = ["payment", "hour"]
-    payment = F.coalesce(F.nullif(F.upper(F.trim("payment_type")), F.lit("")), F.lit("UNKNOWN"))
-    tip, count = F.col("tip_amount"), F.col("count")
     per_tip = (
-        rides.where(tip.isNotNull())
-        .groupBy("payment_type", grouping("hour"), tip)
-        .agg(F.count("*").alias("count"), F.sum("fare_amount").alias("fares"))
-        .withColumn("payment", payment)
+        rides.where("tip_amount IS NOT NULL")
+        .groupBy("payment_type", grouping("hour"), F.col("tip_amount").alias("value"))
+        .agg(F.count("*").alias("size"), F.sum("fare_amount").alias("fares"))
+        .withColumn("payment", F.expr("coalesce(nullif(upper(trim(payment_type)), ''), 'UNKNOWN')"))
     )
-    rates = per_tip.groupBy(*keys).agg(
-        F.sum(count).alias("rides"),
-        F.sum(F.when(tip > 0, count).otherwise(0)).alias("tipped_rides"),
-        F.try_divide(100 * F.sum(tip * count), F.sum("fares")).alias("tip_percent"),
+    # Tips come in cents, so a group has few distinct values to rank, however many rides it has.
+    ranked = with_ranks(per_tip, keys)
+    return ranked.groupBy(*keys).agg(
+        F.sum("size").alias("rides"),
+        F.expr("sum(IF(value > 0, size, 0)) AS tipped_rides"),
+        F.expr("try_divide(100 * sum(value * size), sum(fares)) AS tip_percent"),
+        quantile(0.5).alias("median_tip"),
     )
-    return rates.join(exact_quantiles(per_tip, keys, "tip_amount", {"median_tip": 0.5}, "count"), keys)

@@ -74,8 +74,9 @@ def geojson_export(spark: SparkSession, data_dir: str, root: str | None = None)
         return read(spark, path).select(F.lit(form).alias("form"), "feature_no", "id", "properties", "geometry")
 
     exported = run_together(spark, (partial(export, form) for form in _EXPORT_FORMS))
-    return as_districts(reduce(DataFrame.unionByName, exported)).select(
-        "form", F.col("feature_no").cast("int").alias("position"), "feature_id", "kind", "name", "polygons"
+    # A form has either many features or, as a GeometryCollection, one feature with many members.
+    return as_districts(reduce(DataFrame.unionByName, exported)).selectExpr(
+        "form", "int(feature_no + member_no) AS position", "feature_id", "kind", "name", "polygons"
     )
 
 

@@ -199,6 +199,9 @@ def _relations(left: str, right: str) -> str:
         SELECT {ids}, IF(side = 0, ax, x - (by_ - ay) * {step}) AS x, IF(side = 0, ay, y + (bx - ax) * {step}) AS y
         FROM ({_piece_middles(edges, other)}), (VALUES (-1), (0), (1)) sides(side)"""
 
+    def exceeds(a: str, b: str) -> str:
+        return " OR ".join(f"{a}.{axis}min < {b}.{axis}min OR {a}.{axis}max > {b}.{axis}max" for axis in "xy")
+
     def tested(zones: str, zone: str) -> str:
         return located(f"(SELECT x, y, {zone} AS zone_id FROM probes)", zones, per_zone=True)
 
@@ -213,13 +216,17 @@ def _relations(left: str, right: str) -> str:
         FROM probes p
         LEFT JOIN ({tested(left, "left_id")}) l ON l.x = p.x AND l.y = p.y AND l.zone_id = left_id
         LEFT JOIN ({tested(right, "right_id")}) r ON r.x = p.x AND r.y = p.y AND r.zone_id = right_id
+    ), found AS (
+        SELECT left_id, right_id, count(*) FILTER (in_left AND in_right) > 0 AS interiors_meet,
+               count(*) FILTER ((in_left AND NOT on_right) OR {exceeds("l", "r")}) > 0 AS left_out,
+               count(*) FILTER ((in_right AND NOT on_left) OR {exceeds("r", "l")}) > 0 AS right_out
+        FROM sides JOIN {left}_zones l ON l.zone_id = left_id JOIN {right}_zones r ON r.zone_id = right_id
+        GROUP BY 1, 2 HAVING bool_or(on_left AND on_right)
     )
-    SELECT left_id, right_id, CASE
-        WHEN count(*) FILTER (in_left AND in_right) = 0 THEN 'touches'
-        WHEN count(*) FILTER ((in_left AND NOT on_right) OR (in_right AND NOT on_left)) = 0 THEN 'equals'
-        WHEN count(*) FILTER (in_left AND NOT on_right) = 0 THEN 'within'
-        WHEN count(*) FILTER (in_right AND NOT on_left) = 0 THEN 'contains' ELSE 'overlaps' END AS relation
-    FROM sides GROUP BY 1, 2 HAVING bool_or(on_left AND on_right)"""
+    SELECT left_id, right_id,
+           CASE WHEN NOT interiors_meet THEN 'touches' WHEN left_out AND right_out THEN 'overlaps'
+                WHEN left_out THEN 'contains' WHEN right_out THEN 'within' ELSE 'equals' END AS relation
+    FROM found"""
 
 
 DISTRICT_OVERLAPS = f"""

@@ -11,85 +11,56 @@ from kerbside.functions.planar import POLYGONS_TYPE
 from kerbside.operators.ordering import number_rows
 
 _RINGS_TYPE = "array<array<array<double>>>"
-_POLYGONAL = ["Polygon", "MultiPolygon"]
+_LIST = "array<variant>"
 
 
-def member(value: Column | str, name: str, kind: str = "variant") -> Column:
-    """A member of a JSON object; null if it is absent, is JSON null or cannot be read as ``kind``."""
-    found = F.try_variant_get(value, f'$["{name}"]', kind)
-    return F.when(~F.is_variant_null(found), found) if kind == "variant" else found
+def _member(value: str, name: str, kind: str = "variant") -> str:
+    """A member of a JSON object; null if it is absent or cannot be read as ``kind``."""
+    return f"try_variant_get({value}, '$.{name}', '{kind}')"
 
 
-def has_integer(properties: Column | str, name: str) -> Column:
-    return F.schema_of_variant(member(properties, name)).eqNullSafe("BIGINT")
+def _type_of(value: str) -> str:
+    return _member(value, "type", "string")
 
 
-def has_text(properties: Column | str, name: str) -> Column:
-    return F.schema_of_variant(member(properties, name)).eqNullSafe("STRING")
+def _has_property(name: str, json_type: str) -> str:
+    return f"schema_of_variant({_member('properties', name)}) <=> '{json_type}'"
 
 
 def integer_property(name: str) -> Column:
     """A feature's property if it is a JSON integer, otherwise null."""
-    return F.when(has_integer("properties", name), member("properties", name, "int"))
+    return F.expr(f"IF({_has_property(name, 'BIGINT')}, {_member('properties', name, 'int')}, NULL)")
 
 
 def text_property(name: str) -> Column:
     """A feature's property if it is a JSON string, otherwise null."""
-    return F.when(has_text("properties", name), member("properties", name, "string"))
+    return F.expr(f"IF({_has_property(name, 'STRING')}, {_member('properties', name, 'string')}, NULL)")
 
 
-def _parse(text: Column) -> Column:
-    """The JSON value, or null if the text is anything more or less than one value."""
-    # Spark stops reading after the first value. Inside an array it has to read on to the closing marker.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.transform(
-        F.array(values), lambda v: F.when((F.size(v) == 2) & (v[1].cast("string") == "end"), v[0])
-    )[0]
-
-
-def _features_of(document: Column) -> Column:
-    """The document's features as structs ``id, properties, geometry``; null if it is not GeoJSON."""
-
-    def parts(feature: Column) -> Column:
-        return F.struct(*(member(feature, name).alias(name) for name in ("id", "properties", "geometry")))
-
-    nothing = F.lit(None).cast("variant")
-    bare_geometry = F.struct(nothing.alias("id"), nothing.alias("properties"), document.alias("geometry"))
-    kind = member(document, "type", "string")
-    return (
-        F.when(kind == "FeatureCollection", F.transform(member(document, "features", "array<variant>"), parts))
-        .when(kind == "Feature", F.array(parts(document)))
-        .when(kind == "GeometryCollection", F.array(bare_geometry))
-    )
-
-
-def _members_of(geometry: Column) -> Column:
-    """The direct members of a GeometryCollection, or any other geometry as its own only member."""
-    is_collection = member(geometry, "type", "string") == "GeometryCollection"
-    members = F.when(is_collection, member(geometry, "geometries", "array<variant>"))
-    return F.when(geometry.isNotNull(), F.coalesce(members, F.array(geometry)))
-
-
-def _polygons_of(geometry: Column) -> Column:
-    kind = member(geometry, "type", "string")
-    return F.when(kind == "Polygon", F.array(member(geometry, "coordinates", _RINGS_TYPE))).when(
-        kind == "MultiPolygon", member(geometry, "coordinates", POLYGONS_TYPE)
-    )
-
-
-def _is_polygonal(geometry: Column) -> Column:
-    return F.coalesce(member(geometry, "type", "string").isin(_POLYGONAL), F.lit(False))
-
-
-def _rings_are_sound(polygons: Column) -> Column:
+def _rings_are_sound(polygons: str) -> str:
     """Whether every ring has at least four positions, each with x and y, and ends where it starts."""
-
-    def sound(ring: Column) -> Column:
-        complete = F.forall(ring, lambda position: (F.get(position, 0) + F.get(position, 1)).isNotNull())
-        return (F.size(ring) >= 4) & (F.get(ring, 0) == F.get(ring, F.size(ring) - 1)) & complete
-
-    return F.coalesce(F.forall(F.flatten(polygons), sound), F.lit(False))
+    return f"""(forall(flatten({polygons}), ring ->
+        size(ring) >= 4 AND get(ring, 0) = get(ring, size(ring) - 1)
+        AND forall(ring, vertex -> get(vertex, 0) + get(vertex, 1) IS NOT NULL)) IS TRUE)"""
+
+
+# The direct members of a GeometryCollection, or any other ``geometry`` as its own only member.
+_SHAPES = f"""CASE
+    WHEN {_type_of("geometry")} = 'GeometryCollection'
+        THEN coalesce({_member("geometry", "geometries", _LIST)}, array(geometry))
+    WHEN geometry IS NOT NULL THEN array(geometry) END"""
+_IS_POLYGONAL = f"({_type_of('shape')} IN ('Polygon', 'MultiPolygon')) IS TRUE"
+_POLYGONS = f"""CASE {_type_of("shape")}
+    WHEN 'Polygon' THEN array({_member("shape", "coordinates", _RINGS_TYPE)})
+    WHEN 'MultiPolygon' THEN {_member("shape", "coordinates", POLYGONS_TYPE)} END"""
+
+_BOUNDARY_PROBLEMS = {
+    "missing_code": f"NOT {_has_property('boroughCode', 'BIGINT')}",
+    "missing_borough": f"NOT {_has_property('borough', 'STRING')}",
+    "missing_geometry": "geometry IS NULL",
+    "not_polygonal": f"exists({_SHAPES}, shape -> NOT {_IS_POLYGONAL})",
+    "bad_ring": f"exists({_SHAPES}, shape -> {_IS_POLYGONAL} AND NOT {_rings_are_sound(_POLYGONS)})",
+}
 
 
 def explode_features(documents: DataFrame, content: str, position: str = "feature_no") -> DataFrame:
@@ -98,15 +69,31 @@ def explode_features(documents: DataFrame, content: str, position: str = "featur
     A document is a FeatureCollection, a Feature, or a GeometryCollection, which counts as one feature without
     id or properties. Anything else gives one row at position -1 with nothing in it.
     """
-    carried = [name for name in documents.columns if name != content]
-    # Generating the document, where projecting it would do, makes Spark parse it exactly once.
+    carried = documents.drop(content).columns
+    # Spark ignores whatever follows the first JSON value. Inside an array it must read on to the end marker.
+    wrapped = f"""try_variant_get(try_parse_json('[' || {content} || ',"end"]'), '$', '{_LIST}')"""
+    document = "IF(size(parsed) = 2 AND string(get(parsed, 1)) = 'end', get(parsed, 0), NULL)"
+    features = f"""CASE
+        WHEN kind = 'FeatureCollection' THEN {_member("document", "features", _LIST)}
+        WHEN kind IN ('Feature', 'GeometryCollection') THEN array(document) END"""
+
+    def part(name: str, of_bare_geometry: str) -> str:
+        value = _member("feature", name)
+        return f"""CASE WHEN kind = 'GeometryCollection' THEN {of_bare_geometry}
+            WHEN NOT is_variant_null({value}) THEN {value} END AS {name}"""
+
+    # Generating the parsed text, where projecting it would do, makes Spark parse it exactly once.
     return (
-        documents.select(*carried, F.explode(F.array(_parse(F.col(content)))).alias("document"))
-        .select(*carried, F.explode(F.array(_features_of(F.col("document")))).alias("features"))
-        .withColumn("unreadable", F.isnull("features"))
-        .select(*carried, "unreadable", F.posexplode_outer("features").alias(position, "parts"))
-        .where(F.col("unreadable") | F.col(position).isNotNull())
-        .select(*carried, F.coalesce(position, F.lit(-1)).alias(position), "parts.*")
+        documents.selectExpr(*carried, f"explode(array({wrapped})) AS parsed")
+        .selectExpr(*carried, f"{document} AS document", f"{_type_of('document')} AS kind", f"{features} AS features")
+        .selectExpr("*", "features IS NULL AS unreadable")
+        .selectExpr("*", "posexplode_outer(features) AS (number, feature)")
+        .where("unreadable OR number IS NOT NULL")
+        .selectExpr(
+            *carried,
+            f"coalesce(number, -1) AS {position}",
+            *(part("id", "NULL"), part("properties", "NULL"), part("geometry", "feature")),
+        )
     )
 
 
@@ -116,50 +103,33 @@ def explode_shapes(features: DataFrame, keep_unusable: bool = False) -> DataFram
     Members that are not a Polygon or MultiPolygon with sound rings are skipped, or with ``keep_unusable``
     kept with null ``polygons``, as is a feature without geometry.
     """
-    carried = [name for name in features.columns if name != "geometry"]
-    shape, polygons = F.col("shape"), F.col("polygons")
-    shapes = features.select(
-        *carried, F.posexplode_outer(_members_of(F.col("geometry"))).alias("member_no", "shape")
-    ).select(
-        *carried,
-        "member_no",
-        member(shape, "type", "string").alias("geometry_type"),
-        F.explode(F.array(_polygons_of(shape))).alias("polygons"),
+    shapes = (
+        features.selectExpr("*", f"posexplode_outer({_SHAPES}) AS (member_no, shape)")
+        .selectExpr("*", f"{_type_of('shape')} AS geometry_type", f"explode(array({_POLYGONS})) AS polygons")
+        .drop("geometry", "shape")
     )
-    if keep_unusable:
-        return shapes.withColumn("polygons", F.when(_rings_are_sound(polygons), polygons))
-    return shapes.where(_rings_are_sound(polygons))
+    sound = _rings_are_sound("polygons")
+    return shapes.withColumn("polygons", F.expr(f"IF({sound}, polygons, NULL)")) if keep_unusable else shapes.where(sound)
 
 
 def boundary_problems(features: DataFrame) -> DataFrame:
     """Replace each feature's parts by one row per ``problem`` that makes it useless as a borough boundary."""
-    members = _members_of(F.col("geometry"))
-    checks = {
-        "missing_code": ~has_integer("properties", "boroughCode"),
-        "missing_borough": ~has_text("properties", "borough"),
-        "missing_geometry": F.isnull("geometry"),
-        "not_polygonal": F.exists(members, lambda shape: ~_is_polygonal(shape)),
-        "bad_ring": F.exists(members, lambda s: _is_polygonal(s) & ~_rings_are_sound(_polygons_of(s))),
-    }
-    found = F.array_compact(F.array(*(F.when(failed, problem) for problem, failed in checks.items())))
-    problems = F.when(F.col("feature_no") < 0, F.lit(["unreadable_file"])).otherwise(found)
-    return features.withColumn("problem", F.explode(problems)).drop("id", "properties", "geometry")
+    found = ", ".join(f"IF({failed}, '{problem}', NULL)" for problem, failed in _BOUNDARY_PROBLEMS.items())
+    problems = f"IF(feature_no < 0, array('unreadable_file'), array_compact(array({found})))"
+    return features.selectExpr("* EXCEPT (id, properties, geometry)", f"explode({problems}) AS problem")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The features of the GeoJSON document in each file at the path, with the ``file`` they came from."""
-    files = spark.read.text(path, wholetext=True)
-    return explode_features(files.select(F.col("_metadata.file_path").alias("file"), "value"), "value")
+    files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file", "value")
+    return explode_features(files, "value")
 
 
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     """The features in files of one Feature per line; ``feature_no`` runs on through the files by name."""
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("order_in_block"),
-        "value",
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS in_block", "value"
     )
-    numbered = number_rows(lines, ["file_path", "file_block_start"], ["order_in_block"], "line_no")
-    documents = numbered.select((F.col("line_no") - 1).alias("feature_no"), "value")
+    numbered = number_rows(lines, ["file_path", "file_block_start"], ["in_block"], "line_no")
+    documents = numbered.selectExpr("line_no - 1 AS feature_no", "value")
     return explode_features(documents, "value", position="in_line").drop("in_line")

@@ -20,11 +20,17 @@ from kerbside.sources.tables import small_table
 MONTH = "year_month"
 
 
-class Appended(NamedTuple):
+class Written(NamedTuple):
     rows: int
     months: list[int]
 
 
+def _write(rows: DataFrame, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> Written:
+    months = f"collect_set({MONTH if MONTH in schema.names else 'int(NULL)'})"
+    written = storage.write_observed(rows.selectExpr(*schema.names), path, partition_by, rows="count(*)", months=months)
+    return Written(written["rows"], sorted(written["months"]))
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table with one folder ``batch=<number>`` per batch, so that writing a batch again replaces it."""
@@ -42,12 +48,8 @@ class AppendTable:
         markers = storage.glob_paths(self.spark, join_path(self._folder("*"), storage.SUCCESS_MARKER))
         return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
 
-    def write(self, batch: int, rows: DataFrame) -> Appended:
-        months = F.collect_set(MONTH if MONTH in self.partition_by else F.lit(None).cast("int"))
-        written = storage.write_observed(
-            rows.select(*self.schema.names), self._folder(batch), self.partition_by, rows=F.count("*"), months=months
-        )
-        return Appended(written["rows"], sorted(written["months"]))
+    def write(self, batch: int, rows: DataFrame) -> Written:
+        return _write(rows, self.schema, self._folder(batch), self.partition_by)
 
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
@@ -55,7 +57,7 @@ class AppendTable:
         if not folders:
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
     def read_before(self, batch: int) -> DataFrame:
         return self.read([earlier for earlier in self.batches() if earlier < batch])
@@ -80,7 +82,7 @@ class MergeTable:
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def months(self) -> list[int]:
         folders = storage.glob_paths(self.spark, join_path(self.path, f"{MONTH}=*"))
@@ -97,11 +99,9 @@ class MergeTable:
         if self.has_applied(change):
             return
         stored = self.read() if months is None else self.read().where(F.col(MONTH).isin(list(months)))
-        filled = F.collect_set(MONTH if MONTH in self.schema.names else F.lit(None).cast("int"))
-        merged = merge(stored).select(*self.schema.names)
-        staged = storage.write_observed(merged, self._working("staged"), months=filled)
+        staged = _write(merge(stored), self.schema, self._working("staged"))
         replaced = [month for month in self.months() if months is None or month in months]
-        note = {"change": change, "emptied": sorted(set(replaced) - set(staged["months"]))}
+        note = {"change": change, "emptied": sorted(set(replaced) - set(staged.months))}
         storage.write_line(self.spark, self._working("staged", "_change.json"), json.dumps(note))
         self._publish_staged()
 

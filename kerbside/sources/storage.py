@@ -104,40 +104,39 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 class Pinned(NamedTuple):
-    """An intermediate result read back from shared storage, with its row count and size in memory."""
+    """An intermediate result read back from shared storage, with what was measured while it was written."""
 
     frame: DataFrame
     rows: int
     size_bytes: int
+    measures: dict
 
 
-def _size_in_memory(value: Column, kind: DataType) -> Column:
-    """A generous estimate of the bytes that a value takes in a broadcast row."""
+def _size_in_memory(value: str, kind: DataType) -> str:
+    """SQL for a generous estimate of the bytes that a value takes in a broadcast row."""
     if isinstance(kind, StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
+        return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType):
-        header = F.lit(32).cast("long")
-        size = F.aggregate(value, header, lambda total, item: total + _size_in_memory(item, kind.elementType))
-        return F.coalesce(size, header)
+        item = _size_in_memory("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 32L, (size, item) -> size + {item}), 0)"
     if isinstance(kind, StructType):
-        varying = [f for f in kind if isinstance(f.dataType, (StringType, ArrayType, StructType))]
-        return sum((_size_in_memory(value[f.name], f.dataType) for f in varying), F.lit(16 + 8 * len(kind)))
-    return F.lit(8)
+        return " + ".join(["16L", *(_size_in_memory(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    return "8"
 
 
-def write_observed(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict:
-    """Write a Parquet folder, replacing it, and return aggregates of its rows without a second pass."""
+def write_observed(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: str) -> dict:
+    """Write a Parquet folder, replacing it, and return SQL aggregates of its rows without a second pass."""
     observation = Observation()
-    observed = frame.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
     writer = observed.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return observation.get
 
 
-def pin(frame: DataFrame, purpose: str) -> Pinned:
+def pin(frame: DataFrame, purpose: str, **measures: str) -> Pinned:
     """Compute a result once and cut its lineage, in a way that survives the loss of executors."""
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    size = F.sum(_size_in_memory(F.struct(*frame.columns), frame.schema))
-    measured = write_observed(frame, path, rows=F.count("*"), size=size)
-    return Pinned(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured["size"] or 0)
+    row_size = " + ".join(["16L", *(_size_in_memory(f"`{f.name}`", f.dataType) for f in frame.schema)])
+    measured = write_observed(frame, path, rows="count(*)", size=f"coalesce(sum({row_size}), 0)", **measures)
+    return Pinned(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured["size"], measured)

@@ -5,21 +5,21 @@ the cell and one parity bit that stands in for all the others, so testing a poin
 however detailed the boundary is, and none at all in a zone's interior.
 
 A point is inside a zone if a path from it to infinity crosses an odd number of edges. The path used here runs
-east to the cell's right side and then north. An edge that stays clear of the cell can only cross the northward
-leg above the cell, which is the same for every point in it: that is the parity bit.
+east to the cell's right side and then north. An edge that stays clear of the cell can only cross the
+northward leg above the cell, which is the same for every point in it: that is the parity bit.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction
+from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction, double
 from kerbside.operators.skew import join_lookup
 from kerbside.sources.storage import Pinned, pin
-from kerbside.spatial.zones import borough_precedence, zone_edges
+from kerbside.spatial.zones import BOROUGH_PRECEDENCE, zone_edges
 
 # A point this close to an edge, in degrees, is on the boundary and not inside.
 BOUNDARY_TOLERANCE = 1e-12
@@ -28,72 +28,73 @@ CELL = ["cell_x", "cell_y"]
 
 # Far above rounding error, so that an edge on the line between two cells is listed in both.
 _MARGIN = 1e-9
-# A cell is at least this many average edges wide, and wide enough that the zones' bounding boxes cover about
-# this many cells, or this many per edge if that is more. The finest grid still numbers its cells in 32 bits.
+# A cell is about this many average edges wide, but wide enough that the zones cover only about this many
+# cells, or this many per edge if that is more. The finest grid still numbers its cells in 32 bits.
 _EDGES_PER_CELL = 2
-_COVERED_CELLS = 50_000
+_COVERED_CELLS = 20_000
 _COVERED_CELLS_PER_EDGE = 4
 _FINEST_LEVEL = 20
 
+_EDGE_STATISTICS = {
+    "length": f"sum({Segment.of().extent})",
+    "area": "abs(sum((x1 - x2) * (y1 + y2) / 2))",
+    "box": "array(min(x1), min(y1), max(x1), max(y1))",
+}
+
 
 @dataclass(frozen=True)
 class Grid:
     """Square cells over the box ``xmin, ymin, xmax, ymax``. Their width is a power of two, so it is exact."""
 
-    cells_per_degree: float
-    box: tuple[float, float, float, float]
+    width: float
+    box: Sequence[float]
 
     @classmethod
-    def fitted_to(cls, edges: DataFrame, reach: float) -> "Grid":
-        """The grid for zones with these edges: as fine as their detail calls for and their extent allows."""
-        boxes = edges.groupBy("zone_id").agg(
-            F.count("*").alias("edges"),
-            F.sum(Segment.of().extent).alias("length"),
-            *(F.expr(f"{end}({axis}1) AS {axis}{end}") for end in ("min", "max") for axis in "xy"),
-        )
-        count, length, area, *box = boxes.selectExpr(
-            "sum(edges)",
-            "sum(length)",
-            "sum((xmax - xmin) * (ymax - ymin))",
-            *("min(xmin)", "min(ymin)", "max(xmax)", "max(ymax)"),
-        ).first()
-        if not count:
-            return cls(1.0, (0.0, 0.0, 0.0, 0.0))
-        covered_cells = max(_COVERED_CELLS, _COVERED_CELLS_PER_EDGE * count)
-        width = max(_EDGES_PER_CELL * length / count, math.sqrt(area / covered_cells), reach / 2)
-        return cls(2.0 ** min(round(-math.log2(width)), _FINEST_LEVEL), tuple(box))
-
-    def number(self, degrees: Column) -> Column:
+    def fitted_to(cls, edges: Pinned, reach: float, width: float | None) -> "Grid":
+        """About the given width, or else as fine as the edges' detail calls for and their area allows."""
+        if not edges.rows:
+            return cls(1.0, [0.0] * 4)
+        length, area, box = (edges.measures[name] for name in _EDGE_STATISTICS)
+        covered_cells = max(_COVERED_CELLS, _COVERED_CELLS_PER_EDGE * edges.rows)
+        width = width or max(_EDGES_PER_CELL * length / edges.rows, math.sqrt(area / covered_cells), reach / 2)
+        return cls(2.0 ** max(round(math.log2(width)), -_FINEST_LEVEL), list(box))
+
+    def number(self, degrees: str) -> str:
         """Column or row of a coordinate; null if it is absurdly far away."""
-        return F.floor(degrees * self.cells_per_degree).try_cast("int")
+        return f"try_cast(floor({degrees} / {double(self.width)}) AS INT)"
 
-    def stretch(self, start: Column, step: Column, number: str, padding: float) -> tuple[Column, Column]:
+    @property
+    def right_side(self) -> str:
+        return f"(cell_x + 1D) * {double(self.width)}"
+
+    def stretch(self, start: str, step: str, number: str, padding: float) -> tuple[str, str]:
         """From which fraction to which a segment lies in a padded column or row that it is known to meet."""
-        low = F.col(number) / self.cells_per_degree - start
-        high = low + 1 / self.cells_per_degree
-        a, b = F.try_divide(low - padding, step), F.try_divide(high + padding, step)
-        return clamp_fraction(F.least(a, b)), clamp_fraction(F.coalesce(F.greatest(a, b), F.lit(1.0)))
+        sides = ", ".join(
+            f"try_divide({number} * {double(self.width)} - {start} + {double(side)}, {step})"
+            for side in (-padding, self.width + padding)
+        )
+        return clamp_fraction(f"least({sides})"), clamp_fraction(f"coalesce(greatest({sides}), 1D)")
 
     def cells_along(self, segments: DataFrame, reach: float) -> DataFrame:
         """Repeat each segment for every cell of the grid within its reach.
 
-        Adds ``cell_x``, ``cell_y`` and ``is_lowest``, which marks the segment's lowest cell in each column.
+        Adds ``cell_x``, ``cell_y`` and ``height``, which is 0 in the segment's lowest cell of each column.
         """
         padding = reach + _MARGIN
-        xmin, ymin, xmax, ymax = self.box
+        xmin, ymin, xmax, ymax = map(double, self.box)
 
-        def numbers(a: Column, b: Column, least: float, most: float) -> Column:
-            first = self.number(F.greatest(F.least(a, b), F.lit(least)) - padding)
-            last = self.number(F.least(F.greatest(a, b), F.lit(most)) + padding)
-            return F.when(first <= last, F.sequence(first, last))
+        def numbers(a: str, b: str, lowest: str, highest: str) -> str:
+            first = self.number(f"(greatest(least({a}, {b}), {lowest}) - {double(padding)})")
+            last = self.number(f"(least(greatest({a}, {b}), {highest}) + {double(padding)})")
+            return f"CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END"
 
         segment = Segment.of()
-        enter, leave = self.stretch(segment.start.x, segment.dx, "cell_x", padding)
-        rows = numbers(segment.at(enter).y, segment.at(leave).y, ymin, ymax)
+        enter, leave = (segment.at(end).y for end in self.stretch("x1", segment.step.x, "cell_x", padding))
         return (
-            segments.withColumn("cell_x", F.explode(numbers(segment.start.x, segment.end.x, xmin, xmax)))
-            .select("*", F.posexplode(rows).alias("is_lowest", "cell_y"))
-            .withColumn("is_lowest", F.col("is_lowest") == 0)
+            segments.selectExpr("*", f"explode({numbers('x1', 'x2', xmin, xmax)}) AS cell_x")
+            .selectExpr("*", f"{enter} AS enter_y", f"{leave} AS leave_y")
+            .selectExpr("*", f"posexplode({numbers('enter_y', 'leave_y', ymin, ymax)}) AS (height, cell_y)")
+            .drop("enter_y", "leave_y")
         )
 
 
@@ -101,7 +102,8 @@ class Grid:
 class ZoneIndex:
     """``cells`` has the columns ``cell_x, cell_y, zones``; ``edges`` are those of all indexed zones.
 
-    ``zones`` is an array, in order of precedence, of structs ``zone_id, label, odd_above, edges``.
+    ``zones`` is an array, in order of precedence, of structs ``zone_id, label, odd_above, edges``. The
+    conditions below test a point that lies in the row's cell against one such struct, named ``zone``.
     """
 
     grid: Grid
@@ -115,99 +117,74 @@ class ZoneIndex:
         cls,
         zones: DataFrame,
         label: str = "zone_id",
-        precedence: Sequence[Column] = (),
+        precedence: Sequence[str] = (),
         reach: float = 0.0,
         tolerance: float = BOUNDARY_TOLERANCE,
-        cells_per_degree: float | None = None,
+        cell_width: float | None = None,
     ) -> "ZoneIndex":
         """Index a zone table and store the index in shared scratch space.
 
         ``label`` is the column that lookups return. Where zones overlap, the lowest ``precedence`` and then
-        the lowest ``zone_id`` comes first. ``reach`` is the largest distance that searches may ask for.
+        the lowest ``zone_id`` comes first. ``reach`` is the distance up to which zones count as near.
         """
-        ranked = zones.select(
-            "zone_id", "polygons", F.col(label).alias("label"), F.struct(*precedence, "zone_id").alias("rank")
-        )
-        edges = pin(zone_edges(ranked, "label", "rank"), "zone-edges").frame
-        grid = Grid.fitted_to(edges, reach)
-        if cells_per_degree:
-            grid = Grid(2.0 ** round(math.log2(cells_per_degree)), grid.box)
-        cells = pin(_index_cells(grid, edges, reach + tolerance), "zone-index")
-        return cls(grid, cells, edges.select("zone_id", *SEGMENT_COLUMNS), reach, tolerance)
+        rank = f"struct({', '.join([*precedence, 'zone_id'])}) AS rank"
+        ranked = zones.selectExpr("zone_id", "polygons", f"{label} AS label", rank)
+        edges = pin(zone_edges(ranked, "label", "rank"), "zone-edges", **_EDGE_STATISTICS)
+        grid = Grid.fitted_to(edges, reach, cell_width)
+        cells = pin(_index_cells(grid, edges.frame, reach + tolerance), "zone-index")
+        return cls(grid, cells, edges.frame.select("zone_id", *SEGMENT_COLUMNS), reach, tolerance)
 
     @classmethod
     def of_boroughs(cls, boroughs: DataFrame, reach: float = 0.0) -> "ZoneIndex":
-        return cls.build(boroughs, "borough", borough_precedence(), reach)
+        return cls.build(boroughs, "borough", BOROUGH_PRECEDENCE, reach)
 
     def join_cells(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``zones`` to rows that have ``cell_x`` and ``cell_y``."""
         return join_lookup(rows, self.cells.frame, CELL, self.cells.size_bytes, how)
 
-    def join_points(self, rows: DataFrame, point: Point, how: str = "inner") -> DataFrame:
+    def join_points(self, rows: DataFrame, point: tuple[str, str], how: str = "inner") -> DataFrame:
         """Add the point's ``cell_x``, ``cell_y`` and ``zones``."""
-        return self.join_cells(rows.withColumns(dict(zip(CELL, map(self.grid.number, point)))), how)
-
-    def on_boundary(self, zone: Column, point: Point) -> Column:
-        """Whether a point of the row's cell is on the boundary of one of the cell's zones."""
-        return F.exists(zone.edges, lambda edge: Segment.of(edge).touches(point, self.tolerance))
-
-    def encloses(self, zone: Column, point: Point) -> Column:
-        """Whether a point of the row's cell is inside; the answer is arbitrary on the boundary."""
-        right_side = (F.col("cell_x") + 1) / self.grid.cells_per_degree
+        cell = (f"{self.grid.number(degrees)} AS {name}" for degrees, name in zip(point, CELL))
+        return self.join_cells(rows.selectExpr("*", *cell), how)
 
-        def flip(odd: Column, struct: Column) -> Column:
-            edge = Segment.of(struct)
-            starts_above, ends_above = edge.start.y > point.y, edge.end.y > point.y
-            crosses_east = (starts_above != ends_above) & ((edge.side(point) > 0) == ends_above)
-            # The bent path and a ray straight east enclose a quadrant. They differ in the edges that have
-            # one end in it.
-            starts_between = starts_above & (edge.start.x > right_side)
-            ends_between = ends_above & (edge.end.x > right_side)
-            return (odd != crosses_east) != (starts_between != ends_between)
+    def on_boundary(self, point: tuple[str, str]) -> str:
+        return f"exists(zone.edges, e -> {Segment.of('e').touches(Point(*point), self.tolerance)})"
 
-        return F.aggregate(zone.edges, zone.odd_above, flip)
+    def encloses(self, point: tuple[str, str]) -> str:
+        """Whether the point is inside; the answer is arbitrary on the boundary."""
+        point = Point(*point)
+        starts_above, ends_above = f"(e.y1 > {point.y})", f"(e.y2 > {point.y})"
+        crosses_east = f"({starts_above} <> {ends_above} AND ({Segment.of('e').side(point)} > 0) = {ends_above})"
+        # The bent path and a ray straight east enclose a quadrant. They differ in the edges with one end in it.
+        starts_between = f"({starts_above} AND e.x1 > {self.grid.right_side})"
+        ends_between = f"({ends_above} AND e.x2 > {self.grid.right_side})"
+        flipped = f"(odd <> {crosses_east}) <> ({starts_between} <> {ends_between})"
+        return f"aggregate(zone.edges, zone.odd_above, (odd, e) -> {flipped})"
 
-    def contains(self, zone: Column, point: Point) -> Column:
-        """Whether a point of the row's cell is inside and not on the boundary."""
-        return self.encloses(zone, point) & ~self.on_boundary(zone, point)
+    def containing(self, point: tuple[str, str]) -> str:
+        """Those of the cell's ``zones`` that have the point inside and not on their boundary."""
+        return f"filter(zones, zone -> {self.encloses(point)} AND NOT {self.on_boundary(point)})"
 
 
 def _index_cells(grid: Grid, edges: DataFrame, reach: float) -> DataFrame:
     """Sweep each zone's boundary cells from north to south, column by column, and fill in the interior."""
     zone = ["zone_id", "label", "rank"]
-    right_side = (F.col("cell_x") + 1) / grid.cells_per_degree
-    passes_above_next = F.col("is_lowest") & ((F.col("x1") > right_side) != (F.col("x2") > right_side))
-    southward = Window.partitionBy("zone_id", "cell_x").orderBy(F.desc("cell_y"))
-    crossed = F.sum("crossings").over(southward)
-    boundary = (
+    southward = "OVER (PARTITION BY zone_id, cell_x ORDER BY cell_y DESC)"
+    # An edge across the column's right side passes above all the cells below its lowest one.
+    crossings = f"count_if(height = 0 AND (x1 > {grid.right_side}) <> (x2 > {grid.right_side}))"
+    interior_down_to = f"IF(sum(crossings) {southward} % 2 = 1, lead(cell_y) {southward} + 1, cell_y)"
+    entry = "struct(zone_id, label, odd_above OR depth > 0 AS odd_above, IF(depth = 0, edges, array()) AS edges)"
+    return (
         grid.cells_along(edges, reach)
         .repartition("cell_x")
         .groupBy(*zone, *CELL)
-        .agg(
-            F.collect_list(F.struct(*SEGMENT_COLUMNS)).alias("edges"),
-            F.count_if(passes_above_next).alias("crossings"),
-        )
-        .withColumns(
-            {
-                "odd_above": (crossed - F.col("crossings")) % 2 == 1,
-                "interior_down_to": F.when(crossed % 2 == 1, F.lead("cell_y").over(southward) + 1),
-            }
-        )
-    )
-    own_and_interior = F.sequence("cell_y", F.coalesce("interior_down_to", "cell_y"), F.lit(-1))
-    is_interior = F.col("depth") > 0
-    entry = F.struct(
-        "rank",
-        "zone_id",
-        "label",
-        (is_interior | F.col("odd_above")).alias("odd_above"),
-        F.when(is_interior, F.array()).otherwise(F.col("edges")).alias("edges"),
-    )
-    in_order = F.transform(F.sort_array(F.collect_list(entry)), lambda ranked: ranked.dropFields("rank"))
-    return (
-        boundary.select(
-            *zone, "cell_x", "odd_above", "edges", F.posexplode(own_and_interior).alias("depth", "cell_y")
+        .agg(F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"), F.expr(f"{crossings} AS crossings"))
+        .selectExpr(
+            "* EXCEPT (cell_y)",
+            f"(sum(crossings) {southward} - crossings) % 2 = 1 AS odd_above",
+            f"sequence(cell_y, {interior_down_to}, -1) AS own_and_interior",
         )
+        .selectExpr("*", "posexplode_outer(own_and_interior) AS (depth, cell_y)")
         .groupBy(*CELL)
-        .agg(in_order.alias("zones"))
+        .agg(F.expr(f"sort_array(collect_list(struct(rank, {entry} AS entry))).entry AS zones"))
     )

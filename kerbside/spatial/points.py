@@ -1,17 +1,22 @@
 """Joins of points with indexed zones. The points are not shuffled as long as the index can be broadcast.
 
-Geometry is planar and holes are outside. A point on a zone's boundary is not inside it.
+Geometry is planar and holes are outside. A point on a zone's boundary is not inside it. A point is given by
+the names of its longitude and latitude columns.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.planar import Point, Segment
-from kerbside.spatial.index import ZoneIndex
+from kerbside.functions.planar import Point, Segment, double
+from kerbside.spatial.index import CELL, ZoneIndex
 
 Coordinates = tuple[str, str]
 
 
+def _looked_up(rows: DataFrame, index: ZoneIndex, at: Coordinates, how: str, name: str, value: str) -> DataFrame:
+    return index.join_points(rows, at, how).withColumn(name, F.expr(value)).drop(*CELL, "zones")
+
+
 def with_first_zone(
     rows: DataFrame, index: ZoneIndex, at: Coordinates, name: str, otherwise: str | None = None
 ) -> DataFrame:
@@ -19,41 +24,34 @@ def with_first_zone(
 
     A point in no zone gets ``otherwise``; one with a null coordinate gets null.
     """
-    point = Point.of(*at)
-    first = F.get(F.filter("zones", lambda zone: index.contains(zone, point)), 0)
-    label = F.when(point.x.isNotNull() & point.y.isNotNull(), F.coalesce(first.label, F.lit(otherwise)))
-    return index.join_points(rows, point, "left").select(*rows.columns, label.alias(name))
+    is_known = F.expr(" AND ".join(f"{degrees} IS NOT NULL" for degrees in at))
+    label = F.when(is_known, F.coalesce(F.expr(f"get({index.containing(at)}, 0).label"), F.lit(otherwise)))
+    return index.join_points(rows, at, "left").withColumn(name, label).drop(*CELL, "zones")
 
 
 def join_first_zone(rows: DataFrame, index: ZoneIndex, at: Coordinates, name: str) -> DataFrame:
     """As ``with_first_zone``, but rows whose point is in no zone are dropped."""
-    point = Point.of(*at)
-    first = F.slice(F.filter("zones", lambda zone: index.contains(zone, point)), 1, 1)
-    return index.join_points(rows, point).select(*rows.columns, F.explode(first.label).alias(name))
+    return _looked_up(rows, index, at, "inner", name, f"explode(slice({index.containing(at)}.label, 1, 1))")
 
 
 def with_zone_ids(rows: DataFrame, index: ZoneIndex, at: Coordinates, name: str) -> DataFrame:
     """Add the array of the ids of all zones that contain the point."""
-    point = Point.of(*at)
-    ids = F.coalesce(F.filter("zones", lambda zone: index.contains(zone, point)).zone_id, F.array())
-    return index.join_points(rows, point, "left").select(*rows.columns, ids.alias(name))
+    return _looked_up(rows, index, at, "left", name, f"coalesce({index.containing(at)}.zone_id, array())")
 
 
-def _pairs(rows: DataFrame, index: ZoneIndex, point: Point, zones: Column, *measures: Column) -> DataFrame:
-    paired = index.join_points(rows, point).select(*rows.columns, "cell_x", F.explode(zones).alias("zone"))
-    return paired.select(*rows.columns, "zone.zone_id", "zone.label", *measures)
+def _pairs(rows: DataFrame, index: ZoneIndex, at: Coordinates, zones: str, *measures: str) -> DataFrame:
+    paired = index.join_points(rows, at).withColumn("zone", F.expr(f"explode({zones})"))
+    return paired.selectExpr("*", "zone.zone_id", "zone.label", *measures).drop(*CELL, "zones", "zone")
 
 
 def join_within(rows: DataFrame, index: ZoneIndex, at: Coordinates) -> DataFrame:
     """One row, with ``zone_id`` and ``label``, for every zone that contains the point."""
-    point = Point.of(*at)
-    return _pairs(rows, index, point, F.filter("zones", lambda zone: index.contains(zone, point)))
+    return _pairs(rows, index, at, index.containing(at))
 
 
 def join_touching(rows: DataFrame, index: ZoneIndex, at: Coordinates) -> DataFrame:
     """One row, with ``zone_id`` and ``label``, for every zone on whose boundary the point lies."""
-    point = Point.of(*at)
-    return _pairs(rows, index, point, F.filter("zones", lambda zone: index.on_boundary(zone, point)))
+    return _pairs(rows, index, at, f"filter(zones, zone -> {index.on_boundary(at)})")
 
 
 def join_near(rows: DataFrame, index: ZoneIndex, at: Coordinates) -> DataFrame:
@@ -61,23 +59,18 @@ def join_near(rows: DataFrame, index: ZoneIndex, at: Coordinates) -> DataFrame:
 
     The distance is in degrees, and 0 inside the zone or on its boundary.
     """
-    point, zone = Point.of(*at), F.col("zone")
-
-    def gap(edge: Column) -> Column:
-        return Segment.of(edge).distance(point)
-
-    to_zone = F.when(index.encloses(zone, point), 0.0).otherwise(F.array_min(F.transform(zone.edges, gap)))
+    to_boundary = f"array_min(transform(zone.edges, e -> {Segment.of('e').distance(Point(*at))}))"
     # Generating the distance, where projecting it would do, keeps the filter from computing it again.
-    pairs = _pairs(rows, index, point, F.col("zones"), F.explode(F.array(to_zone)).alias("distance"))
-    distance = F.col("distance")
-    return pairs.where(distance <= index.reach + index.tolerance).withColumn(
-        "distance", F.when(distance <= index.tolerance, 0.0).otherwise(distance)
+    distance = f"explode(array(IF({index.encloses(at)}, 0D, {to_boundary}))) AS distance"
+    return (
+        _pairs(rows, index, at, "zones", distance)
+        .where(f"distance <= {double(index.reach + index.tolerance)}")
+        .withColumn("distance", F.expr(f"IF(distance <= {double(index.tolerance)}, 0D, distance)"))
     )
 
 
 def where_disjoint(rows: DataFrame, index: ZoneIndex, at: Coordinates) -> DataFrame:
     """The rows whose point is known and is neither inside nor on the boundary of any zone."""
-    point = Point.of(*at)
-    covered = F.exists("zones", lambda zone: index.encloses(zone, point) | index.on_boundary(zone, point))
-    located = index.join_points(rows.dropna(subset=list(at)), point, "left")
-    return located.where(~F.coalesce(covered, F.lit(False))).select(*rows.columns)
+    covered = f"exists(zones, zone -> {index.encloses(at)} OR {index.on_boundary(at)})"
+    located = index.join_points(rows.dropna(subset=list(at)), at, "left")
+    return located.where(f"{covered} IS NOT TRUE").drop(*CELL, "zones")

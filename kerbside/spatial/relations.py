@@ -1,57 +1,49 @@
 """Topological relations between zones, derived from where each one's boundary lies in the other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.spatial.index import ZoneIndex
 from kerbside.spatial.points import join_within
 from kerbside.spatial.segments import trace
 
+# Interiors lie to the left of edges: on the same side of edges that run together, else on opposite sides.
+_INTERIORS_MEET = "bool_or(goes_inside OR runs_with)"
+_LEFT_STICKS_OUT = "bool_or(IF(is_left, goes_outside, goes_inside) OR runs_against)"
+_RIGHT_STICKS_OUT = "bool_or(IF(is_left, goes_inside, goes_outside) OR runs_against)"
+_RELATION = f"""CASE
+    WHEN NOT {_INTERIORS_MEET} THEN 'touches'
+    WHEN NOT {_LEFT_STICKS_OUT} AND NOT {_RIGHT_STICKS_OUT} THEN 'equals'
+    WHEN NOT {_LEFT_STICKS_OUT} THEN 'within'
+    WHEN NOT {_RIGHT_STICKS_OUT} THEN 'contains'
+    ELSE 'overlaps' END"""
+
 
 def _boundary_positions(subjects: ZoneIndex, others: ZoneIndex) -> DataFrame:
     """For each ``subject`` zone whose boundary meets or enters an ``other``, where that boundary runs."""
     edges = subjects.edges.withColumnRenamed("zone_id", "subject").distinct()
     flags = ["goes_inside", "goes_outside", "runs_with", "runs_against"]
-    any_of = [F.coalesce(F.bool_or(flag), F.lit(False)).alias(flag) for flag in flags]
-    starts_inside = join_within(edges, others, ("x1", "y1")).withColumn("goes_inside", F.lit(True))
+    any_of = [F.expr(f"bool_or({flag} IS TRUE) AS {flag}") for flag in flags]
+    starts_inside = join_within(edges, others, ("x1", "y1")).selectExpr("* EXCEPT (label)", "true AS goes_inside")
     involved = (
-        trace(edges, others)
-        .unionByName(starts_inside.drop("label"), allowMissingColumns=True)
+        trace(edges, others, own_zone="subject" if subjects is others else None)
+        .unionByName(starts_inside, allowMissingColumns=True)
         .groupBy(*edges.columns, "zone_id")
         .agg(*any_of)
-        .groupBy("subject", F.col("zone_id").alias("other"))
-        .agg(F.count("*").alias("edges_involved"), *any_of)
+        .groupBy("subject", F.expr("zone_id AS other"))
+        .agg(F.expr("count(*) AS edges_involved"), *any_of)
     )
     # An edge that neither starts inside the other zone nor meets its boundary lies wholly outside it.
     return (
         involved.join(edges.groupBy("subject").count(), "subject")
-        .withColumn("goes_outside", F.col("goes_outside") | (F.col("edges_involved") < F.col("count")))
+        .withColumn("goes_outside", F.expr("goes_outside OR edges_involved < count"))
         .select("subject", "other", *flags)
     )
 
 
-def _classify(positions: DataFrame, subject_is_left: Column) -> DataFrame:
-    """``left_id, right_id, relation`` from the positions of both zones' boundaries."""
-
-    def seen(flag: str, by: Column | bool = True) -> Column:
-        return F.bool_or(F.col(flag) & by)
-
-    left, right = subject_is_left, ~subject_is_left
-    # Interiors lie to the left of edges: on the same side of edges that run together, else on opposite sides.
-    interiors_meet = seen("goes_inside") | seen("runs_with")
-    left_sticks_out = seen("goes_outside", left) | seen("goes_inside", right) | seen("runs_against")
-    right_sticks_out = seen("goes_outside", right) | seen("goes_inside", left) | seen("runs_against")
-    relation = (
-        F.when(~interiors_meet, "touches")
-        .when(~left_sticks_out & ~right_sticks_out, "equals")
-        .when(~left_sticks_out, "within")
-        .when(~right_sticks_out, "contains")
-        .otherwise("overlaps")
-    )
-    return positions.groupBy(
-        F.when(left, F.col("subject")).otherwise(F.col("other")).alias("left_id"),
-        F.when(left, F.col("other")).otherwise(F.col("subject")).alias("right_id"),
-    ).agg(relation.alias("relation"))
+def _classify(positions: DataFrame) -> DataFrame:
+    pair = F.expr("IF(is_left, subject, other) AS left_id"), F.expr("IF(is_left, other, subject) AS right_id")
+    return positions.groupBy(*pair).agg(F.expr(f"{_RELATION} AS relation"))
 
 
 def relate(left: ZoneIndex, right: ZoneIndex) -> DataFrame:
@@ -59,12 +51,11 @@ def relate(left: ZoneIndex, right: ZoneIndex) -> DataFrame:
 
     The left zone ``touches``, ``equals``, lies ``within``, ``contains`` or ``overlaps`` the right one.
     """
-    left_in_right = _boundary_positions(left, right).withColumn("is_left", F.lit(True))
-    right_in_left = _boundary_positions(right, left).withColumn("is_left", F.lit(False))
-    return _classify(left_in_right.unionByName(right_in_left), F.col("is_left"))
+    left_in_right = _boundary_positions(left, right).selectExpr("*", "true AS is_left")
+    right_in_left = _boundary_positions(right, left).selectExpr("*", "false AS is_left")
+    return _classify(left_in_right.unionByName(right_in_left))
 
 
 def relate_among(zones: ZoneIndex) -> DataFrame:
     """As ``relate`` for the zones of one table: each pair once, with the lower id on the left."""
-    positions = _boundary_positions(zones, zones).where("subject <> other")
-    return _classify(positions, F.col("subject") < F.col("other"))
+    return _classify(_boundary_positions(zones, zones).selectExpr("*", "subject < other AS is_left"))

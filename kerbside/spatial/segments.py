@@ -1,110 +1,96 @@
 """Joins of straight segments (``x1, y1, x2, y2``) with indexed zones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.planar import Segment, clamp_fraction
+from kerbside.functions.planar import Point, Segment, clamp_fraction, double
 from kerbside.spatial.index import ZoneIndex
 
 # Ends further than this many tolerances from the other's line make a crossing certain.
 _CLEARANCE = 1000
 
+_SEGMENT, _EDGE = Segment.of(), Segment.of("edge")
 
-def _ends_against(line: Segment, other: Segment) -> tuple[Column, Column]:
-    """The lower and the higher of ``line.side`` for the two ends of the other segment."""
-    sides = line.side(other.start), line.side(other.end)
-    return F.least(*sides), F.greatest(*sides)
 
+def _straddle(beyond: float) -> str:
+    """Whether segment and edge each reach at least this far to both sides of the other's line."""
 
-def _reaches(line: Segment, other: Segment, distance: float) -> Column:
-    """Whether the other segment has an end further left than ``-distance`` and one as far to the right."""
-    low, high = _ends_against(line, other)
-    slack = line.extent * distance
-    return (low <= slack) & (high >= -slack)
+    def straddles(line: Segment, other: Segment) -> str:
+        sides, limit = f"{line.side(other.start)}, {line.side(other.end)}", f"{line.extent} * {double(beyond)}"
+        return f"least({sides}) <= -{limit} AND greatest({sides}) >= {limit}"
 
+    return f"({straddles(_SEGMENT, _EDGE)} AND {straddles(_EDGE, _SEGMENT)})"
 
-def _touch_fractions(segment: Segment, edge: Segment, tolerance: float) -> Column:
-    """Where along the segment an end of either lies on the other."""
-    touches = [
-        F.when(edge.touches(segment.start, tolerance), 0.0),
-        F.when(edge.touches(segment.end, tolerance), 1.0),
-        *(F.when(segment.touches(p, tolerance), segment.nearest_fraction(p)) for p in (edge.start, edge.end)),
-    ]
-    return F.array_compact(F.array(*touches))
 
+def _touch_fractions(tolerance: float) -> str:
+    """Where along the segment an end of the segment or the edge lies on the other."""
+    touches = [(_EDGE.touches(end, tolerance), fraction) for end, fraction in zip(_SEGMENT, ("0D", "1D"))]
+    touches += [(_SEGMENT.touches(end, tolerance), _SEGMENT.nearest_fraction(end)) for end in _EDGE]
+    return f"array_compact(array({', '.join(f'IF({found}, {fraction}, NULL)' for found, fraction in touches)}))"
 
-def _sides_in_cell(index: ZoneIndex, segment: Segment, zone: Column) -> Column:
+
+def _sides_in_cell(index: ZoneIndex) -> str:
     """Cut the part of the segment in the row's cell at the zone's edges, and test each piece's middle.
 
     Gives true for a piece inside the zone, false for one outside and null for one on the boundary.
     """
-    in_column = index.grid.stretch(segment.start.x, segment.dx, "cell_x", 0.0)
-    in_row = index.grid.stretch(segment.start.y, segment.dy, "cell_y", 0.0)
-    enter, leave = F.greatest(in_column[0], in_row[0]), F.least(in_column[1], in_row[1])
-
-    def cuts_by(struct: Column) -> Column:
-        # A cut too many only splits a piece in two, so these need not be real contacts.
-        edge = Segment.of(struct)
-        from_start, from_end = edge.side(segment.start), edge.side(segment.end)
-        meets_line = clamp_fraction(F.try_divide(from_start, from_start - from_end))
-        return F.array(meets_line, segment.nearest_fraction(edge.start), segment.nearest_fraction(edge.end))
-
-    def side_at(fraction: Column) -> Column:
-        point = segment.at(fraction)
-        return F.when(~index.on_boundary(zone, point), index.encloses(zone, point))
-
-    def sides_between(cuts: Column) -> Column:
-        middles = F.transform(cuts, lambda cut, i: (cut + F.coalesce(F.get(cuts, i + 1), cut)) / 2)
-        return F.transform(middles, side_at)
-
-    cuts = F.concat(F.array(enter, leave), F.flatten(F.transform(zone.edges, cuts_by)))
-    in_cell = F.sort_array(F.array_distinct(F.filter(cuts, lambda cut: cut.between(enter, leave))))
-    return F.transform(F.array(in_cell), sides_between)[0]
-
-
-def trace(segments: DataFrame, index: ZoneIndex) -> DataFrame:
+    edge, middle = Segment.of("e"), Point("middle.x", "middle.y")
+    from_start, from_end = (edge.side(end) for end in _SEGMENT)
+    # A cut too many only splits a piece in two, so these need not be real contacts.
+    by_edge = [clamp_fraction(f"try_divide({from_start}, {from_start} - {from_end})")]
+    by_edge += [_SEGMENT.nearest_fraction(end) for end in edge]
+    cuts = f"array_union(array(enter, leave), flatten(transform(zone.edges, e -> array({', '.join(by_edge)}))))"
+    in_order = f"sort_array(filter({cuts}, cut -> enter <= cut AND cut <= leave))"
+    x, y = _SEGMENT.at("(cut + coalesce(get(cuts, i + 1), cut)) / 2")
+    middles = f"transform(array({in_order}), cuts -> transform(cuts, (cut, i) -> struct({x} AS x, {y} AS y)))[0]"
+    sides = f"transform({middles}, middle -> IF({index.on_boundary(middle)}, NULL, {index.encloses(middle)}))"
+    on_one_edge = " AND ".join(edge.touches(end, index.tolerance) for end in _SEGMENT)
+    return f"IF(exists(zone.edges, e -> {on_one_edge}), array(), {sides})"
+
+
+def trace(segments: DataFrame, index: ZoneIndex, own_zone: str | None = None) -> DataFrame:
     """One row per distinct row of ``segments`` and ``zone_id`` whose boundary the segment meets.
 
     ``goes_inside`` and ``goes_outside`` say whether the segment has points on that side. ``runs_with`` and
-    ``runs_against`` say whether it follows an edge in or against the edge's direction.
+    ``runs_against`` say whether it follows an edge in or against the edge's direction. The zone named in
+    the column ``own_zone`` is skipped.
 
-    Nearly every contact is a plain crossing, settled in generated code. Only where the segment meets a
-    vertex, ends on an edge or follows one is it cut into pieces.
+    Nearly every contact is a plain crossing. Only where the segment meets a vertex, ends on an edge or
+    follows one is it cut into pieces.
     """
-    tolerance = index.tolerance
-    segment, edge = Segment.of(), Segment.of(F.col("edge"))
-
-    def both_reach(distance: float) -> Column:
-        return _reaches(segment, edge, distance) & _reaches(edge, segment, distance)
-
-    touches, sides, plain = F.col("touches"), F.col("sides"), F.col("plain")
+    grid, tolerance = index.grid, index.tolerance
+    in_column = grid.stretch("x1", _SEGMENT.step.x, "cell_x", 0.0)
+    in_row = grid.stretch("y1", _SEGMENT.step.y, "cell_y", 0.0)
     contacts = (
-        index.join_cells(index.grid.cells_along(segments.where(segment.extent > 0), tolerance))
-        .withColumn("zone", F.explode("zones"))
-        .withColumn("edge", F.explode("zone.edges"))
-        .where(both_reach(tolerance))
-        .withColumns({"plain": both_reach(-_CLEARANCE * tolerance), "crosses": both_reach(-tolerance / 2)})
-        .withColumns(
-            {
-                "touches": F.when(~plain, _touch_fractions(segment, edge, tolerance)),
-                "sides": F.when(plain, F.lit([True, False])).otherwise(
-                    _sides_in_cell(index, segment, F.col("zone"))
-                ),
-            }
+        index.join_cells(grid.cells_along(segments.where(f"{_SEGMENT.extent} > 0"), tolerance))
+        .selectExpr("*", "explode(zones) AS zone")
+        .where(f"zone.zone_id <> {own_zone}" if own_zone else "true")
+        .selectExpr("*", "explode(zone.edges) AS edge")
+        .where(_straddle(-tolerance))
+        .selectExpr(
+            "*",
+            f"{_straddle(_CLEARANCE * tolerance)} AS plain",
+            f"greatest({in_column[0]}, {in_row[0]}) AS enter",
+            f"least({in_column[1]}, {in_row[1]}) AS leave",
+        )
+        .selectExpr(
+            "*",
+            f"IF(plain, NULL, {_touch_fractions(tolerance)}) AS touches",
+            f"IF(plain, array(true, false), {_sides_in_cell(index)}) AS sides",
         )
     )
-    follows = (F.array_max(touches) - F.array_min(touches)) * segment.extent > _CLEARANCE * tolerance
-    heading = segment.dx * edge.dx + segment.dy * edge.dy
+    shared_length = f"(array_max(touches) - array_min(touches)) * {_SEGMENT.extent}"
+    follows = f"{shared_length} > {double(_CLEARANCE * tolerance)}"
     flags = {
-        "meets": F.col("crosses") | (F.size(touches) > 0),
-        "goes_inside": F.array_contains(sides, True),
-        "goes_outside": F.array_contains(sides, False),
-        "runs_with": follows & (heading > 0),
-        "runs_against": follows & (heading < 0),
+        "meets": f"{_straddle(tolerance / 2)} OR size(touches) > 0",
+        "goes_inside": "array_contains(sides, true)",
+        "goes_outside": "array_contains(sides, false)",
+        "runs_with": f"{follows} AND {_SEGMENT.dot(_EDGE.step)} > 0",
+        "runs_against": f"{follows} AND {_SEGMENT.dot(_EDGE.step)} < 0",
     }
     return (
-        contacts.groupBy(*segments.columns, F.col("zone.zone_id").alias("zone_id"))
-        .agg(*((F.count_if(flag) > 0).alias(name) for name, flag in flags.items()))
+        contacts.groupBy(*segments.columns, "zone.zone_id")
+        .agg(*(F.expr(f"bool_or(({flag}) IS TRUE) AS {name}") for name, flag in flags.items()))
         .where("meets")
         .drop("meets")
     )

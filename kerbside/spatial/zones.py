@@ -8,14 +8,14 @@ from kerbside.operators.ordering import number_rows
 from kerbside.sources import geojson
 from kerbside.sources.tables import read_table
 
-# Areas are compared at this many decimals, so that equal shapes tie however their rings are written.
-_AREA_DECIMALS = 13
+# Of two overlapping borough features, the one that is lower in this order claims a point. Areas are rounded
+# so that equal shapes tie however their rings are written.
+BOROUGH_PRECEDENCE = ["code", "-round(area, 13)", "feature_no", "member_no"]
 
 
 def required(value: Column, what: str) -> Column:
     """The value. If it is null the job fails and names the feature."""
-    complaint = F.concat(F.lit("Boundary feature "), F.col("feature_no"), F.lit(f" has no {what}"))
-    return F.coalesce(value, F.raise_error(complaint))
+    return F.coalesce(value, F.raise_error(F.format_string(f"Boundary feature %s has no {what}", "feature_no")))
 
 
 def as_zones(features: DataFrame) -> DataFrame:
@@ -27,9 +27,9 @@ def as_zones(features: DataFrame) -> DataFrame:
     shapes = geojson.explode_shapes(features, keep_unusable=True)
     return shapes.withColumns(
         {
-            "zone_id": F.col("feature_no") + F.shiftleft(F.col("member_no").cast("long"), 32),
+            "zone_id": F.expr("feature_no + shiftleft(bigint(member_no), 32)"),
             "polygons": required(F.col("polygons"), "Polygon or MultiPolygon with closed rings"),
-            "feature_id": F.col("id").cast("string"),
+            "feature_id": F.expr("string(id)"),
             "name": geojson.text_property("name"),
         }
     )
@@ -41,8 +41,8 @@ def as_boroughs(features: DataFrame) -> DataFrame:
         {
             "code": required(geojson.integer_property("boroughCode"), "integer property boroughCode"),
             "borough": required(geojson.text_property("borough"), "text property borough"),
-            "area": polygon_area(F.col("polygons")),
-            **polygon_bounds(F.col("polygons")),
+            "area": F.expr(polygon_area("polygons")),
+            **{name: F.expr(bound) for name, bound in polygon_bounds("polygons").items()},
         }
     )
 
@@ -66,26 +66,19 @@ def read_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_districts(parse_feature_table(read_table(spark, data_dir, "districts"), "district_id"))
 
 
-def borough_precedence() -> list[Column]:
-    """Which of two overlapping borough features claims a point: lower code, larger area, earlier in file."""
-    return [F.col("code"), -F.round("area", _AREA_DECIMALS), F.col("feature_no"), F.col("member_no")]
-
-
 def with_priority(boroughs: DataFrame) -> DataFrame:
     """Number the borough features from 1 in order of precedence."""
-    ranked = number_rows(boroughs, ["code"], borough_precedence(), "priority")
+    ranked = number_rows(boroughs, ["code"], [F.expr(term) for term in BOROUGH_PRECEDENCE], "priority")
     return ranked.withColumn("priority", F.col("priority").cast("int"))
 
 
 def zone_edges(zones: DataFrame, *carried: str) -> DataFrame:
     """``zone_id, x1, y1, x2, y2`` for each edge, directed so that the zone's interior lies on its left."""
-    ring = F.col("ring")
-    interior_on_left = (signed_ring_area(ring) > 0) == (F.col("ring_no") == 0)
     kept = ["zone_id", *carried]
     return (
-        zones.select(*kept, F.explode_outer("polygons").alias("rings"))
-        .select(*kept, F.posexplode("rings").alias("ring_no", "ring"))
-        .select(*kept, F.when(interior_on_left, ring).otherwise(F.reverse(ring)).alias("ring"))
-        .select(*kept, F.inline(ring_edges(ring)))
+        zones.selectExpr(*kept, "explode_outer(polygons) AS rings")
+        .selectExpr(*kept, "posexplode(rings) AS (ring_no, ring)")
+        .selectExpr(*kept, f"IF(({signed_ring_area('ring')} > 0) = (ring_no = 0), ring, reverse(ring)) AS ring")
+        .selectExpr(*kept, f"inline({ring_edges('ring')})")
         .where("x1 <> x2 OR y1 <> y2")
     )

@@ -28,7 +28,7 @@ def keep_distinct_trips(raw_trips: DataFrame, store: Store, every: str | None =
     Copies have the same pickup month, 0 if it is unreadable, so a batch is compared with those months only.
     """
     table = distinct_table(store)
-    month = F.coalesce(year_month(parse_time(F.col("pickup_datetime"))), F.lit(0))
+    month = F.coalesce(year_month(parse_time("pickup_datetime")), F.lit(0))
 
     def take_batch(arrived: DataFrame, batch: int) -> None:
         arrived = arrived.select(*TRIP_FIELDS, month.alias(MONTH))

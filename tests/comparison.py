@@ -1,6 +1,7 @@
 """Compare query results regardless of row order and of rounding in sums."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 
 import duckdb
@@ -29,20 +30,26 @@ def _close(a, b, tolerance: float) -> bool:
     return a == b
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that nearly equal numbers only decide between otherwise equal rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]
+def _by_exact_values(rows: DataFrame | Iterable) -> dict[str, list[tuple]]:
+    groups = defaultdict(list)
+    for row in rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows):
+        groups[repr([value for value in row if not isinstance(value, (float, list))])].append(row)
+    return groups
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
-    actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
-    for got, wanted in zip(actual, expected):
-        assert _close(got, wanted, tolerance), f"{got} != {wanted} ({len(actual)} rows, {len(expected)} expected)"
-    assert len(actual) == len(expected)
+    actual, expected = _by_exact_values(actual), _by_exact_values(expected)
+    surplus, missing = [], []
+    for key in actual.keys() | expected.keys():
+        wanted = sorted(expected[key], key=repr)
+        for row in sorted(actual[key], key=repr):
+            match = next((i for i, other in enumerate(wanted) if _close(row, other, tolerance)), None)
+            if match is None:
+                surplus.append(row)
+            else:
+                del wanted[match]
+        missing += wanted
+    assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
