@@ -32,9 +32,9 @@ class Segment(NamedTuple):
     end: Point
 
     @classmethod
-    def of(cls, struct: str | None = None) -> "Segment":
-        """The segment in the fields ``x1, y1, x2, y2`` of a struct, or in the columns of those names."""
-        x1, y1, x2, y2 = (f"{struct}.{name}" if struct else name for name in SEGMENT_COLUMNS)
+    def of(cls, prefix: str = "") -> "Segment":
+        """The segment in the columns or struct fields ``<prefix>x1`` to ``<prefix>y2``."""
+        x1, y1, x2, y2 = (prefix + name for name in SEGMENT_COLUMNS)
         return cls(Point(x1, y1), Point(x2, y2))
 
     def offset(self, point: Point) -> Point:

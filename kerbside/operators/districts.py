@@ -9,12 +9,12 @@ from kerbside.operators.sequences import share_of, with_waits
 from kerbside.operators.statistics import grouping
 from kerbside.schemas import DROPOFF, PICKUP
 from kerbside.spatial.index import ZoneIndex
-from kerbside.spatial.points import join_first_zone, join_within, with_zone_ids
-from kerbside.spatial.segments import join_crossing
+from kerbside.spatial.points import join_first_zone, join_within
+from kerbside.spatial.segments import count_crossings
 
 
-def index_quarters(districts: DataFrame) -> ZoneIndex:
-    return ZoneIndex.build(districts.where(F.col("kind") == "quarter"))
+def index_quarters(districts: DataFrame, rides: DataFrame) -> ZoneIndex:
+    return ZoneIndex.build(districts.where(F.col("kind") == "quarter"), rides)
 
 
 def flows(rides: DataFrame, quarters: ZoneIndex) -> DataFrame:
@@ -63,18 +63,8 @@ def best_places_to_wait(
 
 def crossing_counts(rides: DataFrame, districts: DataFrame) -> DataFrame:
     """Per district, the rides whose direct line crosses its boundary, and those with neither end inside."""
-    index = ZoneIndex.build(districts)
-    # Merging equal lines first also partitions the rows by line, so that combining a line's contacts with a
-    # district needs no further shuffle.
-    lines = rides.groupBy(*PICKUP, *DROPOFF).count().toDF(*SEGMENT_COLUMNS, "rides")
-    lines = with_zone_ids(lines, index, ("x1", "y1"), "starts_in")
-    lines = with_zone_ids(lines, index, ("x2", "y2"), "ends_in")
-    has_end_inside = F.array_contains(F.concat("starts_in", "ends_in"), F.col("zone_id"))
-    crossings = join_crossing(lines, index).select(
-        "zone_id", "rides", F.when(has_end_inside, 0).otherwise(F.col("rides")).alias("through")
-    )
-    return (
-        crossings.unionByName(districts.selectExpr("zone_id", "0L AS rides", "0L AS through"))
-        .groupBy(F.col("zone_id").alias("district_id"))
-        .agg(F.sum("rides").alias("crossing_rides"), F.sum("through").alias("through_rides"))
-    )
+    lines = rides.select(*PICKUP, *DROPOFF).toDF(*SEGMENT_COLUMNS)
+    # A line visits every cell on its way, so it is served best by the coarsest index.
+    counts = count_crossings(lines, ZoneIndex.build(districts))
+    every_district = districts.select("zone_id").join(counts, "zone_id", "left").fillna(0)
+    return every_district.toDF("district_id", "crossing_rides", "through_rides")

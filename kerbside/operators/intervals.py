@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import DAY, epoch_seconds, from_epoch_seconds
 from kerbside.operators.ordering import total_before
 
-# Time is cut into buckets about one ride long. Each further level, for freakishly long rides, is this many
+# Time is cut into buckets a few rides long. Each further level, for freakishly long rides, is this many
 # times coarser, which is also the most buckets that one ride can span.
-_BUCKET_SECONDS = 900
+_BUCKET_SECONDS = 1800
 _LEVEL_FACTOR = 128
 
 
@@ -49,44 +49,32 @@ def vehicle_overlaps(rides: DataFrame) -> DataFrame:
     The earlier ride is listed in each bucket of time that it spans and the later one where it starts, so a
     pair meets exactly once and only rides that are close in time are compared.
     """
-    start, end, level = F.col("start"), F.col("end"), F.col("level")
-    spans = rides.select(
+    spans = rides.where("dropoff_datetime > pickup_datetime AND medallion IS NOT NULL").select(
         "medallion",
-        epoch_seconds(F.col("pickup_datetime")).alias("start"),
-        epoch_seconds(F.col("dropoff_datetime")).alias("end"),
         F.col("hack_license").alias("license"),
-    ).where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
-    own_level = F.greatest(F.floor(F.log(float(_LEVEL_FACTOR), (end - start) / _BUCKET_SECONDS)), F.lit(0))
-    levels_in_use = F.sequence(F.lit(0), spans.select(F.max(own_level)).scalar())
-
-    def bucket(second: Column) -> Column:
-        return F.floor(second / (_BUCKET_SECONDS * F.pow(F.lit(_LEVEL_FACTOR), level)))
-
-    ride = F.struct(start, end, "license")
-    spanning = (
-        spans.distinct()
-        .withColumn("level", own_level)
-        .withColumn("bucket", F.explode(F.sequence(bucket(start), bucket(end))))
-        .select("medallion", "level", "bucket", ride.alias("first"))
+        epoch_seconds(F.col("pickup_datetime")).alias("pickup"),
+        epoch_seconds(F.col("dropoff_datetime")).alias("dropoff"),
     )
-    starting = (
-        spans.distinct()
-        .withColumn("levels", levels_in_use)
-        .withColumn("level", F.explode_outer("levels"))
-        .select("medallion", "level", bucket(start).alias("bucket"), ride.alias("second"))
-    )
-    first, second = F.col("first"), F.col("second")
+    own_level = F.expr(f"int(greatest(log({_LEVEL_FACTOR}, (dropoff - pickup) / {_BUCKET_SECONDS}), 0))")
+    levels_in_use = F.lit(spans.agg(F.collect_set(own_level)).first()[0]).cast("array<int>")
+
+    def bucket(second: str) -> str:
+        return f"floor({second} / ({_BUCKET_SECONDS} * pow({_LEVEL_FACTOR}, level)))"
 
-    def describe(name: str) -> list[Column]:
-        return [
-            F.col(name).license.alias(f"{name}_license"),
-            from_epoch_seconds(F.col(name).start).alias(f"{name}_pickup"),
-            from_epoch_seconds(F.col(name).end).alias(f"{name}_dropoff"),
-        ]
+    def side(name: str, levels: Column, buckets: str) -> DataFrame:
+        own = (f"{column} AS {name}_{column}" for column in ("license", "pickup", "dropoff"))
+        return spans.distinct().withColumn("level", F.explode(levels)).selectExpr(
+            "medallion", "level", f"explode({buckets}) AS bucket", *own
+        )
 
-    overlap = (F.least(first.end, second.end) - second.start).alias("overlap_seconds")
+    first = side("first", F.array(own_level), f"sequence({bucket('pickup')}, {bucket('dropoff')})")
+    second = side("second", levels_in_use, f"array({bucket('pickup')})")
+    times = ["first_pickup", "first_dropoff", "second_pickup", "second_dropoff"]
     return (
-        spanning.join(starting, ["medallion", "level", "bucket"])
-        .where((first < second) & (second.start < first.end))
-        .select("medallion", *describe("first"), *describe("second"), overlap)
+        first.join(second, ["medallion", "level", "bucket"])
+        .where("second_pickup < first_dropoff")
+        .where("(first_pickup, first_dropoff, first_license) < (second_pickup, second_dropoff, second_license)")
+        .selectExpr("*", "least(first_dropoff, second_dropoff) - second_pickup AS overlap_seconds")
+        .withColumns({name: from_epoch_seconds(F.col(name)) for name in times})
+        .drop("level", "bucket")
     )

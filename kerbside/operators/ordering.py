@@ -1,16 +1,21 @@
 """Row numbers and successors for groups that are too large to sort in one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import period_number
-from kerbside.operators.skew import heavy_keys
+from kerbside.operators.skew import heavy_keys, is_heavy, join_lookup
+from kerbside.sources.storage import Pinned, pin
 
 SLICE_SECONDS = 1800
 COPIES_PER_CHUNK = 10_000
+# A slice with more than this share of the heavy keys' rows was not spread by time, so it holds copies.
+_CROWDED_SHARE = 0.001
 
 
-def total_before(value: Column | str, window: Window) -> Column:
+def total_before(value: Column | str, window: WindowSpec) -> Column:
     """Sum over the earlier rows of an ordered window; 0 for its first row."""
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
@@ -23,69 +28,77 @@ def number_rows(rows: DataFrame, blocks: list[str], order: list[Column | str], n
     sizes = rows.groupBy(*blocks).count()
     offsets = sizes.select(*blocks, total_before("count", Window.orderBy(*blocks)).alias("offset"))
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*blocks).orderBy(*order)))
-    return numbered.join(offsets, blocks).select(*rows.columns, (F.col("offset") + F.col(name)).alias(name))
+    return numbered.join(offsets, blocks).selectExpr(*rows.columns, f"offset + {name} AS {name}")
+
 
+def with_successor(rows: DataFrame, key: str, time: str, ahead: Sequence[str] = ()) -> DataFrame:
+    """Add ``seq``, the row's position in its key from 1, and the next row's time and ``ahead`` columns.
 
-def with_successor(rows: DataFrame, key: str, time: str) -> DataFrame:
-    """Add each row's position ``seq`` within its key, from 1, and the struct ``next`` of the row after it.
+    Those are named ``next_<column>``. Rows are ordered by ``time`` and then by their other columns from left
+    to right, nulls last. Key, time and ``ahead`` columns must not be null.
 
-    Rows are ordered by ``time`` and then by their other columns from left to right, nulls last. Key and
-    time must not be null. Ordinary keys take one window; heavy keys are cut into slices of time.
+    The rows of a heavy key are cut into slices of time. Each slice is sorted alone, and learns its offset and
+    the first row after it from a table of one row per slice.
     """
-    order = [time, *(name for name in rows.columns if name not in (key, time))]
-    heavy = heavy_keys(rows, [key])
-    in_key = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, order))
-    ordinary = rows.join(heavy, key, "anti").withColumns(
-        {"seq": F.row_number().over(in_key).cast("long"), "next": F.lead(F.struct(*order)).over(in_key)}
+    order = [time, *rows.drop(key, time).columns]
+    ahead = [time, *ahead]
+
+    def window(*partition: str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
+
+    def leads(*partition: str) -> dict[str, Column]:
+        return {f"next_{name}": F.lead(name).over(window(*partition)) for name in ahead}
+
+    heavy = [row[key] for row in heavy_keys(rows, [key]).collect()]
+    if not heavy:
+        return rows.withColumns({"seq": F.row_number().over(window(key)).cast("long"), **leads(key)})
+
+    is_sliced = F.col(key).isin(heavy)
+    sliced = rows.withColumn("slice", F.when(is_sliced, period_number(F.col(time), SLICE_SECONDS)).otherwise(0))
+    slices = _describe_slices(sliced.where(is_sliced), key, order, ahead)
+    largest, total = slices.measures["largest"], slices.measures["total"]
+    crowded = is_heavy(rows, largest) and largest > _CROWDED_SHARE * total
+    if crowded:
+        sliced = sliced.groupBy(*sliced.columns).agg(F.count("*").alias("copies"))
+    in_slice = window(key, "slice")
+    seq = total_before("copies", in_slice) + 1 if crowded else F.row_number().over(in_slice)
+    linked = sliced.withColumns({"seq": seq, **leads(key, "slice")})
+    linked = join_lookup(linked, slices.frame, [key, "slice"], slices.size_bytes, "left").selectExpr(
+        *sliced.drop("slice").columns,
+        "seq + coalesce(offset, 0) AS seq",
+        *(f"coalesce(next_{name}, following_{name}) AS next_{name}" for name in ahead),
     )
-    runs = _link_slices(rows.join(heavy, key, "semi"), key, order)
-    return ordinary.unionByName(_expand_runs(runs, key, order))
+    return _expand_copies(linked, key, ahead) if crowded else linked
 
 
-def _link_slices(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per run of identical rows, with its ``copies``, the rows ``before`` it and the row ``after``.
-
-    Copies are merged before the shuffle, because no slicing by time would spread them. Each slice is then
-    sorted alone and learns its offset and its neighbour's first row from a table of one row per slice.
-    """
-    runs = (
-        rows.groupBy(key, *order)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slice", period_number(F.col(order[0]), SLICE_SECONDS))
-    )
-    row = F.struct(*order)
+def _describe_slices(sliced: DataFrame, key: str, order: list[str], ahead: list[str]) -> Pinned:
+    """Per slice, the ``offset`` of its rows and the values ``following_<column>`` of the next slice's first."""
     nulls_last = F.struct(*(F.struct(F.isnull(name), name) for name in order))
-    across_slices = Window.partitionBy(key).orderBy("slice")
+    firsts = [(F.min(name) if name == order[0] else F.min_by(name, nulls_last)).alias(name) for name in ahead]
+    in_key = Window.partitionBy(key).orderBy("slice")
     slices = (
-        runs.groupBy(key, "slice")
-        .agg(F.sum("copies").alias("size"), F.min_by(row, nulls_last).alias("head"))
+        sliced.groupBy(key, "slice")
+        .agg(F.count("*").alias("size"), *firsts)
         .select(
-            key,
-            "slice",
-            total_before("size", across_slices).alias("offset"),
-            F.lead("head").over(across_slices).alias("next_head"),
+            *(key, "slice", "size"),
+            total_before("size", in_key).alias("offset"),
+            *(F.lead(name).over(in_key).alias(f"following_{name}") for name in ahead),
         )
     )
-    in_slice = Window.partitionBy(key, "slice").orderBy(*map(F.asc_nulls_last, order))
-    return (
-        runs.withColumns({"before": total_before("copies", in_slice), "after": F.lead(row).over(in_slice)})
-        .join(slices, [key, "slice"])
-        .withColumns({"before": F.col("offset") + F.col("before"), "after": F.coalesce("after", "next_head")})
-        .select(key, *order, "copies", "before", "after")
-    )
+    return pin(slices, "slices", largest="max(size)", total="sum(size)")
 
 
-def _expand_runs(runs: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Turn runs back into rows, in chunks that are dealt out so that no task expands a huge run alone."""
-    copies, first, copy = F.col("copies"), F.col("first_copy"), F.col("copy")
+def _expand_copies(runs: DataFrame, key: str, ahead: list[str]) -> DataFrame:
+    """Turn merged copies back into rows, in chunks that are dealt out so that no task expands them all."""
     return (
-        runs.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
-        .repartition(key, "before", "first_copy")
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + (COPIES_PER_CHUNK - 1), copies))))
-        .select(
-            key,
-            *order,
-            (F.col("before") + copy).alias("seq"),
-            F.when(copy < copies, F.struct(*order)).otherwise(F.col("after")).alias("next"),
+        runs.selectExpr("*", f"explode(sequence(1, copies, {COPIES_PER_CHUNK})) AS chunk")
+        .repartition(key, "seq", "chunk")
+        .selectExpr("*", f"explode(sequence(chunk, least(chunk + {COPIES_PER_CHUNK - 1}, copies))) AS copy")
+        .withColumns(
+            {
+                "seq": F.expr("seq + copy - 1"),
+                **{f"next_{name}": F.expr(f"IF(copy < copies, {name}, next_{name})") for name in ahead},
+            }
         )
+        .drop("copies", "chunk", "copy")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.operators.quantiles import exact_quantiles
+from kerbside.sources.storage import pin
 
 EFFICIENCIES = ["time_efficiency", "distance_efficiency"]
 DRIVER_MEASURES = ["total_revenue", "total_tips", "total_distance_km", "count", "total_duration", *EFFICIENCIES]
@@ -40,6 +41,7 @@ def leaderboards(totals: DataFrame, name: str, measures: Sequence[str], size: in
 def efficiency_outliers(driver_totals: DataFrame, spread: float = 1.5) -> DataFrame:
     """The drivers who earn more per second or per kilometre than Tukey's upper fence."""
     values = _by_metric(driver_totals, ["hack_license", F.col("count").alias("rides")], EFFICIENCIES)
+    values = pin(values, "efficiencies").frame
     quartiles = exact_quantiles(values, ["metric"], {"q1": 0.25, "q3": 0.75})
     fences = quartiles.select("metric", (F.col("q3") + spread * (F.col("q3") - F.col("q1"))).alias("fence"))
     # There is one fence per metric, so two rows are broadcast.

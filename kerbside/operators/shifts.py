@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import period_number, seconds_between
 from kerbside.operators.sequences import BREAK_SECONDS
 
+# How each column of a shift follows from those of its parts.
+_COMBINATIONS = {"shift_start": "min", "shift_end": "max", "rides": "sum", "occupied_seconds": "sum", "revenue": "sum"}
+
 
 def _as_spells(rides: DataFrame, break_seconds: int) -> DataFrame:
     """Each ride as a shift of its own, in the ``block`` of time, one break long, in which it starts."""
@@ -21,9 +24,8 @@ def _as_spells(rides: DataFrame, break_seconds: int) -> DataFrame:
     )
 
 
-def _combined() -> list[Column]:
-    sums = (F.sum(name).alias(name) for name in ("rides", "occupied_seconds", "revenue"))
-    return [F.min("shift_start").alias("shift_start"), F.max("shift_end").alias("shift_end"), *sums]
+def _combined(over: str = "") -> list[Column]:
+    return [F.expr(f"{combine}({name}) {over} AS {name}") for name, combine in _COMBINATIONS.items()]
 
 
 def _with_shift_no(spells: DataFrame, break_seconds: int) -> DataFrame:
@@ -52,14 +54,14 @@ def merge_spells(spells: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataF
 
 def driver_shifts(rides: DataFrame, break_seconds: int = BREAK_SECONDS) -> DataFrame:
     """One row per shift: its start and end, rides, occupied seconds, revenue and number of vehicles."""
-    block, shift = ["hack_license", "block"], ["hack_license", "shift_no"]
-    spells = _as_spells(rides, break_seconds).dropna(subset=block)
+    block = ["hack_license", "block"]
+    spells = _as_spells(rides, break_seconds)
     blocks = _with_shift_no(spells.groupBy(*block).agg(*_combined()), break_seconds)
-    vehicles = (
+    shift_of_block = blocks.select(*block, *_combined("OVER (PARTITION BY hack_license, shift_no)"))
+    return (
         spells.select(*block, "medallion")
         .distinct()
-        .join(blocks.select(*block, "shift_no"), block)
-        .groupBy(*shift)
+        .join(shift_of_block, block)
+        .groupBy("hack_license", *_COMBINATIONS)
         .agg(F.count_distinct("medallion").alias("vehicles"))
     )
-    return blocks.groupBy(*shift).agg(*_combined()).join(vehicles, shift).drop("shift_no")

@@ -8,9 +8,9 @@ BROADCAST_LIMIT = "spark.kerbside.broadcastLimitBytes"
 HEAVY_KEY_ROWS = "spark.kerbside.heavyKeyRows"
 _DEFAULTS = {BROADCAST_LIMIT: 128 * 1024 * 1024, HEAVY_KEY_ROWS: 5000}
 
-# Bounds what is broadcast about heavy keys. Any key outside the heaviest N holds under 1/N of the rows, and
+# Bounds what is broadcast or collected about heavy keys. Any key outside the heaviest N holds under 1/N of the rows, and
 # takes the ordinary path with the same result.
-MAX_HEAVY_KEYS = 10_000
+MAX_HEAVY_KEYS = 2000
 
 _BYTES_PER_HASH = 64
 
@@ -28,10 +28,14 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, size_bytes) else frame.hint("merge")
 
 
+def is_heavy(frame: DataFrame, rows: int) -> bool:
+    return rows > _setting(frame, HEAVY_KEY_ROWS)
+
+
 def heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that are too frequent to leave to one task, ready to be broadcast."""
+    """The keys that are too frequent to leave to one task; never more than ``MAX_HEAVY_KEYS``."""
     counts = rows.groupBy(*keys).count().where(F.col("count") > _setting(rows, HEAVY_KEY_ROWS))
-    return F.broadcast(counts.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS).select(*keys))
+    return counts.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS).select(*keys)
 
 
 def join_lookup(
@@ -44,7 +48,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup, lookup_bytes) or facts.isStreaming:
         return facts.join(broadcast_if_small(lookup, lookup_bytes), keys, how)
-    heavy = heavy_keys(facts, keys)
+    heavy = F.broadcast(heavy_keys(facts, keys))
     in_place = facts.join(heavy, keys, "semi").join(F.broadcast(lookup.join(heavy, keys, "semi")), keys, how)
     shuffled = facts.dropna(subset=keys).join(heavy, keys, "anti").join(lookup.hint("merge"), keys, how)
     joined = in_place.unionByName(shuffled)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.sources.storage import pin
+
 
 def daily_trend(rides: DataFrame) -> DataFrame:
     """Rides and revenue on every date of the table's range, with a 7-day mean and the count a week before."""
@@ -10,6 +12,7 @@ def daily_trend(rides: DataFrame) -> DataFrame:
     daily = rides.groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date")).agg(
         F.count("*").alias("rides"), F.sum("taxi_revenue").alias("revenue")
     )
+    daily = pin(daily, "daily-rides").frame
     calendar = daily.agg(F.sequence(F.min(date), F.max(date)).alias("dates")).select(
         F.posexplode("dates").alias("day_no", "pickup_date")
     )

@@ -31,7 +31,7 @@ _EXPORT_FORMS = {
 
 
 def _borough_index(spark: SparkSession, data_dir: str, reach: float = 0.0) -> ZoneIndex:
-    return ZoneIndex.of_boroughs(read_boroughs(spark, data_dir), reach)
+    return ZoneIndex.of_boroughs(read_boroughs(spark, data_dir), read_table(spark, data_dir, "trip_data"), reach)
 
 
 def _uploaded_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +131,8 @@ def pickups_near_boroughs(spark: SparkSession, data_dir: str, degrees: float = 0
 
 def pickups_within_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride with all districts that contain its pickup."""
-    index = ZoneIndex.build(read_districts(spark, data_dir), label="kind")
-    matches = points.join_within(read_table(spark, data_dir, "rides"), index, PICKUP)
+    rides = read_table(spark, data_dir, "rides")
+    matches = points.join_within(rides, ZoneIndex.build(read_districts(spark, data_dir), rides, "kind"), PICKUP)
     return matches.selectExpr(*RIDE_KEY, "zone_id AS district_id", "label AS kind")
 
 
@@ -143,17 +143,19 @@ def rides_crossing_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_speed_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """How average speed changes through the week in each district."""
-    index = ZoneIndex.build(read_districts(spark, data_dir))
-    return districts.weekly_speeds(read_table(spark, data_dir, "rides"), index)
+    rides = read_table(spark, data_dir, "rides")
+    return districts.weekly_speeds(rides, ZoneIndex.build(read_districts(spark, data_dir), rides))
 
 
 def district_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The origin-destination matrix between city quarters."""
-    quarters = districts.index_quarters(read_districts(spark, data_dir))
-    return districts.flows(read_table(spark, data_dir, "rides"), quarters)
+    rides = read_table(spark, data_dir, "rides")
+    quarters = districts.index_quarters(read_districts(spark, data_dir), rides)
+    return districts.flows(rides, quarters)
 
 
 def best_districts_to_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each time of day, the five quarters in which the next ride comes soonest."""
-    quarters = districts.index_quarters(read_districts(spark, data_dir))
-    return districts.best_places_to_wait(read_table(spark, data_dir, "rides"), quarters)
+    rides = read_table(spark, data_dir, "rides")
+    quarters = districts.index_quarters(read_districts(spark, data_dir), rides)
+    return districts.best_places_to_wait(rides, quarters)

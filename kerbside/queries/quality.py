@@ -31,9 +31,10 @@ def fare_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_delivery_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each delivered file's good and damaged lines; the damaged ones are quarantined."""
-    classified = csv_lines.classify_lines(read_table(spark, data_dir, "csv_lines"))
-    Store.at(spark, root).write("damaged_lines", csv_lines.damaged_lines(classified))
-    return csv_lines.summarise_files(classified)
+    lines = read_table(spark, data_dir, "csv_lines")
+    headers = csv_lines.read_headers(lines)
+    damaged = Store.at(spark, root).write("damaged_lines", csv_lines.damaged_lines(lines, headers))
+    return csv_lines.summarise_files(headers, damaged)
 
 
 def trips_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def fares_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tables typed, labelled with boroughs and paired, but not cleaned."""
     trips, fares = read_table(spark, data_dir, "trip_data"), read_table(spark, data_dir, "trip_fare")
-    return records.build_rides(trips, fares, ZoneIndex.of_boroughs(read_boroughs(spark, data_dir)))
+    return records.build_rides(trips, fares, ZoneIndex.of_boroughs(read_boroughs(spark, data_dir), trips))
 
 
 def field_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan is the size of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class Pinned(NamedTuple):
     """An intermediate result read back from shared storage, with what was measured while it was written."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction, double
 from kerbside.operators.skew import join_lookup
-from kerbside.sources.storage import Pinned, pin
+from kerbside.sources.storage import Pinned, estimated_bytes, pin
 from kerbside.spatial.zones import BOROUGH_PRECEDENCE, zone_edges
 
 # A point this close to an edge, in degrees, is on the boundary and not inside.
@@ -28,12 +28,15 @@ CELL = ["cell_x", "cell_y"]
 
 # Far above rounding error, so that an edge on the line between two cells is listed in both.
 _MARGIN = 1e-9
-# A cell is about this many average edges wide, but wide enough that the zones cover only about this many
-# cells, or this many per edge if that is more. The finest grid still numbers its cells in 32 bits.
-_EDGES_PER_CELL = 2
-_COVERED_CELLS = 20_000
-_COVERED_CELLS_PER_EDGE = 4
-_FINEST_LEVEL = 20
+# Finer cells leave fewer points near an edge but take longer to index, so their number grows with the table
+# that will be looked up, as far as the index can still be broadcast.
+_INPUT_BYTES_PER_CELL = 2000
+_FEWEST_CELLS, _MOST_CELLS = 5_000, 250_000
+# However small that table, a cell is at most this many average edges wide, if that takes no more cells than
+# there are edges.
+_EDGES_PER_CELL = 8
+# The finest grid still numbers its cells in 32 bits.
+_FINEST_WIDTH = 2.0**-20
 
 _EDGE_STATISTICS = {
     "length": f"sum({Segment.of().extent})",
@@ -50,14 +53,19 @@ class Grid:
     box: Sequence[float]
 
     @classmethod
-    def fitted_to(cls, edges: Pinned, reach: float, width: float | None) -> "Grid":
-        """About the given width, or else as fine as the edges' detail calls for and their area allows."""
+    def fitted_to(cls, edges: Pinned, reach: float, input_bytes: int, width: float | None) -> "Grid":
+        """About the given width, or else one that suits the zones and the size of the input."""
         if not edges.rows:
             return cls(1.0, [0.0] * 4)
         length, area, box = (edges.measures[name] for name in _EDGE_STATISTICS)
-        covered_cells = max(_COVERED_CELLS, _COVERED_CELLS_PER_EDGE * edges.rows)
-        width = width or max(_EDGES_PER_CELL * length / edges.rows, math.sqrt(area / covered_cells), reach / 2)
-        return cls(2.0 ** max(round(math.log2(width)), -_FINEST_LEVEL), list(box))
+
+        def width_for(cells: float) -> float:
+            return max(math.sqrt(area / cells), length / cells)
+
+        for_input = width_for(min(max(input_bytes / _INPUT_BYTES_PER_CELL, _FEWEST_CELLS), _MOST_CELLS))
+        for_detail = max(_EDGES_PER_CELL * length / edges.rows, width_for(edges.rows))
+        width = width or max(min(for_input, for_detail), reach / 4, _FINEST_WIDTH)
+        return cls(2.0 ** round(math.log2(width)), list(box))
 
     def number(self, degrees: str) -> str:
         """Column or row of a coordinate; null if it is absurdly far away."""
@@ -116,6 +124,7 @@ class ZoneIndex:
     def build(
         cls,
         zones: DataFrame,
+        sized_for: DataFrame | None = None,
         label: str = "zone_id",
         precedence: Sequence[str] = (),
         reach: float = 0.0,
@@ -126,35 +135,44 @@ class ZoneIndex:
 
         ``label`` is the column that lookups return. Where zones overlap, the lowest ``precedence`` and then
         the lowest ``zone_id`` comes first. ``reach`` is the distance up to which zones count as near.
+        ``sized_for``, the table whose points will be looked up, and ``cell_width`` affect only the speed.
         """
         rank = f"struct({', '.join([*precedence, 'zone_id'])}) AS rank"
         ranked = zones.selectExpr("zone_id", "polygons", f"{label} AS label", rank)
         edges = pin(zone_edges(ranked, "label", "rank"), "zone-edges", **_EDGE_STATISTICS)
-        grid = Grid.fitted_to(edges, reach, cell_width)
+        grid = Grid.fitted_to(edges, reach, 0 if sized_for is None else estimated_bytes(sized_for), cell_width)
         cells = pin(_index_cells(grid, edges.frame, reach + tolerance), "zone-index")
         return cls(grid, cells, edges.frame.select("zone_id", *SEGMENT_COLUMNS), reach, tolerance)
 
     @classmethod
-    def of_boroughs(cls, boroughs: DataFrame, reach: float = 0.0) -> "ZoneIndex":
-        return cls.build(boroughs, "borough", BOROUGH_PRECEDENCE, reach)
+    def of_boroughs(cls, boroughs: DataFrame, sized_for: DataFrame | None = None, reach: float = 0.0) -> "ZoneIndex":
+        return cls.build(boroughs, sized_for, "borough", BOROUGH_PRECEDENCE, reach)
 
     def join_cells(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``zones`` to rows that have ``cell_x`` and ``cell_y``."""
         return join_lookup(rows, self.cells.frame, CELL, self.cells.size_bytes, how)
 
+    def join_edges(self, rows: DataFrame) -> DataFrame:
+        """One row, with ``zone_id`` and ``edge_x1`` to ``edge_y2``, for each edge near the row's cell."""
+        edge = ", ".join(f"edge_{name}" for name in SEGMENT_COLUMNS)
+        entries = self.cells.frame.selectExpr(*CELL, "inline(zones)")
+        edges = entries.selectExpr(*CELL, "zone_id", f"inline(edges) AS ({edge})")
+        # Repeating the cell and zone on every edge at most doubles the size.
+        return join_lookup(rows, edges, CELL, 2 * self.cells.size_bytes)
+
     def join_points(self, rows: DataFrame, point: tuple[str, str], how: str = "inner") -> DataFrame:
         """Add the point's ``cell_x``, ``cell_y`` and ``zones``."""
         cell = (f"{self.grid.number(degrees)} AS {name}" for degrees, name in zip(point, CELL))
         return self.join_cells(rows.selectExpr("*", *cell), how)
 
     def on_boundary(self, point: tuple[str, str]) -> str:
-        return f"exists(zone.edges, e -> {Segment.of('e').touches(Point(*point), self.tolerance)})"
+        return f"exists(zone.edges, e -> {Segment.of('e.').touches(Point(*point), self.tolerance)})"
 
     def encloses(self, point: tuple[str, str]) -> str:
         """Whether the point is inside; the answer is arbitrary on the boundary."""
         point = Point(*point)
         starts_above, ends_above = f"(e.y1 > {point.y})", f"(e.y2 > {point.y})"
-        crosses_east = f"({starts_above} <> {ends_above} AND ({Segment.of('e').side(point)} > 0) = {ends_above})"
+        crosses_east = f"({starts_above} <> {ends_above} AND ({Segment.of('e.').side(point)} > 0) = {ends_above})"
         # The bent path and a ray straight east enclose a quadrant. They differ in the edges with one end in it.
         starts_between = f"({starts_above} AND e.x1 > {self.grid.right_side})"
         ends_between = f"({ends_above} AND e.x2 > {self.grid.right_side})"
@@ -163,7 +181,9 @@ class ZoneIndex:
 
     def containing(self, point: tuple[str, str]) -> str:
         """Those of the cell's ``zones`` that have the point inside and not on their boundary."""
-        return f"filter(zones, zone -> {self.encloses(point)} AND NOT {self.on_boundary(point)})"
+        tested = f"filter(zones, zone -> {self.encloses(point)} AND NOT {self.on_boundary(point)})"
+        # Lambda functions are interpreted, so the commonest case, the interior of one zone, avoids them.
+        return f"IF(size(zones) = 1 AND size(zones[0].edges) = 0, zones, {tested})"
 
 
 def _index_cells(grid: Grid, edges: DataFrame, reach: float) -> DataFrame:

@@ -59,7 +59,7 @@ def join_near(rows: DataFrame, index: ZoneIndex, at: Coordinates) -> DataFrame:
 
     The distance is in degrees, and 0 inside the zone or on its boundary.
     """
-    to_boundary = f"array_min(transform(zone.edges, e -> {Segment.of('e').distance(Point(*at))}))"
+    to_boundary = f"array_min(transform(zone.edges, e -> {Segment.of('e.').distance(Point(*at))}))"
     # Generating the distance, where projecting it would do, keeps the filter from computing it again.
     distance = f"explode(array(IF({index.encloses(at)}, 0D, {to_boundary}))) AS distance"
     return (

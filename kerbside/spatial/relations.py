@@ -19,14 +19,14 @@ _RELATION = f"""CASE
     ELSE 'overlaps' END"""
 
 
-def _boundary_positions(subjects: ZoneIndex, others: ZoneIndex) -> DataFrame:
+def _boundary_positions(subjects: ZoneIndex, others: ZoneIndex, wanted: str = "true") -> DataFrame:
     """For each ``subject`` zone whose boundary meets or enters an ``other``, where that boundary runs."""
     edges = subjects.edges.withColumnRenamed("zone_id", "subject").distinct()
     flags = ["goes_inside", "goes_outside", "runs_with", "runs_against"]
     any_of = [F.expr(f"bool_or({flag} IS TRUE) AS {flag}") for flag in flags]
     starts_inside = join_within(edges, others, ("x1", "y1")).selectExpr("* EXCEPT (label)", "true AS goes_inside")
     involved = (
-        trace(edges, others, own_zone="subject" if subjects is others else None)
+        trace(edges, others, wanted)
         .unionByName(starts_inside, allowMissingColumns=True)
         .groupBy(*edges.columns, "zone_id")
         .agg(*any_of)
@@ -58,4 +58,5 @@ def relate(left: ZoneIndex, right: ZoneIndex) -> DataFrame:
 
 def relate_among(zones: ZoneIndex) -> DataFrame:
     """As ``relate`` for the zones of one table: each pair once, with the lower id on the left."""
-    return _classify(_boundary_positions(zones, zones).selectExpr("*", "subject < other AS is_left"))
+    positions = _boundary_positions(zones, zones, "zone.zone_id <> subject")
+    return _classify(positions.selectExpr("*", "subject < other AS is_left"))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.planar import Point, Segment, clamp_fraction, double
+from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction, double
+from kerbside.sources.storage import pin
 from kerbside.spatial.index import ZoneIndex
+from kerbside.spatial.points import with_zone_ids
 
 # Ends further than this many tolerances from the other's line make a crossing certain.
 _CLEARANCE = 1000
 
-_SEGMENT, _EDGE = Segment.of(), Segment.of("edge")
+_SEGMENT, _EDGE = Segment.of(), Segment.of("edge_")
 
 
 def _straddle(beyond: float) -> str:
@@ -34,7 +36,7 @@ def _sides_in_cell(index: ZoneIndex) -> str:
 
     Gives true for a piece inside the zone, false for one outside and null for one on the boundary.
     """
-    edge, middle = Segment.of("e"), Point("middle.x", "middle.y")
+    edge, middle = Segment.of("e."), Point("middle.x", "middle.y")
     from_start, from_end = (edge.side(end) for end in _SEGMENT)
     # A cut too many only splits a piece in two, so these need not be real contacts.
     by_edge = [clamp_fraction(f"try_divide({from_start}, {from_start} - {from_end})")]
@@ -48,15 +50,14 @@ def _sides_in_cell(index: ZoneIndex) -> str:
     return f"IF(exists(zone.edges, e -> {on_one_edge}), array(), {sides})"
 
 
-def trace(segments: DataFrame, index: ZoneIndex, own_zone: str | None = None) -> DataFrame:
+def trace(segments: DataFrame, index: ZoneIndex, zones: str = "true") -> DataFrame:
     """One row per distinct row of ``segments`` and ``zone_id`` whose boundary the segment meets.
 
     ``goes_inside`` and ``goes_outside`` say whether the segment has points on that side. ``runs_with`` and
-    ``runs_against`` say whether it follows an edge in or against the edge's direction. The zone named in
-    the column ``own_zone`` is skipped.
+    ``runs_against`` say whether it follows an edge in or against the edge's direction. Only zones that
+    meet the SQL condition ``zones`` on ``zone.zone_id`` are considered.
 
-    Nearly every contact is a plain crossing. Only where the segment meets a vertex, ends on an edge or
-    follows one is it cut into pieces.
+    Where the segment meets a vertex, ends on an edge or follows one, it is cut into pieces to be tested.
     """
     grid, tolerance = index.grid, index.tolerance
     in_column = grid.stretch("x1", _SEGMENT.step.x, "cell_x", 0.0)
@@ -64,8 +65,8 @@ def trace(segments: DataFrame, index: ZoneIndex, own_zone: str | None = None) ->
     contacts = (
         index.join_cells(grid.cells_along(segments.where(f"{_SEGMENT.extent} > 0"), tolerance))
         .selectExpr("*", "explode(zones) AS zone")
-        .where(f"zone.zone_id <> {own_zone}" if own_zone else "true")
-        .selectExpr("*", "explode(zone.edges) AS edge")
+        .where(zones)
+        .selectExpr("*", "inline(zone.edges) AS (edge_x1, edge_y1, edge_x2, edge_y2)")
         .where(_straddle(-tolerance))
         .selectExpr(
             "*",
@@ -96,6 +97,42 @@ def trace(segments: DataFrame, index: ZoneIndex, own_zone: str | None = None) ->
     )
 
 
-def join_crossing(segments: DataFrame, index: ZoneIndex) -> DataFrame:
-    """One row per distinct row of ``segments`` and ``zone_id`` that it lies partly in and partly outside."""
-    return trace(segments, index).where("goes_inside AND goes_outside").select(*segments.columns, "zone_id")
+def count_crossings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
+    """How many segments cross each zone, lying partly in and partly outside it.
+
+    Gives ``zone_id``, ``crossing`` and ``through``, the number of those with neither end inside, grouped also
+    by any other columns of ``segments``. With an id among them the result is the crossing pairs.
+
+    Nearly all segments only cut across edges, clear of their ends. Such a segment passes through if it first
+    enters and last leaves, which one pass in generated code settles. The few others are then traced.
+    """
+    groups = [*segments.drop(*SEGMENT_COLUMNS).columns, "zone_id"]
+    from_start, from_end = (_EDGE.side(end) for end in _SEGMENT)
+    # Merging equal segments also partitions by segment, so that combining their contacts needs no shuffle.
+    distinct = segments.where(f"{_SEGMENT.extent} > 0").groupBy(*segments.columns).count()
+    judged = (
+        index.join_edges(index.grid.cells_along(distinct, index.tolerance))
+        .where(_straddle(-index.tolerance))
+        .selectExpr("*", f"{from_start} < 0 AS enters", f"try_divide({from_start}, {from_start} - {from_end}) AS cut")
+        .groupBy(*distinct.columns, "zone_id")
+        .agg(
+            F.expr(f"bool_and({_straddle(_CLEARANCE * index.tolerance)}) AS plain"),
+            F.expr("min(IF(enters, cut, 2)) = min(cut) AND max(IF(enters, -1, cut)) = max(cut) AS passes"),
+        )
+        .groupBy(*groups, "plain", "passes", *(F.expr(f"IF(plain, NULL, {c}) AS {c}") for c in SEGMENT_COLUMNS))
+        .agg(F.expr("sum(count) AS count"))
+    )
+    judged = pin(judged, "crossings", open="count_if(NOT plain)")
+    crossings = judged.frame.where("plain").select(*groups, "count", "passes")
+    if judged.measures["open"]:
+        traced = _traced_crossings(judged.frame.where("NOT plain").drop("plain", "passes"), index)
+        crossings = crossings.unionByName(traced.select(crossings.columns))
+    return crossings.groupBy(*groups).agg(F.expr("sum(count) AS crossing"), F.expr("sum(IF(passes, count, 0)) AS through"))
+
+
+def _traced_crossings(pairs: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Those pairs of a segment and a ``zone_id`` that cross, with whether the segment ``passes`` through."""
+    traced = trace(pairs.withColumnRenamed("zone_id", "wanted"), index, "zone.zone_id = wanted")
+    crossing = with_zone_ids(traced.where("goes_inside AND goes_outside"), index, _SEGMENT.start, "starts_in")
+    crossing = with_zone_ids(crossing, index, _SEGMENT.end, "ends_in")
+    return crossing.withColumn("passes", F.expr("NOT array_contains(starts_in || ends_in, zone_id)"))
