@@ -71,7 +71,9 @@ def _fit_router(examples: DataFrame, count: int) -> DecisionTreeClassificationMo
     return tree.fit(VectorAssembler(inputCols=duration.INPUTS, outputCol="features").transform(rows))
 
 
-def compare_duration_models(rides: DataFrame, kinds: int = 5) -> DataFrame:
+def compare_duration_models(
+    rides: DataFrame, kinds: int = 5, settings: duration.TreeSettings = duration.DEFAULT_TREES
+) -> DataFrame:
     """Test errors of three ways to predict durations, per kind of ride and, under a null cluster, overall.
 
     ``single`` is the one congestion model. ``hindsight`` uses the model of the ride's own kind; a kind depends
@@ -88,9 +90,9 @@ def compare_duration_models(rides: DataFrame, kinds: int = 5) -> DataFrame:
         return small_table(rides.sparkSession, [], ", ".join(columns))
 
     period = cohort.agg(duration.observed_period()).first()[0]
-    fits = [partial(duration.fit, train.where(cluster == kind), size, period) for kind, size in sizes.items()]
+    fits = [partial(duration.fit, train.where(cluster == kind), size, period, settings) for kind, size in sizes.items()]
     single, *specialists = run_together(
-        rides.sparkSession, [partial(duration.fit, train, sum(sizes.values()), period), *fits]
+        rides.sparkSession, [partial(duration.fit, train, sum(sizes.values()), period, settings), *fits]
     )
     router = _fit_router(PipelineModel(single.stages[:1]).transform(train), sum(sizes.values()))
 
