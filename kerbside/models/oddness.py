@@ -27,14 +27,15 @@ TRAITS = {
     "passengers": "passenger_count / 4",
 }
 
-# Bins run from -_REACH to _REACH, the outer ones taking all beyond. One more holds the unknown values.
+# A bin is centred on each whole number up to this far from zero. Two more take all values beyond, and the last
+# one holds the unknown values.
 _REACH = 64
-_BINS = 2 * _REACH + 2
+_BINS = 2 * _REACH + 4
 
 
 def _bin(trait: str) -> Column:
-    nearest = f"floor({TRAITS[trait]} + 0.5)"
-    return F.expr(f"int(nvl2({nearest}, least(greatest({nearest}, -{_REACH}), {_REACH}) + {_REACH}, {_BINS - 1}))")
+    number = f"width_bucket({TRAITS[trait]}, -{_REACH}.5, {_REACH}.5, {2 * _REACH + 1})"
+    return F.expr(f"int(coalesce({number}, {_BINS - 1}))")
 
 
 @dataclass(frozen=True)

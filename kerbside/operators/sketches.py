@@ -53,10 +53,12 @@ def heavy_routes(rides: DataFrame, share: float = 0.002, cells_per_degree: int =
     """
     counters, reported = round(20 / share), round(2 / share)
     cells = (grid_index(degrees, cells_per_degree) for degrees in PICKUP + DROPOFF)
+    # The constant key gives no row for no rides, where a global aggregate would fail on merging nothing.
     summary = (
         rides.select(F.concat_ws(" ", *cells).alias("route"), F.spark_partition_id().alias("task"))
         .groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(F.count("*").alias("rides"), F.expr(f"approx_top_k_accumulate(route, {counters}) AS sketch"))
+        .groupBy(F.lit("all"))
         .agg(F.sum("rides").alias("rides"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
     )
     numbers = F.split("item", " ").cast("array<long>")
