@@ -1,10 +1,11 @@
 """Rides as intervals of time: how many run at once, and which collide."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import DAY, epoch_seconds, from_epoch_seconds
 from kerbside.operators.ordering import total_before
+from kerbside.sources.storage import pin
 
 # Time is cut into buckets a few rides long. Each further level, for freakishly long rides, is this many
 # times coarser, which is also the most buckets that one ride can span.
@@ -55,23 +56,22 @@ def vehicle_overlaps(rides: DataFrame) -> DataFrame:
         epoch_seconds(F.col("pickup_datetime")).alias("pickup"),
         epoch_seconds(F.col("dropoff_datetime")).alias("dropoff"),
     )
-    own_level = F.expr(f"int(greatest(log({_LEVEL_FACTOR}, (dropoff - pickup) / {_BUCKET_SECONDS}), 0))")
-    levels_in_use = F.lit(spans.agg(F.collect_set(own_level)).first()[0]).cast("array<int>")
+    own_level = f"int(greatest(log({_LEVEL_FACTOR}, (dropoff - pickup) / {_BUCKET_SECONDS}), 0))"
+    distinct = pin(spans.distinct(), "spans", levels=f"concat_ws(', ', collect_set(string({own_level})))")
 
     def bucket(second: str) -> str:
         return f"floor({second} / ({_BUCKET_SECONDS} * pow({_LEVEL_FACTOR}, level)))"
 
-    def side(name: str, levels: Column, buckets: str) -> DataFrame:
+    def side(name: str, level: str, buckets: str) -> DataFrame:
         own = (f"{column} AS {name}_{column}" for column in ("license", "pickup", "dropoff"))
-        return spans.distinct().withColumn("level", F.explode(levels)).selectExpr(
-            "medallion", "level", f"explode({buckets}) AS bucket", *own
-        )
+        levelled = distinct.frame.selectExpr("*", f"{level} AS level")
+        return levelled.selectExpr(f"{buckets} AS bucket", "level", "medallion", *own)
 
-    first = side("first", F.array(own_level), f"sequence({bucket('pickup')}, {bucket('dropoff')})")
-    second = side("second", levels_in_use, f"array({bucket('pickup')})")
+    first = side("first", own_level, f"explode(sequence({bucket('pickup')}, {bucket('dropoff')}))")
+    second = side("second", f"explode(array({distinct.measures['levels']}))", bucket("pickup"))
     times = ["first_pickup", "first_dropoff", "second_pickup", "second_dropoff"]
     return (
-        first.join(second, ["medallion", "level", "bucket"])
+        first.join(second, ["bucket", "level", "medallion"])
         .where("second_pickup < first_dropoff")
         .where("(first_pickup, first_dropoff, first_license) < (second_pickup, second_dropoff, second_license)")
         .selectExpr("*", "least(first_dropoff, second_dropoff) - second_pickup AS overlap_seconds")

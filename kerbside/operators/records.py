@@ -14,6 +14,9 @@ from kerbside.spatial.points import with_first_zone
 
 NO_BOROUGH = "NA"
 
+# The ride key with the time first: Spark's sort settles most comparisons on the first eight bytes of the key.
+PAIRING_KEY = ["pickup_datetime", "medallion", "hack_license"]
+
 FARE_COLUMNS = [name for name in RIDE_COLUMNS if name in FARE_FIELDS or name == "taxi_revenue"]
 TRIP_COLUMNS = [name for name in RIDE_COLUMNS if name in RIDE_KEY or name not in FARE_COLUMNS]
 
@@ -49,7 +52,7 @@ def with_boroughs(trips: DataFrame, boroughs: ZoneIndex) -> DataFrame:
 
 def pair(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """One ride per trip and fare with the same ride key. Null keys match nothing; repeated keys multiply."""
-    return trips.join(fares, RIDE_KEY).select(*RIDE_COLUMNS)
+    return trips.join(fares, PAIRING_KEY).selectExpr(*RIDE_COLUMNS)
 
 
 def build_rides(raw_trips: DataFrame, raw_fares: DataFrame, boroughs: ZoneIndex) -> DataFrame:

@@ -58,13 +58,21 @@ def join_lookup(
     return joined.unionByName(keyless, allowMissingColumns=True)
 
 
-def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int) -> DataFrame:
-    """A superset of the stored rows that share their key with a batch, found without shuffling them.
+def split_by_keys(
+    stored: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may share their key with a batch, and those that cannot, without a shuffle.
 
-    If the hashes of the batch's keys are too many to broadcast, all stored rows are returned; the batch is
-    then of a size that makes shuffling them worthwhile.
+    If the hashes of the batch's keys are too many to broadcast, all stored rows are in the first part; the
+    batch is then of a size that makes shuffling them worthwhile.
     """
     if not fits_broadcast(stored, batch_rows * _BYTES_PER_HASH):
-        return stored
+        return stored, stored.limit(0)
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("key_hash")))
-    return stored.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "semi")
+    same_hash = F.xxhash64(*keys) == F.col("key_hash")
+    return stored.join(hashes, same_hash, "semi"), stored.join(hashes, same_hash, "anti")
+
+
+def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int) -> DataFrame:
+    """At least those stored rows that share their key with a batch."""
+    return split_by_keys(stored, batch, keys, batch_rows)[0]

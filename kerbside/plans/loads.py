@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.concurrency import run_together
 from kerbside.functions.clock import year_month
 from kerbside.operators import records
 from kerbside.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from kerbside.operators.skew import narrow_to_keys
 from kerbside.schemas import INT, RIDE_FIELDS, RIDE_KEY, RIDES, TEXT, struct_of
-from kerbside.sources.incremental import MONTH, AppendTable
+from kerbside.sources.incremental import MONTH, AppendTable, Written
 from kerbside.sources.tables import Store
 from kerbside.spatial.index import ZoneIndex
 
@@ -58,18 +60,26 @@ class GrowingRides:
 
     def load(self, delivery: int, arrivals: DataFrame) -> None:
         """Add the rides that a numbered delivery completes. Loading a delivery again changes nothing."""
+        self.load_all({delivery: arrivals})
+
+    def load_all(self, deliveries: dict[int, DataFrame]) -> None:
+        """Load a backlog in the given order. The deliveries are parsed together but committed one by one."""
         loaded = set(self._rides.batches()) - {STARTING_BATCH}
-        if delivery in loaded:
-            log.info("Delivery %d is loaded already", delivery)
-            return
-        written = self._arrivals.write(delivery, arrivals)
+        pending = [delivery for delivery in deliveries if delivery not in loaded]
+        log.info("%d of %d deliveries are not loaded yet", len(pending), len(deliveries))
+        archiving = (partial(self._arrivals.write, delivery, deliveries[delivery]) for delivery in pending)
+        for delivery, written in zip(pending, run_together(self._rides.spark, archiving)):
+            self._add_rides(delivery, written, loaded)
+            loaded.add(delivery)
+
+    def _add_rides(self, delivery: int, written: Written, loaded: set[int]) -> None:
         new = self._arrivals.read([delivery])
         same_months = self._arrivals.read(loaded).where(F.col(MONTH).isin(written.months))
         earlier = narrow_to_keys(same_months, new, RIDE_KEY, written.rows)
         known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         trips = known.where("side = 'trip'").selectExpr(*records.TRIP_COLUMNS, "is_new AS new_trip")
         fares = known.where("side = 'fare'").selectExpr(*records.FARE_COLUMNS, "is_new AS new_fare")
-        completed = trips.join(fares, RIDE_KEY).where("new_trip OR new_fare")
+        completed = trips.join(fares, records.PAIRING_KEY).where("new_trip OR new_fare")
         added = self._rides.write(delivery, clean(completed, self._rules))
         log.info("Delivery %d added %d rides", delivery, added.rows)
 
@@ -88,5 +98,5 @@ def load_months(
 ) -> None:
     """Load raw tables one ``file_month`` at a time: the given months, or all in ascending order."""
     arrivals = as_arrivals(raw_trips, raw_fares, boroughs, carry=["file_month"])
-    for month in delivered_months(raw_trips, raw_fares) if months is None else months:
-        table.load(month, arrivals.where(F.col("file_month") == month))
+    months = delivered_months(raw_trips, raw_fares) if months is None else months
+    table.load_all({month: arrivals.where(F.col("file_month") == month) for month in months})

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbside.concurrency import run_together
 from kerbside.functions.clock import year_month
-from kerbside.operators.records import FARE_COLUMNS, parsed, type_fares
+from kerbside.operators.records import FARE_COLUMNS, PAIRING_KEY, parsed, type_fares
+from kerbside.operators.skew import split_by_keys
 from kerbside.schemas import FARE_FIELDS, INT, LONG, RAW_FARES, RIDE_FIELDS, RIDE_KEY, struct_of
-from kerbside.sources.incremental import MONTH, AppendTable, MergeTable, months_of
+from kerbside.sources.incremental import MONTH, AppendTable, MergeTable, rows_by_month
 from kerbside.sources.tables import Store
 
 CURRENT_DATASET = "current_fares"
@@ -27,9 +28,9 @@ def _latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """A maximum and a sum, so neither the order of the files nor the number of repeats matters."""
     return (
         stored.unionByName(delivered)
-        .groupBy(*RIDE_KEY, MONTH)
+        .groupBy(*PAIRING_KEY, MONTH)
         .agg(F.max(F.struct(*_VERSION)).alias("current"), F.sum("versions").alias("versions"))
-        .select("*", "current.*")
+        .select(*RIDE_KEY, "current.*", "versions", MONTH)
     )
 
 
@@ -58,5 +59,14 @@ class CurrentFares:
             {"file_month": F.lit(file_month), "versions": F.lit(1), MONTH: year_month("pickup_datetime")}
         )
         set_aside = partial(self._quarantine.write, file_month, raw_fares.where(keyless))
-        months, _ = run_together(self._spark, [partial(months_of, delivered), set_aside])
-        self._table.apply(file_month, partial(_latest_versions, delivered=delivered), months)
+        months, _ = run_together(self._spark, [partial(rows_by_month, delivered), set_aside])
+
+        # Only the few rows for pickup months that are stored already can restate anything.
+        stored_months = [month for month in self._table.months() if month in months]
+        late = delivered.where(F.col(MONTH).isin(stored_months))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            restated, unchanged = split_by_keys(stored, late, RIDE_KEY, sum(map(months.get, stored_months)))
+            return unchanged.unionByName(_latest_versions(restated, delivered))
+
+        self._table.apply(file_month, merge, months)

@@ -125,6 +125,6 @@ class MergeTable:
         storage.touch(self.spark, applied)
 
 
-def months_of(rows: DataFrame) -> list[int]:
-    """The months that the rows fall in; the calendar bounds their number."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+def rows_by_month(rows: DataFrame) -> dict[int, int]:
+    """The months that the rows fall in, with their counts; the calendar bounds their number."""
+    return dict(rows.groupBy(MONTH).count().collect())

@@ -9,7 +9,7 @@ from kerbside.functions.parsing import parse_time
 from kerbside.operators.skew import narrow_to_keys
 from kerbside.plans.loads import GrowingRides, as_arrivals
 from kerbside.schemas import INT, TEXT, TRIP_FIELDS, struct_of
-from kerbside.sources.incremental import MONTH, AppendTable
+from kerbside.sources.incremental import MONTH, AppendTable, rows_by_month
 from kerbside.sources.tables import Store
 from kerbside.spatial.index import ZoneIndex
 from kerbside.streaming.feeds import start
@@ -32,9 +32,9 @@ def keep_distinct_trips(raw_trips: DataFrame, store: Store, every: str | None =
 
     def take_batch(arrived: DataFrame, batch: int) -> None:
         arrived = arrived.select(*TRIP_FIELDS, month.alias(MONTH))
-        rows_by_month = dict(arrived.groupBy(MONTH).count().collect())
-        stored = table.read_before(batch).where(F.col(MONTH).isin(list(rows_by_month)))
-        seen = narrow_to_keys(stored, arrived, list(TRIP_FIELDS), sum(rows_by_month.values()))
+        months = rows_by_month(arrived)
+        stored = table.read_before(batch).where(F.col(MONTH).isin(list(months)))
+        seen = narrow_to_keys(stored, arrived, list(TRIP_FIELDS), sum(months.values()))
         unseen = (
             seen.withColumn("seen", F.lit(True))
             .unionByName(arrived.withColumn("seen", F.lit(False)))

@@ -8,7 +8,7 @@ from kerbside.functions.clock import HOUR, period_start, year_month
 from kerbside.models.duration import in_cohort
 from kerbside.operators.records import NO_BOROUGH, type_trips
 from kerbside.schemas import DOUBLE, INT, LONG, PICKUP, TEXT, TIME, struct_of
-from kerbside.sources.incremental import MONTH, MergeTable, months_of
+from kerbside.sources.incremental import MONTH, MergeTable, rows_by_month
 from kerbside.sources.tables import Store
 from kerbside.spatial.index import ZoneIndex
 from kerbside.spatial.points import with_first_zone
@@ -32,7 +32,7 @@ def _upsert_windows(windows: DataFrame, keys: list[str], table: MergeTable, ever
         # The batch is read twice, and must be read even if it is a repeat, for the state to be committed.
         changed.persist()
         try:
-            table.apply(batch, lambda old: old.join(changed, keys, "anti").unionByName(changed), months_of(changed))
+            table.apply(batch, lambda old: old.join(changed, keys, "anti").unionByName(changed), rows_by_month(changed))
         finally:
             changed.unpersist()
 
