@@ -20,7 +20,9 @@ def audit_fields(raw: DataFrame, fields: dict[str, DataType]) -> DataFrame:
         raw.groupBy("file_month")
         .agg(F.count("*").alias("delivered"), F.array(*counts).alias("counts"))
         .selectExpr("*", "inline_outer(counts) AS (field, filled, readable)")
-        .selectExpr("file_month", "field", "delivered - filled AS missing", "filled - readable AS unreadable", "readable")
+        .selectExpr(
+            "file_month", "field", "delivered - filled AS missing", "filled - readable AS unreadable", "readable"
+        )
     )
 
 

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import period_number
-from kerbside.operators.skew import heavy_keys, is_heavy, join_lookup
+from kerbside.operators.skew import broadcast_if_small, heavy_keys, is_heavy
 from kerbside.sources.storage import Pinned, pin
 
 SLICE_SECONDS = 1800
 COPIES_PER_CHUNK = 10_000
-# A slice with more than this share of the heavy keys' rows was not spread by time, so it holds copies.
-_CROWDED_SHARE = 0.001
 
 
 def total_before(value: Column | str, window: WindowSpec) -> Column:
@@ -56,14 +54,14 @@ def with_successor(rows: DataFrame, key: str, time: str, ahead: Sequence[str] =
     is_sliced = F.col(key).isin(heavy)
     sliced = rows.withColumn("slice", F.when(is_sliced, period_number(F.col(time), SLICE_SECONDS)).otherwise(0))
     slices = _describe_slices(sliced.where(is_sliced), key, order, ahead)
-    largest, total = slices.measures["largest"], slices.measures["total"]
-    crowded = is_heavy(rows, largest) and largest > _CROWDED_SHARE * total
+    # Time does not spread the copies of one row. If they crowd a slice, they are merged before the shuffle.
+    crowded = is_heavy(rows, slices.measures["largest"], slices.measures["total"])
     if crowded:
         sliced = sliced.groupBy(*sliced.columns).agg(F.count("*").alias("copies"))
     in_slice = window(key, "slice")
     seq = total_before("copies", in_slice) + 1 if crowded else F.row_number().over(in_slice)
     linked = sliced.withColumns({"seq": seq, **leads(key, "slice")})
-    linked = join_lookup(linked, slices.frame, [key, "slice"], slices.size_bytes, "left").selectExpr(
+    linked = linked.join(broadcast_if_small(slices.frame, slices.size_bytes), [key, "slice"], "left").selectExpr(
         *sliced.drop("slice").columns,
         "seq + coalesce(offset, 0) AS seq",
         *(f"coalesce(next_{name}, following_{name}) AS next_{name}" for name in ahead),

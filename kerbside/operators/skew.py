@@ -8,10 +8,6 @@ BROADCAST_LIMIT = "spark.kerbside.broadcastLimitBytes"
 HEAVY_KEY_ROWS = "spark.kerbside.heavyKeyRows"
 _DEFAULTS = {BROADCAST_LIMIT: 128 * 1024 * 1024, HEAVY_KEY_ROWS: 5000}
 
-# Bounds what is broadcast or collected about heavy keys. Any key outside the heaviest N holds under 1/N of the rows, and
-# takes the ordinary path with the same result.
-MAX_HEAVY_KEYS = 2000
-
 _BYTES_PER_HASH = 64
 
 
@@ -19,6 +15,11 @@ def _setting(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _shares(frame: DataFrame) -> int:
+    """A group is heavy if it holds more than one in this many rows: half a shuffle partition."""
+    return 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
     return size_bytes <= _setting(frame, BROADCAST_LIMIT)
 
@@ -28,34 +29,40 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, size_bytes) else frame.hint("merge")
 
 
-def is_heavy(frame: DataFrame, rows: int) -> bool:
-    return rows > _setting(frame, HEAVY_KEY_ROWS)
+def is_heavy(frame: DataFrame, group_rows: int, all_rows: int) -> bool:
+    return group_rows > max(_setting(frame, HEAVY_KEY_ROWS), all_rows / _shares(frame))
 
 
 def heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that are too frequent to leave to one task; never more than ``MAX_HEAVY_KEYS``."""
-    counts = rows.groupBy(*keys).count().where(F.col("count") > _setting(rows, HEAVY_KEY_ROWS))
-    return counts.orderBy(F.desc("count"), *keys).limit(MAX_HEAVY_KEYS).select(*keys)
+    """The keys that are too frequent to leave to one task, each with the number of ``parts`` it needs.
+
+    By definition there are fewer than two per shuffle partition, so they can be collected or broadcast.
+    """
+    counts = rows.groupBy(*keys).count()
+    fair_share = counts.agg(F.sum("count") / _shares(rows)).scalar()
+    heavy = counts.where(F.col("count") > F.greatest(fair_share, F.lit(_setting(rows, HEAVY_KEY_ROWS))))
+    return heavy.select(*keys, F.ceil(F.col("count") / fair_share).cast("int").alias("parts"))
 
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: list[str], lookup_bytes: int, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join to a lookup table that has one row per key and takes at most ``lookup_bytes``.
+    """Inner or left join to a lookup table that has few rows per key and takes at most ``lookup_bytes``.
 
-    A small lookup is broadcast. Of a large one only the rows for the heaviest keys are, so that those
-    facts stay where they are, and the rest is joined by a shuffle that has no skew left.
+    A small lookup is broadcast. With a large one, the facts of each heavy key, null included, are dealt out
+    to several tasks, and that key's lookup rows are repeated for each of them.
     """
     if fits_broadcast(lookup, lookup_bytes) or facts.isStreaming:
         return facts.join(broadcast_if_small(lookup, lookup_bytes), keys, how)
-    heavy = F.broadcast(heavy_keys(facts, keys))
-    in_place = facts.join(heavy, keys, "semi").join(F.broadcast(lookup.join(heavy, keys, "semi")), keys, how)
-    shuffled = facts.dropna(subset=keys).join(heavy, keys, "anti").join(lookup.hint("merge"), keys, how)
-    joined = in_place.unionByName(shuffled)
-    if how == "inner":
-        return joined
-    keyless = facts.where(F.array_contains(F.array(*(F.isnull(key) for key in keys)), True))
-    return joined.unionByName(keyless, allowMissingColumns=True)
+    heavy = F.broadcast(heavy_keys(facts.select(F.xxhash64(*keys).alias("key_hash")), ["key_hash"]))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(heavy, F.xxhash64(*keys) == F.col("key_hash"), "left")
+        return marked.withColumn("salt", F.expr(salt)).drop("key_hash", "parts")
+
+    dealt = salted(facts, "spark_partition_id() % coalesce(parts, 1)")
+    repeated = salted(lookup, "explode(sequence(0, coalesce(parts, 1) - 1))")
+    return dealt.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def split_by_keys(

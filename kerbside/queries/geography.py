@@ -34,6 +34,10 @@ def _borough_index(spark: SparkSession, data_dir: str, reach: float = 0.0) -> Zo
     return ZoneIndex.of_boroughs(read_boroughs(spark, data_dir), read_table(spark, data_dir, "trip_data"), reach)
 
 
+def _raw_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return records.type_trips(read_table(spark, data_dir, "trip_data")).select(*PICKUP).toDF(*_POINT)
+
+
 def _uploaded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return geojson.explode_features(read_table(spark, data_dir, "geo_files").drop("file_name"), "content")
 
@@ -121,14 +125,23 @@ def points_on_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickups_near_boroughs(spark: SparkSession, data_dir: str, degrees: float = 0.005) -> DataFrame:
     """The borough features close to each pickup point, with their distance."""
-    pickups = records.type_trips(read_table(spark, data_dir, "trip_data")).select(*PICKUP).toDF(*_POINT)
     return (
-        points.join_near(pickups, _borough_index(spark, data_dir, reach=degrees), _POINT)
+        points.join_near(_raw_pickups(spark, data_dir), _borough_index(spark, data_dir, reach=degrees), _POINT)
         .groupBy(*_POINT, F.col("zone_id").alias("feature_no"), F.col("label").alias("borough"), "distance")
         .agg(F.count("*").alias("pickups"))
     )
 
 
+def offshore_pickups(spark: SparkSession, data_dir: str, degrees: float = 0.005) -> DataFrame:
+    """Pickup points that are in no borough but close to one, each with the nearest: rides worth rescuing."""
+    index = _borough_index(spark, data_dir, reach=degrees)
+    unplaced = points.with_zone_ids(_raw_pickups(spark, data_dir), index, _POINT, "inside").where("size(inside) = 0")
+    distinct = unplaced.groupBy(*_POINT).agg(F.count("*").alias("pickups"))
+    nearest = F.expr("min(struct(round(distance, 12), zone_id AS feature_no, label AS borough, distance)) AS nearest")
+    per_point = points.join_near(distinct, index, _POINT).groupBy(*distinct.columns).agg(nearest)
+    return per_point.select(*_POINT, "nearest.feature_no", "nearest.borough", "nearest.distance", "pickups")
+
+
 def pickups_within_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ride with all districts that contain its pickup."""
     rides = read_table(spark, data_dir, "rides")

@@ -97,6 +97,11 @@ SELECT x AS longitude, y AS latitude, zone_id AS feature_no, properties ->> 'bor
 FROM ends JOIN ({located("ends WHERE pickups > 0", "borough", 0.005)}) USING (x, y)
 JOIN borough_shapes USING (zone_id) WHERE distance <= 0.005 + 1e-12"""
 
+OFFSHORE_PICKUPS = f"""
+FROM ({PICKUPS_NEAR_BOROUGHS}) SEMI JOIN (FROM ({LABELLED_TRIPS}) WHERE pickup_borough = 'NA')
+ON longitude = pickup_longitude AND latitude = pickup_latitude
+QUALIFY row_number() OVER (PARTITION BY longitude, latitude ORDER BY round(distance, 12), feature_no) = 1"""
+
 _PICKUPS = "(SELECT pickup_longitude AS x, pickup_latitude AS y FROM rides)"
 _RIDES_BY_PICKUP_DISTRICT = f"""
 rides JOIN (FROM ({located(_PICKUPS, "district")}) WHERE inside) ON x = pickup_longitude AND y = pickup_latitude"""

@@ -11,7 +11,7 @@ from kerbside.models.oddness import OddnessModel
 from kerbside.models.splits import TEST, TRAIN, split_side
 from kerbside.operators.cleaning import clean
 from kerbside.plans.duration_model import forecast_durations, run_duration_model, run_tuning
-from kerbside.plans.fare_models import price_rides, run_fare_models
+from kerbside.plans.fare_models import model_inputs, price_rides, run_fare_models
 from kerbside.plans.samples import sample_predictions
 from kerbside.queries.quality import paired_rides
 from kerbside.schemas import RIDE_KEY
@@ -30,6 +30,11 @@ def train_test_split(spark: SparkSession, data_dir: str, root: str | None = None
     return train.unionByName(test)
 
 
+def fare_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare models' input: cost, duration, distance and the other amounts for rate codes 1 to 5."""
+    return model_inputs(read_table(spark, data_dir, "rides"))
+
+
 def fare_models_train(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train, evaluate and store one linear fare model per rate code."""
     return run_fare_models(Store.at(spark, root), read_table(spark, data_dir, "rides"))
@@ -72,6 +77,12 @@ def duration_model_train(spark: SparkSession, data_dir: str, root: str | None =
     return train.unionByName(test, allowMissingColumns=True).withColumn("mse", F.lit(training.mse).cast("double"))
 
 
+def duration_model_errors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Train the congestion model and show at which hours of the day its test predictions are off, and how far."""
+    training = run_duration_model(Store.at(spark, root), read_table(spark, data_dir, "rides"))
+    return duration.errors_by_hour(training.predictions)
+
+
 def duration_model_tuning(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Cross-validated error by depth and number of trees; the best model is refitted and stored."""
     return run_tuning(Store.at(spark, root), read_table(spark, data_dir, "rides"))

@@ -29,6 +29,11 @@ def _with_residuals(source: str, keys: str) -> str:
     FROM {source} JOIN ({least_squares(source, keys)}) USING ({keys})"""
 
 
+FARE_MODEL_INPUTS = """
+SELECT fare_amount AS cost, rate_code, trip_time_in_secs AS duration, trip_distance_km AS distance, surcharge,
+       total_amount, tolls_amount, tip_amount
+FROM rides WHERE rate_code BETWEEN 1 AND 5"""
+
 FARE_FORMULA_BY_YEAR = f"""
 SELECT DISTINCT year, rate_code, n AS rides, {_ROUNDED_FIT} FROM ({_with_residuals(_DATED_RIDES, "year, rate_code")})"""
 
@@ -48,7 +53,8 @@ FARE_TRIMMED_REFIT = f"""
 WITH kept_0 AS MATERIALIZED (SELECT {_FIT_INPUTS} FROM rides), {_TRIMS}
 SELECT DISTINCT rate_code, largest AS rides, n AS kept, shrinks AS rounds, {_ROUNDED_FIT}
 FROM ({_with_residuals("kept_10", "rate_code")})
-JOIN (SELECT rate_code, max(size) AS largest, count(*)::INT - 1 AS shrinks FROM ({_SIZES}) GROUP BY 1) USING (rate_code)"""
+JOIN (SELECT rate_code, max(size) AS largest, count(*)::INT - 1 AS shrinks FROM ({_SIZES}) GROUP BY 1)
+USING (rate_code)"""
 
 FARE_BATCH_SCORING = f"""
 SELECT medallion, hack_license, pickup_datetime, rate_code, trip_time_in_secs AS duration,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.models import duration, fares
 from kerbside.operators import rankings, sketches, statistics, trends
+from kerbside.operators.cleaning import clean
 from kerbside.plans import reports
+from kerbside.queries.quality import paired_rides
 from kerbside.sources.tables import Store, read_table
 
 
@@ -53,6 +55,12 @@ def borough_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stats(spark, data_dir, "pickup_borough", "dropoff_borough").drop("sum_passengers")
 
 
+def delivered_borough_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matrix straight from the raw trips and fares, to preview a year before it is ingested."""
+    rides = clean(paired_rides(spark, data_dir))
+    return statistics.ride_stats(rides, "pickup_borough", "dropoff_borough").drop("sum_passengers")
+
+
 def day_of_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride statistics by day of the year, from 1, with years merged."""
     return _stats(spark, data_dir, "day_year")

@@ -1,6 +1,7 @@
 """The queries of ``reports`` in DuckDB SQL."""
 
 from kerbside.queries.activity_sql import WAIT_BY_BOROUGH
+from kerbside.queries.quality_sql import CLEANED_RIDES
 
 _PAIR_MEASURES = """
     avg(tip_amount) AS avg_tip_amount, avg(trip_time_in_secs) AS avg_trip_time_in_secs,
@@ -34,6 +35,7 @@ RATE_CODE_COUNTS = "SELECT rate_code, count(*) AS count FROM rides GROUP BY 1"
 PICKUP_BOROUGH_STATS = _stats("pickup_borough", "pickup_borough")
 DROPOFF_BOROUGH_STATS = _stats("dropoff_borough", "dropoff_borough")
 BOROUGH_PAIR_STATS = f"SELECT pickup_borough, dropoff_borough, {_PAIR_MEASURES} FROM rides GROUP BY 1, 2"
+DELIVERED_BOROUGH_PAIRS = f"WITH rides AS ({CLEANED_RIDES}) {BOROUGH_PAIR_STATS}"
 DAY_OF_YEAR_STATS = _stats("day_year", "dayofyear(pickup_datetime)::INT")
 WEEKDAY_STATS = _stats("day_week", "(dayofweek(pickup_datetime) + 1)::INT")
 MONTH_STATS = _stats("month", "month(pickup_datetime)::INT")

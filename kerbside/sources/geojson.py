@@ -109,7 +109,9 @@ def explode_shapes(features: DataFrame, keep_unusable: bool = False) -> DataFram
         .drop("geometry", "shape")
     )
     sound = _rings_are_sound("polygons")
-    return shapes.withColumn("polygons", F.expr(f"IF({sound}, polygons, NULL)")) if keep_unusable else shapes.where(sound)
+    if keep_unusable:
+        return shapes.withColumn("polygons", F.expr(f"IF({sound}, polygons, NULL)"))
+    return shapes.where(sound)
 
 
 def boundary_problems(features: DataFrame) -> DataFrame:

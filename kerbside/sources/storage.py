@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Whatever the cluster's defaults, an overwrite replaces the whole folder and a commit leaves the marker.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
@@ -49,6 +52,13 @@ def finished_at(spark: SparkSession, folder: str) -> int | None:
     return system.getFileStatus(marker).getModificationTime() if system.exists(marker) else None
 
 
+def is_half_written(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder shows the traces of a Spark write that never committed, and is not just unmarked."""
+    if not exists(spark, folder) or finished_at(spark, folder) is not None:
+        return False
+    return exists(spark, join_path(folder, "_temporary")) or not data_files(spark, folder)
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
@@ -129,12 +139,15 @@ def _size_in_memory(value: str, kind: DataType) -> str:
     return "8"
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    frame.write.options(**_WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=list(partition_by))
+
+
 def write_observed(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: str) -> dict:
     """Write a Parquet folder, replacing it, and return SQL aggregates of its rows without a second pass."""
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    writer = observed.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    write_parquet(observed, path, partition_by)
     return observation.get
 
 

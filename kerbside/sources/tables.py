@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.schemas import FARE_FIELDS, INT, LONG, RIDES, TEXT, TRIP_FIELDS, struct_of
-from kerbside.sources.storage import finished_at, join_path, scratch_folder
+from kerbside.sources.storage import finished_at, join_path, scratch_folder, write_parquet
 
 TABLE_SCHEMAS = {
     "rides": RIDES,
@@ -57,7 +57,7 @@ class Store:
 
     def write(self, name: str, frame: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write a dataset, by default replacing an earlier one, and return it as read back."""
-        frame.write.parquet(self.path(name), mode=mode)
+        write_parquet(frame, self.path(name), mode=mode)
         return self.read(name, frame.schema)
 
     def finished_at(self, name: str) -> int | None:

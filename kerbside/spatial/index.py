@@ -11,13 +11,13 @@ northward leg above the cell, which is the same for every point in it: that is t
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction, double
-from kerbside.operators.skew import join_lookup
+from kerbside.operators.skew import fits_broadcast, join_lookup
 from kerbside.sources.storage import Pinned, estimated_bytes, pin
 from kerbside.spatial.zones import BOROUGH_PRECEDENCE, zone_edges
 
@@ -141,7 +141,12 @@ class ZoneIndex:
         ranked = zones.selectExpr("zone_id", "polygons", f"{label} AS label", rank)
         edges = pin(zone_edges(ranked, "label", "rank"), "zone-edges", **_EDGE_STATISTICS)
         grid = Grid.fitted_to(edges, reach, 0 if sized_for is None else estimated_bytes(sized_for), cell_width)
-        cells = pin(_index_cells(grid, edges.frame, reach + tolerance), "zone-index")
+        while True:
+            cells = pin(_index_cells(grid, edges.frame, reach + tolerance), "zone-index")
+            # A coarser index is better than shuffling the points, but none is much smaller than its edges.
+            if cell_width or fits_broadcast(zones, cells.size_bytes) or cells.size_bytes <= 4 * edges.size_bytes:
+                break
+            grid = replace(grid, width=2 * grid.width)
         return cls(grid, cells, edges.frame.select("zone_id", *SEGMENT_COLUMNS), reach, tolerance)
 
     @classmethod

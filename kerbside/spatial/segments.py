@@ -127,7 +127,9 @@ def count_crossings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
     if judged.measures["open"]:
         traced = _traced_crossings(judged.frame.where("NOT plain").drop("plain", "passes"), index)
         crossings = crossings.unionByName(traced.select(crossings.columns))
-    return crossings.groupBy(*groups).agg(F.expr("sum(count) AS crossing"), F.expr("sum(IF(passes, count, 0)) AS through"))
+    return crossings.groupBy(*groups).agg(
+        F.expr("sum(count) AS crossing"), F.expr("sum(IF(passes, count, 0)) AS through")
+    )
 
 
 def _traced_crossings(pairs: DataFrame, index: ZoneIndex) -> DataFrame:

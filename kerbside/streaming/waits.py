@@ -25,7 +25,7 @@ _HISTORY = struct_of({**{name: RIDE_FIELDS[name] for name in _RIDE_COLUMNS}, MON
 
 # Whole numbers, so that withdrawing a wait leaves no rounding error behind.
 _EXACT = DecimalType(38, 0)
-_CHANGES = struct_of(
+_SUMS = struct_of(
     {"dropoff_borough": TEXT, "waits": LONG, "seconds": _EXACT, "squares": _EXACT, "longest_ride": LONG}
 )
 
@@ -47,16 +47,12 @@ def _add_up(changes: DataFrame) -> DataFrame:
     return changes.groupBy("dropoff_borough").agg(*sums, F.max("longest_ride").alias("longest_ride"))
 
 
-def _report(changes: DataFrame) -> DataFrame:
-    return (
-        _add_up(changes)
-        .where("waits > 0")
-        .selectExpr(
-            "dropoff_borough",
-            "waits",
-            "double(seconds) / waits AS average_wait",
-            "sqrt(try_divide(double(waits * squares - seconds * seconds) / waits, waits - 1)) AS stdDev_wait",
-        )
+def _report(sums: DataFrame) -> DataFrame:
+    return sums.where("waits > 0").selectExpr(
+        "dropoff_borough",
+        "waits",
+        "double(seconds) / waits AS average_wait",
+        "sqrt(try_divide(double(waits * squares - seconds * seconds) / waits, waits - 1)) AS stdDev_wait",
     )
 
 
@@ -79,19 +75,19 @@ def _surroundings(stored: DataFrame, new: DataFrame, new_rows: int, reach: int)
 def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the number, mean and sample deviation of the waits after a dropoff in each borough."""
     history = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_rides"), _HISTORY, [MONTH])
-    changes = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_changes"), _CHANGES)
+    running_sums = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_sums"), _SUMS)
 
     def take_batch(arrived: DataFrame, batch: int) -> None:
         written = history.write(batch, arrived.withColumn(MONTH, year_month("pickup_datetime")))
         new = history.read([batch])
         length = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias("longest_ride")
         lengths = new.select("dropoff_borough", length)
-        known = lengths.unionByName(changes.read_before(batch).select(*lengths.columns))
+        so_far = running_sums.read([batch - 1] if batch else []).unionByName(lengths, allowMissingColumns=True)
         # Two rides can only have a wait between them if they start within a ride and a break of each other.
-        reach = max(known.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
+        reach = max(so_far.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
         around = _surroundings(history.read_before(batch), new, written.rows, reach)
         difference = _wait_sums(around.unionByName(new), +1).unionByName(_wait_sums(around, -1))
-        changes.write(batch, _add_up(difference.unionByName(lengths, allowMissingColumns=True)))
-        store.write(WAITS_DATASET, _report(changes.read()))
+        running_sums.write(batch, _add_up(so_far.unionByName(difference, allowMissingColumns=True)))
+        store.write(WAITS_DATASET, _report(running_sums.read([batch])))
 
     return start(rides.select(*_RIDE_COLUMNS), store.path(WAITS_DATASET), take_batch, every)

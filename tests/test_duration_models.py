@@ -42,6 +42,10 @@ def test_training_beats_the_mean_and_the_saved_model_predicts_the_same(spark, st
     assert training.rides == 1505 and 0.25 < len(labels) / 1505 < 0.35
     assert training.mse == pytest.approx(np.mean((labels - predictions) ** 2))
     assert np.mean(np.abs(labels - predictions)) < 0.25 * np.mean(np.abs(labels - labels.mean()))
+    hours = duration.errors_by_hour(training.predictions).collect()
+    assert len(hours) == 24
+    assert sum(row.rides * row.rmse**2 for row in hours) == pytest.approx(len(labels) * training.mse)
+    assert sum(row.rides * row.bias for row in hours) == pytest.approx(np.sum(predictions - labels))
 
     # Sunday's rides alone would give another period, if the model did not bring its own.
     sunday = "dayofweek(pickup_datetime) = 1"
@@ -96,6 +100,7 @@ def test_models_per_kind_are_compared_on_the_same_unseen_rides(spark):
     overall, *kinds = comparison.orderBy("cluster").collect()
     assert [row.cluster for row in (overall, *kinds)] == [None, 0, 1]
     assert overall.train_rides + overall.test_rides == 900
-    assert sum(row.test_rides * row.single_mse for row in kinds) == pytest.approx(overall.test_rides * overall.single_mse)
+    squared_errors = sum(row.test_rides * row.single_mse for row in kinds)
+    assert squared_errors == pytest.approx(overall.test_rides * overall.single_mse)
     variance = np.var([row["trip_time_in_secs"] for row in rows])
     assert max(overall.single_mse, overall.routed_mse, overall.hindsight_mse) < 0.25 * variance

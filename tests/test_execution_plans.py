@@ -1,11 +1,13 @@
 """Properties of the physical plans on which the behaviour at scale rests."""
 
 import re
+from collections import Counter
 
 from kerbside.operators import grid, sequences
 from kerbside.operators.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS, join_lookup
 from kerbside.queries import geography, modelling, quality, reports
 from kerbside.sources.tables import read_table
+from tests.comparison import assert_same_rows
 
 
 def plan_of(frame) -> str:
@@ -56,11 +58,14 @@ def test_a_heavy_licence_is_not_sorted_in_one_task(spark, configure, data_dir):
     assert partitionings and all("slice" in keys for keys in partitionings)
 
 
-def test_only_the_heavy_keys_of_a_large_lookup_are_broadcast(spark, configure):
+def test_a_lookup_too_large_to_broadcast_spreads_heavy_and_null_keys(spark, configure):
     configure(BROADCAST_LIMIT, 1000)
     configure(HEAVY_KEY_ROWS, 100)
-    facts = spark.range(900).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 890 THEN id END AS key")
+    configure("spark.sql.adaptive.enabled", "false")
+    facts = spark.range(0, 900, numPartitions=12).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     lookup = spark.range(800).selectExpr("id AS key", "-id AS value")
     joined = join_lookup(facts, lookup, ["key"], 1001, "left")
     assert count_steps(joined, "SortMergeJoin") == 1
-    assert sorted(joined.collect(), key=str) == sorted(facts.join(lookup, "key", "left").collect(), key=str)
+    assert_same_rows(joined, facts.join(lookup, "key", "left"))
+    tasks = Counter(key for key, _ in set(joined.selectExpr("key", "spark_partition_id()").collect()))
+    assert tasks[0] > 2 and tasks[None] > 2

@@ -125,4 +125,4 @@ def test_unseen_faults_outrank_unseen_ordinary_rides_and_are_explained(spark):
     held_out = metered_rides(500, seed=8, noise=0.3) + [ride(medallion=name, **fault) for name, fault in faults.items()]
     ranked = model.score(rides(spark, held_out)).orderBy("oddness", ascending=False).collect()
     assert len(ranked) == len(held_out) and all(0 <= row.oddness < np.inf for row in ranked)
-    assert {row.medallion: row.oddest_trait for row in ranked[:10] if row.medallion in faults} == dict(zip(faults, faults))
+    assert {row.medallion for row in ranked[:10] if row.medallion == row.oddest_trait} == faults.keys()

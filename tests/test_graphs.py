@@ -37,7 +37,8 @@ def test_page_rank_with_dead_ends_islands_and_loops(spark):
     out = weights.sum(axis=1, keepdims=True)
     steps = np.where(out > 0, 0.85 * weights / np.maximum(out, 1) + 0.15 / len(nodes), 1 / len(nodes))
     scores = np.linalg.matrix_power(steps, 1024)[0]
-    table = small_table(spark, [(*pair, weight) for pair, weight in flows.items()], "source int, target int, weight long")
+    rows = [(*pair, weight) for pair, weight in flows.items()]
+    table = small_table(spark, rows, "source int, target int, weight long")
     assert_same_rows(graphs.page_rank(table), zip(nodes, out.ravel().tolist(), scores.tolist()), tolerance=1e-10)
 
 

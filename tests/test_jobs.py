@@ -45,6 +45,10 @@ def test_ingest_refuses_to_replace_the_ride_table(store, tmp_path):
         cli.main(["ingest", store.root, "--no-clean"])
     assert files_in(store.root) == before
 
+    Path(store.path("rides_final"), "_SUCCESS").unlink()
+    with pytest.raises(FileExistsError):
+        full_run.run_all(store)
+
 
 def test_ingest_without_cleaning(store, tmp_path):
     deliver_files(tmp_path)
@@ -107,7 +111,8 @@ def test_each_load_leaves_what_one_ingest_of_all_loaded_deliveries_would(spark,
 
     def load_and_check(delivery, loaded):
         table.start_from(earlier_years)
-        table.load(delivery, loads.as_arrivals(raw_trips(spark, trips[delivery]), raw_fares(spark, fares[delivery]), index))
+        delivered = raw_trips(spark, trips[delivery]), raw_fares(spark, fares[delivery])
+        table.load(delivery, loads.as_arrivals(*delivered, index))
         all_trips, all_fares = ([row for n in loaded for row in side[n]] for side in (trips, fares))
         at_once = clean(build_rides(raw_trips(spark, all_trips), raw_fares(spark, all_fares), index))
         assert_same_rows(table.read(), at_once.union(earlier_years))

@@ -16,7 +16,8 @@ def stored(data_dir):
 
 @pytest.fixture(scope="module")
 def cohort(stored):
-    return stored.query("rate_code == 1 and average_speed_kmh < 70 and pickup_borough == dropoff_borough == 'Manhattan'")
+    inside = stored.query("pickup_borough == dropoff_borough == 'Manhattan'")
+    return inside.query("rate_code == 1 and average_speed_kmh < 70")
 
 
 def relative_error(rows, baseline):

@@ -71,7 +71,8 @@ def test_repeated_keys_multiply_and_incomplete_ones_match_nothing(spark):
     keys = [{}, {}, {"medallion": ""}, {"pickup_datetime": "yesterday"}]
     trips = [raw_trip(**key) for key in [*keys, {"hack_license": "h1"}]]
     fares = [raw_fare(tip_amount="", **key) for key in [*keys, {"hack_license": "H1 "}]]
-    paired = records.build_rides(raw_trips(spark, trips), raw_fares(spark, fares), ZoneIndex.of_boroughs(boroughs(spark)))
+    index = ZoneIndex.of_boroughs(boroughs(spark))
+    paired = records.build_rides(raw_trips(spark, trips), raw_fares(spark, fares), index)
     assert paired.dtypes == [(field.name, field.dataType.simpleString()) for field in RIDES]
     kept = cleaning.clean(paired).select("vendor_id", "pickup_borough", "taxi_revenue")
     assert rows_of(kept) == [("V2", "Manhattan", None)] * 4

@@ -20,7 +20,8 @@ def seconds(start, end):
 
 def by_driver(rows):
     drivers = defaultdict(list)
-    for row in sorted(rows, key=lambda r: [r[name] or datetime.max for name in sequences.RIDE_ORDER + ["pickup_borough"]]):
+    order = [*sequences.RIDE_ORDER, "pickup_borough"]
+    for row in sorted(rows, key=lambda r: [r[name] or datetime.max for name in order]):
         drivers[row["hack_license"]].append(row)
     return drivers
 

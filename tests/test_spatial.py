@@ -41,7 +41,8 @@ class Lattice:
     def __init__(self, spark, step, cell_width):
         self.spark, self.step, self.cell_width = spark, step, cell_width
         self.index = self.build()
-        self.points = small_table(spark, [(i, *self.place(p)) for i, p in enumerate(POINTS)], "n int, x double, y double")
+        rows = [(i, *self.place(p)) for i, p in enumerate(POINTS)]
+        self.points = small_table(spark, rows, "n int, x double, y double")
 
     def place(self, point):
         return [-74 + float(point[0]) * self.step, 40.5 + float(point[1]) * self.step]

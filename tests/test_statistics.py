@@ -39,7 +39,8 @@ def test_efficiency_is_null_without_revenue_or_time(spark):
 
 
 def test_leaderboards_break_near_ties_by_name_and_skip_nulls(spark):
-    totals = small_table(spark, [("b", 0.1 + 0.2), ("B", 0.3), ("c", None), ("d", 0.2), ("e", 0.1)], "name string, m double")
+    rows = [("b", 0.1 + 0.2), ("B", 0.3), ("c", None), ("d", 0.2), ("e", 0.1)]
+    totals = small_table(spark, rows, "name string, m double")
     board = rankings.leaderboards(totals, "name", ["m"], size=3)
     assert_same_rows(board.select("rank", "name"), [(1, "B"), (2, "b"), (3, "d")])
 
@@ -122,4 +123,5 @@ def test_heavy_routes_among_more_routes_than_the_sketch_can_hold(spark):
     found = {tuple(route): count for *route, count in rows_of(sketches.heavy_routes(table))}
     counts, total = Counter((cell, 0, 1, -1) for cell in cells), len(cells)
     assert {route for route, count in counts.items() if count >= 0.002 * total} <= found.keys()
-    assert all(counts[route] >= 0.001 * total and abs(n - counts[route]) <= 0.0005 * total for route, n in found.items())
+    for route, estimate in found.items():
+        assert counts[route] >= 0.001 * total and abs(estimate - counts[route]) <= 0.0005 * total
