@@ -44,7 +44,7 @@ class RideTypes:
         types = cls([mean or 0.0 for mean in means], [scale or 0.0 for scale in scales], [[0.0] * len(MEASURES)])
         if not count:
             return types
-        positions = training_layout(moving.select(types.position()).toDF(*MEASURES), count)
+        positions = training_layout(moving.select(MEASURES), count).select(types.position()).toDF(*MEASURES)
         vectors = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(positions)
         fitted = KMeans(k=kinds, seed=SEED, maxIter=50, tol=0.01).fit(vectors)
         types = replace(types, centres=[centre.tolist() for centre in fitted.clusterCenters()])

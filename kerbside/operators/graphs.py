@@ -12,17 +12,14 @@ from kerbside.sources.storage import Pinned, pin
 _STEPS_PER_CHECK = 8
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame, size_bytes: int) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, merges: Pinned) -> DataFrame:
     """Replace the nodes in a column by those that they were merged into."""
-    lookup = merges.withColumnRenamed("node", column)
-    joined = join_lookup(rows, lookup, [column], size_bytes, "left")
+    joined = join_lookup(rows, merges.frame.withColumnRenamed("node", column), [column], merges.size_bytes, "left")
     return joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    directions = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))
-    return links.where(a != b).select(F.inline(directions)).distinct()
+    return links.where("a <> b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,23 +35,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     while graph.rows:
         merges = pin(_choose_merges(graph, seed=len(history)), "merges")
         history.append(merges)
-        contracted = _relabel(graph.frame, "a", merges.frame, merges.size_bytes)
-        contracted = _relabel(contracted, "b", merges.frame, merges.size_bytes)
+        contracted = _relabel(_relabel(graph.frame, "a", merges), "b", merges)
         graph = pin(_both_ways(contracted), "links")
     if not history:
         return graph.frame.toDF("node", "component")
-    # Unwinding from the smallest graph handles each step's nodes once.
+    # Unwinding from the smallest graph handles each step's nodes once. Relabelling keeps a table's size.
     resolved = history.pop()
     for merges in reversed(history):
-        earlier = merges.frame.withColumnsRenamed({"node": "origin", "merged_into": "target"})
-        composed = _relabel(earlier, "target", resolved.frame, resolved.size_bytes)
-        resolved = pin(composed.selectExpr("origin AS node", "target AS merged_into"), "components")
+        composed = _relabel(merges.frame.toDF("origin", "target"), "target", resolved)
+        resolved = merges._replace(frame=composed.selectExpr("origin AS node", "target AS merged_into"))
     return resolved.frame.toDF("node", "component")
 
 
 def _choose_merges(graph: Pinned, seed: int) -> DataFrame:
     """``node, merged_into``. Both hops are partial aggregates, so a hub's links never meet in one task."""
-    tickets = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
+    tickets = (F.expr(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS node)") for end in "ab")
     one_hop = graph.frame.groupBy("b").agg(F.min(F.least(*tickets)).alias("ticket"))
     # It has at most one row per link, and each is less than twice a link's size.
     two_hops = join_lookup(graph.frame, one_hop, ["b"], 2 * graph.size_bytes)

@@ -51,7 +51,11 @@ def with_boroughs(trips: DataFrame, boroughs: ZoneIndex) -> DataFrame:
 
 
 def pair(trips: DataFrame, fares: DataFrame) -> DataFrame:
-    """One ride per trip and fare with the same ride key. Null keys match nothing; repeated keys multiply."""
+    """One ride per trip and fare with the same ride key. Null keys match nothing; repeated keys multiply.
+
+    A shared licence does not skew this join, as the key also holds vehicle and time. Rows with a null key are
+    dropped before the shuffle, and adaptive execution splits the partition of a key with very many copies.
+    """
     return trips.join(fares, PAIRING_KEY).selectExpr(*RIDE_COLUMNS)
 
 
