@@ -74,6 +74,12 @@ def _tune(store: Store, args: argparse.Namespace) -> DataFrame:
     return duration_model.run_tuning(store, store.rides(args.rides))
 
 
+def _score(store: Store, args: argparse.Namespace) -> None:
+    """Store the fares and durations that the saved models predict for a ride table."""
+    fare_models.price_rides(store, store.rides(args.rides))
+    duration_model.forecast_durations(store, store.rides(args.rides))
+
+
 def _sample(store: Store, args: argparse.Namespace) -> DataFrame:
     """Show samples of the stored test predictions."""
     return samples.sample_predictions(store)
@@ -138,6 +144,7 @@ _COMMANDS = {
     "fare-models": (_fare_models, ["--rides"]),
     "duration-model": (_duration_model, ["--rides", "--period"]),
     "tune": (_tune, ["--rides", "--output"]),
+    "score": (_score, ["--rides"]),
     "sample": (_sample, ["--output"]),
     "run-all": (_run_all, ["--boundaries", "--multi-line"]),
     "load": (_load, ["number", "folder", "--boundaries", "--multi-line", "--start-from"]),

@@ -21,9 +21,15 @@ def clamp_fraction(fraction: str) -> str:
 
 
 class Point(NamedTuple):
+    """A position, or the step from one position to another."""
+
     x: str
     y: str
 
+    @property
+    def length(self) -> str:
+        return f"sqrt(pow({self.x}, 2) + pow({self.y}, 2))"
+
 
 class Segment(NamedTuple):
     """A directed straight segment. Positions along it are fractions, 0 at the start and 1 at the end."""
@@ -65,8 +71,11 @@ class Segment(NamedTuple):
         return clamp_fraction(f"try_divide({self.dot(self.offset(point))}, {self.dot(self.step)})")
 
     def distance(self, point: Point) -> str:
-        (x, y), fraction = self.offset(point), self.nearest_fraction(point)
-        return f"hypot({x} - {fraction} * {self.step.x}, {y} - {fraction} * {self.step.y})"
+        """Distance to the nearest point of the segment, which must have a length."""
+        from_start, from_end = self.offset(point), Segment(self.end, point).step
+        return f"""CASE WHEN {self.dot(from_start)} <= 0 THEN {from_start.length}
+            WHEN {self.dot(from_end)} >= 0 THEN {from_end.length}
+            ELSE abs{self.side(point)} / {self.step.length} END"""
 
     def touches(self, point: Point, tolerance: float) -> str:
         """Whether the point is within the tolerance. The cheap test against the line settles most points."""

@@ -74,17 +74,22 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     # A move that is never taken keeps each node in the iteration although nothing may flow into it.
     stays = nodes.frame.selectExpr("node AS source", "node AS target", "0D AS chance")
     moves = pin(moves.unionByName(stays), "moves").frame
+    scores = _settle(nodes.frame.selectExpr("node", "1D AS v0"), moves, damping, tolerance)
+    return nodes.frame.join(scores, "node")
 
-    visits = nodes.frame.selectExpr("node", "1D AS v0")
+
+def _settle(visits: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Walk a few steps at a time until the visits stop changing; return ``node, score``."""
     last = f"v{_STEPS_PER_CHECK}"
     changes = [f"(v{step + 1} - v{step})" for step in range(_STEPS_PER_CHECK)]
     products = ", ".join(f"sum({a} * {b})" for a in changes for b in changes)
+    measures = {"total": f"sum({last})", "change": f"sum(abs{changes[-1]})", "gram": f"array({products})"}
     previous_change, extrapolate = math.inf, True
     while True:
-        steps = pin(_walk(visits, moves), "visits").frame
-        total, change, gram = steps.selectExpr(f"sum({last})", f"sum(abs{changes[-1]})", f"array({products})").first()
-        if not nodes.rows or change * damping / (1 - damping) <= tolerance * total:
-            return nodes.frame.join(steps.select("node", (F.col(last) / total).alias("score")), "node")
+        steps, nodes, _, measured = pin(_walk(visits, moves), "visits", **measures)
+        total, change, gram = map(measured.get, measures)
+        if not nodes or change * damping / (1 - damping) <= tolerance * total:
+            return steps.select("node", (F.col(last) / total).alias("score"))
         # Plain steps always converge, so they take over if extrapolating ever fails to help.
         extrapolate, previous_change = extrapolate and change < damping * previous_change, change
         weights = _extrapolation_weights(gram) if extrapolate else {_STEPS_PER_CHECK: 1.0}
@@ -95,9 +100,10 @@ def _walk(visits: DataFrame, moves: DataFrame) -> DataFrame:
     """From the visits ``v0``, add those after each further step as ``v1``, ``v2`` and so on.
 
     The moves are shuffled once for all steps; each step's aggregate leaves the visits partitioned for the next.
+    However busy a node is, it has at most one move to each other node.
     """
     for step in range(_STEPS_PER_CHECK):
-        earlier = (f"max(v{done}) FILTER (WHERE chance = 0) AS v{done}" for done in range(step + 1))
+        earlier = (f"max(v{done}) FILTER (WHERE source = target) AS v{done}" for done in range(step + 1))
         visits = (
             moves.join(visits.hint("shuffle_hash"), F.expr("source = node"))
             .groupBy(F.col("target").alias("node"))

@@ -11,9 +11,8 @@ from kerbside.concurrency import run_together
 from kerbside.functions.clock import year_month
 from kerbside.operators import records
 from kerbside.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
-from kerbside.operators.skew import narrow_to_keys
 from kerbside.schemas import INT, RIDE_FIELDS, RIDE_KEY, RIDES, TEXT, struct_of
-from kerbside.sources.incremental import MONTH, AppendTable, Written
+from kerbside.sources.incremental import MONTH, AppendTable
 from kerbside.sources.tables import Store
 from kerbside.spatial.index import ZoneIndex
 
@@ -68,14 +67,14 @@ class GrowingRides:
         pending = [delivery for delivery in deliveries if delivery not in loaded]
         log.info("%d of %d deliveries are not loaded yet", len(pending), len(deliveries))
         archiving = (partial(self._arrivals.write, delivery, deliveries[delivery]) for delivery in pending)
-        for delivery, written in zip(pending, run_together(self._rides.spark, archiving)):
-            self._add_rides(delivery, written, loaded)
+        run_together(self._rides.spark, archiving)
+        for delivery in pending:
+            self._add_rides(delivery, loaded)
             loaded.add(delivery)
 
-    def _add_rides(self, delivery: int, written: Written, loaded: set[int]) -> None:
+    def _add_rides(self, delivery: int, loaded: set[int]) -> None:
         new = self._arrivals.read([delivery])
-        same_months = self._arrivals.read(loaded).where(F.col(MONTH).isin(written.months))
-        earlier = narrow_to_keys(same_months, new, RIDE_KEY, written.rows)
+        earlier = self._arrivals.read_matching(loaded, new, RIDE_KEY)
         known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         trips = known.where("side = 'trip'").selectExpr(*records.TRIP_COLUMNS, "is_new AS new_trip")
         fares = known.where("side = 'fare'").selectExpr(*records.FARE_COLUMNS, "is_new AS new_fare")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.operators.skew import narrow_to_keys
 from kerbside.sources import storage
 from kerbside.sources.storage import join_path
 from kerbside.sources.tables import small_table
@@ -25,6 +26,10 @@ class Written(NamedTuple):
     months: list[int]
 
 
+def _partition_value(path: str, name: str) -> int:
+    return int(path.rpartition(f"/{name}=")[2].partition("/")[0])
+
+
 def _write(rows: DataFrame, schema: StructType, path: str, partition_by: Sequence[str] = ()) -> Written:
     months = f"collect_set({MONTH if MONTH in schema.names else 'int(NULL)'})"
     written = storage.write_observed(rows.selectExpr(*schema.names), path, partition_by, rows="count(*)", months=months)
@@ -46,7 +51,7 @@ class AppendTable:
     def batches(self) -> list[int]:
         """The batches that were written to the end."""
         markers = storage.glob_paths(self.spark, join_path(self._folder("*"), storage.SUCCESS_MARKER))
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return sorted(_partition_value(marker, "batch") for marker in markers)
 
     def write(self, batch: int, rows: DataFrame) -> Written:
         return _write(rows, self.schema, self._folder(batch), self.partition_by)
@@ -59,8 +64,22 @@ class AppendTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*self.schema.names)
 
-    def read_before(self, batch: int) -> DataFrame:
-        return self.read([earlier for earlier in self.batches() if earlier < batch])
+    def batches_before(self, batch: int) -> list[int]:
+        return [earlier for earlier in self.batches() if earlier < batch]
+
+    def read_matching(self, batches: Collection[int], rows: DataFrame, keys: list[str]) -> DataFrame:
+        """At least those rows of the batches that share their key, which fixes the month, with the given rows.
+
+        Most new rows fall in a month of their own. Only the late ones can match, so only their keys are
+        broadcast and only their months are read.
+        """
+        partitions = (f"{name}=*" for name in self.partition_by)
+        folders = storage.glob_paths(self.spark, join_path(self._folder("*"), *partitions))
+        stored = {_partition_value(f, MONTH) for f in folders if _partition_value(f, "batch") in batches}
+        late = rows.where(F.col(MONTH).isin(list(stored)))
+        months = rows_by_month(late) if stored else {}
+        same_months = self.read(batches if months else []).where(F.col(MONTH).isin(list(months)))
+        return narrow_to_keys(same_months, late, keys, sum(months.values()))
 
 
 @dataclass(frozen=True)
@@ -86,7 +105,7 @@ class MergeTable:
 
     def months(self) -> list[int]:
         folders = storage.glob_paths(self.spark, join_path(self.path, f"{MONTH}=*"))
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        return sorted(_partition_value(folder, MONTH) for folder in folders)
 
     def has_applied(self, change: int) -> bool:
         self._publish_staged()

@@ -1,5 +1,7 @@
 """Alerts for rides that were charged far more than the saved fare formulas expect."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,8 @@ from kerbside.sources.incremental import AppendTable
 from kerbside.sources.tables import Store
 from kerbside.streaming.feeds import start
 
+log = logging.getLogger(__name__)
+
 _SHOWN = [*RIDE_KEY, "rate_code", "fare_amount"]
 
 
@@ -31,7 +35,10 @@ def keep_fare_alerts(
 
     The store's formulas are read once, when the job starts. Rate codes without one raise no alert.
     """
-    expected = fares.expected_fare(fares.load_formulas(store)).alias("expected_fare")
+    formulas = fares.load_formulas(store)
+    if not formulas:
+        log.warning("No fare formula is saved under %s, so no alert can be raised", store.root)
+    expected = fares.expected_fare(formulas).alias("expected_fare")
     alerts = rides.select(*_SHOWN, expected).where(
         F.col("fare_amount") - factor * F.col("expected_fare") > margin
     )

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.clock import year_month
 from kerbside.functions.parsing import parse_time
-from kerbside.operators.skew import narrow_to_keys
 from kerbside.plans.loads import GrowingRides, as_arrivals
 from kerbside.schemas import INT, TEXT, TRIP_FIELDS, struct_of
-from kerbside.sources.incremental import MONTH, AppendTable, rows_by_month
+from kerbside.sources.incremental import MONTH, AppendTable
 from kerbside.sources.tables import Store
 from kerbside.spatial.index import ZoneIndex
 from kerbside.streaming.feeds import start
@@ -31,10 +30,10 @@ def keep_distinct_trips(raw_trips: DataFrame, store: Store, every: str | None =
     month = F.coalesce(year_month(parse_time("pickup_datetime")), F.lit(0))
 
     def take_batch(arrived: DataFrame, batch: int) -> None:
+        if batch in table.batches():
+            return
         arrived = arrived.select(*TRIP_FIELDS, month.alias(MONTH))
-        months = rows_by_month(arrived)
-        stored = table.read_before(batch).where(F.col(MONTH).isin(list(months)))
-        seen = narrow_to_keys(stored, arrived, list(TRIP_FIELDS), sum(months.values()))
+        seen = table.read_matching(table.batches_before(batch), arrived, list(TRIP_FIELDS))
         unseen = (
             seen.withColumn("seen", F.lit(True))
             .unionByName(arrived.withColumn("seen", F.lit(False)))

@@ -77,7 +77,7 @@ def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) ->
     history = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_rides"), _HISTORY, [MONTH])
     running_sums = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_sums"), _SUMS)
 
-    def take_batch(arrived: DataFrame, batch: int) -> None:
+    def add_batch(arrived: DataFrame, batch: int) -> None:
         written = history.write(batch, arrived.withColumn(MONTH, year_month("pickup_datetime")))
         new = history.read([batch])
         length = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias("longest_ride")
@@ -85,9 +85,13 @@ def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) ->
         so_far = running_sums.read([batch - 1] if batch else []).unionByName(lengths, allowMissingColumns=True)
         # Two rides can only have a wait between them if they start within a ride and a break of each other.
         reach = max(so_far.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
-        around = _surroundings(history.read_before(batch), new, written.rows, reach)
+        around = _surroundings(history.read(history.batches_before(batch)), new, written.rows, reach)
         difference = _wait_sums(around.unionByName(new), +1).unionByName(_wait_sums(around, -1))
         running_sums.write(batch, _add_up(so_far.unionByName(difference, allowMissingColumns=True)))
+
+    def take_batch(arrived: DataFrame, batch: int) -> None:
+        if batch not in running_sums.batches():
+            add_batch(arrived, batch)
         store.write(WAITS_DATASET, _report(running_sums.read([batch])))
 
     return start(rides.select(*_RIDE_COLUMNS), store.path(WAITS_DATASET), take_batch, every)

@@ -16,6 +16,8 @@ def spark():
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("kerbside-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
