@@ -1,4 +1,9 @@
-"""One current fare per ride, as monthly files bring repeats, late tips and reversals."""
+"""One current fare per ride, as monthly files bring repeats, late tips and reversals.
+
+A file restates about one fare in a hundred, but from any earlier month, so updating rows in place would rewrite
+most of the table for every file. Instead each file stores the full current row of every key that it inserts or
+updates, and an updated row supersedes the key's earlier one when the table is read.
+"""
 
 from functools import partial
 
@@ -9,8 +14,8 @@ from kerbside.concurrency import run_together
 from kerbside.functions.clock import year_month
 from kerbside.operators.records import FARE_COLUMNS, PAIRING_KEY, parsed, type_fares
 from kerbside.operators.skew import split_by_keys
-from kerbside.schemas import FARE_FIELDS, INT, LONG, RAW_FARES, RIDE_FIELDS, RIDE_KEY, struct_of
-from kerbside.sources.incremental import MONTH, AppendTable, MergeTable, rows_by_month
+from kerbside.schemas import FARE_FIELDS, FLAG, INT, LONG, RAW_FARES, RIDE_FIELDS, RIDE_KEY, struct_of
+from kerbside.sources.incremental import MONTH, AppendTable
 from kerbside.sources.tables import Store
 
 CURRENT_DATASET = "current_fares"
@@ -19,18 +24,22 @@ QUARANTINE_DATASET = "fares_without_key"
 # The highest version wins, with nulls lowest. The remaining columns only make the choice repeatable.
 _DECISIVE = ["file_month", "total_amount", "fare_amount", "tip_amount"]
 _VERSION = [*_DECISIVE, *(name for name in FARE_COLUMNS if name not in _DECISIVE + RIDE_KEY)]
-_SCHEMA = struct_of(
-    {**{name: RIDE_FIELDS[name] for name in FARE_COLUMNS}, "file_month": INT, "versions": LONG, MONTH: INT}
-)
+_COLUMNS = {**{name: RIDE_FIELDS[name] for name in FARE_COLUMNS}, "file_month": INT, "versions": LONG}
+
 
+def _current_rows(rows: DataFrame) -> DataFrame:
+    """One row per key from stored rows and delivered ones, which have no ``versions`` yet.
 
-def _latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """A maximum and a sum, so neither the order of the files nor the number of repeats matters."""
+    Only maxima and counts are taken, so neither the order of the files nor the number of repeats matters.
+    """
     return (
-        stored.unionByName(delivered)
-        .groupBy(*PAIRING_KEY, MONTH)
-        .agg(F.max(F.struct(*_VERSION)).alias("current"), F.sum("versions").alias("versions"))
-        .select(*RIDE_KEY, "current.*", "versions", MONTH)
+        rows.groupBy(*PAIRING_KEY, MONTH)
+        .agg(
+            F.max(F.struct(*_VERSION)).alias("current"),
+            F.max("versions").alias("stored"),
+            F.count_if(F.isnull("versions")).alias("delivered"),
+        )
+        .selectExpr("*", "current.*", "coalesce(stored, 0) + delivered AS versions", "stored IS NOT NULL AS is_update")
     )
 
 
@@ -38,35 +47,33 @@ class CurrentFares:
     """The latest version of each ride key's fare, with the ``file_month`` it came in and its ``versions``."""
 
     def __init__(self, store: Store):
-        self._spark = store.spark
-        self._table = MergeTable(store.spark, store.path(CURRENT_DATASET), _SCHEMA)
+        schema = struct_of({**_COLUMNS, "is_update": FLAG, MONTH: INT})
+        self._table = AppendTable(store.spark, store.path(CURRENT_DATASET), schema, [MONTH])
         self._quarantine = AppendTable(store.spark, store.path(QUARANTINE_DATASET), RAW_FARES)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(MONTH)
+        """One row per ride key. Only the keys that were ever updated are shuffled."""
+        rows = self._table.read()
+        updates = rows.where("is_update")
+        restated, unchanged = split_by_keys(rows, updates, RIDE_KEY, updates.count())
+        return unchanged.select(*_COLUMNS).unionByName(_current_rows(restated).select(*_COLUMNS))
 
     def quarantined(self) -> DataFrame:
         """The raw rows that had no complete, readable ride key."""
         return self._quarantine.read()
 
     def apply(self, file_month: int, raw_fares: DataFrame) -> None:
-        """Merge one monthly file, rewriting only the pickup months it touches. A repeat changes nothing."""
-        if self._table.has_applied(file_month):
+        """Insert one monthly file's new keys and update those it restates. Applying it again changes nothing."""
+        applied = self._table.batches()
+        if file_month in applied:
             return
         key = F.struct(*parsed(FARE_FIELDS, RIDE_KEY))
         keyless = key.medallion.isNull() | key.hack_license.isNull() | key.pickup_datetime.isNull()
         delivered = type_fares(raw_fares.where(~keyless)).withColumns(
-            {"file_month": F.lit(file_month), "versions": F.lit(1), MONTH: year_month("pickup_datetime")}
+            {"file_month": F.lit(file_month), MONTH: year_month("pickup_datetime")}
         )
+        look_up = partial(self._table.read_matching, applied, delivered, RIDE_KEY)
         set_aside = partial(self._quarantine.write, file_month, raw_fares.where(keyless))
-        months, _ = run_together(self._spark, [partial(rows_by_month, delivered), set_aside])
-
-        # Only the few rows for pickup months that are stored already can restate anything.
-        stored_months = [month for month in self._table.months() if month in months]
-        late = delivered.where(F.col(MONTH).isin(stored_months))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            restated, unchanged = split_by_keys(stored, late, RIDE_KEY, sum(map(months.get, stored_months)))
-            return unchanged.unionByName(_latest_versions(restated, delivered))
-
-        self._table.apply(file_month, merge, months)
+        stored, _ = run_together(self._table.spark, [look_up, set_aside])
+        merged = _current_rows(stored.unionByName(delivered, allowMissingColumns=True))
+        self._table.write(file_month, merged.where("delivered > 0"))

@@ -1,6 +1,7 @@
 """Column names and types of the raw deliveries and of the ride table."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -11,7 +12,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, INT, LONG, DOUBLE, TIME = StringType(), IntegerType(), LongType(), DoubleType(), TimestampNTZType()
+TEXT, TIME, FLAG = StringType(), TimestampNTZType(), BooleanType()
+INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 # Pairs a trip with its fare. Nothing guarantees that it is unique.
 RIDE_KEY = ["medallion", "hack_license", "pickup_datetime"]

@@ -110,7 +110,7 @@ def count_crossings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
     from_start, from_end = (_EDGE.side(end) for end in _SEGMENT)
     # Merging equal segments also partitions by segment, so that combining their contacts needs no shuffle.
     distinct = segments.where(f"{_SEGMENT.extent} > 0").groupBy(*segments.columns).count()
-    judged = (
+    tally = (
         index.join_edges(index.grid.cells_along(distinct, index.tolerance))
         .where(_straddle(-index.tolerance))
         .selectExpr("*", f"{from_start} < 0 AS enters", f"try_divide({from_start}, {from_start} - {from_end}) AS cut")
@@ -122,10 +122,10 @@ def count_crossings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
         .groupBy(*groups, "plain", "passes", *(F.expr(f"IF(plain, NULL, {c}) AS {c}") for c in SEGMENT_COLUMNS))
         .agg(F.expr("sum(count) AS count"))
     )
-    judged = pin(judged, "crossings", open="count_if(NOT plain)")
-    crossings = judged.frame.where("plain").select(*groups, "count", "passes")
-    if judged.measures["open"]:
-        traced = _traced_crossings(judged.frame.where("NOT plain").drop("plain", "passes"), index)
+    tally = pin(tally, "crossings", open="count_if(NOT plain)")
+    crossings = tally.frame.where("plain").select(*groups, "count", "passes")
+    if tally.measures["open"]:
+        traced = _traced_crossings(tally.frame.where("NOT plain").drop("plain", "passes"), index)
         crossings = crossings.unionByName(traced.select(crossings.columns))
     return crossings.groupBy(*groups).agg(
         F.expr("sum(count) AS crossing"), F.expr("sum(IF(passes, count, 0)) AS through")

@@ -137,9 +137,10 @@ def test_deliveries_from_the_command_line(store, tmp_path):
     assert CurrentFares(store).read().count() == 3
 
 
-@pytest.mark.parametrize("order", [(3, 4, 4), (4, 3, 4)])
+@pytest.mark.parametrize("order", [(2, 3, 4, 4), (4, 2, 3, 4)])
 def test_the_latest_month_and_highest_amounts_win_in_any_order(spark, store, order):
     files = {
+        2: [raw_fare(), raw_fare()],
         3: [raw_fare(total_amount="99"), raw_fare(medallion="M2", pickup_datetime="2013-02-01 00:00:00")],
         4: [
             raw_fare(total_amount="", fare_amount="50"),
@@ -152,7 +153,7 @@ def test_the_latest_month_and_highest_amounts_win_in_any_order(spark, store, ord
     for month in order:
         table.apply(month, raw_fares(spark, files[month]))
     shown = table.read().select("medallion", "file_month", "fare_amount", "tip_amount", "versions")
-    assert_same_rows(shown, [("M1", 4, -10.0, None, 4), ("M2", 3, 10.0, 2.0, 1)])
+    assert_same_rows(shown, [("M1", 4, -10.0, None, 6), ("M2", 3, 10.0, 2.0, 1)])
     assert rows_of(table.quarantined()) == [tuple(files[4][-1].values())]
 
 
