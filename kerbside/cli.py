@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.cluster.storage import join_path
 from kerbside.operators.cleaning import DEFAULT_RULES
 from kerbside.plans import duration_model, fare_models, full_run, ingest, loads, samples
 from kerbside.plans.reports import chart_series, run_reports
@@ -15,7 +16,6 @@ from kerbside.queries import activity, geography, modelling, quality, reports
 from kerbside.schemas import RAW_FARES, RAW_TRIPS, RIDES
 from kerbside.session import build_session
 from kerbside.sources.csv_files import read_fare_files, read_trip_files
-from kerbside.sources.storage import join_path
 from kerbside.sources.tables import RIDES_DATASET, Store
 from kerbside.streaming import alerts, drivers, trips, waits, windows
 from kerbside.streaming.feeds import read_feed
@@ -122,7 +122,7 @@ def _query(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 _ARGUMENTS = {
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of the queries below"},
     "job": {"choices": list(_STREAMS)},
     "inbox": {"help": "folder with the subfolders trip_data, trip_fare and rides"},
     "number": {"type": int, "help": "the delivery's number, such as 201401; each is taken in once"},
@@ -154,6 +154,12 @@ _COMMANDS = {
 }
 
 
+def _list_choices(command: argparse.ArgumentParser, functions: dict[str, Callable]) -> None:
+    """End a command's help with the first line of each function's docstring."""
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"  {name:30} {run.__doc__.splitlines()[0]}" for name, run in functions.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description="Taxi trip analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -163,6 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("root", help="storage root")
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    _list_choices(commands.choices["query"], named_queries())
+    _list_choices(commands.choices["stream"], {name: job for name, (job, _, _) in _STREAMS.items()})
     return parser
 
 

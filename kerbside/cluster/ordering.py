@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import Pinned, pin
+from kerbside.cluster.skew import broadcast_if_small, heavy_keys, is_heavy
 from kerbside.functions.clock import period_number
-from kerbside.operators.skew import broadcast_if_small, heavy_keys, is_heavy
-from kerbside.sources.storage import Pinned, pin
 
 SLICE_SECONDS = 1800
 COPIES_PER_CHUNK = 10_000

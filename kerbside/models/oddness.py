@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import pin
 from kerbside.models.fares import fit_by_year, with_yearly_fare
 from kerbside.schemas import FARE_ITEMS
-from kerbside.sources.storage import pin
 
 # Each trait as SQL, scaled so that a step of 1 is one bin of its histogram.
 TRAITS = {

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.concurrency import run_together
+from kerbside.cluster.concurrency import run_together
 from kerbside.models import duration
 from kerbside.models.splits import SEED, TRAIN, split_side, training_layout
 from kerbside.sources.tables import small_table

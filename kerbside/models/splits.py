@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import checkpoint
 from kerbside.functions.measures import uniform_hash
 from kerbside.schemas import RIDE_KEY
-from kerbside.sources.storage import checkpoint
 
 TRAIN, TEST = "train", "test"
 SEED = 2013

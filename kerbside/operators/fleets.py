@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import pin
+from kerbside.cluster.skew import join_lookup
 from kerbside.operators.graphs import connected_components
-from kerbside.operators.skew import join_lookup
-from kerbside.sources.storage import pin
 
 
 def discover_fleets(rides: DataFrame) -> DataFrame:

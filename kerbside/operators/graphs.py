@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.skew import join_lookup
-from kerbside.sources.storage import Pinned, pin
+from kerbside.cluster.scratch import Pinned, pin
+from kerbside.cluster.skew import join_lookup
 
 _STEPS_PER_CHECK = 8
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import pin
 from kerbside.functions.measures import grid_index
 from kerbside.operators.graphs import connected_components, page_rank
 from kerbside.schemas import DROPOFF, PICKUP
-from kerbside.sources.storage import pin
 
 # Half of a cell's eight neighbours; the other half link to it from their side.
 _NEIGHBOURS = [(0, 1), (1, -1), (1, 0), (1, 1)]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.cluster.ordering import total_before
+from kerbside.cluster.scratch import pin
 from kerbside.functions.clock import DAY, epoch_seconds, from_epoch_seconds
-from kerbside.operators.ordering import total_before
-from kerbside.sources.storage import pin
 
 # Time is cut into buckets a few rides long. Each further level, for freakishly long rides, is this many
 # times coarser, which is also the most buckets that one ride can span.

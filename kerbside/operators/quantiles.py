@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.operators.ordering import total_before
+from kerbside.cluster.ordering import total_before
 
 # A number that never decreases with ``value`` and changes about every 0.02%. Adding 1075 lifts the logarithm
 # of the smallest positive double above zero.

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import pin
 from kerbside.operators.quantiles import exact_quantiles
-from kerbside.sources.storage import pin
 
 EFFICIENCIES = ["time_efficiency", "distance_efficiency"]
 DRIVER_MEASURES = ["total_revenue", "total_tips", "total_distance_km", "count", "total_duration", *EFFICIENCIES]

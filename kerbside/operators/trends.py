@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.sources.storage import pin
+from kerbside.cluster.scratch import pin
 
 
 def daily_trend(rides: DataFrame) -> DataFrame:

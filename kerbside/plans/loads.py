@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.concurrency import run_together
+from kerbside.cluster.concurrency import run_together
 from kerbside.functions.clock import year_month
 from kerbside.operators import records
 from kerbside.operators.cleaning import DEFAULT_RULES, CleaningRules, clean

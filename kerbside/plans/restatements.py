@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.concurrency import run_together
+from kerbside.cluster.concurrency import run_together
+from kerbside.cluster.skew import split_by_keys
 from kerbside.functions.clock import year_month
 from kerbside.operators.records import FARE_COLUMNS, PAIRING_KEY, parsed, type_fares
-from kerbside.operators.skew import split_by_keys
 from kerbside.schemas import FARE_FIELDS, FLAG, INT, LONG, RAW_FARES, RIDE_FIELDS, RIDE_KEY, struct_of
 from kerbside.sources.incremental import MONTH, AppendTable
 from kerbside.sources.tables import Store

@@ -5,7 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.concurrency import run_together
+from kerbside.cluster.concurrency import run_together
+from kerbside.cluster.storage import join_path
 from kerbside.operators import districts, records
 from kerbside.schemas import DROPOFF, PICKUP, RIDE_KEY
 from kerbside.sources import geojson
@@ -14,7 +15,6 @@ from kerbside.sources.geojson_export import (
     write_feature_lines,
     write_geometry_collection,
 )
-from kerbside.sources.storage import join_path
 from kerbside.sources.tables import Store, read_table
 from kerbside.spatial import points, relations
 from kerbside.spatial.index import ZoneIndex

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.concurrency import run_together
+from kerbside.cluster.concurrency import run_together
 from kerbside.models import duration, fares, ride_types
 from kerbside.models.oddness import OddnessModel
 from kerbside.models.splits import TEST, TRAIN, split_side

@@ -7,8 +7,8 @@ text "3" and copes with coordinates whose depth depends on the geometry's type.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.cluster.ordering import number_rows
 from kerbside.functions.planar import POLYGONS_TYPE
-from kerbside.operators.ordering import number_rows
 
 _RINGS_TYPE = "array<array<array<double>>>"
 _LIST = "array<variant>"

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.skew import narrow_to_keys
-from kerbside.sources import storage
-from kerbside.sources.storage import join_path
+from kerbside.cluster import storage
+from kerbside.cluster.skew import narrow_to_keys
+from kerbside.cluster.storage import join_path
 from kerbside.sources.tables import small_table
 
 # Partition column, such as 201307, that lets a batch read and rewrite only the months it touches.

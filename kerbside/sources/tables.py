@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside.cluster.scratch import scratch_folder
+from kerbside.cluster.storage import finished_at, join_path, write_parquet
 from kerbside.schemas import FARE_FIELDS, INT, LONG, RIDES, TEXT, TRIP_FIELDS, struct_of
-from kerbside.sources.storage import finished_at, join_path, scratch_folder, write_parquet
 
 TABLE_SCHEMAS = {
     "rides": RIDES,

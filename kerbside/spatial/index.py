@@ -16,9 +16,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import Pinned, pin
+from kerbside.cluster.skew import fits_broadcast, join_lookup
+from kerbside.cluster.storage import estimated_bytes
 from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction, double
-from kerbside.operators.skew import fits_broadcast, join_lookup
-from kerbside.sources.storage import Pinned, estimated_bytes, pin
 from kerbside.spatial.zones import BOROUGH_PRECEDENCE, zone_edges
 
 # A point this close to an edge, in degrees, is on the boundary and not inside.
@@ -38,9 +39,11 @@ _EDGES_PER_CELL = 8
 # The finest grid still numbers its cells in 32 bits.
 _FINEST_WIDTH = 2.0**-20
 
+_CELLS_PER_TASK = 20_000
+
 _EDGE_STATISTICS = {
-    "length": f"sum({Segment.of().extent})",
-    "area": "abs(sum((x1 - x2) * (y1 + y2) / 2))",
+    "length": f"coalesce(sum({Segment.of().extent}), 0)",
+    "area": "coalesce(abs(sum((x1 - x2) * (y1 + y2) / 2)), 0)",
     "box": "array(min(x1), min(y1), max(x1), max(y1))",
 }
 
@@ -142,7 +145,7 @@ class ZoneIndex:
         edges = pin(zone_edges(ranked, "label", "rank"), "zone-edges", **_EDGE_STATISTICS)
         grid = Grid.fitted_to(edges, reach, 0 if sized_for is None else estimated_bytes(sized_for), cell_width)
         while True:
-            cells = pin(_index_cells(grid, edges.frame, reach + tolerance), "zone-index")
+            cells = pin(_index_cells(grid, edges, reach + tolerance), "zone-index")
             # A coarser index is better than shuffling the points, but none is much smaller than its edges.
             if cell_width or fits_broadcast(zones, cells.size_bytes) or cells.size_bytes <= 4 * edges.size_bytes:
                 break
@@ -191,7 +194,7 @@ class ZoneIndex:
         return f"IF(size(zones) = 1 AND size(zones[0].edges) = 0, zones, {tested})"
 
 
-def _index_cells(grid: Grid, edges: DataFrame, reach: float) -> DataFrame:
+def _index_cells(grid: Grid, edges: Pinned, reach: float) -> DataFrame:
     """Sweep each zone's boundary cells from north to south, column by column, and fill in the interior."""
     zone = ["zone_id", "label", "rank"]
     southward = "OVER (PARTITION BY zone_id, cell_x ORDER BY cell_y DESC)"
@@ -199,9 +202,11 @@ def _index_cells(grid: Grid, edges: DataFrame, reach: float) -> DataFrame:
     crossings = f"count_if(height = 0 AND (x1 > {grid.right_side}) <> (x2 > {grid.right_side}))"
     interior_down_to = f"IF(sum(crossings) {southward} % 2 = 1, lead(cell_y) {southward} + 1, cell_y)"
     entry = "struct(zone_id, label, odd_above OR depth > 0 AS odd_above, IF(depth = 0, edges, array()) AS edges)"
+    # Filling in multiplies the rows after the shuffle, so Spark cannot tell how many tasks it takes.
+    cells = edges.measures["area"] / grid.width**2 + edges.measures["length"] / grid.width
     return (
-        grid.cells_along(edges, reach)
-        .repartition("cell_x")
+        grid.cells_along(edges.frame, reach)
+        .repartition(1 + int(cells + edges.rows) // _CELLS_PER_TASK, "cell_x")
         .groupBy(*zone, *CELL)
         .agg(F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"), F.expr(f"{crossings} AS crossings"))
         .selectExpr(

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import pin
 from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction, double
-from kerbside.sources.storage import pin
 from kerbside.spatial.index import ZoneIndex
 from kerbside.spatial.points import with_zone_ids
 

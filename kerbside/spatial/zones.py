@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.cluster.ordering import number_rows
 from kerbside.functions.planar import polygon_area, polygon_bounds, ring_edges, signed_ring_area
-from kerbside.operators.ordering import number_rows
 from kerbside.sources import geojson
 from kerbside.sources.tables import read_table
 

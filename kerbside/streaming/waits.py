@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
+from kerbside.cluster.skew import narrow_to_keys
 from kerbside.functions.clock import epoch_seconds, from_epoch_seconds, period_number, seconds_between, year_month
 from kerbside.operators.sequences import BREAK_SECONDS, RIDE_ORDER, with_waits
-from kerbside.operators.skew import narrow_to_keys
 from kerbside.schemas import INT, LONG, RIDE_FIELDS, TEXT, struct_of
 from kerbside.sources.incremental import MONTH, AppendTable
 from kerbside.sources.tables import Store
@@ -30,13 +30,20 @@ _SUMS = struct_of(
 )
 
 
-def _wait_sums(rides: DataFrame, sign: int) -> DataFrame:
+def _changed_waits(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Sums of the waits among all the rides, less those among the stored rides alone."""
+
+    def version(rides: DataFrame, sign: int) -> DataFrame:
+        # Marking the licence lets one pass order both versions of a driver's day, as if they were two drivers.
+        marked = F.concat(F.lit(f"{sign:+}"), "hack_license")
+        return rides.withColumns({"hack_license": marked, "sign": F.lit(sign)})
+
     wait = F.col("wait_seconds")
     return (
-        with_waits(rides)
+        with_waits(version(stored.unionByName(new), +1).unionByName(version(stored, -1)), "sign")
         .where("plausible")
         .groupBy("dropoff_borough", wait)
-        .agg((sign * F.count("*")).alias("waits"))
+        .agg(F.sum("sign").alias("waits"))
         .withColumn("seconds", F.col("waits").cast(_EXACT) * wait)
         .withColumn("squares", F.col("seconds") * wait)
     )
@@ -86,7 +93,7 @@ def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) ->
         # Two rides can only have a wait between them if they start within a ride and a break of each other.
         reach = max(so_far.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
         around = _surroundings(history.read(history.batches_before(batch)), new, written.rows, reach)
-        difference = _wait_sums(around.unionByName(new), +1).unionByName(_wait_sums(around, -1))
+        difference = _changed_waits(around, new)
         running_sums.write(batch, _add_up(so_far.unionByName(difference, allowMissingColumns=True)))
 
     def take_batch(arrived: DataFrame, batch: int) -> None:

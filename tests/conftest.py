@@ -37,12 +37,15 @@ def store(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def set_value(name, value):
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield set_value
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

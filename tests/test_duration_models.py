@@ -9,6 +9,7 @@ from kerbside.functions.clock import DAY, HOUR
 from kerbside.models import duration, ride_types
 from kerbside.models.splits import fold_number
 from kerbside.plans import duration_model
+from kerbside.plans.samples import sample_predictions
 from kerbside.schemas import RIDE_KEY
 from tests.builders import ride, rides
 from tests.comparison import assert_same_rows, rows_of
@@ -46,6 +47,9 @@ def test_training_beats_the_mean_and_the_saved_model_predicts_the_same(spark, st
     assert len(hours) == 24
     assert sum(row.rides * row.rmse**2 for row in hours) == pytest.approx(len(labels) * training.mse)
     assert sum(row.rides * row.bias for row in hours) == pytest.approx(np.sum(predictions - labels))
+    sample = sample_predictions(store).collect()
+    assert {row.model for row in sample} == {"duration"} and len(sample) == pytest.approx(0.2 * len(labels), abs=30)
+    assert {(row.duration, row.prediction) for row in sample} <= set(zip(labels, predictions))
 
     # Sunday's rides alone would give another period, if the model did not bring its own.
     sunday = "dayofweek(pickup_datetime) = 1"

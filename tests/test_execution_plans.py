@@ -3,9 +3,12 @@
 import re
 from collections import Counter
 
-from kerbside.operators import grid, sequences
-from kerbside.operators.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS, join_lookup
+from pyspark.sql import functions as F
+
+from kerbside.cluster.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS, join_lookup
+from kerbside.operators import grid, records, sequences
 from kerbside.queries import geography, modelling, quality, reports
+from kerbside.schemas import RIDE_FIELDS, RIDE_KEY
 from kerbside.sources.tables import read_table
 from tests.comparison import assert_same_rows
 
@@ -43,6 +46,21 @@ def test_the_borough_lookup_does_not_shuffle_and_pairing_shuffles_each_side_once
     assert count_steps(quality.paired_rides(spark, data_dir), "Exchange") == 2
 
 
+def test_pairing_splits_a_ride_key_that_holds_a_third_of_the_trips(spark, configure, data_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.shuffle.partitions", 64)
+    trips = records.type_trips(read_table(spark, data_dir, "trip_data")).repartition(8)
+    fares = records.type_fares(read_table(spark, data_dir, "trip_fare"))
+    key = fares.select(RIDE_KEY).first().asDict()
+    crowd = trips.withColumns({name: F.lit(str(value)).cast(RIDE_FIELDS[name]) for name, value in key.items()})
+    labelled = trips.union(trips).union(crowd).selectExpr("*", "'NA' AS pickup_borough", "'NA' AS dropoff_borough")
+    paired = records.pair(labelled, fares)
+    paired.collect()
+    assert "skew=true" in plan_of(paired)
+
+
 def test_leaderboards_are_cut_before_the_shuffle(spark, data_dir):
     assert "row_number(), 100, Partial" in plan_of(reports.driver_leaderboards(spark, data_dir))
 

@@ -7,10 +7,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from kerbside.cluster.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS
 from kerbside.operators import graphs
 from kerbside.operators.fleets import discover_fleets
 from kerbside.operators.grid import hotspots
-from kerbside.operators.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS
 from kerbside.sources.tables import small_table
 from tests.builders import ride, rides
 from tests.comparison import assert_same_rows

@@ -3,7 +3,7 @@
 import pytest
 
 from kerbside.cli import named_queries
-from kerbside.operators.skew import HEAVY_KEY_ROWS
+from kerbside.cluster.skew import HEAVY_KEY_ROWS
 from kerbside.queries import activity_sql, geography_sql, modelling_sql, quality_sql, reports_sql
 from tests.comparison import assert_matches_sql
 

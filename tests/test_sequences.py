@@ -6,8 +6,9 @@ from itertools import combinations
 
 import pytest
 
-from kerbside.operators import intervals, ordering, sequences, shifts
-from kerbside.operators.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS
+from kerbside.cluster import ordering
+from kerbside.cluster.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS
+from kerbside.operators import intervals, sequences, shifts
 from tests.builders import messy_rides, ride, rides
 from tests.comparison import assert_same_rows
 

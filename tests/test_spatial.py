@@ -9,7 +9,7 @@ from itertools import combinations, product
 
 import pytest
 
-from kerbside.operators.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS
+from kerbside.cluster.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS
 from kerbside.sources.tables import small_table
 from kerbside.spatial import points, relations, segments
 from kerbside.spatial.index import ZoneIndex

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.cluster import scratch, storage
 from kerbside.schemas import INT, struct_of
-from kerbside.sources import storage
 from kerbside.sources.incremental import MONTH, AppendTable, MergeTable
 from kerbside.sources.tables import small_table
 from tests.comparison import assert_same_rows
@@ -21,15 +21,15 @@ def cluster_session(settings: dict):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert storage.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert scratch.shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(cluster_session({}))
+        scratch.shared_folder(cluster_session({}))
 
 
 def test_pin_writes_to_the_shared_folder_and_measures_nested_values(spark):
-    pinned = storage.pin(spark.range(10).selectExpr("array(struct(repeat('x', 1000) AS text), NULL) AS texts"), "test")
+    pinned = scratch.pin(spark.range(10).selectExpr("array(struct(repeat('x', 1000) AS text), NULL) AS texts"), "test")
     assert pinned.rows == 10 and 10_000 < pinned.size_bytes < 12_000
-    assert all(storage.shared_folder(spark).removeprefix("file:") in file for file in pinned.frame.inputFiles())
+    assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in pinned.frame.inputFiles())
 
 
 def test_appending_a_batch_again_replaces_it_and_unfinished_ones_are_not_read(spark, tmp_path):

@@ -9,10 +9,10 @@ from statistics import fmean
 
 import pytest
 
+from kerbside.cluster.skew import BROADCAST_LIMIT
 from kerbside.functions.clock import DAY, HOUR
 from kerbside.models import fares
 from kerbside.operators import sequences, shifts, statistics
-from kerbside.operators.skew import BROADCAST_LIMIT
 from kerbside.schemas import RAW_FARES, RAW_TRIPS, RIDES
 from kerbside.sources.incremental import MONTH
 from kerbside.spatial.index import ZoneIndex
