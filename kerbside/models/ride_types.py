@@ -3,7 +3,6 @@
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.cluster.concurrency import run_together
 from kerbside.models import duration
-from kerbside.models.splits import SEED, TRAIN, split_side, training_layout
+from kerbside.models.splits import SEED, TRAIN, WEIGHT, split_side, training_layout
 from kerbside.sources.tables import small_table
 
 MEASURES = ["trip_distance_km", "trip_time_in_secs", "average_speed_kmh"]
@@ -44,9 +43,9 @@ class RideTypes:
         types = cls([mean or 0.0 for mean in means], [scale or 0.0 for scale in scales], [[0.0] * len(MEASURES)])
         if not count:
             return types
-        positions = training_layout(moving.select(MEASURES), count).select(types.position()).toDF(*MEASURES)
+        positions = training_layout(moving.select(MEASURES), count).withColumns(dict(zip(MEASURES, types.position())))
         vectors = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(positions)
-        fitted = KMeans(k=kinds, seed=SEED, maxIter=50, tol=0.01).fit(vectors)
+        fitted = KMeans(k=kinds, weightCol=WEIGHT, seed=SEED, maxIter=50, tol=0.01).fit(vectors)
         types = replace(types, centres=[centre.tolist() for centre in fitted.clusterCenters()])
         lengths = moving.groupBy(types.cluster()).agg(F.avg("trip_distance_km")).collect()
         in_order = sorted(lengths, key=lambda row: (row[1], row[0]))
@@ -62,13 +61,11 @@ class RideTypes:
         return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _fit_router(examples: DataFrame, count: int) -> DecisionTreeClassificationModel:
+def _fit_router(rides: DataFrame, count: int, period: int) -> DecisionTreeClassificationModel:
     """A classifier that gives the chance of each kind from what is known before a ride."""
-    rows = training_layout(examples.select(*duration.INPUTS, "cluster"), count)
-    tree = DecisionTreeClassifier(
-        labelCol="cluster", predictionCol="likely_cluster", maxDepth=_ROUTER_DEPTH, minInstancesPerNode=20, seed=SEED
-    )
-    return tree.fit(VectorAssembler(inputCols=duration.INPUTS, outputCol="features").transform(rows))
+    tree = DecisionTreeClassifier(maxDepth=_ROUTER_DEPTH, minInstancesPerNode=20, seed=SEED)
+    tree.setParams(labelCol="cluster", weightCol=WEIGHT, predictionCol="likely_cluster")
+    return tree.fit(duration.training_examples(rides, count, period, target="cluster"))
 
 
 def compare_duration_models(
@@ -89,12 +86,10 @@ def compare_duration_models(
         columns = ["cluster int", "train_rides long", "test_rides long", *(f"{name} double" for name in errors)]
         return small_table(rides.sparkSession, [], ", ".join(columns))
 
-    period = cohort.agg(duration.observed_period()).first()[0]
-    fits = [partial(duration.fit, train.where(cluster == kind), size, period, settings) for kind, size in sizes.items()]
-    single, *specialists = run_together(
-        rides.sparkSession, [partial(duration.fit, train, sum(sizes.values()), period, settings), *fits]
-    )
-    router = _fit_router(PipelineModel(single.stages[:1]).transform(train), sum(sizes.values()))
+    period, count = cohort.agg(duration.observed_period()).first()[0], sum(sizes.values())
+    fits = [partial(_fit_router, train, count, period), partial(duration.fit, train, count, period, settings)]
+    fits += [partial(duration.fit, train.where(cluster == kind), n, period, settings) for kind, n in sizes.items()]
+    router, single, *specialists = run_together(rides.sparkSession, fits)
 
     scored = router.transform(single.transform(cohort.where("NOT is_train")))
     for kind, model in zip(sizes, specialists):

@@ -10,6 +10,7 @@ from kerbside.functions.measures import uniform_hash
 from kerbside.schemas import RIDE_KEY
 
 TRAIN, TEST = "train", "test"
+WEIGHT = "weight"
 SEED = 2013
 
 _SMALLEST_PARTITION = 20_000
@@ -26,10 +27,11 @@ def fold_number(folds: int, seed: int = SEED) -> Column:
 
 
 def training_layout(rows: DataFrame, count: int) -> DataFrame:
-    """Checkpoint ``count`` rows in even partitions and a fixed order.
+    """Checkpoint ``count`` rows in even partitions and a fixed order, with copies merged into a ``weight``.
 
     MLlib makes dozens of passes and samples by partition and position. This makes the passes balanced, a
-    lost executor cheap, and the fitted model the same on every run.
+    lost executor cheap, and the fitted model the same however the rows were ordered or divided into files.
     """
     partitions = math.ceil(max(1, math.sqrt(count / _SMALLEST_PARTITION), count / _LARGEST_PARTITION))
-    return checkpoint(rows.repartition(partitions).sortWithinPartitions(*rows.columns))
+    weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias(WEIGHT))
+    return checkpoint(weighted.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns))

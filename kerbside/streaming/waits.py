@@ -5,13 +5,15 @@ around the same times, subtracts the waits that they have without the batch and
 Any wait that the batch does not touch is in both and cancels.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from kerbside.cluster.skew import narrow_to_keys
-from kerbside.functions.clock import epoch_seconds, from_epoch_seconds, period_number, seconds_between, year_month
+from kerbside.functions.clock import DAY, period_number, seconds_between, year_month
 from kerbside.operators.sequences import BREAK_SECONDS, RIDE_ORDER, with_waits
 from kerbside.schemas import INT, LONG, RIDE_FIELDS, TEXT, struct_of
 from kerbside.sources.incremental import MONTH, AppendTable
@@ -63,20 +65,19 @@ def _report(sums: DataFrame) -> DataFrame:
     )
 
 
-def _surroundings(stored: DataFrame, new: DataFrame, new_rows: int, reach: int) -> DataFrame:
-    """At least those stored rides that start within ``reach`` seconds of a new ride of the same driver."""
-    pickup = F.col("pickup_datetime")
+def _in_months_around(months: list[int], seconds: int) -> Column:
+    """Whether a row's month has a time within so many seconds of one in the given months."""
+    counted = F.lit([month // 100 * 12 + month % 100 for month in months]).cast("array<int>")
+    own = F.expr(f"{MONTH} div 100 * 12 + {MONTH} % 100")
+    return F.exists(counted, lambda other: F.abs(other - own) <= math.ceil(seconds / (28 * DAY)))
 
-    def month_at(second: Column) -> Column:
-        return year_month(from_epoch_seconds(second))
 
-    first, last = new.agg(
-        month_at(F.min(epoch_seconds(pickup)) - reach), month_at(F.max(epoch_seconds(pickup)) + reach)
-    ).first()
-    block = period_number(pickup, reach)
-    wanted = new.select("hack_license", F.explode(F.sequence(block - 1, block + 1)).alias("block"))
-    candidates = stored.where(F.col(MONTH).between(first, last)).withColumn("block", block)
-    return narrow_to_keys(candidates, wanted, ["hack_license", "block"], 3 * new_rows).drop("block")
+def _surroundings(stored: DataFrame, new: DataFrame, months: list[int], reach: int) -> DataFrame:
+    """At least those stored rides that start within ``reach`` seconds of a new ride of the same driver."""
+    block = period_number(F.col("pickup_datetime"), reach)
+    nearby = new.select("hack_license", F.explode(F.sequence(block - 1, block + 1)).alias("block")).distinct()
+    candidates = stored.where(_in_months_around(months, reach)).withColumn("block", block)
+    return narrow_to_keys(candidates, nearby, nearby.columns, nearby.count()).drop("block")
 
 
 def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -92,7 +93,7 @@ def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) ->
         so_far = running_sums.read([batch - 1] if batch else []).unionByName(lengths, allowMissingColumns=True)
         # Two rides can only have a wait between them if they start within a ride and a break of each other.
         reach = max(so_far.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
-        around = _surroundings(history.read(history.batches_before(batch)), new, written.rows, reach)
+        around = _surroundings(history.read(history.batches_before(batch)), new, written.months, reach)
         difference = _changed_waits(around, new)
         running_sums.write(batch, _add_up(so_far.unionByName(difference, allowMissingColumns=True)))
 

@@ -58,6 +58,14 @@ def test_training_beats_the_mean_and_the_saved_model_predicts_the_same(spark, st
     assert_same_rows(again.select(shown), training.predictions.where(sunday).select(shown), tolerance=0)
 
 
+def test_the_model_does_not_depend_on_how_the_rides_are_laid_out(spark):
+    rows = city_traffic(12_000, seed=5)
+    table, shuffled = rides(spark, rows), rides(spark, rows[::-1]).repartition(5)
+    models = [duration.fit(layout, len(rows), 191, duration.TreeSettings(4, 2)) for layout in (table, shuffled)]
+    first, second = (rows_of(model.transform(table).select("prediction")) for model in models)
+    assert first == second
+
+
 def test_an_empty_cohort_gives_a_model_that_predicts_nothing(spark, store):
     training = duration_model.run_duration_model(store, rides(spark, OUTSIDE_COHORT))
     assert (training.rides, training.mse) == (0, None)
