@@ -45,7 +45,8 @@ class RideTypes:
             return types
         positions = training_layout(moving.select(MEASURES), count).withColumns(dict(zip(MEASURES, types.position())))
         vectors = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(positions)
-        fitted = KMeans(k=kinds, weightCol=WEIGHT, seed=SEED, maxIter=50, tol=0.01).fit(vectors)
+        # The block solver fails if there are fewer distinct rides than kinds.
+        fitted = KMeans(k=kinds, weightCol=WEIGHT, seed=SEED, maxIter=50, tol=0.01, solver="row").fit(vectors)
         types = replace(types, centres=[centre.tolist() for centre in fitted.clusterCenters()])
         lengths = moving.groupBy(types.cluster()).agg(F.avg("trip_distance_km")).collect()
         in_order = sorted(lengths, key=lambda row: (row[1], row[0]))

@@ -106,6 +106,11 @@ def test_identical_rides_are_one_kind(spark, count):
     assert rows_of(table.select(ride_types.RideTypes.learn(table).cluster())) == [(0,)] * count
 
 
+def test_fewer_distinct_rides_than_kinds(spark):
+    table = rides(spark, [ride(trip_distance_km=km) for km in (9.0, 1.0, 3.0, 1.0)])
+    assert rows_of(table.select(ride_types.RideTypes.learn(table).cluster())) == [(2,), (0,), (1,), (0,)]
+
+
 def test_models_per_kind_are_compared_on_the_same_unseen_rides(spark):
     rows = city_traffic(900, seed=4)
     comparison = ride_types.compare_duration_models(rides(spark, rows + OUTSIDE_COHORT), 2, duration.TreeSettings(3, 3))
