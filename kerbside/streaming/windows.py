@@ -14,6 +14,12 @@ from kerbside.spatial.index import ZoneIndex
 from kerbside.spatial.points import with_first_zone
 from kerbside.streaming.feeds import start
 
+# Windows are far fewer than rides, and every partition of the state writes files in every batch. So the state
+# gets only a fraction of the partitions that the session uses for shuffling rides.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_PER_STATE_PARTITION = 50
+_FEWEST_STATE_PARTITIONS = 4
+
 
 def demand_table(store: Store) -> MergeTable:
     columns = {"hour_start": TIME, "pickup_borough": TEXT, "trips": LONG, "passengers": LONG, MONTH: INT}
@@ -36,7 +42,14 @@ def _upsert_windows(windows: DataFrame, keys: list[str], table: MergeTable, ever
         finally:
             changed.unpersist()
 
-    return start(windows.withColumn(MONTH, year_month(keys[0])), table.path, take_batch, every, mode="update")
+    # A query keeps the partition count that the session has when it first starts.
+    settings = windows.sparkSession.conf
+    partitions = int(settings.get(_PARTITIONS))
+    settings.set(_PARTITIONS, max(_FEWEST_STATE_PARTITIONS, partitions // _PARTITIONS_PER_STATE_PARTITION))
+    try:
+        return start(windows.withColumn(MONTH, year_month(keys[0])), table.path, take_batch, every, mode="update")
+    finally:
+        settings.set(_PARTITIONS, partitions)
 
 
 def keep_hourly_demand(

@@ -80,8 +80,11 @@ def test_waits_are_withdrawn(store, deliveries, all_rides):
     assert_same_rows(store.read(waits.WAITS_DATASET), expected)
 
 
-def test_congestion_windows(store, deliveries):
+def test_congestion_windows(spark, configure, store, deliveries):
+    configure("spark.sql.shuffle.partitions", 200)
     replay(store, windows.keep_congestion_windows, (RIDES, deliveries))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert len(list(Path(store.root).glob("*.checkpoint/state/0/[0-9]*"))) == 4
     speeds = defaultdict(list)
     for row in sum(deliveries, []):
         if row["average_speed_kmh"] < 70 and row["pickup_borough"] == row["dropoff_borough"] == "Manhattan":
