@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import Pinned, pin
-from kerbside.cluster.skew import broadcast_if_small, heavy_keys, is_heavy
+from kerbside.cluster.skew import broadcast_if_small, heavy_keys, is_heavy, shuffle_partitions
 from kerbside.functions.clock import period_number
 
 SLICE_SECONDS = 1800
+BOUNDS_PER_PARTITION = 8
 COPIES_PER_CHUNK = 10_000
 
 
@@ -36,7 +37,8 @@ def with_successor(rows: DataFrame, key: str, time: str, ahead: Sequence[str] =
     to right, nulls last. Key, time and ``ahead`` columns must not be null.
 
     The rows of a heavy key are cut into slices of time. Each slice is sorted alone, and learns its offset and
-    the first row after it from a table of one row per slice.
+    the first row after it from a table of one row per slice. If time does not spread the rows, as with a
+    stuck clock or many copies of one row, copies are merged and the slices are cut at sampled rows instead.
     """
     order = [time, *rows.drop(key, time).columns]
     ahead = [time, *ahead]
@@ -54,9 +56,10 @@ def with_successor(rows: DataFrame, key: str, time: str, ahead: Sequence[str] =
     is_sliced = F.col(key).isin(heavy)
     sliced = rows.withColumn("slice", F.when(is_sliced, period_number(F.col(time), SLICE_SECONDS)).otherwise(0))
     slices = _describe_slices(sliced.where(is_sliced), key, order, ahead)
-    # Time does not spread the copies of one row. If they crowd a slice, they are merged before the shuffle.
     crowded = is_heavy(rows, slices.measures["largest"], slices.measures["total"])
     if crowded:
+        sliced = _slice_at_sampled_rows(rows, is_sliced, [key, *order])
+        slices = _describe_slices(sliced.where(is_sliced), key, order, ahead)
         sliced = sliced.groupBy(*sliced.columns).agg(F.count("*").alias("copies"))
     in_slice = window(key, "slice")
     seq = total_before("copies", in_slice) + 1 if crowded else F.row_number().over(in_slice)
@@ -69,10 +72,31 @@ def with_successor(rows: DataFrame, key: str, time: str, ahead: Sequence[str] =
     return _expand_copies(linked, key, ahead) if crowded else linked
 
 
+def _sort_key(order: list[str]) -> Column:
+    """One value that compares as the columns do from left to right, nulls last."""
+    return F.struct(*(F.struct(F.isnull(name), name) for name in order))
+
+
+def _slice_at_sampled_rows(rows: DataFrame, is_sliced: Column, order: list[str]) -> DataFrame:
+    """Add ``slice``: how many of a sample of the distinct sliced rows do not come after the row.
+
+    The sample, a few rows per shuffle partition, is those with the lowest hashes. So slices hold about equally
+    many distinct rows, and a task that is run again finds the same ones.
+    """
+    size = BOUNDS_PER_PARTITION * shuffle_partitions(rows)
+    sample = rows.where(is_sliced).distinct().orderBy(F.xxhash64(*order), *order).limit(size)
+    bounds = pin(sample, "slice-bounds").frame.agg(F.sort_array(F.collect_list(_sort_key(order)))).scalar()
+    sliced, passed = rows.withColumn("slice", F.lit(0)), F.col("slice")
+    # A binary search, unrolled so that it stays in generated code.
+    for step in (1 << bit for bit in reversed(range(size.bit_length()))):
+        is_beyond = is_sliced & (F.get(bounds, passed + step - 1) <= _sort_key(order))
+        sliced = sliced.withColumn("slice", passed + F.when(is_beyond, step).otherwise(0))
+    return sliced
+
+
 def _describe_slices(sliced: DataFrame, key: str, order: list[str], ahead: list[str]) -> Pinned:
     """Per slice, the ``offset`` of its rows and the values ``following_<column>`` of the next slice's first."""
-    nulls_last = F.struct(*(F.struct(F.isnull(name), name) for name in order))
-    firsts = [(F.min(name) if name == order[0] else F.min_by(name, nulls_last)).alias(name) for name in ahead]
+    firsts = [(F.min(name) if name == order[0] else F.min_by(name, _sort_key(order))).alias(name) for name in ahead]
     in_key = Window.partitionBy(key).orderBy("slice")
     slices = (
         sliced.groupBy(key, "slice")

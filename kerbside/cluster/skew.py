@@ -15,9 +15,13 @@ def _setting(frame: DataFrame, name: str) -> int:
     return int(frame.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _shares(frame: DataFrame) -> int:
     """A group is heavy if it holds more than one in this many rows: half a shuffle partition."""
-    return 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 2 * shuffle_partitions(frame)
 
 
 def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:

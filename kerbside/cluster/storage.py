@@ -11,10 +11,6 @@ SUCCESS_MARKER = "_SUCCESS"
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def join_path(root: str, *parts: str) -> str:
-    return "/".join([str(root).rstrip("/"), *parts])
-
-
 def join_path(root: str, *parts: str) -> str:
     return "/".join([str(root).rstrip("/"), *parts])
 

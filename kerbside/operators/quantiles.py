@@ -10,7 +10,7 @@ from kerbside.cluster.ordering import total_before
 _BAND = "coalesce(floor(signum(value) * (log2(abs(value)) + 1075) * 4096), 0)"
 
 
-def with_ranks(counts: DataFrame, keys: list[str], order: str = "value") -> DataFrame:
+def _with_ranks(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
     """To rows that each stand for ``size`` values, add how many come ``before`` and the key's ``total``."""
     in_order = Window.partitionBy(*keys).orderBy(order)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -22,29 +22,30 @@ def _holds_neighbours(share: float) -> list[str]:
     return [f"{whole}((total - 1) * {share}D) - before BETWEEN 0 AND size - 1" for whole in ("floor", "ceil")]
 
 
-def quantile(share: float) -> Column:
+def _quantile(share: float) -> Column:
     """The aggregate over ranked rows that gives a quantile of ``value``, interpolated linearly."""
     low, high = (f"max(value) FILTER (WHERE {holds})" for holds in _holds_neighbours(share))
     return F.expr(f"{low} + ({high} - {low}) * ((max(total) - 1) * {share}D % 1)")
 
 
 def exact_quantiles(rows: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
-    """One row per non-null key with the named quantiles of ``value``, for any number of distinct values.
+    """One row per non-null key with the named quantiles of ``value``, for any number of distinct values."""
+    counts = rows.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count("*").alias("size"))
+    return quantiles_of_counts(counts, keys, quantiles)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """As ``exact_quantiles``, for rows that each stand for ``size`` copies of a non-null ``value``.
 
     A histogram over narrow bands shows which bands hold the wanted ranks, and only those are sorted.
     """
-    values = (
-        rows.where("value IS NOT NULL")
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("size"))
-        .withColumn("band", F.expr(_BAND))
-    )
-    bands = with_ranks(values.groupBy(*keys, "band").agg(F.sum("size").alias("size")), keys, "band")
+    values = counts.withColumn("band", F.expr(_BAND))
+    bands = _with_ranks(values.groupBy(*keys, "band").agg(F.sum("size").alias("size")), keys, "band")
     wanted = bands.where(" OR ".join(test for q in quantiles.values() for test in _holds_neighbours(q)))
     in_band = Window.partitionBy(*keys, "band").orderBy("value")
     return (
         values.join(wanted.drop("size"), [*keys, "band"])
         .withColumn("before", F.col("before") + total_before("size", in_band))
         .groupBy(*keys)
-        .agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
+        .agg(*(_quantile(share).alias(name) for name, share in quantiles.items()))
     )

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.scratch import pin
 from kerbside.functions.measures import bin_index
 from kerbside.operators.cleaning import STANDARD_RATE
-from kerbside.operators.quantiles import quantile, with_ranks
+from kerbside.operators.quantiles import quantiles_of_counts
 
 # Groupings that are computed from a ride: calendar parts of its pickup, and (column, bin width) histograms.
 CALENDAR_KEYS = {"day_year": F.dayofyear, "day_week": F.dayofweek, "month": F.month, "hour": F.hour}
@@ -132,11 +133,10 @@ def tip_rates(rides: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.sum("fare_amount").alias("fares"))
         .withColumn("payment", F.expr("coalesce(nullif(upper(trim(payment_type)), ''), 'UNKNOWN')"))
     )
-    # Tips come in cents, so a group has few distinct values to rank, however many rides it has.
-    ranked = with_ranks(per_tip, keys)
-    return ranked.groupBy(*keys).agg(
+    per_tip = pin(per_tip, "tips").frame
+    totals = per_tip.groupBy(*keys).agg(
         F.sum("size").alias("rides"),
         F.expr("sum(IF(value > 0, size, 0)) AS tipped_rides"),
         F.expr("try_divide(100 * sum(value * size), sum(fares)) AS tip_percent"),
-        quantile(0.5).alias("median_tip"),
     )
+    return totals.join(quantiles_of_counts(per_tip, keys, {"median_tip": 0.5}), keys)

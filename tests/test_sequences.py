@@ -49,6 +49,24 @@ def test_every_path_gives_the_same_order(spark, configure, monkeypatch, heavy_ke
     assert dict(result.dtypes)["seq"] == "bigint"
 
 
+def test_different_rides_at_one_instant_are_ordered_in_several_tasks(spark, configure):
+    configure(HEAVY_KEY_ROWS, 60)
+    stuck_clock = [ride(0, length, hack_license="A", pickup_borough=str(length)) for length in range(400)]
+    rows = ROWS + stuck_clock + [ride(0, hack_license="A", dropoff_datetime=None)] * 2
+    table = rides(spark, rows).select("hack_license", *sequences.RIDE_ORDER, "pickup_borough")
+    expected = [
+        (driver, seq, row["dropoff_datetime"], following and following["pickup_borough"])
+        for driver, own in by_driver(rows).items()
+        for seq, (row, following) in enumerate(zip(own, [*own[1:], None]), start=1)
+    ]
+    result = ordering.with_successor(table, "hack_license", "pickup_datetime", ["pickup_borough"])
+    assert_same_rows(result.select("hack_license", "seq", "dropoff_datetime", "next_pickup_borough"), expected)
+
+    is_stuck = table.hack_license == "A"
+    sizes = ordering._slice_at_sampled_rows(table, is_stuck, table.columns).where(is_stuck).groupBy("slice").count()
+    assert max(size for _, size in sizes.collect()) < len(stuck_clock) / 8
+
+
 def test_only_waits_strictly_between_zero_and_a_break_count(spark):
     rows = []
     for gap in (-1, 0, 1, 14_399, 14_400):

@@ -69,6 +69,13 @@ def test_tip_rates_merge_spellings(spark):
     assert_same_rows(statistics.tip_rates(table), [("CRD", 0, 4, 4, 20.0, 1.5), ("UNKNOWN", 0, 2, 0, 0.0, 0.0)])
 
 
+def test_median_tip_when_all_tips_differ(spark):
+    rng = random.Random(7)
+    tips = [rng.uniform(-1, 9) for _ in range(1000)]
+    rates = statistics.tip_rates(rides(spark, [ride(tip_amount=tip) for tip in tips]))
+    assert_same_rows(rates.select("rides", "median_tip"), [(1000, float(np.median(tips)))])
+
+
 def test_daily_trend_fills_dates_without_rides(spark):
     table = rides(spark, [ride(0), ride(0, taxi_revenue=None), ride(9 * DAY)])
     trend = sorted(rows_of(trends.daily_trend(table)))
