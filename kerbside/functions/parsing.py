@@ -18,9 +18,22 @@ def parse_text(column: str) -> Column:
     return F.expr(f"CASE WHEN {column} <> '' THEN {column} END")
 
 
+def _cast_can_judge(column: str) -> str:
+    """Whether the cast accepts the text only if it is a decimal number, which spares it the regular expression.
+
+    The cast's other forms are padded, end in a letter or are hexadecimal. A failing cast is slow, so faults that
+    may fill a whole file, such as decimal commas or times in the wrong column, are kept from it too.
+    """
+    last_byte = f"substring(binary({column}), -1)"
+    edges = f"{column} >= '+' AND {column} < ':' AND {last_byte} >= binary('0') AND {last_byte} <= binary('9')"
+    foreign = " OR ".join(f"contains({column}, '{character}')" for character in "xX,")
+    return f"(octet_length({column}) < 16 AND {edges} AND NOT ({foreign}))"
+
+
 def parse_double(column: str) -> Column:
     """ASCII digits with an optional sign, decimal point and exponent, between optional spaces."""
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_DECIMAL}' THEN try_cast({column} AS DOUBLE) END")
+    readable = f"{_cast_can_judge(column)} OR {column} RLIKE r'{_DECIMAL}'"
+    return F.expr(f"CASE WHEN {readable} THEN try_cast({column} AS DOUBLE) END")
 
 
 def parse_int(column: str) -> Column:

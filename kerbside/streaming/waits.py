@@ -31,9 +31,30 @@ _SUMS = struct_of(
     {"dropoff_borough": TEXT, "waits": LONG, "seconds": _EXACT, "squares": _EXACT, "longest_ride": LONG}
 )
 
+# Beyond this reach it pays to order a batch once more, to see whether its longest rides matter at all.
+_USUAL_REACH = 7 * DAY
 
-def _changed_waits(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Sums of the waits among all the rides, less those among the stored rides alone."""
+
+def _with_lengths(sums: DataFrame, rides: DataFrame) -> DataFrame:
+    length = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias("longest_ride")
+    return sums.unionByName(rides.select("dropoff_borough", length), allowMissingColumns=True)
+
+
+def _reach(sums: DataFrame) -> int:
+    """Two rides can only have a wait between them if they start within a ride and a break of each other."""
+    return max(sums.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
+
+
+def _may_have_a_wait(rides: DataFrame) -> DataFrame:
+    """Leave out the rides during which their driver starts another; no late ride can undo that."""
+    return with_waits(rides).where("wait_seconds > 0 OR next_pickup_datetime IS NULL")
+
+
+def _changed_waits(stored: DataFrame, new: DataFrame, reach: int) -> DataFrame:
+    """Sums of the waits among all the rides, less those among the stored rides alone.
+
+    Rides that start further apart than ``reach`` seem consecutive only because those between were not read.
+    """
 
     def version(rides: DataFrame, sign: int) -> DataFrame:
         # Marking the licence lets one pass order both versions of a driver's day, as if they were two drivers.
@@ -44,6 +65,7 @@ def _changed_waits(stored: DataFrame, new: DataFrame) -> DataFrame:
     return (
         with_waits(version(stored.unionByName(new), +1).unionByName(version(stored, -1)), "sign")
         .where("plausible")
+        .where(seconds_between(F.col("pickup_datetime"), F.col("next_pickup_datetime")) <= reach)
         .groupBy("dropoff_borough", wait)
         .agg(F.sum("sign").alias("waits"))
         .withColumn("seconds", F.col("waits").cast(_EXACT) * wait)
@@ -88,13 +110,13 @@ def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) ->
     def add_batch(arrived: DataFrame, batch: int) -> None:
         written = history.write(batch, arrived.withColumn(MONTH, year_month("pickup_datetime")))
         new = history.read([batch])
-        length = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias("longest_ride")
-        lengths = new.select("dropoff_borough", length)
-        so_far = running_sums.read([batch - 1] if batch else []).unionByName(lengths, allowMissingColumns=True)
-        # Two rides can only have a wait between them if they start within a ride and a break of each other.
-        reach = max(so_far.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
+        earlier = running_sums.read([batch - 1] if batch else [])
+        so_far = _with_lengths(earlier, new)
+        if (reach := _reach(so_far)) > _USUAL_REACH:
+            so_far = _with_lengths(earlier, _may_have_a_wait(new))
+            reach = _reach(so_far)
         around = _surroundings(history.read(history.batches_before(batch)), new, written.months, reach)
-        difference = _changed_waits(around, new)
+        difference = _changed_waits(around, new, reach)
         running_sums.write(batch, _add_up(so_far.unionByName(difference, allowMissingColumns=True)))
 
     def take_batch(arrived: DataFrame, batch: int) -> None:

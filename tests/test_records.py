@@ -1,7 +1,9 @@
 """Typing, pairing, cleaning and auditing raw trips and fares. The damaged texts are made up for the tests."""
 
 import math
+import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,15 @@ def test_parsers(spark, configure, parser, ansi):
     assert dict(texts.select("text", parser("text")).collect()) == CASES[parser]
 
 
+def test_every_short_text_is_a_double_exactly_if_it_is_a_decimal_number(spark):
+    pieces = [*"07+-.e,dfp \t", "0x", "0X", "inf", "NaN", "４"]
+    texts = ["".join(chosen) for length in range(1, 5) for chosen in product(pieces, repeat=length)]
+    decimal = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)? *")
+    table = small_table(spark, [(text,) for text in texts], "text string").repartition(4)
+    parsed = table.select("text", parsing.parse_double("text").alias("number")).dropna()
+    assert dict(parsed.collect()) == {text: float(text) for text in texts if decimal.fullmatch(text)}
+
+
 def test_clock_ignores_the_daylight_saving_gap(spark):
     times = [(datetime(2013, 3, 10, 1, 59), datetime(2013, 3, 10, 2, 30))]
     a, b = F.col("a"), F.col("b")

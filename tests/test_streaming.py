@@ -80,6 +80,19 @@ def test_waits_are_withdrawn(store, deliveries, all_rides):
     assert_same_rows(store.read(waits.WAITS_DATASET), expected)
 
 
+def test_a_dropoff_years_ahead_neither_widens_the_search_nor_gains_a_false_wait(store):
+    years = 900 * DAY
+    feed = [
+        [ride(0, years, dropoff_borough="Bronx"), ride(400 * DAY)],
+        [ride(-700), ride(years + 60)],
+        [ride(400 * DAY + 900)],
+    ]
+    replay(store, waits.keep_wait_times, (RIDES, feed))
+    report = store.read(waits.WAITS_DATASET).select("dropoff_borough", "waits", "average_wait")
+    assert_same_rows(report, [("Manhattan", 2, 200.0)])
+    assert store.read(f"{waits.WAITS_DATASET}_sums").agg({"longest_ride": "max"}).first()[0] == 600
+
+
 def test_congestion_windows(spark, configure, store, deliveries):
     configure("spark.sql.shuffle.partitions", 200)
     replay(store, windows.keep_congestion_windows, (RIDES, deliveries))
