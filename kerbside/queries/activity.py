@@ -40,6 +40,11 @@ def overlapping_vehicle_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.vehicle_overlaps(read_table(spark, data_dir, "rides"))
 
 
+def vehicle_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible records: a vehicle's next pickup is further from its dropoff than it could have driven."""
+    return sequences.vehicle_jumps(read_table(spark, data_dir, "rides"))
+
+
 def peak_concurrent_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most rides under way at once, per borough and day."""
     return intervals.daily_peaks(read_table(spark, data_dir, "rides"))

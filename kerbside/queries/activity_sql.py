@@ -35,6 +35,20 @@ SELECT dropoff_borough AS from_borough, n.pickup_borough AS to_borough, count(*)
        count(*) / sum(count(*)) OVER (PARTITION BY dropoff_borough) AS share
 FROM moves WHERE date_diff('second', dropoff_datetime, n.pickup_datetime) BETWEEN 1 AND 14399 GROUP BY 1, 2"""
 
+VEHICLE_JUMPS = f"""
+SELECT medallion, pickup_datetime, dropoff_datetime,
+       date_diff('second', dropoff_datetime, n.pickup_datetime) AS gap_seconds,
+       {haversine_km("dropoff_longitude", "dropoff_latitude", "n.pickup_longitude", "n.pickup_latitude")} AS jump_km
+FROM (
+    SELECT *, lead(r) OVER (
+        PARTITION BY medallion
+        ORDER BY pickup_datetime, dropoff_datetime NULLS LAST, pickup_longitude, pickup_latitude, dropoff_longitude,
+                 dropoff_latitude
+    ) AS n
+    FROM rides r
+)
+WHERE gap_seconds >= 0 AND jump_km > 0.5 + gap_seconds / 30"""
+
 DRIVER_SHIFTS = """
 WITH ended AS (
     SELECT *, greatest(pickup_datetime, coalesce(dropoff_datetime, pickup_datetime)) AS ride_end FROM rides

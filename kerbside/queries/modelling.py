@@ -1,5 +1,6 @@
 """Training, studying and applying the models."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,12 @@ from kerbside.schemas import RIDE_KEY
 from kerbside.sources.tables import Store, read_table
 
 
+def _new_rides_after(training: Callable[[], object], spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new year's cleaned rides, whose boroughs are indexed while the training runs."""
+    _, paired = run_together(spark, [training, partial(paired_rides, spark, data_dir)])
+    return clean(paired)
+
+
 def train_test_split(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A repeatable 70/30 split of the rides, stored as two tables."""
     rides, store = read_table(spark, data_dir, "rides"), Store.at(spark, root)
@@ -57,9 +64,14 @@ def fare_trimmed_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_batch_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The new year's cleaned rides, priced with formulas saved from the stored years."""
-    store = Store.at(spark, root)
-    fares.save_formulas(store, fares.fit_by_rate_code(read_table(spark, data_dir, "rides")))
-    return price_rides(store, clean(paired_rides(spark, data_dir)))
+    rides, store = read_table(spark, data_dir, "rides"), Store.at(spark, root)
+    new_rides = _new_rides_after(lambda: fares.save_formulas(store, fares.fit_by_rate_code(rides)), spark, data_dir)
+    return price_rides(store, new_rides)
+
+
+def fare_model_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """How far the new year's fares depart from the saved formulas, month by month: the sign to train anew."""
+    return fares.errors_by_month(fare_batch_scoring(spark, data_dir, root))
 
 
 def duration_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +103,8 @@ def duration_model_tuning(spark: SparkSession, data_dir: str, root: str | None =
 def duration_batch_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The new year's Manhattan rides, timed by a congestion model saved from the stored years."""
     store = Store.at(spark, root)
-    run_duration_model(store, read_table(spark, data_dir, "rides"))
-    return forecast_durations(store, clean(paired_rides(spark, data_dir)))
+    training = partial(run_duration_model, store, read_table(spark, data_dir, "rides"))
+    return forecast_durations(store, _new_rides_after(training, spark, data_dir))
 
 
 def prediction_sample(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -61,6 +61,11 @@ SELECT medallion, hack_license, pickup_datetime, rate_code, trip_time_in_secs AS
        trip_distance_km AS distance, fare_amount AS label, {EXPECTED_FARE} AS prediction
 FROM ({CLEANED_RIDES}) LEFT JOIN ({least_squares("rides")}) USING (rate_code)"""
 
+FARE_MODEL_DRIFT = f"""
+SELECT date_trunc('month', pickup_datetime)::DATE AS pickup_month, rate_code, count(*) AS rides,
+       avg(label) AS avg_fare, avg(prediction) - avg(label) AS bias, avg(abs(prediction - label)) AS mae
+FROM ({FARE_BATCH_SCORING}) WHERE prediction IS NOT NULL GROUP BY 1, 2"""
+
 DURATION_FEATURES = f"""
 SELECT trip_time_in_secs, trip_distance_km, average_speed_kmh, pickup_borough, dropoff_borough, pickup_latitude,
        pickup_longitude, dropoff_latitude, dropoff_longitude, month(pickup_datetime)::INT AS month,

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbside.cluster.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS, join_lookup
@@ -13,8 +14,8 @@ from kerbside.sources.tables import read_table
 from tests.comparison import assert_same_rows
 
 
-def plan_of(frame) -> str:
-    return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+def plan_of(frame, mode: str = "formatted") -> str:
+    return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def count_steps(frame, step: str) -> int:
@@ -61,6 +62,14 @@ def test_pairing_splits_a_ride_key_that_holds_a_third_of_the_trips(spark, config
     assert "skew=true" in plan_of(paired)
 
 
+@pytest.mark.parametrize("query", [quality.trips_typed, quality.fare_csv_scan, quality.cleaning_rule_audit])
+def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, configure, data_dir, query):
+    """The JVM only interprets a method of more than 8000 bytes, which doubles the cost of parsing."""
+    configure("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, data_dir), "codegen"))
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_leaderboards_are_cut_before_the_shuffle(spark, data_dir):
     assert "row_number(), 100, Partial" in plan_of(reports.driver_leaderboards(spark, data_dir))
 

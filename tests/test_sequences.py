@@ -74,6 +74,16 @@ def test_only_waits_strictly_between_zero_and_a_break_count(spark):
     assert_same_rows(sequences.waits_by_borough(rides(spark, rows)), [("1", 1.0, None), ("14399", 14399.0, None)])
 
 
+def test_a_jump_is_a_gap_too_short_for_its_distance(spark):
+    # The second pickup lies 11.1 km from the first dropoff, which takes 319 seconds at the speed limit.
+    far = {"pickup_longitude": -73.98, "pickup_latitude": 40.86}
+    rows = [ride(0, medallion="open", dropoff_datetime=None), ride(600, medallion="open", **far)]
+    for gap in (-1, 0, 318, 319):
+        rows += [ride(0, medallion=str(gap))] * 2 + [ride(600 + gap, medallion=str(gap), hack_license="H2", **far)]
+    jumps = sequences.vehicle_jumps(rides(spark, rows)).select("medallion", "gap_seconds", "jump_km")
+    assert_same_rows(jumps, [("0", 0, 11.1319490793), ("318", 318, 11.1319490793)])
+
+
 def test_shifts(spark):
     rows = ROWS + [ride(start, hack_license="edge") for start in (0, 600 + 14_399, 1200 + 14_399 + 14_400)]
 
