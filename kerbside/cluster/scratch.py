@@ -5,7 +5,7 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from kerbside.cluster.storage import join_path, write_observed
 
@@ -48,7 +48,7 @@ class Pinned(NamedTuple):
 
 def _size_in_memory(value: str, kind: DataType) -> str:
     """SQL for a generous estimate of the bytes that a value takes in a broadcast row."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType):
         item = _size_in_memory("item", kind.elementType)
@@ -58,10 +58,11 @@ def _size_in_memory(value: str, kind: DataType) -> str:
     return "8"
 
 
-def pin(frame: DataFrame, purpose: str, **measures: str) -> Pinned:
+def pin(frame: DataFrame, purpose: str, codec: str | None = None, **measures: str) -> Pinned:
     """Compute a result once and cut its lineage, in a way that survives the loss of executors."""
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
     row_size = " + ".join(["16L", *(_size_in_memory(f"`{f.name}`", f.dataType) for f in frame.schema)])
-    measured = write_observed(frame, path, rows="count(*)", size=f"coalesce(sum({row_size}), 0)", **measures)
+    size = f"coalesce(sum({row_size}), 0)"
+    measured = write_observed(frame, path, codec=codec, rows="count(*)", size=size, **measures)
     return Pinned(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured["size"], measured)

@@ -92,13 +92,17 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    frame.write.options(**_WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=list(partition_by))
+def write_parquet(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite", codec: str | None = None
+) -> None:
+    frame.write.options(**_WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=list(partition_by), compression=codec)
 
 
-def write_observed(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: str) -> dict:
+def write_observed(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None, **measures: str
+) -> dict:
     """Write a Parquet folder, replacing it, and return SQL aggregates of its rows without a second pass."""
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    write_parquet(observed, path, partition_by)
+    write_parquet(observed, path, partition_by, codec=codec)
     return observation.get
