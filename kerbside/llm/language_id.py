@@ -34,9 +34,9 @@ def _letter_words(texts: pa.Array) -> Words:
 
 
 def _character_grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For all n-grams of the words, each with a space at both ends: the word's number and the n-gram's key."""
+    """The word's number and the key of each n-gram. In all but single letters, a space marks the word's ends."""
     space, nothing = (pa.scalar(value, words.type) for value in (" ", ""))
-    padded = pc.binary_join_element_wise(space, words, space, nothing)
+    padded = pc.binary_join_element_wise(space, words, space, nothing) if length > 1 else words
     characters = np.frombuffer(text_bytes(padded)[0].decode().encode("utf-32-le"), "<u4")
     sizes = pc.utf8_length(padded).to_numpy()
     counts = np.maximum(sizes - length + 1, 0)
