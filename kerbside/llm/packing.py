@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kerbside.cluster.ordering import number_rows
 from kerbside.cluster.scratch import pin
-from kerbside.cluster.skew import shuffle_partitions
 from kerbside.llm.arrays import binary_array, owners_of, ranges
 from kerbside.llm.corpus import one_per_id
 from kerbside.llm.cutting_stock import Pattern, plan_patterns
@@ -20,7 +19,7 @@ from kerbside.llm.tokens import Encoder
 from kerbside.llm.words import text_bytes
 from kerbside.sources.tables import small_table
 
-_BUCKETS_PER_PARTITION = 8
+_FEWEST_BUCKETS, _LARGEST_BUCKET = 2048, 50_000
 _PLACED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -106,7 +105,7 @@ def _cut(encoder: Broadcast, sequence_length: int, batch: pa.RecordBatch) -> Col
 
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add ``rank``, from 0 and ascending with the length. A frequent length is ranked in several buckets."""
-    bucket_rows = sum(histogram.values()) // (_BUCKETS_PER_PARTITION * shuffle_partitions(pieces)) + 1
+    bucket_rows = min(sum(histogram.values()) // _FEWEST_BUCKETS + 1, _LARGEST_BUCKET)
     counts = [(length, -(-count // bucket_rows)) for length, count in histogram.items()]
     buckets = F.broadcast(small_table(pieces.sparkSession, counts, "length long, buckets long"))
     dealt = pieces.join(buckets, "length").withColumn("bucket", F.expr("pmod(xxhash64(doc_id, start), buckets)"))
