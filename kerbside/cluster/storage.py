@@ -1,6 +1,7 @@
 """Paths, commit markers and Parquet writes on any Hadoop file system."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,28 @@ def touch(spark: SparkSession, path: str) -> None:
 def write_line(spark: SparkSession, path: str, line: str) -> None:
     """Create a file of one line, which appears whole or not at all."""
     system, draft = locate(spark, f"{path}.draft")
-    stream = system.create(draft)
-    try:
+    with closing(system.create(draft)) as stream:
         stream.write(line.encode())
-    finally:
-        stream.close()
     if not system.rename(draft, locate(spark, path)[1]):
         raise OSError(f"Could not create {path}")
 
 
+def join_files(
+    spark: SparkSession, parts: Sequence[str], path: str, opening: str, ending: str, skipped_bytes: int = 0
+) -> None:
+    """Stream the parts' bytes, less the very first few, between two texts into one file, replacing it."""
+    system, location = locate(spark, path)
+    with closing(system.create(location)) as target:
+        target.write(opening.encode())
+        for part_system, part in (locate(spark, part) for part in parts):
+            if part_system.getFileStatus(part).getLen():
+                with closing(part_system.open(part)) as source:
+                    source.seek(skipped_bytes)
+                    source.transferTo(target)
+                skipped_bytes = 0
+        target.write(ending.encode())
+
+
 def finished_at(spark: SparkSession, folder: str) -> int | None:
     """When Spark committed its write to the folder, in epoch milliseconds; None if it never did."""
     system, marker = locate(spark, join_path(folder, SUCCESS_MARKER))
@@ -76,15 +90,11 @@ def data_files(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def first_line(spark: SparkSession, file: str) -> str | None:
-    """The first line of a plain or compressed UTF-8 file; None if the file is empty."""
+    """The first line of a UTF-8 file; None if the file is empty."""
     system, location = locate(spark, file)
-    codec = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory", system.getConf()).getCodec(location)
-    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         text = _java(spark, "java.io.InputStreamReader", stream, "UTF-8")
         return _java(spark, "java.io.BufferedReader", text).readLine()
-    finally:
-        stream.close()
 
 
 def estimated_bytes(frame: DataFrame) -> int:

@@ -1,7 +1,8 @@
 """Read and check GeoJSON.
 
-Documents are parsed to Spark's ``variant`` type, which, unlike a declared schema, tells the number 3 from the
-text "3" and copes with coordinates whose depth depends on the geometry's type.
+A document is taken apart level by level, each member staying raw JSON text until its turn. So no limit on the size
+of a parsed value applies to a collection, a fault in one feature leaves the others alone, and of repeated member
+names the last counts. Ids and properties become Spark's ``variant`` type, which tells the number 3 from the text "3".
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,31 +11,54 @@ from pyspark.sql import functions as F
 from kerbside.cluster.ordering import number_rows
 from kerbside.functions.planar import POLYGONS_TYPE
 
-_RINGS_TYPE = "array<array<array<double>>>"
-_LIST = "array<variant>"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"""
+_GEOMETRY = "type string, coordinates string, geometries string"
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
+# As raw text, a string that holds JSON looks like that JSON. Such strings begin with this Unicode noncharacter
+# while the document is taken apart.
+_MARK = "﷐"
+_QUOTE_BEFORE_JSON = r'(?<!\\)"(?=\s*+[\[{"])'
 
-def _member(value: str, name: str, kind: str = "variant") -> str:
-    """A member of a JSON object; null if it is absent or cannot be read as ``kind``."""
-    return f"try_variant_get({value}, '$.{name}', '{kind}')"
 
+def _parse(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', {_STRICT_JSON})"
 
-def _type_of(value: str) -> str:
-    return _member(value, "type", "string")
 
+def _unmarked(text: str) -> str:
+    return f"""replace({text}, '"{_MARK}', '"')"""
 
-def _has_property(name: str, json_type: str) -> str:
-    return f"schema_of_variant({_member('properties', name)}) <=> '{json_type}'"
+
+def _named(name: str, value: str, body: str) -> str:
+    """The body, with a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _as_properties(text: str) -> str:
+    """A JSON object as a variant. A variant refuses repeated names, so such an object is rebuilt member by member."""
+    members = "map<string, string>"
+    blanked = _parse(f"""regexp_replace(object, r'{_STRING_LITERAL}', '""')""", members)
+    entries = f"""zip_with(map_entries({_parse("object", members)}), map_values({blanked}), (entry, blank) ->
+        struct(entry.key AS key, IF(blank = '', entry.value::variant, try_parse_json(entry.value)) AS value))"""
+    last = "filter(entries, (entry, i) -> NOT array_contains(slice(entries.key, i + 2, size(entries)), entry.key))"
+    rebuilt = f"to_variant_object(map_from_entries({_named('entries', entries, last)}))"
+    return _named("object", text, f"IF(startswith(object, '{{'), coalesce(try_parse_json(object), {rebuilt}), NULL)")
+
+
+def _property(name: str, json_type: str, kind: str) -> str:
+    value = f"try_variant_get(properties, '$.{name}', 'variant')"
+    return f"IF(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {kind}), NULL)"
 
 
 def integer_property(name: str) -> Column:
-    """A feature's property if it is a JSON integer, otherwise null."""
-    return F.expr(f"IF({_has_property(name, 'BIGINT')}, {_member('properties', name, 'int')}, NULL)")
+    """A feature's property if it is a JSON integer that fits 32 bits, otherwise null."""
+    return F.expr(_property(name, "BIGINT", "int"))
 
 
 def text_property(name: str) -> Column:
     """A feature's property if it is a JSON string, otherwise null."""
-    return F.expr(f"IF({_has_property(name, 'STRING')}, {_member('properties', name, 'string')}, NULL)")
+    return F.expr(_property(name, "STRING", "string"))
 
 
 def _rings_are_sound(polygons: str) -> str:
@@ -45,18 +69,20 @@ def _rings_are_sound(polygons: str) -> str:
 
 
 # The direct members of a GeometryCollection, or any other ``geometry`` as its own only member.
+_MEMBERS = f"transform({_parse('geometry.geometries', 'array<string>')}, member -> {_parse('member', _GEOMETRY)})"
 _SHAPES = f"""CASE
-    WHEN {_type_of("geometry")} = 'GeometryCollection'
-        THEN coalesce({_member("geometry", "geometries", _LIST)}, array(geometry))
+    WHEN geometry.type = 'GeometryCollection' THEN coalesce({_MEMBERS}, array(geometry))
     WHEN geometry IS NOT NULL THEN array(geometry) END"""
-_IS_POLYGONAL = f"({_type_of('shape')} IN ('Polygon', 'MultiPolygon')) IS TRUE"
-_POLYGONS = f"""CASE {_type_of("shape")}
-    WHEN 'Polygon' THEN array({_member("shape", "coordinates", _RINGS_TYPE)})
-    WHEN 'MultiPolygon' THEN {_member("shape", "coordinates", POLYGONS_TYPE)} END"""
+_IS_POLYGONAL = "(shape.type IN ('Polygon', 'MultiPolygon')) IS TRUE"
+_COORDINATES = """CASE shape.type
+    WHEN 'Polygon' THEN '[' || shape.coordinates || ']' WHEN 'MultiPolygon' THEN shape.coordinates END"""
+# A position's elevation, if it has one, is dropped.
+_POLYGONS = f"""transform({_parse(_COORDINATES, POLYGONS_TYPE)},
+    rings -> transform(rings, ring -> transform(ring, vertex -> slice(vertex, 1, 2))))"""
 
 _BOUNDARY_PROBLEMS = {
-    "missing_code": f"NOT {_has_property('boroughCode', 'BIGINT')}",
-    "missing_borough": f"NOT {_has_property('borough', 'STRING')}",
+    "missing_code": f"{_property('boroughCode', 'BIGINT', 'int')} IS NULL",
+    "missing_borough": f"{_property('borough', 'STRING', 'string')} IS NULL",
     "missing_geometry": "geometry IS NULL",
     "not_polygonal": f"exists({_SHAPES}, shape -> NOT {_IS_POLYGONAL})",
     "bad_ring": f"exists({_SHAPES}, shape -> {_IS_POLYGONAL} AND NOT {_rings_are_sound(_POLYGONS)})",
@@ -70,29 +96,29 @@ def explode_features(documents: DataFrame, content: str, position: str = "featur
     id or properties. Anything else gives one row at position -1 with nothing in it.
     """
     carried = documents.drop(content).columns
-    # Spark ignores whatever follows the first JSON value. Inside an array it must read on to the end marker.
-    wrapped = f"""try_variant_get(try_parse_json('[' || {content} || ',"end"]'), '$', '{_LIST}')"""
-    document = "IF(size(parsed) = 2 AND string(get(parsed, 1)) = 'end', get(parsed, 0), NULL)"
-    features = f"""CASE
-        WHEN kind = 'FeatureCollection' THEN {_member("document", "features", _LIST)}
-        WHEN kind IN ('Feature', 'GeometryCollection') THEN array(document) END"""
-
-    def part(name: str, of_bare_geometry: str) -> str:
-        value = _member("feature", name)
-        return f"""CASE WHEN kind = 'GeometryCollection' THEN {of_bare_geometry}
-            WHEN NOT is_variant_null({value}) THEN {value} END AS {name}"""
-
-    # Generating the parsed text, where projecting it would do, makes Spark parse it exactly once.
+    marked = f"""regexp_replace({content}, r'{_QUOTE_BEFORE_JSON}', '"{_MARK}')"""
+    # Spark ignores whatever follows the first JSON value. Inside an object it must read on to the end marker.
+    wrapped = """'{"document":' || text || ',"ends":true}'"""
+    parsed = _parse(wrapped, "document struct<type: string, features: string>, ends boolean, broken string")
+    features = f"""CASE IF(parsed.ends AND parsed.broken IS NULL, parsed.document.type, NULL)
+        WHEN 'FeatureCollection' THEN {_parse("parsed.document.features", "array<string>")}
+        WHEN 'Feature' THEN array(text)
+        WHEN 'GeometryCollection' THEN array('{{"geometry":' || text || '}}') END"""
+    feature = _parse("text", "id variant, properties string, geometry string")
+    # Generating a parsed value, where projecting it would do, makes Spark parse it exactly once.
     return (
-        documents.selectExpr(*carried, f"explode(array({wrapped})) AS parsed")
-        .selectExpr(*carried, f"{document} AS document", f"{_type_of('document')} AS kind", f"{features} AS features")
-        .selectExpr("*", "features IS NULL AS unreadable")
-        .selectExpr("*", "posexplode_outer(features) AS (number, feature)")
+        documents.selectExpr(*carried, f"explode(array({marked})) AS text")
+        .selectExpr(*carried, f"explode(array({_named('parsed', parsed, features)})) AS features")
+        .selectExpr(*carried, "features", "features IS NULL AS unreadable")
+        .selectExpr(*carried, "unreadable", "posexplode_outer(features) AS (number, text)")
         .where("unreadable OR number IS NOT NULL")
+        .selectExpr(*carried, f"coalesce(number, -1) AS {position}", f"explode(array({feature})) AS feature")
         .selectExpr(
             *carried,
-            f"coalesce(number, -1) AS {position}",
-            *(part("id", "NULL"), part("properties", "NULL"), part("geometry", "feature")),
+            position,
+            f"try_parse_json(nullif({_unmarked('to_json(feature.id)')}, 'null')) AS id",
+            f"{_as_properties(_unmarked('feature.properties'))} AS properties",
+            f"{_parse('feature.geometry', _GEOMETRY)} AS geometry",
         )
     )
 
@@ -105,7 +131,7 @@ def explode_shapes(features: DataFrame, keep_unusable: bool = False) -> DataFram
     """
     shapes = (
         features.selectExpr("*", f"posexplode_outer({_SHAPES}) AS (member_no, shape)")
-        .selectExpr("*", f"{_type_of('shape')} AS geometry_type", f"explode(array({_POLYGONS})) AS polygons")
+        .selectExpr("*", "shape.type AS geometry_type", f"explode(array({_POLYGONS})) AS polygons")
         .drop("geometry", "shape")
     )
     sound = _rings_are_sound("polygons")

@@ -2,11 +2,11 @@
 
 import json
 
-import pytest
+from pyspark.sql import functions as F
 
 from kerbside.sources import geojson, geojson_export
 from kerbside.sources.tables import small_table
-from kerbside.spatial.zones import as_zones, with_priority
+from kerbside.spatial.zones import as_boroughs, as_zones, with_priority
 from tests.builders import boroughs, box, collection, feature, features_table, multi_polygon, polygon
 from tests.comparison import assert_same_rows
 
@@ -35,9 +35,16 @@ DOCUMENTS = [
     (feature(multi_polygon([box(0, 0, 1, 1)], [[[0, 0], [1, 1], [0, 0]]]), **NAMED), [], [(0, "bad_ring")]),
     (feature(polygon([[0, 0], [1], [1, 1], [0, 0]]), **NAMED), [], [(0, "bad_ring")]),
     (feature({"type": "Polygon"}, **NAMED), [], [(0, "bad_ring")]),
+    (feature(polygon(box(0, 0, True, 1)), **NAMED), [], [(0, "bad_ring")]),
+    (feature(polygon(box(0, 0, "1", 1)), **NAMED), [], [(0, "bad_ring")]),
+    (feature(json.dumps(SQUARE), **NAMED), [], [(0, "not_polygonal")]),
+    (feature("", **NAMED), [], [(0, "not_polygonal")]),
+    (feature(SQUARE, boroughCode=3_000_000_000, borough="x"), [(0, 0)], [(0, "missing_code")]),
+    (SOUND | {"features": 5, "properties": json.dumps(NAMED)}, [(0, 0)], [(0, "missing_code"), (0, "missing_borough")]),
 ]
 TEXT = json.dumps(SOUND)
 UNREADABLE = [None, "", "null", "[]", "upload failed", json.dumps(SQUARE), TEXT[:-9], TEXT + " x", f"{TEXT},{TEXT}"]
+UNREADABLE += [TEXT + "}", TEXT[:-1], TEXT.replace('"', "'"), TEXT.replace("1.0", "NaN"), json.dumps(TEXT), f"[{TEXT}]"]
 
 
 def test_shapes_and_problems_of_odd_documents(spark):
@@ -87,8 +94,8 @@ def test_exports_are_valid_and_lose_nothing(spark, configure, tmp_path):
     geojson_export.write_feature_collection(zones, "zone_id", str(tmp_path / "features"))
     geojson_export.write_geometry_collection(zones, "zone_id", str(tmp_path / "geometries"))
     assert [json.loads(line) for line in text_in(tmp_path / "lines").splitlines()] == EXPORTED
-    assert json.loads(text_in(tmp_path / "features")) == collection(*EXPORTED)
-    assert json.loads(text_in(tmp_path / "geometries")) == members(*(item["geometry"] for item in EXPORTED))
+    assert json.loads((tmp_path / "features").read_text()) == collection(*EXPORTED)
+    assert json.loads((tmp_path / "geometries").read_text()) == members(*(item["geometry"] for item in EXPORTED))
 
     configure("spark.sql.files.maxPartitionBytes", "150")
     read_back = as_zones(geojson.read_feature_lines(spark, str(tmp_path / "lines")))
@@ -96,9 +103,28 @@ def test_exports_are_valid_and_lose_nothing(spark, configure, tmp_path):
     assert_same_rows(read_back.select(shown), zones.select(shown), tolerance=0)
 
 
-def test_an_empty_collection_is_valid_and_an_oversized_one_is_refused(spark, tmp_path):
+def test_an_empty_collection_is_valid(spark, tmp_path):
     zones = as_zones(features_table(spark, EXPORTED))
     geojson_export.write_feature_collection(zones.limit(0), "zone_id", str(tmp_path / "empty"))
-    assert json.loads(text_in(tmp_path / "empty")) == collection()
-    with pytest.raises(ValueError, match="feature lines"):
-        geojson_export.write_feature_collection(zones, "zone_id", str(tmp_path / "large"), max_bytes=100)
+    assert json.loads((tmp_path / "empty").read_text()) == collection()
+
+
+def test_a_collection_too_large_for_one_variant_is_written_and_read_whole(spark, tmp_path):
+    properties = F.expr("to_variant_object(named_struct('name', repeat('x', 1024 * 1024)))")
+    zones = as_zones(features_table(spark, [SOUND] * 130)).withColumn("properties", properties)
+    geojson_export.write_feature_collection(zones, "zone_id", str(tmp_path / "large"))
+    assert (tmp_path / "large").stat().st_size > 128 * 1024 * 1024
+    read_back = as_zones(geojson.read_documents(spark, str(tmp_path / "large")))
+    assert_same_rows(read_back.selectExpr("zone_id", "length(name)"), [(n, 1024 * 1024) for n in range(130)])
+
+
+def test_repeated_names_elevations_and_texts_that_look_like_json(spark):
+    raised = json.dumps(polygon([[*vertex, 7] for vertex in box(0, 0, 1, 1)]))
+    properties = '{"name": 1, "n": {"a": 1, "a": 2}, "boroughCode": 2, "name": "[\\"3\\"]", "borough": "5", "x": ""}'
+    repeating = f'{{"id": "{{}}", "geometry": null, "properties": {properties}, "geometry": {raised}}}'
+    content = f'{{"type": "FeatureCollection", "features": [{repeating}, {TEXT}]}}'
+    zones = as_boroughs(geojson.explode_features(small_table(spark, [(content,)], "content string"), "content"))
+    assert_same_rows(
+        zones.select("feature_id", "code", "borough", "name", "polygons"),
+        [("{}", 2, "5", '["3"]', [SQUARE["coordinates"]]), (None, 1, "Höhe", None, [SQUARE["coordinates"]])],
+    )
