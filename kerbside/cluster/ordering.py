@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kerbside.cluster.copies import COPIES_PER_CHUNK
 from kerbside.cluster.scratch import Pinned, pin
 from kerbside.cluster.skew import broadcast_if_small, heavy_keys, is_heavy, shuffle_partitions
 from kerbside.functions.clock import period_number
 
 SLICE_SECONDS = 1800
 BOUNDS_PER_PARTITION = 8
-COPIES_PER_CHUNK = 10_000
 
 
 def total_before(value: Column | str, window: WindowSpec) -> Column:

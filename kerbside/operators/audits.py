@@ -1,12 +1,17 @@
 """Data-quality reports on raw trips and fares, which carry the ``file_month`` that delivered them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from kerbside.functions.parsing import parse, parse_time
 from kerbside.operators.records import parsed
-from kerbside.schemas import FARE_ITEMS, RIDE_KEY, TEXT, TRIP_FIELDS
+from kerbside.schemas import AMOUNTS, FARE_ITEMS, RIDE_KEY, TEXT, TRIP_FIELDS
+
+# The smallest amount that decimal(28,2) cannot hold.
+_DECIMAL_RANGE = 1e26
 
 
 def audit_fields(raw: DataFrame, fields: dict[str, DataType]) -> DataFrame:
@@ -74,15 +79,26 @@ def _cents(amount: str) -> Column:
 
 
 def audit_totals(fares: DataFrame) -> DataFrame:
-    """Per vendor and month of typed fares: how many totals are not the sum of their items, and by how much."""
-    difference = _cents("total_amount") - sum(map(_cents, FARE_ITEMS))
+    """Per vendor and month of typed fares: how many totals are not the sum of their items, and by how much.
+
+    Amounts beyond the range of decimals are compared as doubles. The net difference is null if it does not fit a long.
+    """
+
+    def total_less_items(part: Callable[[str], Column]) -> Column:
+        return part("total_amount") - sum(map(part, FARE_ITEMS))
+
+    is_complete = F.expr(" AND ".join(f"{amount} IS NOT NULL" for amount in AMOUNTS))
+    cents = total_less_items(lambda amount: F.coalesce(_cents(amount), F.lit(0)))
+    beyond = total_less_items(lambda amount: F.when(F.abs(amount) >= _DECIMAL_RANGE, F.col(amount)).otherwise(0))
+    differences = F.when(is_complete, cents).alias("cents"), F.when(is_complete, beyond).otherwise(0).alias("beyond")
+    net_cents = F.when(F.sum("beyond") == 0, F.coalesce(F.sum("cents"), F.lit(0)).try_cast("long"))
     return (
-        fares.select("vendor_id", "file_month", difference.alias("difference"))
+        fares.select("vendor_id", "file_month", *differences)
         .groupBy("vendor_id", "file_month")
         .agg(
             F.count("*").alias("fares"),
-            F.count_if(F.isnull("difference")).alias("incomplete"),
-            F.count_if(F.col("difference") != 0).alias("mismatched"),
-            F.coalesce(F.sum("difference"), F.lit(0)).try_cast("long").alias("net_difference_cents"),
+            F.count_if(F.isnull("cents")).alias("incomplete"),
+            F.expr("count_if(cents <> 0 OR beyond <> 0) AS mismatched"),
+            net_cents.alias("net_difference_cents"),
         )
     )

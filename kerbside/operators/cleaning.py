@@ -1,18 +1,28 @@
 """The rules that separate real rides from meter and GPS faults."""
 
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.copies import crowded_keys
 from kerbside.functions.clock import DAY
-from kerbside.operators.records import NO_BOROUGH
+from kerbside.operators.records import NO_BOROUGH, PAIRING_KEY, pair, type_fares, type_trips
+from kerbside.schemas import DROPOFF, PICKUP
+from kerbside.spatial.index import ZoneIndex
+from kerbside.spatial.points import join_first_zone
 
 STANDARD_RATE = 1
 NEGOTIATED_RATE = 5
 
+# The rules by what they need: a typed trip, its boroughs, or a typed fare.
+TRIP_RULES = ["not_negotiated", "has_passengers", "under_a_day", "speed_ceiling", "speed_floor", "plausible_distance"]
+ZONE_RULES = ["in_boroughs"]
+FARE_RULES = ["positive_fare"]
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -38,6 +48,11 @@ class CleaningRules:
             "speed_floor": speed > self.min_speed_kmh,
         }
 
+    def passed(self, names: Sequence[str] | None = None) -> Column:
+        """Whether a row passes the named rules, by default all. Null means that it does not."""
+        conditions = self.conditions()
+        return reduce(operator.and_, (conditions[name] for name in names or conditions))
+
 
 DEFAULT_RULES = CleaningRules()
 
@@ -48,13 +63,26 @@ def _failures(conditions: dict[str, Column]) -> Column:
     return reduce(operator.add, bits)
 
 
-def clean(rides: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The rides that pass every rule.
+def clean(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES, names: Sequence[str] | None = None) -> DataFrame:
+    """The typed rows that pass the named rules, by default all."""
+    return rows.where(rules.passed(names))
+
+
+def _computed_once(typed: DataFrame) -> DataFrame:
+    """Generating the rows, where projecting them would do, keeps later filters from parsing the text again."""
+    return typed.selectExpr("inline(array(struct(*)))")
+
 
-    The rules are tested as one condition. As separate filters Spark would push them below the parsing and the
-    borough lookup and do that work again for each of them, to spare the join only a few percent of its rows.
-    """
-    return rides.where(_failures(rules.conditions()) == 0)
+def build_clean_rides(
+    raw_trips: DataFrame, raw_fares: DataFrame, boroughs: ZoneIndex, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """The cleaned rides of raw trips and fares. A row that fails a rule goes before the lookups and the shuffle."""
+    trips = clean(_computed_once(type_trips(raw_trips)), rules, TRIP_RULES)
+    for point, name in ((PICKUP, "pickup_borough"), (DROPOFF, "dropoff_borough")):
+        trips = join_first_zone(trips, boroughs, point, name)
+    fares = type_fares(raw_fares)
+    sides = clean(trips, rules, ZONE_RULES), clean(_computed_once(fares), rules, FARE_RULES)
+    return pair(*sides, crowded_keys(fares, PAIRING_KEY))
 
 
 def rejected(rides: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.cluster.copies import join_crowded
 from kerbside.cluster.ordering import total_before
 from kerbside.cluster.scratch import pin
 from kerbside.functions.clock import DAY, epoch_seconds, from_epoch_seconds
@@ -48,7 +49,8 @@ def vehicle_overlaps(rides: DataFrame) -> DataFrame:
     """Every pair of different rides that one vehicle made at the same time. Copies of a ride count once.
 
     The earlier ride is listed in each bucket of time that it spans and the later one where it starts, so a
-    pair meets exactly once and only rides that are close in time are compared.
+    pair meets exactly once and only rides that are close in time are compared. A crowded bucket, as of a placeholder
+    medallion or a stuck clock, is compared by many tasks.
     """
     spans = rides.where("dropoff_datetime > pickup_datetime AND medallion IS NOT NULL").select(
         "medallion",
@@ -71,7 +73,7 @@ def vehicle_overlaps(rides: DataFrame) -> DataFrame:
     second = side("second", f"explode(array({distinct.measures['levels']}))", bucket("pickup"))
     times = ["first_pickup", "first_dropoff", "second_pickup", "second_dropoff"]
     return (
-        first.join(second, ["bucket", "level", "medallion"])
+        join_crowded(first, second, ["bucket", "level", "medallion"])
         .where("second_pickup < first_dropoff")
         .where("(first_pickup, first_dropoff, first_license) < (second_pickup, second_dropoff, second_license)")
         .selectExpr("*", "least(first_dropoff, second_dropoff) - second_pickup AS overlap_seconds")

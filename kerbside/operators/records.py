@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from kerbside.cluster.copies import join_crowded
+from kerbside.cluster.scratch import Pinned
 from kerbside.functions.measures import great_circle_km, miles_to_km, speed_kmh
 from kerbside.functions.parsing import parse
 from kerbside.schemas import DROPOFF, FARE_FIELDS, PICKUP, RIDE_COLUMNS, RIDE_KEY, TRIP_FIELDS
@@ -50,13 +52,13 @@ def with_boroughs(trips: DataFrame, boroughs: ZoneIndex) -> DataFrame:
     return with_first_zone(trips, boroughs, DROPOFF, "dropoff_borough", NO_BOROUGH)
 
 
-def pair(trips: DataFrame, fares: DataFrame) -> DataFrame:
+def pair(trips: DataFrame, fares: DataFrame, crowded: Pinned | None = None) -> DataFrame:
     """One ride per trip and fare with the same ride key. Null keys match nothing; repeated keys multiply.
 
-    A shared licence does not skew this join, as the key also holds vehicle and time. Rows with a null key are
-    dropped before the shuffle, and adaptive execution splits the partition of a key with very many copies.
+    A shared licence does not skew this join, as the key also holds vehicle and time. The pairs of the fares'
+    ``crowded`` keys are spread over many tasks, and adaptive execution splits a key with very many trips.
     """
-    return trips.join(fares, PAIRING_KEY).selectExpr(*RIDE_COLUMNS)
+    return join_crowded(trips, fares, PAIRING_KEY, crowded).selectExpr(*RIDE_COLUMNS)
 
 
 def build_rides(raw_trips: DataFrame, raw_fares: DataFrame, boroughs: ZoneIndex) -> DataFrame:

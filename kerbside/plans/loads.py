@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.concurrency import run_together
+from kerbside.cluster.copies import join_crowded
 from kerbside.functions.clock import year_month
 from kerbside.operators import records
-from kerbside.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
+from kerbside.operators.cleaning import DEFAULT_RULES, FARE_RULES, TRIP_RULES, ZONE_RULES, CleaningRules, clean
 from kerbside.schemas import INT, RIDE_FIELDS, RIDE_KEY, RIDES, TEXT, struct_of
 from kerbside.sources.incremental import MONTH, AppendTable
 from kerbside.sources.tables import Store
@@ -78,8 +79,8 @@ class GrowingRides:
         known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         trips = known.where("side = 'trip'").selectExpr(*records.TRIP_COLUMNS, "is_new AS new_trip")
         fares = known.where("side = 'fare'").selectExpr(*records.FARE_COLUMNS, "is_new AS new_fare")
-        completed = trips.join(fares, records.PAIRING_KEY).where("new_trip OR new_fare")
-        added = self._rides.write(delivery, clean(completed, self._rules))
+        sides = clean(trips, self._rules, TRIP_RULES + ZONE_RULES), clean(fares, self._rules, FARE_RULES)
+        added = self._rides.write(delivery, join_crowded(*sides, records.PAIRING_KEY).where("new_trip OR new_fare"))
         log.info("Delivery %d added %d rides", delivery, added.rows)
 
 

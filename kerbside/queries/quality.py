@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import audits, cleaning, records
+from kerbside.plans.ingest import DAMAGED_DATASET, read_raw_tables
 from kerbside.schemas import FARE_FIELDS, RIDE_KEY, TRIP_FIELDS
 from kerbside.sources import csv_lines
 from kerbside.sources.csv_files import FARE_FILES, TRIP_FILES
 from kerbside.sources.tables import Store, read_table
-from kerbside.spatial.index import ZoneIndex
-from kerbside.spatial.zones import read_boroughs
 
 
 def _of_both_tables(trips: DataFrame, fares: DataFrame) -> DataFrame:
@@ -20,21 +19,21 @@ def _of_both_tables(trips: DataFrame, fares: DataFrame) -> DataFrame:
 def trip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A delivery's trip files as text fields, whatever their column order, quoting and line endings."""
     lines = csv_lines.files_named(read_table(spark, data_dir, "csv_lines"), TRIP_FILES)
-    return csv_lines.scan_lines(lines, TRIP_FIELDS)
+    return csv_lines.Delivery.of_numbered_lines(lines).scan(TRIP_FIELDS)
 
 
 def fare_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """A delivery's fare files, whose header names are padded, as typed fares."""
     lines = csv_lines.files_named(read_table(spark, data_dir, "csv_lines"), FARE_FILES)
-    return records.type_fares(csv_lines.scan_lines(lines, FARE_FIELDS), carry=["file_name", "line_no"])
+    fares = csv_lines.Delivery.of_numbered_lines(lines).scan(FARE_FIELDS)
+    return records.type_fares(fares, carry=["file_name", "line_no"])
 
 
 def csv_delivery_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each delivered file's good and damaged lines; the damaged ones are quarantined."""
-    lines = read_table(spark, data_dir, "csv_lines")
-    headers = csv_lines.read_headers(lines)
-    damaged = Store.at(spark, root).write("damaged_lines", csv_lines.damaged_lines(lines, headers))
-    return csv_lines.summarise_files(headers, damaged)
+    delivery = csv_lines.Delivery.of_numbered_lines(read_table(spark, data_dir, "csv_lines"))
+    damaged = Store.at(spark, root).write(DAMAGED_DATASET, delivery.damaged())
+    return csv_lines.summarise_files(delivery.headers, damaged)
 
 
 def trips_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +48,7 @@ def fares_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paired_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tables typed, labelled with boroughs and paired, but not cleaned."""
-    trips, fares = read_table(spark, data_dir, "trip_data"), read_table(spark, data_dir, "trip_fare")
-    return records.build_rides(trips, fares, ZoneIndex.of_boroughs(read_boroughs(spark, data_dir), trips))
+    return records.build_rides(*read_raw_tables(spark, data_dir))
 
 
 def field_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,15 +33,15 @@ trimmed AS (
 )"""
 
 
-def _scan(prefix: str, fields) -> str:
+def scanned_lines(prefix: str, fields) -> str:
     columns = ", ".join(f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in fields)
     return f"""
     WITH {_CSV_TABLES} SELECT file_name, line_no, {columns} FROM classified
     WHERE class IN ('short', 'long', 'good') AND file_name GLOB '{prefix}_*.csv'"""
 
 
-TRIP_CSV_SCAN = _scan("trip_data", TRIP_FIELDS)
-FARE_CSV_SCAN = typed_fares(f"({_scan('trip_fare', FARE_FIELDS)})", "file_name, line_no,")
+TRIP_CSV_SCAN = scanned_lines("trip_data", TRIP_FIELDS)
+FARE_CSV_SCAN = typed_fares(f"({scanned_lines('trip_fare', FARE_FIELDS)})", "file_name, line_no,")
 
 CSV_DELIVERY_VALIDATION = f"""
 WITH {_CSV_TABLES}
@@ -68,8 +68,8 @@ _RULES = {
     "under_a_day": "trip_time_in_secs < 86400",
     "speed_floor": "average_speed_kmh > 1",
 }
-_FAILED = " || ".join(f"IF({passes}, [], ['{rule}'])" for rule, passes in _RULES.items())
-_JUDGED = f"SELECT *, {_FAILED} AS failed_rules FROM ({PAIRED_RIDES})"
+FAILED_RULES = " || ".join(f"IF({passes}, [], ['{rule}'])" for rule, passes in _RULES.items())
+_JUDGED = f"SELECT *, {FAILED_RULES} AS failed_rules FROM ({PAIRED_RIDES})"
 
 CLEANED_RIDES = f"SELECT * EXCLUDE (failed_rules) FROM ({_JUDGED}) WHERE len(failed_rules) = 0"
 

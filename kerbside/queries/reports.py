@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.models import duration, fares
 from kerbside.operators import rankings, sketches, statistics, trends
-from kerbside.operators.cleaning import clean
+from kerbside.operators.cleaning import build_clean_rides
 from kerbside.plans import reports
-from kerbside.queries.quality import paired_rides
+from kerbside.plans.ingest import read_raw_tables
 from kerbside.sources.tables import Store, read_table
 
 
@@ -57,7 +57,7 @@ def borough_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_borough_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same matrix straight from the raw trips and fares, to preview a year before it is ingested."""
-    rides = clean(paired_rides(spark, data_dir))
+    rides = build_clean_rides(*read_raw_tables(spark, data_dir))
     return statistics.ride_stats(rides, "pickup_borough", "dropoff_borough").drop("sum_passengers")
 
 

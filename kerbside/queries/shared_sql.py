@@ -49,13 +49,17 @@ def _typed(parsers: dict) -> str:
     return ", ".join(f"{parser(name)} AS {name}" for name, parser in parsers.items())
 
 
-TYPED_TRIPS = f"""
+def typed_trips(carried: str = "") -> str:
+    return f"""
 SELECT *, trip_distance * 1.60934 AS trip_distance_km,
        CASE WHEN trip_time_in_secs <> 0 THEN trip_distance_km / trip_time_in_secs * 3600
             WHEN trip_time_in_secs = 0 THEN trip_distance_km * 'infinity'::DOUBLE END AS average_speed_kmh,
        {haversine_km("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")}
            AS great_circle_distance_km
-FROM (SELECT {_typed(TRIP_PARSERS)} FROM trip_data)"""
+FROM (SELECT {carried} {_typed(TRIP_PARSERS)} FROM trip_data)"""
+
+
+TYPED_TRIPS = typed_trips()
 
 
 def typed_fares(source: str = "trip_fare", carried: str = "") -> str:
@@ -133,8 +137,9 @@ def both_ends(trips: str) -> str:
     UNION ALL SELECT dropoff_longitude, dropoff_latitude, false FROM {trips})"""
 
 
-LABELLED_TRIPS = f"""
-WITH {BOROUGH_TABLES}, trips AS MATERIALIZED ({TYPED_TRIPS}),
+def labelled_trips(carried: str = "") -> str:
+    return f"""
+WITH {BOROUGH_TABLES}, trips AS MATERIALIZED ({typed_trips(carried)}),
 named AS MATERIALIZED (
     SELECT x, y, arg_min(borough, priority) AS borough
     FROM ({located(both_ends("trips"), "borough")}) JOIN ({RANKED_BOROUGHS}) ON feature_no = zone_id
@@ -147,3 +152,6 @@ SELECT trips.*,
 FROM trips
 LEFT JOIN named p ON p.x = pickup_longitude AND p.y = pickup_latitude
 LEFT JOIN named d ON d.x = dropoff_longitude AND d.y = dropoff_latitude"""
+
+
+LABELLED_TRIPS = labelled_trips()

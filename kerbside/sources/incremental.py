@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from kerbside.cluster import storage
 from kerbside.cluster.skew import narrow_to_keys
 from kerbside.cluster.storage import join_path
-from kerbside.sources.tables import small_table
+from kerbside.sources.tables import batch_folder, committed_batches, small_table
 
 # Partition column, such as 201307, that lets a batch read and rewrite only the months it touches.
 MONTH = "year_month"
@@ -46,12 +46,11 @@ class AppendTable:
     partition_by: Sequence[str] = ()
 
     def _folder(self, batch: int | str) -> str:
-        return join_path(self.path, f"batch={batch}")
+        return batch_folder(self.path, batch)
 
     def batches(self) -> list[int]:
         """The batches that were written to the end."""
-        markers = storage.glob_paths(self.spark, join_path(self._folder("*"), storage.SUCCESS_MARKER))
-        return sorted(_partition_value(marker, "batch") for marker in markers)
+        return committed_batches(self.spark, self.path)
 
     def write(self, batch: int, rows: DataFrame) -> Written:
         return _write(rows, self.schema, self._folder(batch), self.partition_by)

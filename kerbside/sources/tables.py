@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.cluster.scratch import scratch_folder
-from kerbside.cluster.storage import finished_at, join_path, write_parquet
+from kerbside.cluster.storage import SUCCESS_MARKER, finished_at, glob_paths, join_path, write_parquet
 from kerbside.schemas import FARE_FIELDS, INT, LONG, RIDES, TEXT, TRIP_FIELDS, struct_of
 
 TABLE_SCHEMAS = {
@@ -37,6 +37,15 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def batch_folder(table_path: str, batch: int | str) -> str:
+    return join_path(table_path, f"batch={batch}")
+
+
+def committed_batches(spark: SparkSession, table_path: str) -> list[int]:
+    markers = glob_paths(spark, join_path(batch_folder(table_path, "*"), SUCCESS_MARKER))
+    return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+
+
 @dataclass(frozen=True)
 class Store:
     """A storage root, any Hadoop URI, under which each dataset is a Parquet folder ``<name>.df``."""
@@ -53,8 +62,12 @@ class Store:
         return join_path(self.root, f"{name}.df")
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        """A dataset. Of one that grows by batches, only those that were written to the end are read."""
+        reader, path = self.spark.read.schema(schema) if schema else self.spark.read, self.path(name)
+        if not glob_paths(self.spark, batch_folder(path, "*")):
+            return reader.parquet(path)
+        committed = [batch_folder(path, batch) for batch in committed_batches(self.spark, path)]
+        return reader.option("basePath", path).parquet(*committed)
 
     def write(self, name: str, frame: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write a dataset, by default replacing an earlier one, and return it as read back."""

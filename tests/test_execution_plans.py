@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.cluster.skew import BROADCAST_LIMIT, HEAVY_KEY_ROWS, join_lookup
-from kerbside.operators import grid, records, sequences
+from kerbside.operators import cleaning, grid, intervals, records, sequences
+from kerbside.plans.ingest import read_raw_tables
 from kerbside.queries import geography, modelling, quality, reports
 from kerbside.schemas import RIDE_FIELDS, RIDE_KEY
 from kerbside.sources.tables import read_table
+from kerbside.spatial.index import ZoneIndex
+from tests.builders import boroughs, raw_fare, raw_fares, raw_trip, raw_trips, ride, rides
 from tests.comparison import assert_same_rows
 
 
@@ -62,7 +65,40 @@ def test_pairing_splits_a_ride_key_that_holds_a_third_of_the_trips(spark, config
     assert "skew=true" in plan_of(paired)
 
 
-@pytest.mark.parametrize("query", [quality.trips_typed, quality.fare_csv_scan, quality.cleaning_rule_audit])
+def largest_share_of_a_task(frame) -> tuple[int, float]:
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return sum(sizes), max(sizes) / sum(sizes)
+
+
+def test_pairing_spreads_a_key_that_both_sides_repeat(spark):
+    others = [{"medallion": f"other {number}"} for number in range(100)]
+    trips = raw_trips(spark, [raw_trip()] * 3000 + [raw_trip(**key) for key in others])
+    fares = raw_fares(spark, [raw_fare()] * 3000 + [raw_fare(**key) for key in others])
+    rows, share = largest_share_of_a_task(records.build_rides(trips, fares, ZoneIndex.of_boroughs(boroughs(spark))))
+    assert rows == 3000 * 3000 + 100 and share < 0.3
+
+
+def test_overlaps_of_a_placeholder_medallion_are_spread(spark):
+    stuck = rides(spark, [ride(hack_license=f"H{number}") for number in range(2000)])
+    rows, share = largest_share_of_a_task(intervals.vehicle_overlaps(stuck))
+    assert rows == 2000 * 1999 // 2 and share < 0.35
+
+
+def test_rules_apply_before_the_lookups_and_the_shuffle_without_parsing_twice(spark, configure, data_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    plan = plan_of(cleaning.build_clean_rides(*read_raw_tables(spark, data_dir)), "simple")
+    joining, trips, fares = plan.split("Exchange hashpartitioning")
+    lookups, typing = trips.rsplit("BroadcastHashJoin", 1)
+    assert " > " not in joining and "< 120.0" not in lookups
+    assert re.search(r"Filter .*passenger_count#\d+ > 0.*< 120.0", typing)
+    assert re.search(r"Filter .*fare_amount#\d+ > 0", fares)
+    assert [plan.count(f"RLIKE({field}#") for field in ("trip_distance", "pickup_latitude", "fare_amount")] == [1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    "query", [quality.trips_typed, quality.fare_csv_scan, quality.cleaning_rule_audit, reports.delivered_borough_pairs]
+)
 def test_parsing_code_is_short_enough_for_the_jvm_to_compile(spark, configure, data_dir, query):
     """The JVM only interprets a method of more than 8000 bytes, which doubles the cost of parsing."""
     configure("spark.sql.adaptive.enabled", "false")
@@ -75,7 +111,7 @@ def test_leaderboards_are_cut_before_the_shuffle(spark, data_dir):
 
 
 def test_documents_are_parsed_once(spark, data_dir):
-    assert plan_of(geography.geojson_scan(spark, data_dir)).count("parseJson") == 1
+    assert plan_of(geography.geojson_scan(spark, data_dir)).count("from_json(StructField(document") == 1
 
 
 def test_a_heavy_licence_is_not_sorted_in_one_task(spark, configure, data_dir):
