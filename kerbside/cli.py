@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.cluster.storage import join_path
 from kerbside.operators.cleaning import DEFAULT_RULES
-from kerbside.plans import duration_model, fare_models, full_run, ingest, loads, samples
+from kerbside.plans import accounting, duration_model, fare_models, full_run, ingest, loads, samples
 from kerbside.plans.reports import chart_series, run_reports
 from kerbside.plans.restatements import CurrentFares
 from kerbside.queries import activity, geography, modelling, quality, reports
-from kerbside.schemas import RAW_FARES, RAW_TRIPS, RIDES
+from kerbside.schemas import FARE_FIELDS, RAW_FARES, RAW_TRIPS, RIDES, TRIP_FIELDS
 from kerbside.session import build_session
-from kerbside.sources.csv_files import read_fare_files, read_trip_files
+from kerbside.sources.csv_files import FARE_FILES, read_delivery
 from kerbside.sources.tables import RIDES_DATASET, Store
 from kerbside.streaming import alerts, drivers, trips, waits, windows
 from kerbside.streaming.feeds import read_feed
@@ -48,6 +48,11 @@ def _ingest(store: Store, args: argparse.Namespace) -> None:
     ingest.run_ingest(store, None if args.no_clean else DEFAULT_RULES, args.boundaries, args.multi_line)
 
 
+def _ingest_damaged(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Ingest, quarantine every line that does not become a ride, and account for each file's lines."""
+    return accounting.run_accounted_ingest(store, DEFAULT_RULES, args.boundaries, args.multi_line).orderBy("file_name")
+
+
 def _reports(store: Store, args: argparse.Namespace) -> None:
     """Write the fifteen standard reports."""
     print(f"{run_reports(store, store.rides(args.rides))} rides")
@@ -63,6 +68,11 @@ def _fare_models(store: Store, args: argparse.Namespace) -> DataFrame:
     return fare_models.run_fare_models(store, store.rides(args.rides)).orderBy("rateCode")
 
 
+def _hand_over(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Check that stock MLlib reproduces the stored fare predictions from the saved models."""
+    return fare_models.check_saved_models(store)
+
+
 def _duration_model(store: Store, args: argparse.Namespace) -> None:
     """Train and store the congestion model."""
     training = duration_model.run_duration_model(store, store.rides(args.rides), args.period)
@@ -77,7 +87,7 @@ def _tune(store: Store, args: argparse.Namespace) -> DataFrame:
 def _score(store: Store, args: argparse.Namespace) -> None:
     """Store the fares and durations that the saved models predict for a ride table."""
     fare_models.price_rides(store, store.rides(args.rides))
-    duration_model.forecast_durations(store, store.rides(args.rides))
+    duration_model.forecast_durations(store, store.rides(args.rides), args.tuned)
 
 
 def _sample(store: Store, args: argparse.Namespace) -> DataFrame:
@@ -92,19 +102,23 @@ def _run_all(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(store: Store, args: argparse.Namespace) -> None:
-    """Merge one delivery of CSV files into the growing ride table."""
-    raw_trips = read_trip_files(store.spark, args.folder, args.multi_line)
-    raw_fares = read_fare_files(store.spark, args.folder, args.multi_line)
-    boroughs = ingest.index_boundary_file(store, args.boundaries, raw_trips)
+    """Merge one delivery of trip files, fare files or both into the growing ride table."""
+    trip_files, fare_files = ingest.read_deliveries(store.spark, args.folder, args.multi_line, missing_ok=True)
+    if not trip_files.headers.rows + fare_files.headers.rows:
+        raise FileNotFoundError(f"{args.folder} holds no trip or fare file")
+    ingest.quarantine_damaged(store, [trip_files, fare_files], f"{ingest.DAMAGED_DATASET}_of_load_{args.number}")
+    boroughs = ingest.index_boundary_file(store, args.boundaries, trip_files.lines)
     table = loads.GrowingRides(store)
     if args.start_from:
         table.start_from(store.rides(args.start_from))
-    table.load(args.number, loads.as_arrivals(raw_trips, raw_fares, boroughs))
+    table.load(args.number, loads.as_arrivals(trip_files.scan(TRIP_FIELDS), fare_files.scan(FARE_FIELDS), boroughs))
 
 
 def _restate(store: Store, args: argparse.Namespace) -> None:
     """Apply one delivery of fare files to the table of current fares."""
-    CurrentFares(store).apply(args.number, read_fare_files(store.spark, args.folder, args.multi_line))
+    fare_files = read_delivery(store.spark, join_path(args.folder, FARE_FILES), args.multi_line)
+    ingest.quarantine_damaged(store, [fare_files], f"{ingest.DAMAGED_DATASET}_of_restatement_{args.number}")
+    CurrentFares(store).apply(args.number, fare_files.scan(FARE_FIELDS).drop("file_name"))
 
 
 def _stream(store: Store, args: argparse.Namespace) -> None:
@@ -133,18 +147,21 @@ _ARGUMENTS = {
     "--rides": {"default": RIDES_DATASET, "help": "ride dataset to read (default: %(default)s)"},
     "--start-from": {"help": "ride dataset of earlier years to begin with"},
     "--period": {"type": int, "help": "period of the hour-of-week encoding (default: the largest hour seen)"},
+    "--tuned": {"action": "store_true", "help": "use the congestion model that tune saved"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: catch up and stop)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
 _COMMANDS = {
     "ingest": (_ingest, ["--boundaries", "--multi-line", "--no-clean"]),
+    "ingest-damaged": (_ingest_damaged, ["--boundaries", "--multi-line"]),
     "reports": (_reports, ["--rides"]),
     "dashboard": (_dashboard, ["--output"]),
     "fare-models": (_fare_models, ["--rides"]),
+    "hand-over": (_hand_over, ["--output"]),
     "duration-model": (_duration_model, ["--rides", "--period"]),
     "tune": (_tune, ["--rides", "--output"]),
-    "score": (_score, ["--rides"]),
+    "score": (_score, ["--rides", "--tuned"]),
     "sample": (_sample, ["--output"]),
     "run-all": (_run_all, ["--boundaries", "--multi-line"]),
     "load": (_load, ["number", "folder", "--boundaries", "--multi-line", "--start-from"]),

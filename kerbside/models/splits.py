@@ -5,25 +5,38 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.cluster.copies import with_row_hash
 from kerbside.cluster.scratch import checkpoint
 from kerbside.functions.measures import uniform_hash
 from kerbside.schemas import RIDE_KEY
+from kerbside.session import with_settings
 
 TRAIN, TEST = "train", "test"
 WEIGHT = "weight"
+ROW_HASH = "row_hash"
 SEED = 2013
 
-_SMALLEST_PARTITION = 20_000
-_LARGEST_PARTITION = 2_000_000
+# Session setting, with its default. Unlike the number of cores it is the same on every cluster, and so is the model.
+TRAINING_ROWS_PER_PARTITION = "spark.kerbside.trainingRowsPerPartition"
+_ROWS_PER_PARTITION = 25_000
 
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
-def split_side(train_share: float = 0.7, seed: int = SEED) -> Column:
-    """``train`` or ``test``, drawn per ride key so that a ride's copies never land on both sides."""
-    return F.when(uniform_hash(RIDE_KEY, f"split {seed}") < train_share, TRAIN).otherwise(TEST)
 
+def split_side(train_share: float = 0.7, seed: int = SEED, by: list[str] = RIDE_KEY) -> Column:
+    """``train`` or ``test``. Drawn per ride key, a ride's copies never land on both sides."""
+    return F.when(uniform_hash(by, f"split {seed}") < train_share, TRAIN).otherwise(TEST)
 
-def fold_number(folds: int, seed: int = SEED) -> Column:
-    return (uniform_hash(RIDE_KEY, f"fold {seed}") * folds).cast("int")
+
+def with_row_split(rows: DataFrame, train_share: float = 0.7, seed: int = SEED) -> DataFrame:
+    """Add ``row_hash`` and ``split``, drawn for each row alone, so that the shares hold however often one repeats."""
+    return with_row_hash(rows, ROW_HASH).withColumn("split", split_side(train_share, seed, [ROW_HASH]))
+
+
+def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from 0, drawn for each row alone."""
+    fold = (uniform_hash([ROW_HASH], f"fold {seed}") * folds).cast("int")
+    return with_row_hash(rows, ROW_HASH).withColumn("fold", fold).drop(ROW_HASH)
 
 
 def training_layout(rows: DataFrame, count: int) -> DataFrame:
@@ -32,6 +45,9 @@ def training_layout(rows: DataFrame, count: int) -> DataFrame:
     MLlib makes dozens of passes and samples by partition and position. This makes the passes balanced, a
     lost executor cheap, and the fitted model the same however the rows were ordered or divided into files.
     """
-    partitions = math.ceil(max(1, math.sqrt(count / _SMALLEST_PARTITION), count / _LARGEST_PARTITION))
-    weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias(WEIGHT))
-    return checkpoint(weighted.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns))
+    per_partition = int(rows.sparkSession.conf.get(TRAINING_ROWS_PER_PARTITION, str(_ROWS_PER_PARTITION)))
+    # The aggregate's own shuffle is the only one, and copies are merged before it. No input is partitioned by
+    # its struct already, so it always takes place.
+    settings = {"spark.sql.shuffle.partitions": max(math.ceil(count / per_partition), 1), _COALESCING: "false"}
+    weighted = with_settings(rows, settings).groupBy(F.struct(*rows.columns).alias("row")).agg(F.count("*").alias(WEIGHT))
+    return checkpoint(weighted.select("row.*", WEIGHT).sortWithinPartitions(*rows.columns))

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.measures import uniform_hash
-from kerbside.models.splits import SEED
+from kerbside.models.splits import ROW_HASH, SEED
 from kerbside.operators.rankings import top
 from kerbside.plans.duration_model import PREDICTIONS_DATASET
 from kerbside.plans.fare_models import predictions_dataset
-from kerbside.schemas import RIDE_KEY
 from kerbside.sources.tables import Store, small_table
 
-_SCHEMA = "model string, ride_hash long, duration int, distance double, label double, prediction double"
-_FARE_COLUMNS = ["ride_hash", "duration", "distance"]
-_DURATION_COLUMNS = [f"xxhash64({', '.join(RIDE_KEY)})", "trip_time_in_secs", "trip_distance_km"]
+_SCHEMA = f"model string, {ROW_HASH} long, duration int, distance double, label double, prediction double"
+_FARE_COLUMNS = [ROW_HASH, "duration", "distance"]
+_DURATION_COLUMNS = [ROW_HASH, "trip_time_in_secs", "trip_distance_km"]
 
 
 def sample_predictions(
@@ -35,8 +34,8 @@ def sample_predictions(
     )
     drawn = (
         reduce(DataFrame.union, stored, small_table(store.spark, [], _SCHEMA))
-        .withColumn("draw", uniform_hash(["model", "ride_hash"], f"sample {SEED}"))
+        .withColumn("draw", uniform_hash(["model", ROW_HASH], f"sample {SEED}"))
         .where((F.col("draw") < fraction) & F.col("prediction").isNotNull())
     )
     order = [F.col(name) for name in ("draw", "duration", "distance", "label", "prediction")]
-    return top(drawn, order, size, per=["model"]).drop("rank", "ride_hash", "draw")
+    return top(drawn, order, size, per=["model"]).drop("rank", ROW_HASH, "draw")

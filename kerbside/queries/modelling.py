@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.cluster.concurrency import run_together
-from kerbside.models import duration, fares, ride_types
+from kerbside.models import demand, duration, fares, ride_types
 from kerbside.models.oddness import OddnessModel
 from kerbside.models.splits import TEST, TRAIN, split_side
-from kerbside.operators.cleaning import clean
+from kerbside.operators.cleaning import build_clean_rides
 from kerbside.plans.duration_model import forecast_durations, run_duration_model, run_tuning
-from kerbside.plans.fare_models import model_inputs, price_rides, run_fare_models
+from kerbside.plans.fare_models import check_saved_models, model_inputs, price_rides, run_fare_models
+from kerbside.plans.ingest import read_raw_tables
 from kerbside.plans.samples import sample_predictions
-from kerbside.queries.quality import paired_rides
 from kerbside.schemas import RIDE_KEY
 from kerbside.sources.tables import Store, read_table
 
 
 def _new_rides_after(training: Callable[[], object], spark: SparkSession, data_dir: str) -> DataFrame:
     """The new year's cleaned rides, whose boroughs are indexed while the training runs."""
-    _, paired = run_together(spark, [training, partial(paired_rides, spark, data_dir)])
-    return clean(paired)
+    _, rides = run_together(spark, [training, lambda: build_clean_rides(*read_raw_tables(spark, data_dir))])
+    return rides
 
 
 def train_test_split(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -47,6 +47,13 @@ def fare_models_train(spark: SparkSession, data_dir: str, root: str | None = Non
     return run_fare_models(Store.at(spark, root), read_table(spark, data_dir, "rides"))
 
 
+def fare_models_handover(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Train the fare models, then show that stock MLlib loads them and reproduces the stored predictions."""
+    store = Store.at(spark, root)
+    run_fare_models(store, read_table(spark, data_dir, "rides"))
+    return check_saved_models(store)
+
+
 def fare_formula_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each rate code's fare formula changes from year to year."""
     return fares.rounded(fares.fit_by_year(read_table(spark, data_dir, "rides")))
@@ -114,6 +121,11 @@ def prediction_sample(spark: SparkSession, data_dir: str, root: str | None = Non
     return sample_predictions(store)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's hourly pickups in the latest year, beside a forecast from the earlier years."""
+    return demand.forecast_latest_year(read_table(spark, data_dir, "rides"))
+
+
 def ride_type_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moving ride's kind, one of five learned from distance, duration and speed."""
     moving = read_table(spark, data_dir, "rides").where(ride_types.is_moving())

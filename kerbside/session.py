@@ -1,6 +1,6 @@
 """Session defaults for the command line. The library itself works with any session it is given."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     # A vehicle or ride key that fills one shuffle partition is split, even at the price of another shuffle.
@@ -16,3 +16,13 @@ def build_session(
     """Start or join a session. Master, memory and partition counts are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(frame: DataFrame, settings: dict[str, object]) -> DataFrame:
+    """The same table or stream in a copy of its session that has other settings. The caller's stay as they are."""
+    spark = frame.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, frame._jdf.logicalPlan()), copy)

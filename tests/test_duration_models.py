@@ -1,13 +1,14 @@
 """The congestion model and the kinds of ride, judged on rides that they have not seen."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from kerbside.functions.clock import DAY, HOUR
 from kerbside.models import duration, ride_types
-from kerbside.models.splits import fold_number
+from kerbside.models.splits import TRAINING_ROWS_PER_PARTITION, training_layout, with_fold
 from kerbside.plans import duration_model
 from kerbside.plans.samples import sample_predictions
 from kerbside.schemas import RIDE_KEY
@@ -75,14 +76,29 @@ def test_an_empty_cohort_gives_a_model_that_predicts_nothing(spark, store):
 def test_tuning_equals_fitting_each_candidate_alone(spark, store):
     table = rides(spark, city_traffic(400, seed=2))
     results = duration_model.run_tuning(store, table, depths=(1, 3), tree_counts=(2, 4)).collect()
-    errors = []
+    errors, folded = [], with_fold(duration.cohort_of(table), 3)
     for fold in range(3):
-        train, test = table.where(fold_number(3) != fold), table.where(fold_number(3) == fold)
+        train, test = folded.where(folded.fold != fold), folded.where(folded.fold == fold)
         model = duration.fit(train, train.count(), 191, duration.TreeSettings(1, 2))
         errors.append(model.transform(test).selectExpr(duration.mean_squared_error()).first()[0])
     assert results[0][:3] == (1, 2, 400) and results[0].cv_mse == pytest.approx(np.mean(errors))
     assert [row[:2] for row in results if row.is_best] == [min(results, key=lambda row: row.cv_mse)[:2]] == [(3, 4)]
-    assert duration_model.load_model(store).stages[-1].getNumTrees == 4
+    assert duration_model.load_model(store, tuned=True).stages[-1].getNumTrees == 4
+    assert not Path(store.path(duration_model.MODEL_DATASET)).exists()
+
+
+def test_split_folds_and_sample_keep_their_shares_when_one_ride_is_a_third(spark, store):
+    table = rides(spark, city_traffic(2000, seed=6) + [ride()] * 1000)
+    assert 0.25 < duration_model.run_duration_model(store, table).predictions.count() / 3000 < 0.35
+    assert sample_predictions(store).count() == pytest.approx(0.06 * 3000, abs=2 + 1.2 * 3000**0.5)
+    sizes = dict(with_fold(duration.cohort_of(table), 3).groupBy("fold").count().collect())
+    assert sizes == pytest.approx(dict.fromkeys(range(3), 1000), abs=80)
+
+
+@pytest.mark.parametrize(("count", "tasks"), [(100, 2), (1000, 20)])
+def test_training_tasks_grow_in_step_with_the_rows(spark, configure, count, tasks):
+    configure(TRAINING_ROWS_PER_PARTITION, 50)
+    assert training_layout(spark.range(count), count).rdd.getNumPartitions() == tasks
 
 
 def test_kinds_are_recovered_and_numbered_by_distance(spark):

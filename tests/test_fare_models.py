@@ -4,12 +4,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import RFormula
 from pyspark.ml.regression import LinearRegression
 
 from kerbside.models import fares
 from kerbside.models.oddness import OddnessModel
-from kerbside.models.splits import split_side
+from kerbside.models.splits import split_side, with_row_split
 from kerbside.plans import fare_models
 from kerbside.plans.samples import sample_predictions
 from kerbside.schemas import RIDE_KEY
@@ -45,6 +46,33 @@ def test_split_is_by_ride_key_and_independent_of_layout(spark):
     assert sum(side[-1] == "train" for side in sides) == pytest.approx(1400, abs=70)
 
 
+def test_row_splits_tell_copies_apart_in_any_layout(spark):
+    table = spark.range(75_000).selectExpr("IF(id % 3 = 0, NULL, id) AS value")
+    drawn = with_row_split(table)
+    assert sorted(rows_of(drawn), key=repr) == sorted(rows_of(with_row_split(table.repartition(5))), key=repr)
+    assert drawn.select("row_hash").distinct().count() == drawn.count() == 75_000
+    assert drawn.where("value IS NULL AND split = 'train'").count() == pytest.approx(0.7 * 25_000, rel=0.02)
+
+
+def test_shares_hold_when_one_ride_is_a_third_and_stock_mllib_reproduces_the_predictions(spark, store):
+    rows = metered_rides(2000, seed=9, noise=0.5)
+    (summary,) = fare_models.run_fare_models(store, rides(spark, rows + rows[:1] * 1000)).collect()
+    assert 0.64 < summary.train_rows / 3000 < 0.76
+    assert sample_predictions(store).count() == pytest.approx(0.06 * 3000, abs=2 + 1.2 * 3000**0.5)
+
+    stored = store.read("predictions_1").select("duration", "distance", "prediction")
+    again = PipelineModel.load(f"{store.root}/model_regression_rate_code_1").transform(stored.drop("prediction"))
+    assert_same_rows(again.select(stored.columns), stored)
+    checked = fare_models.check_saved_models(store)
+    train = np.array(rows_of(checked.where("split = 'train'").selectExpr("1", "duration", "distance", "label", "prediction")))
+    assert train[:, :3] @ np.linalg.lstsq(train[:, :3], train[:, 3])[0] == pytest.approx(train[:, 4])
+    assert checked.count() == 3000
+
+    fares.save_formula(store, 1, fares.FareFormula(0.0, 0.0, 1.0))
+    with pytest.raises(ValueError, match="do not reproduce"):
+        fare_models.check_saved_models(store)
+
+
 def test_closed_form_equals_mllib(spark):
     table = rides(spark, metered_rides(300, seed=2, noise=1.0))
     examples = RFormula(formula="fare_amount ~ trip_time_in_secs + trip_distance_km").fit(table).transform(table)

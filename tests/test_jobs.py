@@ -9,7 +9,7 @@ import pytest
 from kerbside import cli
 from kerbside.operators.cleaning import clean
 from kerbside.operators.records import build_rides
-from kerbside.plans import full_run, ingest, loads
+from kerbside.plans import accounting, full_run, ingest, loads
 from kerbside.plans.reports import REPORT_KEYS, run_reports
 from kerbside.plans.restatements import CurrentFares
 from kerbside.spatial.index import ZoneIndex
@@ -137,6 +137,43 @@ def test_deliveries_from_the_command_line(store, tmp_path):
     assert CurrentFares(store).read().count() == 3
 
 
+def test_partners_pair_across_one_sided_deliveries_and_reports_skip_an_uncommitted_one(store, tmp_path):
+    deliver_files(tmp_path)
+    for number, (name, row) in enumerate([("trip_data", raw_trip()), *[("trip_fare", raw_fare())] * 2]):
+        (tmp_path / str(number)).mkdir()
+        write_csv(tmp_path / str(number) / f"{name}_1.csv", [row])
+        cli.main(["load", store.root, str(number), str(tmp_path / str(number))])
+        assert store.rides(loads.MERGED_DATASET).count() == number
+    Path(store.path(loads.MERGED_DATASET), "batch=2", "_SUCCESS").unlink()
+    assert run_reports(store, store.rides(loads.MERGED_DATASET), ["pickups"]) == 1
+    with pytest.raises(FileNotFoundError):
+        cli.main(["load", store.root, "9", str(tmp_path / "nothing")])
+
+
+def test_every_line_of_a_damaged_delivery_is_accounted_for(store, tmp_path):
+    (tmp_path / ingest.BOUNDARY_FILE).write_text(json.dumps(collection(*CITY)))
+    trips = [raw_trip(), raw_trip(), raw_trip(passenger_count="0"), raw_trip(medallion="M2"), raw_trip(medallion="")]
+    write_csv(tmp_path / "trip_data_1.csv", trips)
+    write_csv(tmp_path / "trip_fare_1.csv", [raw_fare(fare_amount=amount) for amount in ("10", "7", "0")])
+    (tmp_path / "trip_fare_2 b+.csv").write_text("medallion\n")
+    # Damage that is made up for the test.
+    damage = ["", 'M1,"H1', ",".join(trips[0])]
+    with (tmp_path / "trip_data_1.csv").open("a") as file:
+        file.write("\n".join(damage))
+    cli.main(["ingest-damaged", store.root])
+    assert_same_rows(
+        store.read(accounting.ACCOUNT_DATASET),
+        [
+            ("trip_data_1.csv", 8, 3, 1, 1, 1, 2, 4, 34.0),
+            ("trip_fare_1.csv", 3, 0, 0, 0, 1, 2, 4, 34.0),
+            ("trip_fare_2 b+.csv", 0, 0, 0, 0, 0, 0, 0, 0.0),
+        ],
+    )
+    quarantined = store.read(accounting.QUARANTINE_DATASET).collect()
+    assert sorted(row.line_text for row in quarantined if row.line_class == "unreadable") == damage
+    assert (len(quarantined), store.rides().count()) == (7, 4)
+
+
 @pytest.mark.parametrize("order", [(2, 3, 4, 4), (4, 2, 3, 4)])
 def test_the_latest_month_and_highest_amounts_win_in_any_order(spark, store, order):
     files = {
