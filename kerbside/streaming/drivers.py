@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.cluster.scratch import Pinned, pin
+from kerbside.cluster.skew import narrow_to_keys, split_by_keys
 from kerbside.functions.clock import year_month
 from kerbside.operators.sequences import BREAK_SECONDS
 from kerbside.operators.shifts import merge_spells, work_spells
 from kerbside.operators.statistics import TOTALS, summed_totals
 from kerbside.schemas import RIDES
-from kerbside.sources.incremental import MONTH, MergeTable
+from kerbside.sources.incremental import MONTH, MergeTable, rows_by_month
 from kerbside.sources.tables import Store, small_table
 from kerbside.streaming.feeds import start
 
@@ -55,19 +57,34 @@ def keep_driver_totals(rides: DataFrame, store: Store, every: str | None = None)
     return start(rides, table.path, take_batch, every)
 
 
+def _changing_months(stored: DataFrame, spells: Pinned) -> set[int]:
+    """The months in which the new spells end, and in which a stored shift ends that one of them may join."""
+    reach = F.expr(f"INTERVAL {BREAK_SECONDS} SECONDS")
+    limits = (F.min("shift_start") - reach).cast("string"), (F.max("shift_end") + reach).cast("string")
+    # One row per month. As constants, the limits let the reader skip other months by their files' statistics.
+    spans = spells.frame.groupBy(MONTH).agg(*limits).collect()
+    near = (f"shift_end > TIMESTAMP_NTZ '{first}' AND shift_start < TIMESTAMP_NTZ '{last}'" for _, first, last in spans)
+    joining = narrow_to_keys(stored.where(" OR ".join(near) or "false"), spells.frame, ["hack_license"], spells.rows)
+    return {span[MONTH] for span in spans} | rows_by_month(joining).keys()
+
+
 def keep_driver_shifts(rides: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep all shifts, open ones included. A late ride that bridges two shifts makes them one.
 
-    Shifts are stored by the month in which they end. One that ended a break or more before a batch's earliest
-    pickup cannot change, so earlier months are neither read nor rewritten.
+    Shifts are stored by the month in which they end. A batch rewrites only the months next to its own rides, however
+    old those are, and shuffles only the shifts of its own drivers.
     """
     table = shifts_table(store)
 
     def take_batch(new: DataFrame, batch: int) -> None:
-        spells = _by_month(work_spells(new))
-        horizon = F.min("pickup_datetime") - F.expr(f"INTERVAL {BREAK_SECONDS} SECONDS")
-        first_month = new.agg(year_month(horizon)).first()[0]
-        months = [month for month in table.months() if first_month is not None and month >= first_month]
-        table.apply(batch, lambda stored: _by_month(merge_spells(stored.unionByName(spells))), months)
+        if table.has_applied(batch):
+            return
+        spells = pin(_by_month(work_spells(new)), "spells")
+
+        def merge(stored: DataFrame) -> DataFrame:
+            own, others = split_by_keys(stored, spells.frame, ["hack_license"], spells.rows)
+            return _by_month(merge_spells(own.unionByName(spells.frame))).unionByName(others)
+
+        table.apply(batch, merge, _changing_months(table.read(), spells))
 
     return start(rides, table.path, take_batch, every)

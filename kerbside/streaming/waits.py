@@ -3,19 +3,21 @@
 A batch changes only the waits next to its own rides. So the job takes the stored rides of the same drivers
 around the same times, subtracts the waits that they have without the batch and adds those they have with it.
 Any wait that the batch does not touch is in both and cancels.
-"""
 
-import math
+That needs a bound on a ride's length. The few longer rides, such as those with a dropoff years ahead, are kept in a
+small table of their own with their driver's next pickup, so that they never widen the search of later batches.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
+from kerbside.cluster.scratch import pin
 from kerbside.cluster.skew import narrow_to_keys
-from kerbside.functions.clock import DAY, period_number, seconds_between, year_month
+from kerbside.functions.clock import DAY, from_epoch_seconds, period_number, seconds_between, year_month
 from kerbside.operators.sequences import BREAK_SECONDS, RIDE_ORDER, with_waits
-from kerbside.schemas import INT, LONG, RIDE_FIELDS, TEXT, struct_of
+from kerbside.schemas import INT, LONG, RIDE_FIELDS, TEXT, TIME, struct_of
 from kerbside.sources.incremental import MONTH, AppendTable
 from kerbside.sources.tables import Store
 from kerbside.streaming.feeds import start
@@ -23,59 +25,48 @@ from kerbside.streaming.feeds import start
 WAITS_DATASET = "wait_times"
 
 _RIDE_COLUMNS = ["hack_license", *RIDE_ORDER]
-_HISTORY = struct_of({**{name: RIDE_FIELDS[name] for name in _RIDE_COLUMNS}, MONTH: INT})
+_RIDE = {name: RIDE_FIELDS[name] for name in _RIDE_COLUMNS}
+_HISTORY = struct_of({**_RIDE, MONTH: INT})
+_LONG_RIDES = struct_of({**_RIDE, "next_pickup_datetime": TIME, "wait_seconds": LONG})
 
 # Whole numbers, so that withdrawing a wait leaves no rounding error behind.
 _EXACT = DecimalType(38, 0)
-_SUMS = struct_of(
-    {"dropoff_borough": TEXT, "waits": LONG, "seconds": _EXACT, "squares": _EXACT, "longest_ride": LONG}
-)
-
-# Beyond this reach it pays to order a batch once more, to see whether its longest rides matter at all.
-_USUAL_REACH = 7 * DAY
+_SUMS = struct_of({"dropoff_borough": TEXT, "waits": LONG, "seconds": _EXACT, "squares": _EXACT})
 
+# With a break after it, a usual ride ends within a day, so its wait involves only the neighbouring days.
+_LONGEST_USUAL_RIDE = DAY - BREAK_SECONDS
 
-def _with_lengths(sums: DataFrame, rides: DataFrame) -> DataFrame:
-    length = seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")).alias("longest_ride")
-    return sums.unionByName(rides.select("dropoff_borough", length), allowMissingColumns=True)
 
+def _is_long() -> Column:
+    return seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")) > _LONGEST_USUAL_RIDE
 
-def _reach(sums: DataFrame) -> int:
-    """Two rides can only have a wait between them if they start within a ride and a break of each other."""
-    return max(sums.agg(F.max("longest_ride")).first()[0] or 0, 0) + BREAK_SECONDS
 
-
-def _may_have_a_wait(rides: DataFrame) -> DataFrame:
-    """Leave out the rides during which their driver starts another; no late ride can undo that."""
-    return with_waits(rides).where("wait_seconds > 0 OR next_pickup_datetime IS NULL")
+def _sums(waits: DataFrame, sign: Column) -> DataFrame:
+    wait = F.col("wait_seconds")
+    return (
+        waits.where((wait > 0) & (wait < BREAK_SECONDS))
+        .groupBy("dropoff_borough", wait)
+        .agg(F.sum(sign).alias("waits"))
+        .withColumn("seconds", F.col("waits").cast(_EXACT) * wait)
+        .withColumn("squares", F.col("seconds") * wait)
+        .select(_SUMS.names)
+    )
 
 
-def _changed_waits(stored: DataFrame, new: DataFrame, reach: int) -> DataFrame:
-    """Sums of the waits among all the rides, less those among the stored rides alone.
-
-    Rides that start further apart than ``reach`` seem consecutive only because those between were not read.
-    """
+def _changed_waits(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Sums of the waits after usual rides among all the rides, less those among the stored rides alone."""
 
     def version(rides: DataFrame, sign: int) -> DataFrame:
         # Marking the licence lets one pass order both versions of a driver's day, as if they were two drivers.
         marked = F.concat(F.lit(f"{sign:+}"), "hack_license")
         return rides.withColumns({"hack_license": marked, "sign": F.lit(sign)})
 
-    wait = F.col("wait_seconds")
-    return (
-        with_waits(version(stored.unionByName(new), +1).unionByName(version(stored, -1)), "sign")
-        .where("plausible")
-        .where(seconds_between(F.col("pickup_datetime"), F.col("next_pickup_datetime")) <= reach)
-        .groupBy("dropoff_borough", wait)
-        .agg(F.sum("sign").alias("waits"))
-        .withColumn("seconds", F.col("waits").cast(_EXACT) * wait)
-        .withColumn("squares", F.col("seconds") * wait)
-    )
+    both = with_waits(version(stored.unionByName(new), +1).unionByName(version(stored, -1)), "sign")
+    return _sums(both.where(~_is_long()), F.col("sign"))
 
 
-def _add_up(changes: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("waits", "seconds", "squares"))
-    return changes.groupBy("dropoff_borough").agg(*sums, F.max("longest_ride").alias("longest_ride"))
+def _add_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("dropoff_borough").agg(*(F.sum(name).alias(name) for name in ("waits", "seconds", "squares")))
 
 
 def _report(sums: DataFrame) -> DataFrame:
@@ -87,41 +78,60 @@ def _report(sums: DataFrame) -> DataFrame:
     )
 
 
-def _in_months_around(months: list[int], seconds: int) -> Column:
-    """Whether a row's month has a time within so many seconds of one in the given months."""
-    counted = F.lit([month // 100 * 12 + month % 100 for month in months]).cast("array<int>")
-    own = F.expr(f"{MONTH} div 100 * 12 + {MONTH} % 100")
-    return F.exists(counted, lambda other: F.abs(other - own) <= math.ceil(seconds / (28 * DAY)))
+def _surroundings(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """At least those stored rides that start on or next to a day on which their driver has a new ride."""
+    day = period_number(F.col("pickup_datetime"), DAY)
+    nearby = new.select("hack_license", F.explode(F.sequence(day - 1, day + 1)).alias("day")).distinct()
+    nearby = nearby.withColumn(MONTH, year_month(from_epoch_seconds(F.col("day") * DAY)))
+    nearby = pin(nearby, "nearby-days", months=f"collect_set({MONTH})")
+    candidates = stored.where(F.col(MONTH).isin(list(nearby.measures["months"]))).withColumn("day", day)
+    return narrow_to_keys(candidates, nearby.frame, ["hack_license", "day"], nearby.rows).drop("day")
+
 
+def _open_long_rides(known: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The long rides, ``known`` or new, during which their driver has started no other, with their next pickup.
 
-def _surroundings(stored: DataFrame, new: DataFrame, months: list[int], reach: int) -> DataFrame:
-    """At least those stored rides that start within ``reach`` seconds of a new ride of the same driver."""
-    block = period_number(F.col("pickup_datetime"), reach)
-    nearby = new.select("hack_license", F.explode(F.sequence(block - 1, block + 1)).alias("block")).distinct()
-    candidates = stored.where(_in_months_around(months, reach)).withColumn("block", block)
-    return narrow_to_keys(candidates, nearby, nearby.columns, nearby.count()).drop("block")
+    Only a new long ride is looked up in the stored rides, in the months that it spans. A known one needs just the
+    batch, and once another ride starts during it, no late ride can give it a wait again.
+    """
+    fresh = new.where(_is_long())
+    last_useful = F.max("dropoff_datetime") + F.expr(f"INTERVAL {BREAK_SECONDS} SECONDS")
+    count, first_month, last_month = fresh.agg(F.count("*"), F.min(MONTH), year_month(last_useful)).first()
+    if not (all_count := count + known.count()):
+        return known
+    # A ride without length stands in for a known next pickup.
+    next_pickups = known.where("next_pickup_datetime IS NOT NULL").withColumns(
+        dict.fromkeys(["pickup_datetime", "dropoff_datetime"], F.col("next_pickup_datetime"))
+    )
+    drivers = known.select("hack_license").union(fresh.select("hack_license"))
+    rides = narrow_to_keys(new, drivers, ["hack_license"], all_count).select(_RIDE_COLUMNS)
+    spanned = narrow_to_keys(stored.where(F.col(MONTH).between(first_month, last_month)), fresh, ["hack_license"], count)
+    for others in (known, next_pickups, spanned):
+        rides = rides.union(others.select(_RIDE_COLUMNS))
+    # A stored long ride that lies in those months may have its successor beyond them, so it is not judged anew.
+    judged = known.select(_RIDE_COLUMNS).union(fresh.select(_RIDE_COLUMNS))
+    waits = with_waits(rides).where(_is_long()).where("wait_seconds > 0 OR next_pickup_datetime IS NULL")
+    return waits.join(judged, _RIDE_COLUMNS, "semi")
 
 
 def keep_wait_times(rides: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the number, mean and sample deviation of the waits after a dropoff in each borough."""
     history = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_rides"), _HISTORY, [MONTH])
+    long_rides = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_long_rides"), _LONG_RIDES)
     running_sums = AppendTable(store.spark, store.path(f"{WAITS_DATASET}_sums"), _SUMS)
 
     def add_batch(arrived: DataFrame, batch: int) -> None:
-        written = history.write(batch, arrived.withColumn(MONTH, year_month("pickup_datetime")))
-        new = history.read([batch])
-        earlier = running_sums.read([batch - 1] if batch else [])
-        so_far = _with_lengths(earlier, new)
-        if (reach := _reach(so_far)) > _USUAL_REACH:
-            so_far = _with_lengths(earlier, _may_have_a_wait(new))
-            reach = _reach(so_far)
-        around = _surroundings(history.read(history.batches_before(batch)), new, written.months, reach)
-        difference = _changed_waits(around, new, reach)
-        running_sums.write(batch, _add_up(so_far.unionByName(difference, allowMissingColumns=True)))
+        history.write(batch, arrived.withColumn(MONTH, year_month("pickup_datetime")))
+        new, stored = history.read([batch]), history.read(history.batches_before(batch))
+        previous = [batch - 1] if batch else []
+        long_rides.write(batch, _open_long_rides(long_rides.read(previous), stored, new))
+        difference = _changed_waits(_surroundings(stored, new), new)
+        running_sums.write(batch, _add_up(running_sums.read(previous).unionByName(difference)))
 
     def take_batch(arrived: DataFrame, batch: int) -> None:
         if batch not in running_sums.batches():
             add_batch(arrived, batch)
-        store.write(WAITS_DATASET, _report(running_sums.read([batch])))
+        after_long_rides = _sums(long_rides.read([batch]), F.lit(1))
+        store.write(WAITS_DATASET, _report(_add_up(running_sums.read([batch]).unionByName(after_long_rides))))
 
     return start(rides.select(*_RIDE_COLUMNS), store.path(WAITS_DATASET), take_batch, every)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbside.cluster.skew import shuffle_partitions
 from kerbside.functions.clock import HOUR, period_start, year_month
 from kerbside.models.duration import in_cohort
 from kerbside.operators.records import NO_BOROUGH, type_trips
 from kerbside.schemas import DOUBLE, INT, LONG, PICKUP, TEXT, TIME, struct_of
+from kerbside.session import with_settings
 from kerbside.sources.incremental import MONTH, MergeTable, rows_by_month
 from kerbside.sources.tables import Store
 from kerbside.spatial.index import ZoneIndex
@@ -16,7 +18,6 @@ from kerbside.streaming.feeds import start
 
 # Windows are far fewer than rides, and every partition of the state writes files in every batch. So the state
 # gets only a fraction of the partitions that the session uses for shuffling rides.
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _PARTITIONS_PER_STATE_PARTITION = 50
 _FEWEST_STATE_PARTITIONS = 4
 
@@ -42,14 +43,10 @@ def _upsert_windows(windows: DataFrame, keys: list[str], table: MergeTable, ever
         finally:
             changed.unpersist()
 
-    # A query keeps the partition count that the session has when it first starts.
-    settings = windows.sparkSession.conf
-    partitions = int(settings.get(_PARTITIONS))
-    settings.set(_PARTITIONS, max(_FEWEST_STATE_PARTITIONS, partitions // _PARTITIONS_PER_STATE_PARTITION))
-    try:
-        return start(windows.withColumn(MONTH, year_month(keys[0])), table.path, take_batch, every, mode="update")
-    finally:
-        settings.set(_PARTITIONS, partitions)
+    # A query keeps the partition count that its session has when it first starts.
+    partitions = max(_FEWEST_STATE_PARTITIONS, shuffle_partitions(windows) // _PARTITIONS_PER_STATE_PARTITION)
+    windows = with_settings(windows, {"spark.sql.shuffle.partitions": partitions})
+    return start(windows.withColumn(MONTH, year_month(keys[0])), table.path, take_batch, every, mode="update")
 
 
 def keep_hourly_demand(

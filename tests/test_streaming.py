@@ -17,7 +17,7 @@ from kerbside.schemas import RAW_FARES, RAW_TRIPS, RIDES
 from kerbside.sources.incremental import MONTH
 from kerbside.spatial.index import ZoneIndex
 from kerbside.streaming import alerts, drivers, trips, waits, windows
-from kerbside.streaming.feeds import read_feed
+from kerbside.streaming.feeds import read_feed, start
 from tests.builders import boroughs, messy_rides, raw_fare, raw_trip, ride, rides, table
 from tests.comparison import assert_same_rows
 
@@ -80,7 +80,7 @@ def test_waits_are_withdrawn(store, deliveries, all_rides):
     assert_same_rows(store.read(waits.WAITS_DATASET), expected)
 
 
-def test_a_dropoff_years_ahead_neither_widens_the_search_nor_gains_a_false_wait(store):
+def test_a_dropoff_years_ahead_gains_no_false_wait(store):
     years = 900 * DAY
     feed = [
         [ride(0, years, dropoff_borough="Bronx"), ride(400 * DAY)],
@@ -90,11 +90,50 @@ def test_a_dropoff_years_ahead_neither_widens_the_search_nor_gains_a_false_wait(
     replay(store, waits.keep_wait_times, (RIDES, feed))
     report = store.read(waits.WAITS_DATASET).select("dropoff_borough", "waits", "average_wait")
     assert_same_rows(report, [("Manhattan", 2, 200.0)])
-    assert store.read(f"{waits.WAITS_DATASET}_sums").agg({"longest_ride": "max"}).first()[0] == 600
 
 
-def test_congestion_windows(spark, configure, store, deliveries):
+def test_a_last_ride_of_years_keeps_its_wait_and_later_batches_read_only_their_months(store, monkeypatch):
+    years, long_hire = 900 * DAY, partial(ride, hack_license="hired", dropoff_borough="Bronx")
+    feed = [
+        [long_hire(0, years), ride(100 * DAY), ride(200 * DAY), ride(60 * DAY + 90, hack_license="late")],
+        [long_hire(years + 600), ride(0, 60 * DAY, hack_license="late", dropoff_borough="Queens")],
+        [long_hire(years + 60), ride(200 * DAY + 900)],
+    ]
+    months_read, narrow = [], waits.narrow_to_keys
+
+    def noting(stored, *others):
+        if "day" in stored.columns:
+            months_read.append({row[MONTH] for row in stored.collect()})
+        return narrow(stored, *others)
+
+    monkeypatch.setattr(waits, "narrow_to_keys", noting)
+    replay(store, waits.keep_wait_times, (RIDES, feed))
+    report = store.read(waits.WAITS_DATASET).select("dropoff_borough", "waits", "average_wait")
+    assert_same_rows(report, [("Bronx", 1, 60.0), ("Queens", 1, 90.0), ("Manhattan", 1, 300.0)])
+    assert months_read[-1] == {201309, 201508}
+
+
+def test_an_old_ride_rewrites_only_its_own_month_of_shifts(store):
+    listings = []
+
+    def keep_and_list(feed, store):
+        listings.append(set(Path(drivers.shifts_table(store).path).glob("*/part-*")))
+        return drivers.keep_driver_shifts(feed, store)
+
+    feed = [[ride(days * DAY) for days in (0, 30, 60, 90)], [ride(HOUR), ride(120 * DAY)], []]
+    replay(store, keep_and_list, (RIDES, feed))
+    assert {file.parent.name for file in listings[1] ^ listings[2]} == {f"{MONTH}=201303", f"{MONTH}=201307"}
+    assert sorted(row.rides for row in drivers.shifts_table(store).read().collect()) == [1, 1, 1, 1, 2]
+
+
+def test_congestion_windows(spark, configure, store, deliveries, monkeypatch):
     configure("spark.sql.shuffle.partitions", 200)
+
+    def start_with_settings_intact(*arguments, **options):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+        return start(*arguments, **options)
+
+    monkeypatch.setattr(windows, "start", start_with_settings_intact)
     replay(store, windows.keep_congestion_windows, (RIDES, deliveries))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
     assert len(list(Path(store.root).glob("*.checkpoint/state/0/[0-9]*"))) == 4
