@@ -7,10 +7,10 @@ from kerbside.functions.planar import SEGMENT_COLUMNS
 from kerbside.operators.rankings import top
 from kerbside.operators.sequences import share_of, with_waits
 from kerbside.operators.statistics import grouping
-from kerbside.schemas import DROPOFF, PICKUP
+from kerbside.schemas import DROPOFF, PICKUP, RIDE_KEY
 from kerbside.spatial.index import ZoneIndex
 from kerbside.spatial.points import join_first_zone, join_within
-from kerbside.spatial.segments import count_crossings
+from kerbside.spatial.segments import count_crossings, join_crossing
 
 
 def index_quarters(districts: DataFrame, rides: DataFrame) -> ZoneIndex:
@@ -64,7 +64,13 @@ def best_places_to_wait(
 def crossing_counts(rides: DataFrame, districts: DataFrame) -> DataFrame:
     """Per district, the rides whose direct line crosses its boundary, and those with neither end inside."""
     lines = rides.select(*PICKUP, *DROPOFF).toDF(*SEGMENT_COLUMNS)
-    # A line visits every cell on its way, so it is served best by the coarsest index.
     counts = count_crossings(lines, ZoneIndex.build(districts))
     every_district = districts.select("zone_id").join(counts, "zone_id", "left").fillna(0)
     return every_district.toDF("district_id", "crossing_rides", "through_rides")
+
+
+def crossing_pairs(rides: DataFrame, districts: DataFrame) -> DataFrame:
+    """Each ride's key with every district whose boundary its direct line crosses, and which of its ends are inside."""
+    lines = rides.select(*RIDE_KEY, *PICKUP, *DROPOFF).toDF(*RIDE_KEY, *SEGMENT_COLUMNS)
+    pairs = join_crossing(lines, ZoneIndex.build(districts))
+    return pairs.toDF(*RIDE_KEY, "district_id", "pickup_inside", "dropoff_inside")

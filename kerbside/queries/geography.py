@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.cluster.concurrency import run_together
 from kerbside.cluster.storage import join_path
-from kerbside.operators import districts, records
+from kerbside.operators import boundary_trials, districts, records
 from kerbside.schemas import DROPOFF, PICKUP, RIDE_KEY
 from kerbside.sources import geojson
 from kerbside.sources.geojson_export import (
@@ -67,6 +67,11 @@ def geojson_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return geojson.boundary_problems(_uploaded_features(spark, data_dir))
 
 
+def boundary_upload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sound uploaded boundary file, the stored pickups that it would keep in their borough or move."""
+    return boundary_trials.upload_impact(_uploaded_features(spark, data_dir), read_table(spark, data_dir, "rides"))
+
+
 def geojson_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The districts written in all three GeoJSON forms, as read back from the files."""
     zones, store = read_districts(spark, data_dir), Store.at(spark, root)
@@ -154,6 +159,11 @@ def rides_crossing_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.crossing_counts(read_table(spark, data_dir, "rides"), read_districts(spark, data_dir))
 
 
+def ride_district_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride with each district whose boundary its direct line crosses."""
+    return districts.crossing_pairs(read_table(spark, data_dir, "rides"), read_districts(spark, data_dir))
+
+
 def weekly_speed_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """How average speed changes through the week in each district."""
     rides = read_table(spark, data_dir, "rides")

@@ -10,6 +10,7 @@ from kerbside.queries.shared_sql import (
     both_ends,
     located,
     polygons_of,
+    zone_tables,
 )
 
 _UPLOAD_TABLES = f"""
@@ -21,7 +22,8 @@ documents AS MATERIALIZED (
     FROM (SELECT file_id, IF(json_valid(content), content, NULL)::JSON AS document FROM geo_files)
 ), features AS MATERIALIZED (
     SELECT *, feature -> 'geometry' AS geometry, coalesce(json_type(geometry), 'NULL') <> 'NULL' AS has_geometry,
-           coalesce(json_type(feature, '$.properties.boroughCode') IN ('BIGINT', 'UBIGINT'), false) AS has_code,
+           json_type(feature, '$.properties.boroughCode') IN ('BIGINT', 'UBIGINT')
+               AND TRY_CAST(feature ->> '$.properties.boroughCode' AS INT) IS NOT NULL AS has_code,
            coalesce(json_type(feature, '$.properties.borough') = 'VARCHAR', false) AS has_borough
     FROM (
         SELECT file_id, generate_subscripts(features, 1)::INT - 1 AS feature_no, unnest(features) AS feature
@@ -106,6 +108,20 @@ _PICKUPS = "(SELECT pickup_longitude AS x, pickup_latitude AS y FROM rides)"
 _RIDES_BY_PICKUP_DISTRICT = f"""
 rides JOIN (FROM ({located(_PICKUPS, "district")}) WHERE inside) ON x = pickup_longitude AND y = pickup_latitude"""
 
+BOUNDARY_UPLOAD_IMPACT = f"""
+WITH {_UPLOAD_TABLES}, uploads AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY file_id, feature_no, member_no) AS zone_id, file_id,
+           json_object('properties', feature -> 'properties', 'geometry', shape) AS feature
+    FROM members ANTI JOIN ({GEOJSON_VALIDATION}) USING (file_id)
+), {zone_tables("upload", "uploads", "zone_id")}, claims AS (
+    SELECT x, y, file_id, properties ->> 'borough' AS new_borough
+    FROM ({located(_PICKUPS, "upload")}) JOIN upload_zones USING (zone_id) JOIN uploads USING (zone_id) WHERE inside
+    QUALIFY row_number() OVER (
+        PARTITION BY x, y, file_id ORDER BY (properties ->> 'boroughCode')::INT, area DESC, zone_id) = 1
+)
+SELECT file_id, pickup_borough, new_borough, count(*) AS rides, sum(taxi_revenue) AS sum_taxi_revenue
+FROM rides JOIN claims ON x = pickup_longitude AND y = pickup_latitude GROUP BY 1, 2, 3"""
+
 PICKUPS_WITHIN_DISTRICTS = f"""
 WITH {DISTRICT_TABLES}
 SELECT medallion, hack_license, pickup_datetime, zone_id AS district_id, properties ->> 'kind' AS kind
@@ -172,24 +188,34 @@ def _piece_middles(lines: str, zones: str) -> str:
     ) WHERE span > 1e-9"""
 
 
-RIDES_CROSSING_DISTRICTS = f"""
-WITH {DISTRICT_TABLES}, lines AS MATERIALIZED (
-    SELECT row_number() OVER () AS line_no, pickup_longitude AS ax, pickup_latitude AS ay,
-           dropoff_longitude AS bx, dropoff_latitude AS by_
-    FROM rides
+_CROSSING_TABLES = f"""
+{DISTRICT_TABLES}, numbered AS MATERIALIZED (SELECT row_number() OVER () AS line_no, * FROM rides),
+lines AS (
+    SELECT line_no, pickup_longitude AS ax, pickup_latitude AS ay, dropoff_longitude AS bx, dropoff_latitude AS by_
+    FROM numbered
 ), middles AS MATERIALIZED ({_piece_middles("lines", "district")}),
 ends_inside AS MATERIALIZED (FROM ({located(both_ends("rides"), "district")}) WHERE inside),
 crossings AS (
     SELECT line_no, zone_id, ax, ay, bx, by_
     FROM middles LEFT JOIN ({located("middles", "district", per_zone=True)}) USING (x, y, zone_id)
     GROUP BY ALL HAVING bool_or(inside) AND bool_or(coalesce(NOT enclosed AND gap > 1e-12, true))
-)
-SELECT z.zone_id AS district_id, count(line_no) AS crossing_rides,
-       count(line_no) FILTER (p.x IS NULL AND d.x IS NULL) AS through_rides
-FROM district_shapes z LEFT JOIN crossings c USING (zone_id)
-LEFT JOIN ends_inside p ON p.zone_id = c.zone_id AND p.x = ax AND p.y = ay
-LEFT JOIN ends_inside d ON d.zone_id = c.zone_id AND d.x = bx AND d.y = by_
-GROUP BY 1"""
+), flagged AS (
+    SELECT line_no, c.zone_id, p.x IS NOT NULL AS pickup_inside, d.x IS NOT NULL AS dropoff_inside
+    FROM crossings c
+    LEFT JOIN ends_inside p ON p.zone_id = c.zone_id AND p.x = ax AND p.y = ay
+    LEFT JOIN ends_inside d ON d.zone_id = c.zone_id AND d.x = bx AND d.y = by_
+)"""
+
+RIDES_CROSSING_DISTRICTS = f"""
+WITH {_CROSSING_TABLES}
+SELECT zone_id AS district_id, count(line_no) AS crossing_rides,
+       count(line_no) FILTER (NOT pickup_inside AND NOT dropoff_inside) AS through_rides
+FROM district_shapes LEFT JOIN flagged USING (zone_id) GROUP BY 1"""
+
+RIDE_DISTRICT_CROSSINGS = f"""
+WITH {_CROSSING_TABLES}
+SELECT medallion, hack_license, pickup_datetime, zone_id AS district_id, pickup_inside, dropoff_inside
+FROM flagged JOIN numbered USING (line_no)"""
 
 
 def _relations(left: str, right: str) -> str:

@@ -133,19 +133,21 @@ class ZoneIndex:
         reach: float = 0.0,
         tolerance: float = BOUNDARY_TOLERANCE,
         cell_width: float | None = None,
+        layers: Sequence[str] = (),
     ) -> "ZoneIndex":
         """Index a zone table and store the index in shared scratch space.
 
         ``label`` is the column that lookups return. Where zones overlap, the lowest ``precedence`` and then
         the lowest ``zone_id`` comes first. ``reach`` is the distance up to which zones count as near.
         ``sized_for``, the table whose points will be looked up, and ``cell_width`` affect only the speed.
+        Zones that differ in the ``layers`` columns do not compete: a cell has one row, with these, for each layer.
         """
         rank = f"struct({', '.join([*precedence, 'zone_id'])}) AS rank"
-        ranked = zones.selectExpr("zone_id", "polygons", f"{label} AS label", rank)
-        edges = pin(zone_edges(ranked, "label", "rank"), "zone-edges", **_EDGE_STATISTICS)
+        ranked = zones.selectExpr(*layers, "zone_id", "polygons", f"{label} AS label", rank)
+        edges = pin(zone_edges(ranked, *layers, "label", "rank"), "zone-edges", **_EDGE_STATISTICS)
         grid = Grid.fitted_to(edges, reach, 0 if sized_for is None else estimated_bytes(sized_for), cell_width)
         while True:
-            cells = pin(_index_cells(grid, edges, reach + tolerance), "zone-index")
+            cells = pin(_index_cells(grid, edges, reach + tolerance, layers), "zone-index")
             # A coarser index is better than shuffling the points, but none is much smaller than its edges.
             if cell_width or fits_broadcast(zones, cells.size_bytes) or cells.size_bytes <= 4 * edges.size_bytes:
                 break
@@ -156,6 +158,13 @@ class ZoneIndex:
     def of_boroughs(cls, boroughs: DataFrame, sized_for: DataFrame | None = None, reach: float = 0.0) -> "ZoneIndex":
         return cls.build(boroughs, sized_for, "borough", BOROUGH_PRECEDENCE, reach)
 
+    def where(self, condition: str) -> "ZoneIndex":
+        """The index of only those cells that meet an SQL condition."""
+        return replace(self, cells=self.cells._replace(frame=self.cells.frame.where(condition)))
+
+    def cell_of(self, point: tuple[str, str]) -> list[str]:
+        return [f"{self.grid.number(degrees)} AS {name}" for degrees, name in zip(point, CELL)]
+
     def join_cells(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add ``zones`` to rows that have ``cell_x`` and ``cell_y``."""
         return join_lookup(rows, self.cells.frame, CELL, self.cells.size_bytes, how)
@@ -170,8 +179,7 @@ class ZoneIndex:
 
     def join_points(self, rows: DataFrame, point: tuple[str, str], how: str = "inner") -> DataFrame:
         """Add the point's ``cell_x``, ``cell_y`` and ``zones``."""
-        cell = (f"{self.grid.number(degrees)} AS {name}" for degrees, name in zip(point, CELL))
-        return self.join_cells(rows.selectExpr("*", *cell), how)
+        return self.join_cells(rows.selectExpr("*", *self.cell_of(point)), how)
 
     def on_boundary(self, point: tuple[str, str]) -> str:
         return f"exists(zone.edges, e -> {Segment.of('e.').touches(Point(*point), self.tolerance)})"
@@ -194,10 +202,10 @@ class ZoneIndex:
         return f"IF(size(zones) = 1 AND size(zones[0].edges) = 0, zones, {tested})"
 
 
-def _index_cells(grid: Grid, edges: Pinned, reach: float) -> DataFrame:
+def _index_cells(grid: Grid, edges: Pinned, reach: float, layers: Sequence[str]) -> DataFrame:
     """Sweep each zone's boundary cells from north to south, column by column, and fill in the interior."""
-    zone = ["zone_id", "label", "rank"]
-    southward = "OVER (PARTITION BY zone_id, cell_x ORDER BY cell_y DESC)"
+    zone = [*layers, "zone_id", "label", "rank"]
+    southward = f"OVER (PARTITION BY {', '.join([*layers, 'zone_id'])}, cell_x ORDER BY cell_y DESC)"
     # An edge across the column's right side passes above all the cells below its lowest one.
     crossings = f"count_if(height = 0 AND (x1 > {grid.right_side}) <> (x2 > {grid.right_side}))"
     interior_down_to = f"IF(sum(crossings) {southward} % 2 = 1, lead(cell_y) {southward} + 1, cell_y)"
@@ -206,7 +214,7 @@ def _index_cells(grid: Grid, edges: Pinned, reach: float) -> DataFrame:
     cells = edges.measures["area"] / grid.width**2 + edges.measures["length"] / grid.width
     return (
         grid.cells_along(edges.frame, reach)
-        .repartition(1 + int(cells + edges.rows) // _CELLS_PER_TASK, "cell_x")
+        .repartition(1 + int(cells + edges.rows) // _CELLS_PER_TASK, *layers, "cell_x")
         .groupBy(*zone, *CELL)
         .agg(F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"), F.expr(f"{crossings} AS crossings"))
         .selectExpr(
@@ -215,6 +223,6 @@ def _index_cells(grid: Grid, edges: Pinned, reach: float) -> DataFrame:
             f"sequence(cell_y, {interior_down_to}, -1) AS own_and_interior",
         )
         .selectExpr("*", "posexplode_outer(own_and_interior) AS (depth, cell_y)")
-        .groupBy(*CELL)
+        .groupBy(*CELL, *layers)
         .agg(F.expr(f"sort_array(collect_list(struct(rank, {entry} AS entry))).entry AS zones"))
     )
