@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
-from kerbside.llm.arrays import HashIndex, distinct_pairs, list_array, mix, offsets_of
+from kerbside.llm.arrays import HashIndex, list_array, mix, offsets_of, run_heads
 from kerbside.llm.corpus import measured, set_aside
 from kerbside.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from kerbside.llm.tasks import Batches, Columns, annotate, map_batches, map_texts, text_slices
@@ -35,7 +35,9 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-_STEM_BYTES = 7
+_STEM_BYTES = (5, 7)
+# The log-likelihood ratio against the base rate below which a feature is taken for chance.
+_LEAST_EVIDENCE = 5
 _SENTENCE_END = r"[.!?\n]+"
 _COUNTED_SLICE_BYTES = 4 << 20
 
@@ -75,20 +77,28 @@ def _words(texts: pa.Array) -> Words:
     return Words.of(fold(texts), ALPHANUMERIC)
 
 
-def _features(words: Words, hashes: np.ndarray, identities: _Identities) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and keys of: words, the beginnings of long words, and word pairs with an identity term."""
+def _keys(words: Words, hashes: np.ndarray, identities: _Identities) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and keys of: words, word pairs with an identity term, and the beginnings of long words."""
     is_term = identities.index.find(hashes) >= 0
-    long = np.flatnonzero((words.ends - words.starts >= _STEM_BYTES) & ~is_term)
-    stems = ~hash_spans(words.data, words.starts[long], np.full(len(long), _STEM_BYTES))
     firsts = np.flatnonzero((is_term[:-1] | is_term[1:]) & (words.owners[:-1] == words.owners[1:]))
-    pairs = mix(extend_grams(hashes[firsts], hashes[firsts + 1]))
-    owners = np.concatenate([words.owners, words.owners[long], words.owners[firsts]])
-    return owners, np.concatenate([hashes, stems, pairs])
+    owners, keys = [words.owners, words.owners[firsts]], [hashes, mix(extend_grams(hashes[firsts], hashes[firsts + 1]))]
+    for size in _STEM_BYTES:
+        long = np.flatnonzero((words.ends - words.starts >= size) & ~is_term)
+        owners.append(words.owners[long])
+        keys.append(~hash_spans(words.data, words.starts[long], np.full(len(long), size)))
+    return np.concatenate(owners), np.concatenate(keys)
+
+
+def _features(owners: np.ndarray, key_numbers: np.ndarray, key_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and their features: ``2 * n`` for having key ``n``, and ``2 * n + 1`` for having it again."""
+    codes = np.sort(owners * key_count + key_numbers)
+    codes = 2 * codes + ~run_heads(codes)
+    return np.divmod(codes[run_heads(codes)], max(2 * key_count, 1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on which of the features ``keys`` a text has."""
+    """Logistic regression on which of the ``keys`` a text has, and which it has more than once."""
 
     identities: _Identities
     keys: np.ndarray
@@ -102,15 +112,15 @@ class ToxicityModel:
         labels: DataFrame,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         pairing_penalty: float = 1.0,
-        sparsity_penalty: float = 0.5,
+        sparsity_penalty: float = 0.25,
         max_examples: int = 100_000,
-        max_features: int = 2048,
+        max_keys: int = 2048,
     ) -> "ToxicityModel":
         """Learn from the ``doc_id, text`` that have a ``doc_id, toxic`` label of 0 or 1.
 
         At most ``max_examples`` labelled documents, and as many sentence pairs, are drawn by a hash. Spark counts
-        all their features and keeps the ``max_features`` that lean most clearly to the toxic side; only the
-        documents' lists of those are collected. ``pairing_penalty`` weighs the pairs' mean squared difference
+        all their words and stems and keeps the ``max_keys`` that lean most clearly to the toxic side; only
+        the documents' lists of those are collected. ``pairing_penalty`` weighs the pairs' mean squared difference
         against the mean loss of the documents.
 
         Null labels and ids teach nothing; a document labelled both ways is toxic. Without any toxic example the
@@ -122,8 +132,9 @@ class ToxicityModel:
         examples = docs.select("doc_id", F.col("text").alias("text")).join(measured(drawn), "doc_id")
 
         identities = _Identities.of(identity_terms)
-        keys = np.union1d(_telling_features(examples, identities, max_features), identities.hashes)
-        blank = cls(identities, keys, np.zeros(len(keys)), 0.0)
+        keys = np.union1d(_telling_keys(examples, identities, max_keys), identities.hashes)
+        width = 2 * len(keys)
+        blank = cls(identities, keys, np.zeros(width), 0.0)
         described = map_texts(examples, blank._describe, "doc_id long, toxic boolean, features array<int>")
         described = described.groupBy("doc_id", "toxic").agg(F.max("features").alias("features"))
         rows = described.groupBy("toxic", "features").count().orderBy("toxic", "features").toArrow()
@@ -131,10 +142,10 @@ class ToxicityModel:
         pairs = _lowest_hashes(pairs.distinct(), pairs.columns, max_examples).toArrow()
 
         weights, bias = fit_paired_logistic(
-            SparseRows.of(rows["features"], len(keys)),
+            SparseRows.of(rows["features"], width),
             rows["toxic"].to_numpy(),
             rows["count"].to_numpy(),
-            SparseRows.of(pairs["original"], len(keys)).minus(SparseRows.of(pairs["swapped"], len(keys))),
+            SparseRows.of(pairs["original"], width).minus(SparseRows.of(pairs["swapped"], width)),
             pairing_penalty,
             sparsity_penalty,
         )
@@ -145,10 +156,10 @@ class ToxicityModel:
         return HashIndex.of(self.keys)
 
     def _feature_lists(self, words: Words, hashes: np.ndarray) -> pa.ListArray:
-        owners, keys = _features(words, hashes, self.identities)
+        owners, keys = _keys(words, hashes, self.identities)
         found = self._index.find(keys)
-        owners, found = distinct_pairs(owners[found >= 0], found[found >= 0], len(self.keys))
-        return list_array(found.astype(np.int32), np.bincount(owners, minlength=len(words.counts)))
+        owners, features = _features(owners[found >= 0], found[found >= 0], len(self.keys))
+        return list_array(features.astype(np.int32), np.bincount(owners, minlength=len(words.counts)))
 
     def _describe(self, batch: pa.RecordBatch) -> Columns:
         words = _words(batch["text"])
@@ -169,7 +180,7 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         words = _words(texts)
-        features = SparseRows.of(self._feature_lists(words, words.hashes), len(self.keys))
+        features = SparseRows.of(self._feature_lists(words, words.hashes), len(self.weights))
         return sigmoid(features.times(self.weights) + self.bias)
 
 
@@ -197,29 +208,30 @@ def _lowest_hashes(rows: DataFrame, columns: list[str], count: int) -> DataFrame
     return thinned.orderBy(draw, *columns).limit(count)
 
 
-def _telling_features(examples: DataFrame, identities: _Identities, count: int) -> np.ndarray:
-    """The features that toxic documents have most significantly more often than others, by the G statistic."""
+def _telling_keys(examples: DataFrame, identities: _Identities, count: int) -> np.ndarray:
+    """The keys that toxic documents have, or repeat, most significantly more often than others."""
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if not base_rate:
         return np.zeros(0, np.uint64)
-    counts = map_batches(examples, partial(_count_features, identities), "key long, toxic long, documents long")
-    counts = counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
+    schema = "key long, repeated boolean, toxic long, documents long"
+    counts = map_batches(examples, partial(_count_features, identities), schema).groupBy("key", "repeated")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     toxic, clean, documents = F.col("toxic"), F.col("documents") - F.col("toxic"), F.col("documents")
-    surprise = toxic * F.log(toxic / documents / base_rate)
-    surprise += F.when(clean > 0, clean * F.log(clean / documents / (1 - base_rate))).otherwise(0)
-    best = counts.where((toxic > 1) & (toxic > base_rate * documents)).orderBy(surprise.desc(), "key").limit(count)
+    evidence = toxic * F.log(toxic / documents / base_rate)
+    evidence += F.when(clean > 0, clean * F.log(clean / documents / (1 - base_rate))).otherwise(0)
+    telling = counts.where((toxic > 1) & (toxic > base_rate * documents) & (evidence >= _LEAST_EVIDENCE))
+    best = telling.groupBy("key").agg(F.max(evidence).alias("evidence")).orderBy(F.desc("evidence"), "key").limit(count)
     return best.toArrow()["key"].to_numpy().view(np.uint64)
 
 
 def _count_features(identities: _Identities, batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches, _COUNTED_SLICE_BYTES):
         words = _words(batch["text"])
-        owners, keys = _features(words, words.hashes, identities)
+        owners, keys = _keys(words, words.hashes, identities)
         numbers, distinct = pd.factorize(keys)
-        owners, numbers = distinct_pairs(owners, numbers, len(distinct))
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
-        yield {
-            "key": distinct.view(np.int64),
-            "toxic": np.bincount(numbers[is_toxic], minlength=len(distinct)),
-            "documents": np.bincount(numbers),
-        }
+        owners, features = _features(owners, numbers, len(distinct))
+        documents = np.bincount(features)
+        toxic = np.bincount(features, batch["toxic"].to_numpy(zero_copy_only=False)[owners]).astype(np.int64)
+        seen = np.flatnonzero(documents)
+        keys = distinct[seen // 2].view(np.int64)
+        yield {"key": keys, "repeated": seen % 2 == 1, "toxic": toxic[seen], "documents": documents[seen]}
