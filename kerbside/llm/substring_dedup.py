@@ -22,6 +22,7 @@ from kerbside.llm.words import VERBATIM, Words
 
 _TEXT_BYTES_PER_SIEVE_GROUP = 6 << 20
 _SIEVE_SLICE_BYTES = 3 << 20
+_WINDOWS_PER_SPAN = 10_000
 _KNOWN_REPEAT = 0
 
 
@@ -64,11 +65,16 @@ def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 
 def _sieve(docs: DataFrame, window_words: int) -> DataFrame:
-    """The spans in which each window of words shares its group and mark with some other window of the corpus."""
+    """Spans of bounded length that hold all windows of words which share their group and mark with another."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(math.ceil(text_bytes / _TEXT_BYTES_PER_SIEVE_GROUP), shuffle_partitions(docs))
-    marked = map_batches(docs, partial(_mark_windows, window_words, groups), f"{PLACES}, marks binary")
-    return chain_windows(map_groups(marked, ["group"], partial(_shared_marks, groups), PLACES), window_words)
+    # Where a window is sent depends on its slice. Sorted, a task that is run again cuts the same slices.
+    in_order = docs.sortWithinPartitions("doc_id")
+    marked = map_batches(in_order, partial(_mark_windows, window_words, groups), f"{PLACES}, marks binary")
+    spans = chain_windows(map_groups(marked, ["group"], partial(_shared_marks, groups), PLACES), window_words)
+    parts = spans.selectExpr("*", f"explode(sequence(0, length - {window_words}, {_WINDOWS_PER_SPAN})) AS skip")
+    longest = _WINDOWS_PER_SPAN + window_words - 1
+    return parts.selectExpr("doc_id", "start + skip AS start", f"least(length - skip, {longest}) AS length")
 
 
 def _mark_windows(window_words: int, groups: int, batches: Batches) -> Iterator[Columns]:

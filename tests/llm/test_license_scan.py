@@ -37,7 +37,7 @@ def test_edited_notices_are_found_across_diagonals_and_scrambled_ones_are_not(sp
     texts = [f"one two {BSD} three {BSD}", f"one {interrupted} two", scrambled, " ".join(words[:15])]
     rows = by_id(scan_licenses(documents(spark, texts)))
     assert [match[1:] for match in rows[0].matches] == [("bsd", start, len(words), 1) for start in (2, len(words) + 3)]
-    assert [match[1:] for match in rows[1].matches] == [("bsd", 1, 39, 35 / 39)]
+    assert [match[1:] for match in rows[1].matches] == [("bsd", 1, 39, 35 / len(words))]
     assert rows[2].matches == rows[3].matches == []
 
 
