@@ -4,6 +4,8 @@ Toxic documents go first, so that none of them is the one that stays of a group
 repeated passages are cut, since cutting would leave shreds of them that no longer resemble each other.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from kerbside.llm.packing import pack_sequences
 from kerbside.llm.queries import TOXIC_FROM, benchmark_items, packing_encoder
 from kerbside.llm.substring_dedup import remove_repeats
 from kerbside.llm.toxicity import ToxicityModel, drop_toxic
+from kerbside.session import build_session
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             write_parquet(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results; give it again to resume a stopped run")
+    args = parser.parse_args()
+    run(build_session("kerbside-corpus"), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
