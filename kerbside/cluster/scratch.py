@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from kerbside.cluster.storage import join_path, write_observed
+from kerbside.cluster.storage import join_path, locate, write_observed
+
+_pins_of_step: ContextVar[list[str]] = ContextVar("pins_of_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +67,21 @@ def pin(frame: DataFrame, purpose: str, codec: str | None = None, **measures: st
     """Compute a result once and cut its lineage, in a way that survives the loss of executors."""
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
+    _pins_of_step.get([]).append(path)
     row_size = " + ".join(["16L", *(_size_in_memory(f"`{f.name}`", f.dataType) for f in frame.schema)])
     size = f"coalesce(sum({row_size}), 0)"
     measured = write_observed(frame, path, codec=codec, rows="count(*)", size=size, **measures)
     return Pinned(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured["size"], measured)
+
+
+@contextmanager
+def releasing_pins(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``pin`` makes within the block once it ends, for steps that store their results."""
+    folders = []
+    token = _pins_of_step.set(folders)
+    try:
+        yield
+    finally:
+        _pins_of_step.reset(token)
+        for system, location in (locate(spark, folder) for folder in folders):
+            system.delete(location, True)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbside.cluster.scratch import releasing_pins
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -30,9 +32,14 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Run a batch ``every`` interval, such as "1 minute"; without one, work off the waiting files and stop."""
+
+    def take_and_tidy(rows: DataFrame, batch: int) -> None:
+        with releasing_pins(rows.sparkSession):
+            take_batch(rows, batch)
+
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(take_batch)
+        .foreachBatch(take_and_tidy)
         .option("checkpointLocation", checkpoint_path(table_path))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

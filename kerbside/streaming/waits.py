@@ -105,8 +105,8 @@ def _open_long_rides(known: DataFrame, stored: DataFrame, new: DataFrame) -> Dat
     )
     drivers = known.select("hack_license").union(fresh.select("hack_license"))
     rides = narrow_to_keys(new, drivers, ["hack_license"], all_count).select(_RIDE_COLUMNS)
-    spanned = narrow_to_keys(stored.where(F.col(MONTH).between(first_month, last_month)), fresh, ["hack_license"], count)
-    for others in (known, next_pickups, spanned):
+    spanned = stored.where(F.col(MONTH).between(first_month, last_month))
+    for others in (known, next_pickups, narrow_to_keys(spanned, fresh, ["hack_license"], count)):
         rides = rides.union(others.select(_RIDE_COLUMNS))
     # A stored long ride that lies in those months may have its successor beyond them, so it is not judged anew.
     judged = known.select(_RIDE_COLUMNS).union(fresh.select(_RIDE_COLUMNS))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.cluster import scratch, storage
+from kerbside.cluster.concurrency import run_together
 from kerbside.schemas import INT, struct_of
 from kerbside.sources.incremental import MONTH, AppendTable, MergeTable
 from kerbside.sources.tables import small_table
@@ -32,6 +33,16 @@ def test_pin_writes_to_the_shared_folder_and_measures_nested_values(spark):
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in pinned.frame.inputFiles())
 
 
+def test_a_step_releases_its_own_pins_only(spark):
+    def pinned_file() -> str:
+        return scratch.pin(spark.range(1), "test").frame.inputFiles()[0]
+
+    before = pinned_file()
+    with scratch.releasing_pins(spark):
+        within = [pinned_file(), *run_together(spark, [pinned_file])]
+    assert [storage.exists(spark, file) for file in (before, *within, pinned_file())] == [True, False, False, True]
+
+
 def test_appending_a_batch_again_replaces_it_and_unfinished_ones_are_not_read(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA, [MONTH])
     assert table.read().isEmpty()
