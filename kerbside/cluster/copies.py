@@ -13,23 +13,27 @@ _SAMPLED_SHARE = 1 / 8
 _PARTS_PER_PARTITION = 16
 
 
+def expand_copies(counted: DataFrame, count: str) -> DataFrame:
+    """Replace each row's count by so many rows with a ``copy`` number. Very many are made in chunks by many tasks."""
+    is_many = F.col(count) > COPIES_PER_CHUNK
+    chunked = counted.where(is_many).selectExpr("*", f"explode(sequence(1L, {count}, {COPIES_PER_CHUNK})) AS chunk")
+    return (
+        counted.where(~is_many)
+        .selectExpr("*", "1L AS chunk")
+        .union(chunked.repartition(shuffle_partitions(counted), *chunked.columns))
+        .selectExpr("*", f"explode(sequence(chunk, least(chunk + {COPIES_PER_CHUNK - 1}, {count}))) AS copy")
+        .drop(count, "chunk")
+    )
+
+
 def with_row_hash(rows: DataFrame, name: str) -> DataFrame:
     """Add a hash of each row's values and its number among its copies, so that even copies differ in it.
 
     It is the same however the rows are laid out, and when a lost task is run again. Copies are counted by a partial
-    aggregate and written out again, very many of them in chunks that are dealt to several tasks.
+    aggregate, so they never meet in one task.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    is_many = F.col("copies") > COPIES_PER_CHUNK
-    chunked = counted.where(is_many).selectExpr("*", f"explode(sequence(1L, copies, {COPIES_PER_CHUNK})) AS chunk")
-    chunked = chunked.repartition(shuffle_partitions(rows), "chunk", *rows.columns)
-    return (
-        counted.where(~is_many)
-        .selectExpr("*", "1L AS chunk")
-        .union(chunked)
-        .selectExpr("*", f"explode(sequence(chunk, least(chunk + {COPIES_PER_CHUNK - 1}, copies))) AS copy")
-        .select(*rows.columns, F.xxhash64(*rows.columns, "copy").alias(name))
-    )
+    numbered = expand_copies(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "copies")
+    return numbered.select(*rows.columns, F.xxhash64(*numbered.columns).alias(name))
 
 
 def crowded_keys(rows: DataFrame, keys: list[str]) -> Pinned:

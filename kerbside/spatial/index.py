@@ -169,13 +169,21 @@ class ZoneIndex:
         """Add ``zones`` to rows that have ``cell_x`` and ``cell_y``."""
         return join_lookup(rows, self.cells.frame, CELL, self.cells.size_bytes, how)
 
-    def join_edges(self, rows: DataFrame) -> DataFrame:
-        """One row, with ``zone_id`` and ``edge_x1`` to ``edge_y2``, for each edge near the row's cell."""
+    def join_edges(self, rows: DataFrame, near_box: str) -> DataFrame:
+        """One row, with ``zone_id`` and ``edge_x1`` to ``edge_y2``, for each edge near the row's cell.
+
+        A zone's edges there are skipped unless their box, ``middle_x, middle_y, half_width, half_height``, meets the
+        SQL condition ``near_box``.
+        """
+        box = []
+        for axis, half in zip("xy", ("half_width", "half_height")):
+            low, high = (f"array_{end}(edges.{axis}1 || edges.{axis}2)" for end in ("min", "max"))
+            box += [f"({low} + {high}) / 2 AS middle_{axis}", f"({high} - {low}) / 2 + {double(_MARGIN)} AS {half}"]
+        entries = self.cells.frame.selectExpr(*CELL, "inline(zones)").where("size(edges) > 0")
+        # Giving each zone of a cell a row and a box at most doubles the size.
+        boxed = join_lookup(rows, entries.selectExpr(*CELL, "zone_id", "edges", *box), CELL, 2 * self.cells.size_bytes)
         edge = ", ".join(f"edge_{name}" for name in SEGMENT_COLUMNS)
-        entries = self.cells.frame.selectExpr(*CELL, "inline(zones)")
-        edges = entries.selectExpr(*CELL, "zone_id", f"inline(edges) AS ({edge})")
-        # Repeating the cell and zone on every edge at most doubles the size.
-        return join_lookup(rows, edges, CELL, 2 * self.cells.size_bytes)
+        return boxed.where(near_box).selectExpr("*", f"inline(edges) AS ({edge})")
 
     def join_points(self, rows: DataFrame, point: tuple[str, str], how: str = "inner") -> DataFrame:
         """Add the point's ``cell_x``, ``cell_y`` and ``zones``."""

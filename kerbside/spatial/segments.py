@@ -1,26 +1,17 @@
 """Joins of straight segments (``x1, y1, x2, y2``) with indexed zones."""
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.cluster.scratch import Pinned, pin
-from kerbside.cluster.skew import join_lookup
+from kerbside.cluster.copies import expand_copies
+from kerbside.cluster.scratch import pin
 from kerbside.functions.planar import SEGMENT_COLUMNS, Point, Segment, clamp_fraction, double
-from kerbside.spatial.index import CELL, Grid, ZoneIndex
+from kerbside.spatial.index import ZoneIndex
 from kerbside.spatial.points import with_zone_ids
 
 # Ends further than this many tolerances from the other's line make a crossing certain.
 _CLEARANCE = 1000
 
-# Boxes and circles are this much too large, in degrees, so that rounding never makes a segment miss one.
-_PADDING = 1e-9
-_BYTES_PER_BOX = 80
-
-_BOX = ["xmin", "ymin", "xmax", "ymax"]
-_ENDS = {"min": "least", "max": "greatest"}
 _SEGMENT, _EDGE = Segment.of(), Segment.of("edge_")
 
 
@@ -107,93 +98,32 @@ def trace(segments: DataFrame, index: ZoneIndex, zones: str = "true") -> DataFra
     )
 
 
-def _outlines(index: ZoneIndex) -> Pinned:
-    """Per zone, its padded box and its edges in ``stretches``. Each stretch and edge has a circle ``x, y, r`` around it."""
-
-    def circle(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
-        radius = f"hypot({xmax} - {xmin}, {ymax} - {ymin}) / 2 + {double(_PADDING)}"
-        return f"({xmin} + {xmax}) / 2 AS x, ({ymin} + {ymax}) / 2 AS y, {radius} AS r"
-
-    of_zone = "OVER (PARTITION BY zone_id)"
-    place = "row_number() OVER (PARTITION BY zone_id ORDER BY bearing, x1, y1, x2, y2) - 1"
-    edge = f"struct({', '.join(SEGMENT_COLUMNS)}, {_SEGMENT.extent} AS extent, {circle(*SEGMENT_COLUMNS)})"
-    bounds = [f"{end}({pick}({axis}1, {axis}2)) AS {axis}{end}" for end, pick in _ENDS.items() for axis in "xy"]
-    outlines = (
-        index.edges.selectExpr(
-            "*", f"atan2(y1 - avg(y1) {of_zone}, x1 - avg(x1) {of_zone}) AS bearing", f"count(*) {of_zone} AS count"
-        )
-        .withColumn("stretch", F.expr(f"floor(({place}) / ceil(sqrt(count / 2)))"))
-        .groupBy("zone_id", "stretch")
-        .agg(F.expr(f"collect_list({edge}) AS edges"), *map(F.expr, bounds))
-        .groupBy("zone_id")
-        .agg(
-            F.expr(f"collect_list(struct({circle(*_BOX)}, edges)) AS stretches"),
-            *(F.expr(f"min({side}) - {double(_PADDING)} AS {side}") for side in _BOX[:2]),
-            *(F.expr(f"max({side}) + {double(_PADDING)} AS {side}") for side in _BOX[2:]),
-        )
-    )
-    return pin(outlines, "zone-outlines", width="sqrt(avg(pow(greatest(xmax - xmin, ymax - ymin), 2)))")
-
-
-def _join_boxes(segments: DataFrame, outlines: Pinned, box: Sequence[float]) -> DataFrame:
-    """Add ``zone_id`` for each zone whose box the segment meets. A pair counts only in the cell where it enters."""
-    padded = [side + 2 * _PADDING * sign for side, sign in zip(box, (-1, -1, 1, 1))]
-    grid = Grid(2.0 ** math.ceil(math.log2(outlines.measures["width"] or 1)), padded)
-    covering = outlines.frame.select("zone_id", *_BOX)
-    for axis in "xy":
-        first, last = grid.number(f"({axis}min - {double(_PADDING)})"), grid.number(f"({axis}max + {double(_PADDING)})")
-        covering = covering.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-
-    def within(axis: str, start: str, step: str) -> tuple[str, str]:
-        sides = ", ".join(f"({axis}{end} - {start}) / {step}" for end in _ENDS)
-        is_between = f"{start} BETWEEN {axis}min AND {axis}max"
-        return f"IF({step} = 0, IF({is_between}, 0D, 2D), least({sides}))", f"IF({step} = 0, 1D, greatest({sides}))"
-
-    enters, leaves = zip(*map(within, "xy", _SEGMENT.start, _SEGMENT.step))
-    entry_cell = (f"{grid.number(degrees)} = {name}" for degrees, name in zip(_SEGMENT.at("enter"), CELL))
-    # Cells are as wide as the boxes' root mean square, so a zone has nine at most on average.
-    return (
-        join_lookup(grid.cells_along(segments, 0.0), covering, CELL, 9 * _BYTES_PER_BOX * outlines.rows)
-        .selectExpr("*", f"explode(array(greatest(0D, {', '.join(enters)}))) AS enter")
-        .where(f"enter <= least(1D, {', '.join(leaves)}) AND {' AND '.join(entry_cell)}")
-        .select(*segments.columns, "zone_id")
-    )
-
-
 def _meetings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
-    """One row per segment and ``zone_id`` whose boundary it may meet, settled in the row without a shuffle.
+    """One row per distinct segment and ``zone_id`` whose boundary it may meet, with the ``count`` of its copies.
 
     Nearly all are ``plain``: the segment only cuts across edges, clear of their ends. It then crosses, and its first
     and last cut tell whether it ``starts_inside`` and ``ends_inside``. Only the others keep their coordinates.
     """
-    outlines, edge = _outlines(index), Segment.of("e.")
-    pairs = _join_boxes(segments.where(f"{_SEGMENT.extent} > 0"), outlines, index.grid.box)
-    normal = Point(*(f"{part} / {_SEGMENT.step.length}" for part in (f"-{_SEGMENT.step.y}", _SEGMENT.step.x)))
-    on_line = "circle -> abs(normal_x * circle.x + normal_y * circle.y - level) <= circle.r"
-    near = f"filter(flatten(filter(stretches, {on_line}).edges), {on_line})"
-    sides = [f"(step_x * ({end.y} - y1) - step_y * ({end.x} - x1))" for end in edge]
-    sides += [f"{edge.side(end)} / e.extent" for end in _SEGMENT]
-    measured = f"transform({near}, e -> struct({', '.join(f'{side} AS {n}' for side, n in zip(sides, 'abcd'))}))"
-    margin = "least(-least(s.a, s.b), greatest(s.a, s.b), -least(s.c, s.d), greatest(s.c, s.d))"
-    contact = f"struct(try_divide(s.c, s.c - s.d) AS cut, s.c < 0 AS enters, {margin} AS margin)"
-    contacts = f"filter(transform({measured}, s -> {contact}), c -> c.margin >= {double(-index.tolerance)})"
+    from_start, from_end = (_EDGE.side(end) for end in _SEGMENT)
+    reach = f"abs{_SEGMENT.step.x} * half_height + abs{_SEGMENT.step.y} * half_width"
+    line_meets_box = f"abs{_SEGMENT.side(Point('middle_x', 'middle_y'))} <= {reach}"
+    # A cut's place along the segment as a whole number, whose last bit tells whether the segment enters there.
+    cut = f"2 * bigint({clamp_fraction(f'try_divide({from_start}, {from_start} - {from_end})')} * 1e18)"
+    # Merging equal segments also partitions by segment, so that their many contacts are combined without a shuffle
+    # and in generated code. Settling a segment within its row would spare this one, but is several times slower.
+    distinct = segments.where(f"{_SEGMENT.extent} > 0").groupBy(*segments.columns).count()
+    carried = (f"IF(plain, NULL, {name}) AS {name}" if name in SEGMENT_COLUMNS else name for name in distinct.columns)
     return (
-        join_lookup(pairs, outlines.frame.select("zone_id", "stretches"), ["zone_id"], outlines.size_bytes)
-        .selectExpr(
-            "*",
-            f"""inline(array(struct({normal.x} AS normal_x, {normal.y} AS normal_y,
-                {normal.x} * x1 + {normal.y} * y1 AS level,
-                {_SEGMENT.step.x} / {_SEGMENT.extent} AS step_x, {_SEGMENT.step.y} / {_SEGMENT.extent} AS step_y)))""",
-        )
-        .selectExpr(*pairs.columns, f"explode(array({contacts})) AS contacts")
-        .where("size(contacts) > 0")
-        .selectExpr(
-            *pairs.columns,
-            f"array_min(contacts.margin) >= {double(_CLEARANCE * index.tolerance)} AS plain",
-            "NOT array_min(contacts).enters AS starts_inside",
-            "array_max(contacts).enters AS ends_inside",
+        index.join_edges(index.grid.cells_along(distinct, index.tolerance), line_meets_box)
+        .where(_straddle(-index.tolerance))
+        .withColumn("cut", F.expr(f"{cut} + int({from_start} < 0)"))
+        .groupBy(*distinct.columns, "zone_id")
+        .agg(
+            F.expr(f"bool_and({_straddle(_CLEARANCE * index.tolerance)}) AS plain"),
+            F.expr("min(cut) % 2 = 0 AS starts_inside"),
+            F.expr("max(cut) % 2 = 1 AS ends_inside"),
         )
-        .withColumns({name: F.expr(f"IF(plain, NULL, {name})") for name in SEGMENT_COLUMNS})
+        .selectExpr(*carried, "zone_id", "plain", "starts_inside", "ends_inside")
     )
 
 
@@ -202,18 +132,15 @@ def join_crossing(segments: DataFrame, index: ZoneIndex) -> DataFrame:
 
     The coordinates are replaced by ``zone_id`` and by whether the segment ``starts_inside`` and ``ends_inside``.
     """
-    meetings = _meetings(segments, index).withColumn("count", F.lit(1).cast("long"))
-    return _settle(meetings, index).selectExpr("*", "explode(sequence(1L, count)) AS copy").drop("count", "copy")
+    return expand_copies(_settle(_meetings(segments, index), index), "count").drop("copy")
 
 
 def count_crossings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Per ``zone_id`` and any other columns: the segments ``crossing`` it, and those ``through`` it, with no end inside.
-
-    Only counts and the few segments that are not plain are shuffled.
-    """
+    """Per ``zone_id`` and any other columns: the segments ``crossing`` it, and those ``through`` it, no end inside."""
     meetings = _meetings(segments, index)
-    crossings = _settle(meetings.groupBy(*meetings.columns).count(), index)
-    return crossings.groupBy(*segments.drop(*SEGMENT_COLUMNS).columns, "zone_id").agg(
+    tally = meetings.groupBy(*meetings.drop("count").columns).agg(F.sum("count").alias("count"))
+    crossings = _settle(tally, index).groupBy(*segments.drop(*SEGMENT_COLUMNS).columns, "zone_id")
+    return crossings.agg(
         F.expr("sum(count) AS crossing"), F.expr("sum(IF(starts_inside OR ends_inside, 0, count)) AS through")
     )
 
@@ -225,7 +152,6 @@ def _settle(meetings: DataFrame, index: ZoneIndex) -> DataFrame:
     if not meetings.measures["open"]:
         return crossings
     pairs = meetings.frame.where("NOT plain").drop("plain", "starts_inside", "ends_inside")
-    pairs = pairs.groupBy(*pairs.drop("count").columns).agg(F.sum("count").alias("count"))
     traced = trace(pairs.withColumnRenamed("zone_id", "wanted"), index, "zone.zone_id = wanted")
     traced = traced.where("goes_inside AND goes_outside")
     for end, name in zip(_SEGMENT, ("starts_inside", "ends_inside")):
