@@ -1,17 +1,25 @@
 """Places in documents, ``(doc_id, word)``, packed many to a row so that a shuffle moves about two bytes for each."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kerbside.cluster.skew import shuffle_partitions
 from kerbside.llm.arrays import binary_array, mix, offsets_of, run_heads, runs
-from kerbside.llm.tasks import Columns, map_groups
+from kerbside.llm.tasks import Batches, Columns, map_batches, map_groups
 from kerbside.llm.words import text_bytes
 
-PLACES = "group long, size long, doc_steps binary, word_steps binary"
+PLACES = "group long, size long, doc_steps binary, word_steps binary, exits binary, cargo binary"
+GROUPS_PER_HOP = 20_000
+
+_PLACES_AT_ONCE = 300_000
 
 
 def group_of(hashes: np.ndarray, groups: int) -> np.ndarray:
@@ -87,14 +95,67 @@ def unpack_places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return _add_steps(doc_steps, starts, sizes), _add_steps(_from_varints(rows["word_steps"]), *runs(heads))
 
 
-def by_document(doc_ids: np.ndarray, words: np.ndarray, groups: int) -> Columns:
-    """Places packed for ``chain_windows``."""
-    return pack_places(document_group(doc_ids, groups), doc_ids, words)[0]
+class Cargo(NamedTuple):
+    """How to turn one value per place, and the sizes of the rows, into one binary value per row, and back."""
+
+    pack: Callable[[np.ndarray, np.ndarray], pa.Array | list[bytes]]
+    unpack: Callable[[pa.Array], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Router:
+    """Brings places, each with an optional value, to the task of their group.
+
+    A slice makes one row per group, so with very many groups the rows would hold one place each. Places then travel
+    in two hops, first to a hub that serves ``hub_groups`` groups and fills the rows for these.
+    """
+
+    groups: int
+    hub_groups: int
+    cargo: Cargo | None
+
+    @classmethod
+    def to(cls, groups: int, cargo: Cargo | None = None) -> "Router":
+        return cls(groups, math.isqrt(groups) if groups > GROUPS_PER_HOP else 1, cargo)
+
+    def send(
+        self, groups: np.ndarray, doc_ids: np.ndarray, words: np.ndarray, values: np.ndarray | None = None
+    ) -> Columns:
+        """Rows of ``PLACES`` for ``receive``."""
+        hubs, exits = np.divmod(groups, self.hub_groups)
+        columns, order = pack_places(hubs, doc_ids, words)
+        sizes, nothing = columns["size"], pa.nulls(len(columns["size"]))
+        columns["exits"] = _to_varints(exits[order].astype(np.int64), sizes) if self.hub_groups > 1 else nothing
+        columns["cargo"] = self.cargo.pack(values[order], sizes) if self.cargo else nothing
+        return columns
+
+    def send_by_document(self, doc_ids: np.ndarray, words: np.ndarray) -> Columns:
+        return self.send(document_group(doc_ids, self.groups), doc_ids, words)
+
+    def receive(self, sent: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str) -> DataFrame:
+        """Apply ``work`` to all rows of each group."""
+        if self.hub_groups > 1:
+            tasks_per_hub = max(shuffle_partitions(sent) * self.hub_groups // self.groups, 1)
+            salted = sent.withColumn("salt", F.spark_partition_id() % tasks_per_hub)
+            sent = map_batches(salted.repartition("group", "salt").sortWithinPartitions("group"), self._pass_on, PLACES)
+        return map_groups(sent, ["group"], work, schema)
+
+    def _pass_on(self, batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for start, count in zip(*runs(run_heads(np.cumsum(batch["size"].to_numpy()) // _PLACES_AT_ONCE))):
+                rows = batch.slice(start, count)
+                hubs = np.repeat(rows["group"].to_numpy(), rows["size"].to_numpy())
+                groups = hubs * self.hub_groups + _from_varints(rows["exits"])
+                values = self.cargo.unpack(rows["cargo"]) if self.cargo else None
+                yield replace(self, hub_groups=1).send(groups, *unpack_places(rows), values)
+
 
+def chain_windows(router: Router, sent: DataFrame, window_words: int) -> DataFrame:
+    """``doc_id, start, length``: the words covered by each maximal chain of windows that start one word apart.
 
-def chain_windows(places: DataFrame, window_words: int) -> DataFrame:
-    """``doc_id, start, length``: the words covered by each maximal chain of windows that start one word apart."""
-    return map_groups(places, ["group"], partial(_chain, window_words), "doc_id long, start long, length long")
+    The windows' starts must have been sent by document.
+    """
+    return router.receive(sent, partial(_chain, window_words), "doc_id long, start long, length long")
 
 
 def _chain(window_words: int, rows: pa.RecordBatch) -> Iterator[Columns]:

@@ -15,7 +15,7 @@ from kerbside.cluster.scratch import pin
 from kerbside.cluster.skew import join_lookup, shuffle_partitions
 from kerbside.llm.arrays import binary_array, list_array, mix, owners_of, ranges, run_heads, runs
 from kerbside.llm.corpus import measured, one_per_id, set_aside
-from kerbside.llm.places import PLACES, by_document, chain_windows, document_group, group_of, pack_places, unpack_places
+from kerbside.llm.places import PLACES, Cargo, Router, chain_windows, document_group, group_of, unpack_places
 from kerbside.llm.suffix_trees import maximal_repeats
 from kerbside.llm.tasks import Batches, Columns, annotate, map_batches, map_groups, map_texts, text_slices
 from kerbside.llm.words import VERBATIM, Words
@@ -70,14 +70,16 @@ def _sieve(docs: DataFrame, window_words: int) -> DataFrame:
     groups = max(math.ceil(text_bytes / _TEXT_BYTES_PER_SIEVE_GROUP), shuffle_partitions(docs))
     # Where a window is sent depends on its slice. Sorted, a task that is run again cuts the same slices.
     in_order = docs.sortWithinPartitions("doc_id")
-    marked = map_batches(in_order, partial(_mark_windows, window_words, groups), f"{PLACES}, marks binary")
-    spans = chain_windows(map_groups(marked, ["group"], partial(_shared_marks, groups), PLACES), window_words)
+    by_hash, by_document = Router.to(groups, Cargo(binary_array, _unpack_marks)), Router.to(groups)
+    marked = map_batches(in_order, partial(_mark_windows, window_words, by_hash), PLACES)
+    passed = by_hash.receive(marked, partial(_shared_marks, by_document), PLACES)
+    spans = chain_windows(by_document, passed, window_words)
     parts = spans.selectExpr("*", f"explode(sequence(0, length - {window_words}, {_WINDOWS_PER_SPAN})) AS skip")
     longest = _WINDOWS_PER_SPAN + window_words - 1
     return parts.selectExpr("doc_id", "start + skip AS start", f"least(length - skip, {longest}) AS length")
 
 
-def _mark_windows(window_words: int, groups: int, batches: Batches) -> Iterator[Columns]:
+def _mark_windows(window_words: int, router: Router, batches: Batches) -> Iterator[Columns]:
     """A window that repeats within a slice goes to its group only once, so a frequent one cannot crowd that."""
     for batch in text_slices(batches, _SIEVE_SLICE_BYTES):
         words = Words.of(batch["text"], VERBATIM)
@@ -88,17 +90,20 @@ def _mark_windows(window_words: int, groups: int, batches: Batches) -> Iterator[
         repeats = np.flatnonzero(np.bincount(numbers)[numbers] > 1)
 
         sent = np.concatenate([firsts, repeats])
-        targets = np.concatenate([group_of(hashes, groups), document_group(doc_ids[repeats], groups)])
+        targets = np.concatenate([group_of(hashes, router.groups), document_group(doc_ids[repeats], router.groups)])
         marks = np.concatenate([hashes.astype("<u4"), np.full(len(repeats), _KNOWN_REPEAT, "<u4")])
-        columns, order = pack_places(targets, doc_ids[sent], starts[sent])
-        yield {**columns, "marks": binary_array(marks[order], columns["size"])}
+        yield router.send(targets, doc_ids[sent], starts[sent], marks)
 
 
-def _shared_marks(groups: int, rows: pa.RecordBatch) -> Iterator[Columns]:
+def _unpack_marks(cargo: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(cargo.to_pylist()), "<u4")
+
+
+def _shared_marks(router: Router, rows: pa.RecordBatch) -> Iterator[Columns]:
     doc_ids, starts = unpack_places(rows)
-    marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), "<u4")
+    marks = _unpack_marks(rows["cargo"])
     passes = pd.Index(marks).duplicated(keep=False) | (marks == _KNOWN_REPEAT)
-    yield by_document(doc_ids[passes], starts[passes], groups)
+    yield router.send_by_document(doc_ids[passes], starts[passes])
 
 
 def _flat_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from kerbside.cluster.scratch import pin
 from kerbside.cluster.skew import shuffle_partitions
 from kerbside.llm.arrays import HashIndex, mix, offsets_of
-from kerbside.llm.places import PLACES, by_document, chain_windows, group_of, pack_places, unpack_places
-from kerbside.llm.tasks import Batches, Columns, map_batches, map_groups, map_texts
+from kerbside.llm.places import PLACES, Cargo, Router, chain_windows, group_of, unpack_places
+from kerbside.llm.tasks import Batches, Columns, map_batches, map_texts
 from kerbside.llm.words import VERBATIM, Words, extend_grams
 
 _PREFIXES_PER_GROUP = 4
@@ -42,11 +42,12 @@ def maximal_repeats(passages: DataFrame, depth: int, group_suffixes: int) -> Dat
     prefixes = _Prefixes.choose(passages, suffixes, depth, groups)
     shared = passages.sparkSession.sparkContext.broadcast(prefixes)
 
-    dealt = map_texts(passages, partial(_deal_suffixes, shared), f"{PLACES}, suffixes binary")
-    later = map_groups(dealt, ["group"], partial(_later_leaves, depth, groups), PLACES)
+    by_prefix, by_document = Router.to(groups, Cargo(_pack_suffixes, _unpack_suffixes)), Router.to(groups)
+    dealt = map_texts(passages, partial(_deal_suffixes, shared, by_prefix), PLACES)
+    later = by_prefix.receive(dealt, partial(_later_leaves, depth, by_document), PLACES)
     if prefixes.has_crowded_nodes:
-        later = later.unionByName(_later_leaves_of_crowded_nodes(passages, shared))
-    return chain_windows(later, depth)
+        later = later.unionByName(_later_leaves_of_crowded_nodes(passages, shared, by_document))
+    return chain_windows(by_document, later, depth)
 
 
 def deep_nodes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +86,6 @@ class _Prefixes:
 
     lengthened: np.ndarray
     depth: int
-    groups: int
     has_crowded_nodes: bool
 
     @classmethod
@@ -97,7 +97,7 @@ class _Prefixes:
         stride = max(suffixes // (groups * _PREFIXES_PER_GROUP * _SAMPLES_PER_PREFIX), 1)
         sampled = map_texts(passages, partial(_sample_prefixes, depth, stride), "prefix long, words int")
         frequent = sampled.groupBy("prefix", "words").count().where(F.col("count") >= _SAMPLES_PER_PREFIX).toArrow()
-        return cls(frequent["prefix"].to_numpy().view(np.uint64), depth, groups, depth in frequent["words"].to_numpy())
+        return cls(frequent["prefix"].to_numpy().view(np.uint64), depth, depth in frequent["words"].to_numpy())
 
     @cached_property
     def _index(self) -> HashIndex:
@@ -125,32 +125,40 @@ def _sample_prefixes(depth: int, stride: int, passages: pa.RecordBatch) -> Colum
     return {"prefix": mix(np.concatenate(prefixes)).view(np.int64), "words": lengths}
 
 
-def _deal_suffixes(prefixes: Broadcast, passages: pa.RecordBatch) -> Columns:
+def _deal_suffixes(prefixes: Broadcast, router: Router, passages: pa.RecordBatch) -> Columns:
     suffixes = _Suffixes(passages, prefixes.value.depth)
     hashes, crowded = prefixes.value.of(suffixes)
     dealt = np.delete(np.arange(len(hashes)), crowded)
-    groups = group_of(hashes[dealt], prefixes.value.groups)
-    columns, order = pack_places(groups, suffixes.doc_ids[dealt], suffixes.starts[dealt])
-    spelled, bounds = suffixes.spell(dealt[order]), offsets_of(columns["size"]).tolist()
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return {**columns, "suffixes": [compress(b" ".join(spelled[a:b])) for a, b in zip(bounds, bounds[1:])]}
+    spelled = np.array(suffixes.spell(dealt), object)
+    return router.send(group_of(hashes[dealt], router.groups), suffixes.doc_ids[dealt], suffixes.starts[dealt], spelled)
 
 
-def _later_leaves(depth: int, groups: int, rows: pa.RecordBatch) -> Iterator[Columns]:
+def _pack_suffixes(spelled: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    compress, bounds = zstandard.ZstdCompressor(level=1).compress, offsets_of(sizes).tolist()
+    return [compress(b"\n".join(spelled[start:end])) for start, end in zip(bounds, bounds[1:])]
+
+
+def _suffix_lines(cargo: pa.Array) -> bytes:
+    return b"\n".join(map(zstandard.ZstdDecompressor().decompress, cargo.to_pylist()))
+
+
+def _unpack_suffixes(cargo: pa.Array) -> np.ndarray:
+    return np.array(_suffix_lines(cargo).split(b"\n"), object)
+
+
+def _later_leaves(depth: int, router: Router, rows: pa.RecordBatch) -> Iterator[Columns]:
     """Build a group's subtrees on the words themselves; give the leaves that share a deep node with an earlier one."""
     doc_ids, starts = unpack_places(rows)
-    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, rows["suffixes"].to_pylist()), pa.large_binary())
-    symbols = Words.of(texts, VERBATIM).strings().dictionary_encode().indices.to_numpy()
-    leaves, nodes = deep_nodes(symbols.reshape(len(doc_ids), depth))
+    words = Words.of(pa.array([_suffix_lines(rows["cargo"])], pa.large_binary()), VERBATIM)
+    leaves, nodes = deep_nodes(words.strings().dictionary_encode().indices.to_numpy().reshape(len(doc_ids), depth))
     earliest = np.full(len(doc_ids), np.iinfo(np.int64).max)
     np.minimum.at(earliest, nodes, doc_ids[leaves])
     later = leaves[doc_ids[leaves] > earliest[nodes]]
-    yield by_document(doc_ids[later], starts[later], groups)
+    yield router.send_by_document(doc_ids[later], starts[later])
 
 
-def _later_leaves_of_crowded_nodes(passages: DataFrame, prefixes: Broadcast) -> DataFrame:
+def _later_leaves_of_crowded_nodes(passages: DataFrame, prefixes: Broadcast, router: Router) -> DataFrame:
     """A deep node with too many leaves for one task: they stay where they are and learn its earliest document."""
-    groups = prefixes.value.groups
 
     def list_leaves(batch: pa.RecordBatch) -> Columns:
         suffixes = _Suffixes(batch, prefixes.value.depth)
@@ -158,7 +166,7 @@ def _later_leaves_of_crowded_nodes(passages: DataFrame, prefixes: Broadcast) ->
         return {"node": suffixes.spell(crowded), "doc_id": suffixes.doc_ids[crowded], "start": suffixes.starts[crowded]}
 
     def pack(batches: Batches) -> Iterator[Columns]:
-        return (by_document(batch["doc_id"].to_numpy(), batch["start"].to_numpy(), groups) for batch in batches)
+        return (router.send_by_document(batch["doc_id"].to_numpy(), batch["start"].to_numpy()) for batch in batches)
 
     leaves = pin(map_texts(passages, list_leaves, "node binary, doc_id long, start long"), "leaves", codec="zstd").frame
     # These nodes are among the lengthened prefixes, which bounds them.

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from itertools import groupby
 from pathlib import Path
 from weakref import WeakSet
@@ -40,11 +41,8 @@ def ship_package(spark: SparkSession) -> None:
         folder = scratch_folder(spark, "kerbside")
         path = join_path(folder, f"{folder.rpartition('/')[2]}.zip")
         system, location = locate(spark, path)
-        stream = system.create(location)
-        try:
+        with closing(system.create(location)) as stream:
             stream.write(content.getvalue())
-        finally:
-            stream.close()
         context.addPyFile(system.makeQualified(location).toUri().toString())
     _supplied_contexts.add(context)
 
@@ -97,11 +95,7 @@ def annotate(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], added:
 
 
 def map_groups(
-    frame: DataFrame,
-    keys: list[str],
-    work: Callable[[pa.RecordBatch], Iterable[Columns]],
-    schema: str,
-    partitions: int | None = None,
+    frame: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``work`` to the rows of each value of some non-null integer keys. The caller bounds the groups' size.
 
@@ -118,5 +112,4 @@ def map_groups(
         for _, group in groupby(parts(batches), key=lambda part: part[0]):
             yield from work(pa.concat_batches([rows for _, rows in group]))
 
-    dealt = frame.repartition(partitions, *keys) if partitions else frame.repartition(*keys)
-    return map_batches(dealt.sortWithinPartitions(*keys), each_group, schema)
+    return map_batches(frame.repartition(*keys).sortWithinPartitions(*keys), each_group, schema)

@@ -71,7 +71,8 @@ def test_broken_utf8_is_mended(spark, configure, large_types):
 
 def test_one_row_stays_per_id_with_its_other_columns(spark):
     rows = [(1, "a", 1, 0), (1, "b", 2, 0), (1, None, 3, 0), (2, None, 4, 0), (2, None, 4, 0), (None, "c", 5, 0)]
-    table, restore = set_aside(small_table(spark, rows, "doc_id int, text string, `a.b` int, row int"), "doc_id", "text")
+    table = small_table(spark, rows, "doc_id int, text string, `a.b` int, row int")
+    table, restore = set_aside(table, "doc_id", "text")
     kept = restore(one_per_id(table))
     assert kept.columns == ["doc_id", "text", "a.b", "row"]
     assert_same_rows(kept, [(1, "b", 2, 0), (2, None, 4, 0)])

@@ -22,8 +22,8 @@ def test_names_match_word_for_word_wherever_they_stand(spark):
         "the last word is mit": [],
         "license is the first": [],
     } | dict.fromkeys(ODD_TEXTS, [])
-    docs = documents(spark, [*cases, (1, "cc by cc by cc"), (None, "cc by")], partitions=1).withColumn("spans", F.lit(1))
-    rows = by_id(scan_licenses(docs))
+    docs = documents(spark, [*cases, (1, "cc by cc by cc"), (None, "cc by")], partitions=1)
+    rows = by_id(scan_licenses(docs.withColumn("spans", F.lit(1))))
     assert [[match[1:4] for match in rows[number].matches] for number in sorted(rows)] == list(cases.values())
     assert [rows[number].n_words for number in (0, 1, 3, 6, 7)] == [8, 5, 300_002, 0, 0]
 

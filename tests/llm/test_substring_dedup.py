@@ -4,7 +4,7 @@ import re
 import numpy as np
 
 from kerbside.cluster.skew import BROADCAST_LIMIT
-from kerbside.llm import suffix_trees
+from kerbside.llm import places, suffix_trees
 from kerbside.llm.substring_dedup import remove_repeats
 from kerbside.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
@@ -39,7 +39,9 @@ def test_copies_passages_and_odd_texts(spark):
 
 
 def test_frequent_prefixes_are_split_and_crowded_nodes_settled_apart(spark, configure, monkeypatch):
+    # As on a large corpus, nothing is broadcast and places reach their groups in two hops.
     configure(BROADCAST_LIMIT, 0)
+    monkeypatch.setattr(places, "GROUPS_PER_HOP", 2)
     chosen, choose = [], suffix_trees._Prefixes.choose
     monkeypatch.setattr(suffix_trees._Prefixes, "choose", lambda *given: chosen.append(choose(*given)) or chosen[0])
     rng = random.Random(2)
@@ -73,5 +75,6 @@ def test_no_documents(spark):
 
 
 def test_deep_nodes_hold_the_suffixes_that_agree_throughout():
-    leaves, nodes = suffix_trees.deep_nodes(np.array([[1, 2, 3], [1, 2, 4], [5, 2, 3], [1, 2, 3], [0, 0, 0], [0, 0, 0]]))
+    suffixes = [[1, 2, 3], [1, 2, 4], [5, 2, 3], [1, 2, 3], [0, 0, 0], [0, 0, 0]]
+    leaves, nodes = suffix_trees.deep_nodes(np.array(suffixes))
     assert sorted(leaves[nodes == node].tolist() for node in set(nodes)) == [[0, 3], [4, 5]]

@@ -18,8 +18,8 @@ from kerbside.llm.tokens import Encoder, tokenizer_file
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, as_ids, documents, prose
 
-FRAGMENTS = [*"aZ9 \n\t\r.,'!)\"<|", "  ", "'s", "'ll", "é", "e\u0301", "\u0301", "Σ", "İ", "東", "😀", "<|endoftext|>"]
-FRAGMENTS += ["\u00a0", "\u0085", "\u1680", "\u2003", "\u3000", "\x1c", "\x00"]
+FRAGMENTS = [*"aZ9 \n\t\r.,'!)\"<|", "  ", "'s", "'ll", "é", "e\u0301", "\u0301", "Σ", "İ", "東", "😀"]
+FRAGMENTS += ["<|endoftext|>", "\u00a0", "\u0085", "\u1680", "\u2003", "\u3000", "\x1c", "\x00"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
