@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.cluster.scratch import scratch_folder
+from kerbside.cluster.scratch import releasing_pins, scratch_folder
 from kerbside.cluster.storage import finished_at, join_path, write_parquet
 from kerbside.llm.corpus import read_corpus_table, set_aside
 from kerbside.llm.decontamination import drop_contaminated, find_leaks
@@ -71,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, stage in STAGES:
         path = join_path(folder, name)
         if finished_at(spark, path) is None:
-            write_parquet(stage(spark, docs, sf_dir), path)
+            with releasing_pins(spark):
+                write_parquet(stage(spark, docs, sf_dir), path)
         docs = spark.read.parquet(path)
     return docs
 
