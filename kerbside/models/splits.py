@@ -49,5 +49,5 @@ def training_layout(rows: DataFrame, count: int) -> DataFrame:
     # The aggregate's own shuffle is the only one, and copies are merged before it. No input is partitioned by
     # its struct already, so it always takes place.
     settings = {"spark.sql.shuffle.partitions": max(math.ceil(count / per_partition), 1), _COALESCING: "false"}
-    weighted = with_settings(rows, settings).groupBy(F.struct(*rows.columns).alias("row")).agg(F.count("*").alias(WEIGHT))
-    return checkpoint(weighted.select("row.*", WEIGHT).sortWithinPartitions(*rows.columns))
+    copies = with_settings(rows, settings).groupBy(F.struct(*rows.columns).alias("row")).count()
+    return checkpoint(copies.selectExpr("row.*", f"count AS {WEIGHT}").sortWithinPartitions(*rows.columns))

@@ -50,10 +50,8 @@ def run_accounted_ingest(
     files = trip_files.headers.frame.union(fare_files.headers.frame).select("file_name")
     quarantined = lines.where("line_class <> 'loaded'").select("file_name", "line_text", "line_class")
     outputs = {ACCOUNT_DATASET: _account(files, lines), QUARANTINE_DATASET: quarantined}
-    account, _ = run_together(
-        spark,
-        (partial(store.write, name, rows.withColumn("file_name", F.expr(_BASE_NAME))) for name, rows in outputs.items()),
-    )
+    outputs = {name: rows.withColumn("file_name", F.expr(_BASE_NAME)) for name, rows in outputs.items()}
+    account, _ = run_together(spark, (partial(store.write, *output) for output in outputs.items()))
     sides = trips.where("is_clean").select(records.TRIP_COLUMNS), fares.where("is_clean").select(records.FARE_COLUMNS)
     store.write(RIDES_DATASET, records.pair(*sides), "errorifexists")
     return account
@@ -72,8 +70,8 @@ def _classified(trips: DataFrame, fares: DataFrame) -> DataFrame:
     )
     partners = lines.dropna(subset=RIDE_KEY).groupBy(*RIDE_KEY, F.expr("NOT is_trip AS is_trip"))
     partners = partners.agg(F.expr("count_if(is_clean) AS clean"), F.expr("sum(IF(is_clean, fare_amount, 0)) AS fares"))
-    partners = pin(partners, "partners")
-    return join_lookup(lines, partners.frame, [*records.PAIRING_KEY, "is_trip"], partners.size_bytes, "left").selectExpr(
+    partners, keys = pin(partners, "partners"), [*records.PAIRING_KEY, "is_trip"]
+    return join_lookup(lines, partners.frame, keys, partners.size_bytes, "left").selectExpr(
         "file_name",
         "line_text",
         f"""CASE WHEN {" OR ".join(f"{name} IS NULL" for name in RIDE_KEY)} THEN 'incomplete_key'

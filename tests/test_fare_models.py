@@ -64,7 +64,8 @@ def test_shares_hold_when_one_ride_is_a_third_and_stock_mllib_reproduces_the_pre
     again = PipelineModel.load(f"{store.root}/model_regression_rate_code_1").transform(stored.drop("prediction"))
     assert_same_rows(again.select(stored.columns), stored)
     checked = fare_models.check_saved_models(store)
-    train = np.array(rows_of(checked.where("split = 'train'").selectExpr("1", "duration", "distance", "label", "prediction")))
+    train = checked.where("split = 'train'").selectExpr("1", "duration", "distance", "label", "prediction")
+    train = np.array(rows_of(train))
     assert train[:, :3] @ np.linalg.lstsq(train[:, :3], train[:, 3])[0] == pytest.approx(train[:, 4])
     assert checked.count() == 3000
 

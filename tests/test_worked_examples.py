@@ -36,8 +36,8 @@ def given(spark, tmp_path):
         tables["boroughs"] = [{"feature_no": n, "feature": json.dumps(item)} for n, item in enumerate(CITY)]
         tables["districts"] = [{"district_id": n, "feature": json.dumps(item)} for n, item in enumerate(DISTRICTS)]
         for name, rows in tables.items():
-            rows = [{"file_month": 3} | row for row in rows]
-            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name])), tmp_path / f"{name}.parquet")
+            rows, schema = [{"file_month": 3} | row for row in rows], to_arrow_schema(TABLE_SCHEMAS[name])
+            pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet")
         return lambda query, *more: query(spark, str(tmp_path), *more)
 
     return write
