@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
-from kerbside.cluster.skew import shuffle_partitions
 from kerbside.llm.arrays import HashIndex, mix, offsets_of
 from kerbside.llm.places import PLACES, Cargo, Router, chain_windows, group_of, unpack_places
 from kerbside.llm.tasks import Batches, Columns, map_batches, map_texts
@@ -38,8 +37,8 @@ def maximal_repeats(passages: DataFrame, depth: int, group_suffixes: int) -> Dat
     """
     passages = pin(passages, "passages", codec="zstd", suffixes=f"coalesce(sum(length - {depth - 1}), 0)")
     suffixes, passages = passages.measures["suffixes"], passages.frame
-    groups = max(math.ceil(suffixes / group_suffixes), shuffle_partitions(passages))
-    prefixes = _Prefixes.choose(passages, suffixes, depth, groups)
+    groups = max(math.ceil(suffixes / group_suffixes), 1)
+    prefixes = _Prefixes.choose(passages, depth, group_suffixes)
     shared = passages.sparkSession.sparkContext.broadcast(prefixes)
 
     by_prefix, by_document = Router.to(groups, Cargo(_pack_suffixes, _unpack_suffixes)), Router.to(groups)
@@ -89,12 +88,12 @@ class _Prefixes:
     has_crowded_nodes: bool
 
     @classmethod
-    def choose(cls, passages: DataFrame, suffixes: int, depth: int, groups: int) -> "_Prefixes":
+    def choose(cls, passages: DataFrame, depth: int, group_suffixes: int) -> "_Prefixes":
         """As in range partitioning, a sample of the suffixes decides; it affects the groups' sizes and nothing else.
 
         Of each length, only about ``_PREFIXES_PER_GROUP`` prefixes per group can be frequent enough to be collected.
         """
-        stride = max(suffixes // (groups * _PREFIXES_PER_GROUP * _SAMPLES_PER_PREFIX), 1)
+        stride = max(group_suffixes // (_PREFIXES_PER_GROUP * _SAMPLES_PER_PREFIX), 1)
         sampled = map_texts(passages, partial(_sample_prefixes, depth, stride), "prefix long, words int")
         frequent = sampled.groupBy("prefix", "words").count().where(F.col("count") >= _SAMPLES_PER_PREFIX).toArrow()
         return cls(frequent["prefix"].to_numpy().view(np.uint64), depth, depth in frequent["words"].to_numpy())
