@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
-from kerbside.llm.arrays import HashIndex, mix, offsets_of
+from kerbside.llm.arrays import HashIndex, mix, offsets_of, run_heads, runs
 from kerbside.llm.places import PLACES, Cargo, Router, chain_windows, group_of, unpack_places
 from kerbside.llm.tasks import Batches, Columns, map_batches, map_texts
 from kerbside.llm.words import VERBATIM, Words, extend_grams
 
 _PREFIXES_PER_GROUP = 4
 _SAMPLES_PER_PREFIX = 32
+_SUFFIXES_AT_ONCE = 10_000
 
 
 def maximal_repeats(passages: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
@@ -145,11 +146,18 @@ def _unpack_suffixes(cargo: pa.Array) -> np.ndarray:
     return np.array(_suffix_lines(cargo).split(b"\n"), object)
 
 
+def _symbols(rows: pa.RecordBatch) -> np.ndarray:
+    """The words of a group's suffixes as numbers. They are split a few at a time, as that takes the most memory."""
+    parts = zip(*runs(run_heads(np.cumsum(rows["size"].to_numpy()) // _SUFFIXES_AT_ONCE)))
+    lines = (pa.array([_suffix_lines(rows["cargo"].slice(*part))]) for part in parts)
+    encoded = pa.chunked_array([Words.of(some, VERBATIM).strings() for some in lines]).dictionary_encode()
+    return np.concatenate([chunk.indices.to_numpy() for chunk in encoded.chunks])
+
+
 def _later_leaves(depth: int, router: Router, rows: pa.RecordBatch) -> Iterator[Columns]:
     """Build a group's subtrees on the words themselves; give the leaves that share a deep node with an earlier one."""
     doc_ids, starts = unpack_places(rows)
-    words = Words.of(pa.array([_suffix_lines(rows["cargo"])], pa.large_binary()), VERBATIM)
-    leaves, nodes = deep_nodes(words.strings().dictionary_encode().indices.to_numpy().reshape(len(doc_ids), depth))
+    leaves, nodes = deep_nodes(_symbols(rows).reshape(len(doc_ids), depth))
     earliest = np.full(len(doc_ids), np.iinfo(np.int64).max)
     np.minimum.at(earliest, nodes, doc_ids[leaves])
     later = leaves[doc_ids[leaves] > earliest[nodes]]
