@@ -18,7 +18,7 @@ SEED = 2013
 
 # Session setting, with its default. Unlike the number of cores it is the same on every cluster, and so is the model.
 TRAINING_ROWS_PER_PARTITION = "spark.kerbside.trainingRowsPerPartition"
-_ROWS_PER_PARTITION = 25_000
+_ROWS_PER_PARTITION = 50_000
 
 _COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 

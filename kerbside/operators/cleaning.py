@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 
 from kerbside.cluster.copies import crowded_keys
 from kerbside.functions.clock import DAY
-from kerbside.operators.records import NO_BOROUGH, PAIRING_KEY, pair, type_fares, type_trips
-from kerbside.schemas import DROPOFF, PICKUP
+from kerbside.operators.records import NO_BOROUGH, PAIRING_KEY, pair, type_fares, type_trips, with_boroughs
 from kerbside.spatial.index import ZoneIndex
-from kerbside.spatial.points import join_first_zone
 
 STANDARD_RATE = 1
 NEGOTIATED_RATE = 5
@@ -69,7 +67,7 @@ def clean(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES, names: Sequence
 
 
 def _computed_once(typed: DataFrame) -> DataFrame:
-    """Generating the rows, where projecting them would do, keeps later filters from parsing the text again."""
+    """Generating the rows, where projecting them would do, keeps later filters from computing them again."""
     return typed.selectExpr("inline(array(struct(*)))")
 
 
@@ -78,11 +76,9 @@ def build_clean_rides(
 ) -> DataFrame:
     """The cleaned rides of raw trips and fares. A row that fails a rule goes before the lookups and the shuffle."""
     trips = clean(_computed_once(type_trips(raw_trips)), rules, TRIP_RULES)
-    for point, name in ((PICKUP, "pickup_borough"), (DROPOFF, "dropoff_borough")):
-        trips = join_first_zone(trips, boroughs, point, name)
+    trips = clean(_computed_once(with_boroughs(trips, boroughs)), rules, ZONE_RULES)
     fares = type_fares(raw_fares)
-    sides = clean(trips, rules, ZONE_RULES), clean(_computed_once(fares), rules, FARE_RULES)
-    return pair(*sides, crowded_keys(fares, PAIRING_KEY))
+    return pair(trips, clean(_computed_once(fares), rules, FARE_RULES), crowded_keys(fares, PAIRING_KEY))
 
 
 def rejected(rides: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
