@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import Pinned, pin
-from kerbside.cluster.skew import broadcast_if_small
+from kerbside.cluster.skew import broadcast_if_small, join_lookup
 from kerbside.cluster.storage import join_path
 
 
@@ -19,6 +19,18 @@ def measured(table: Pinned) -> DataFrame:
     return broadcast_if_small(table.frame, table.size_bytes)
 
 
+def look_up(rows: DataFrame, table: Pinned, *keys: str, how: str = "inner") -> DataFrame:
+    """A join to a table with one row per key, in which any key may hold many of the rows."""
+    return join_lookup(rows, table.frame, list(keys), table.size_bytes, how)
+
+
+def with_original(rows: DataFrame) -> DataFrame:
+    """Add ``original``, the smallest ``doc_id`` with the same ``digest``. A null digest equals no other."""
+    ends = rows.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last_copy"))
+    copied = pin(ends.where("original < last_copy").drop("last_copy"), "copied")
+    return look_up(rows, copied, "digest", how="left").withColumn("original", F.coalesce("original", "doc_id"))
+
+
 def set_aside(frame: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Give all but the used columns neutral names. Also returns the function that restores those in a result.
 

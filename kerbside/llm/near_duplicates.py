@@ -1,25 +1,21 @@
 """Groups of near copies: an LSH forest gathers neighbourhoods, in which links are confirmed on full shingle sets."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.cluster.scratch import Pinned, pin
-from kerbside.cluster.skew import join_lookup
-from kerbside.llm.arrays import binary_array, list_array
-from kerbside.llm.corpus import measured, one_per_id, set_aside
+from kerbside.cluster.scratch import pin
+from kerbside.llm.arrays import binary_array
+from kerbside.llm.confirmation import Confirmation
+from kerbside.llm.corpus import look_up, measured, one_per_id, set_aside, with_original
 from kerbside.llm.lsh_forest import Forest
-from kerbside.llm.shingles import link_roots, min_hashes, set_digests, shingle_sets
-from kerbside.llm.tasks import Columns, map_groups, map_texts
+from kerbside.llm.shingles import min_hashes, set_digests, shingle_sets
+from kerbside.llm.tasks import Columns, map_texts
 from kerbside.operators.graphs import connected_components
 
-BLOCK_SHINGLES = 400_000
-
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_documents: int = 200
@@ -40,16 +36,13 @@ def near_duplicate_groups(
     docs, forest = one_per_id(docs.select("doc_id", "text")), Forest(threshold)
     sketch = partial(_sketch, shingle_words, forest.signature_length)
     sketches = pin(map_texts(docs, sketch, "doc_id long, n_shingles long, digest binary, signature binary"), "sketches")
-    copies = _holders(sketches.frame.where("n_shingles > 0"), "digest").where("first_id < last_id")
-    copies = pin(copies.selectExpr("digest", "first_id AS original"), "copies")
-    marked = _look_up(sketches.frame, copies, "digest", "left")
-    marked = marked.withColumn("original", F.coalesce("original", "doc_id"))
+    marked = with_original(sketches.frame.withColumn("digest", F.expr("IF(n_shingles > 0, digest, NULL)")))
     distinct = marked.where("doc_id = original AND n_shingles > 0").select("doc_id", "n_shingles", "signature")
 
     neighbourhoods = connected_components(forest.candidates(distinct)).toDF("doc_id", "neighbourhood")
-    members = pin(distinct.join(neighbourhoods, "doc_id"), "members").frame
-    components = _Confirmation(Fraction(str(threshold)), shingle_words, block_documents).components(docs, members)
-    labelled = _look_up(marked, pin(components.toDF("original", "root"), "components"), "original", "left")
+    confirmation = Confirmation(Fraction(threshold).limit_denominator(), shingle_words, block_documents)
+    components = confirmation.components(docs, distinct.join(neighbourhoods, "doc_id"))
+    labelled = look_up(marked, pin(components.toDF("original", "root"), "components"), "original", how="left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("root", "original").alias("component_id"))
 
 
@@ -60,14 +53,6 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return restore(one_per_id(docs).join(measured(later), "doc_id", "anti").select(*docs.columns))
 
 
-def _look_up(rows: DataFrame, table: Pinned, key: str, how: str = "inner") -> DataFrame:
-    return join_lookup(rows, table.frame, [key], table.size_bytes, how)
-
-
-def _holders(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-
-
 def _sketch(shingle_words: int, length: int, batch: pa.RecordBatch) -> Columns:
     shingles, sizes = shingle_sets(batch["text"], shingle_words)
     return {
@@ -76,101 +61,3 @@ def _sketch(shingle_words: int, length: int, batch: pa.RecordBatch) -> Columns:
         "digest": binary_array(set_digests(shingles, sizes).ravel(), 2 * (sizes > 0)),
         "signature": binary_array(min_hashes(shingles, sizes, length).ravel(), length * (sizes > 0)),
     }
-
-
-class _Confirmation:
-    """Finds the exact components of neighbourhoods in tiles, each a bounded set of documents that one task compares.
-
-    A neighbourhood that fits one tile is settled there. A larger one, a crowd, is dealt into blocks that all get
-    its most typical document as an anchor. Members that link up with the anchor need no further comparison with
-    each other; those strays that could still have a link then meet every block.
-    """
-
-    def __init__(self, threshold: Fraction, shingle_words: int, block_documents: int):
-        self.threshold, self.shingle_words, self.block_documents = threshold, shingle_words, block_documents
-
-    def components(self, docs: DataFrame, members: DataFrame) -> DataFrame:
-        """``doc_id, root`` for the ``doc_id, n_shingles, signature, neighbourhood`` that reach a smaller id."""
-        sizes = members.groupBy("neighbourhood").agg(self._blocks("blocks"), F.min("n_shingles").alias("smallest"))
-        crowds = pin(sizes.where("blocks > 1"), "crowds")
-        dealt = _look_up(members, crowds, "neighbourhood", "left").fillna({"blocks": 1})
-        dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-        seats = dealt.selectExpr("doc_id", "neighbourhood", "block", "0L AS visit", "false AS is_anchor")
-        if not crowds.rows:
-            return self._compare(docs, seats).where("doc_id <> root").select("doc_id", "root")
-
-        crowded = dealt.where("blocks > 1")
-        blocks = _look_up(crowded.select("neighbourhood", "block").distinct(), _anchors(crowded), "neighbourhood")
-        seats = seats.unionByName(blocks.selectExpr("*", "0L AS visit", "true AS is_anchor"))
-        roots = pin(self._compare(docs, seats), "roots").frame
-        in_crowds = roots.join(measured(crowds), "neighbourhood", "semi")
-        strays = crowded.join(in_crowds.where("NOT with_anchor"), "doc_id", "semi")
-        links = in_crowds.unionByName(self._compare(docs, self._visits(docs, crowded, strays)))
-        settled = roots.join(measured(crowds), "neighbourhood", "anti").select("doc_id", "root")
-        return settled.unionByName(_smallest_reachable(links)).where("doc_id <> root")
-
-    def _blocks(self, name: str) -> Column:
-        needed = F.greatest(F.count("*") / self.block_documents, F.sum("n_shingles") / BLOCK_SHINGLES)
-        return F.least(F.ceil(needed), F.ceil(F.count("*") / 2)).alias(name)
-
-    def _visits(self, docs: DataFrame, crowded: DataFrame, strays: DataFrame) -> DataFrame:
-        """Seats in which each party of hopeful strays meets each block of its crowd."""
-        strays = pin(self._hopeful(docs, crowded, strays).drop("signature"), "strays").frame
-        parties = pin(strays.groupBy("neighbourhood").agg(self._blocks("parties")), "parties")
-        visitors = _look_up(strays, parties, "neighbourhood").selectExpr(
-            "doc_id", "neighbourhood", "explode(sequence(0L, blocks - 1)) AS block", "pmod(xxhash64(doc_id), parties)"
-        )
-        hosts = _look_up(crowded, parties, "neighbourhood").selectExpr(
-            "doc_id", "neighbourhood", "block", "explode(sequence(0L, parties - 1)) AS visit"
-        )
-        return hosts.union(visitors).withColumn("is_anchor", F.lit(False))
-
-    def _hopeful(self, docs: DataFrame, crowded: DataFrame, strays: DataFrame) -> DataFrame:
-        """The strays that are not ruled out by how many of their shingles no other member of their crowd has."""
-        texts = docs.join(measured(pin(crowded.select("doc_id", "neighbourhood"), "crowded")), "doc_id")
-        sets = map_texts(texts, self._list_shingles, "doc_id long, neighbourhood long, shingles array<long>")
-        holders = _holders(sets.selectExpr("*", "explode(shingles) AS shingle"), "neighbourhood", "shingle")
-        alone = holders.where("first_id = last_id").selectExpr("first_id AS doc_id")
-        unique = alone.groupBy("doc_id").agg(F.count("*").alias("unique"))
-        shared = F.col("n_shingles") - F.coalesce("unique", F.lit(0))
-        least_union = F.col("n_shingles") + F.greatest(shared, "smallest") - shared
-        can_link = self.threshold.denominator * shared >= self.threshold.numerator * least_union
-        return strays.join(unique, "doc_id", "left").where(can_link)
-
-    def _list_shingles(self, batch: pa.RecordBatch) -> Columns:
-        shingles, sizes = shingle_sets(batch["text"], self.shingle_words)
-        lists = list_array(shingles.view(np.int64), sizes)
-        return {"doc_id": batch["doc_id"], "neighbourhood": batch["neighbourhood"], "shingles": lists}
-
-    def _compare(self, docs: DataFrame, seats: DataFrame) -> DataFrame:
-        """Per seat, the smallest id that its document reaches within the tile, and whether it reaches the anchor."""
-        seated = docs.join(measured(pin(seats, "seats")), "doc_id")
-        schema = "doc_id long, neighbourhood long, root long, with_anchor boolean"
-        return map_groups(seated, ["neighbourhood", "block", "visit"], self._compare_tile, schema)
-
-    def _compare_tile(self, tile: pa.RecordBatch) -> Iterator[Columns]:
-        tile = tile.sort_by("doc_id")
-        roots = link_roots(*shingle_sets(tile["text"], self.shingle_words), self.threshold)
-        anchor_roots = roots[tile["is_anchor"].to_numpy(zero_copy_only=False)]
-        yield {
-            "doc_id": tile["doc_id"],
-            "neighbourhood": tile["neighbourhood"],
-            "root": tile["doc_id"].take(roots),
-            "with_anchor": roots == anchor_roots.max(initial=-1),
-        }
-
-
-def _anchors(crowded: DataFrame) -> Pinned:
-    """``neighbourhood, doc_id``: the member whose MinHash values are the most common in its crowd."""
-    values = crowded.selectExpr("*", "explode(sequence(1, least(length(signature), 64))) AS place").selectExpr(
-        "doc_id", "neighbourhood", "xxhash64(neighbourhood, place, substring(signature, place, 1)) AS value"
-    )
-    counted = _look_up(values, pin(values.groupBy("value").count(), "value-counts"), "value")
-    typical = counted.groupBy("neighbourhood", "doc_id").agg(F.sum("count").alias("votes"))
-    return pin(typical.groupBy("neighbourhood").agg(F.expr("max(struct(votes, doc_id)).doc_id AS doc_id")), "anchors")
-
-
-def _smallest_reachable(links: DataFrame) -> DataFrame:
-    labelled = pin(connected_components(links.selectExpr("doc_id AS a", "root AS b")), "labelled").frame
-    roots = pin(labelled.groupBy("component").agg(F.min("node").alias("root")), "smallest")
-    return _look_up(labelled, roots, "component").selectExpr("node AS doc_id", "root")

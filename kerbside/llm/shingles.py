@@ -50,15 +50,16 @@ def min_hashes(shingles: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarra
     return mix(least).astype(np.uint8)
 
 
-def link_roots(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each set, the first one that it reaches through pairs whose Jaccard similarity meets the threshold."""
+def roots_and_hubs(shingles: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the first and the best linked one that it reaches through pairs of that Jaccard similarity."""
     shared = _intersection_sizes(shingles, sizes)
     is_linked = threshold.denominator * shared >= threshold.numerator * (sizes[:, None] + sizes - shared)
     np.fill_diagonal(is_linked, True)
     roots = is_linked.argmax(axis=1)
     while ((lowest := np.where(is_linked, roots, len(roots)).min(axis=1)) != roots).any():
         roots = lowest[lowest]
-    return roots
+    most_links_first = np.lexsort((-is_linked.sum(axis=1), roots))
+    return roots, most_links_first[np.searchsorted(roots[most_links_first], roots)]
 
 
 def _intersection_sizes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

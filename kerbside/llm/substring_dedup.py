@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
-from kerbside.cluster.skew import join_lookup, shuffle_partitions
+from kerbside.cluster.skew import shuffle_partitions
 from kerbside.llm.arrays import binary_array, list_array, mix, owners_of, ranges, run_heads, runs
-from kerbside.llm.corpus import measured, one_per_id, set_aside
+from kerbside.llm.corpus import measured, one_per_id, set_aside, with_original
 from kerbside.llm.places import PLACES, Cargo, Router, chain_windows, document_group, group_of, unpack_places
 from kerbside.llm.suffix_trees import maximal_repeats
 from kerbside.llm.tasks import Batches, Columns, annotate, map_batches, map_groups, map_texts, text_slices
@@ -48,11 +48,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_suffixes: int = 8
     passages = map_texts(doubtful, _spell_spans, "doc_id long, start long, length long, text string")
     passages = pin(passages.withColumn("digest", F.unhex(F.sha2("text", 256))), "doubtful", codec="zstd").frame
 
-    holders = passages.groupBy("digest").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    copied = pin(holders.where("earliest < latest").drop("latest"), "copied")
-    passages = join_lookup(passages, copied.frame, ["digest"], copied.size_bytes, "left")
-    is_copy = F.coalesce(F.col("doc_id") > F.col("earliest"), F.lit(False))
-    repeats = maximal_repeats(passages.where(~is_copy).drop("digest", "earliest"), min_words, group_suffixes)
+    passages, is_copy = with_original(passages), F.col("doc_id") > F.col("original")
+    repeats = maximal_repeats(passages.where(~is_copy).drop("digest", "original"), min_words, group_suffixes)
     repeats = repeats.unionByName(passages.where(is_copy).select(*repeats.columns))
 
     added = "n_words long, n_removed long, removed array<struct<start: long, length: long>>"

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 
 from kerbside.cluster.skew import BROADCAST_LIMIT
+from kerbside.llm.confirmation import Confirmation
 from kerbside.llm.lsh_forest import Forest
 from kerbside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kerbside.llm.shingles import min_hashes, shingle_sets
@@ -60,6 +61,19 @@ def test_crowds_larger_than_a_tile_lose_no_link(spark, configure):
     assert_same_rows(near_duplicate_groups(documents(spark, texts), 0.8, block_documents=16), expected)
 
 
+def test_a_crowd_of_several_families_and_pairs_takes_few_comparisons(spark, monkeypatch):
+    rng, seats, compare = random.Random(4), [], Confirmation._compare
+    monkeypatch.setattr(Confirmation, "_compare", lambda *given: seats.append(given[2].count()) or compare(*given))
+    template = prose(rng, 160)
+    variants = [f"{template} {prose(rng, 22)}" for _ in range(103)]
+    texts = [edited(rng, text, 1) for text in variants[:3] * 150 + variants[3:] * 2]
+    rng.shuffle(texts)
+    groups = near_duplicate_groups(documents(spark, texts), 0.85, block_documents=24)
+    assert_same_rows(groups, brute_force(texts, "0.85"))
+    every_block_with_every_other = len(texts) ** 2 / 24
+    assert len(seats) > 2 and sum(seats) < every_block_with_every_other / 4
+
+
 def test_forest_finds_borderline_pairs_and_pairs_a_crowd_sparsely(spark):
     rng, forest = random.Random(3), Forest(0.85)
     wholes, original = [prose(rng, 104) for _ in range(1000)], prose(rng, 400)
