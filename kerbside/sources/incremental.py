@@ -70,14 +70,16 @@ class AppendTable:
         """At least those rows of the batches that share their key, which fixes the month, with the given rows.
 
         Most new rows fall in a month of their own. Only the late ones can match, so only their keys are
-        broadcast and only their months are read.
+        broadcast, and only the batches that hold their months are opened.
         """
         partitions = (f"{name}=*" for name in self.partition_by)
         folders = storage.glob_paths(self.spark, join_path(self._folder("*"), *partitions))
-        stored = {_partition_value(f, MONTH) for f in folders if _partition_value(f, "batch") in batches}
+        held = {(_partition_value(folder, "batch"), _partition_value(folder, MONTH)) for folder in folders}
+        stored = {month for batch, month in held if batch in batches}
         late = rows.where(F.col(MONTH).isin(list(stored)))
         months = rows_by_month(late) if stored else {}
-        same_months = self.read(batches if months else []).where(F.col(MONTH).isin(list(months)))
+        holding = {batch for batch, month in held if batch in batches and month in months}
+        same_months = self.read(sorted(holding)).where(F.col(MONTH).isin(list(months)))
         return narrow_to_keys(same_months, late, keys, sum(months.values()))
 
 
