@@ -18,7 +18,7 @@ _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 # As raw text, a string that holds JSON looks like that JSON. Such strings begin with this Unicode noncharacter
 # while the document is taken apart.
-_MARK = "﷐"
+_MARK = "\ufdd0"
 _QUOTE_BEFORE_JSON = r'(?<!\\)"(?=\s*+[\[{"])'
 
 
