@@ -24,8 +24,12 @@ def _shares(frame: DataFrame) -> int:
     return 2 * shuffle_partitions(frame)
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    return _setting(frame, BROADCAST_LIMIT)
+
+
 def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
-    return size_bytes <= _setting(frame, BROADCAST_LIMIT)
+    return size_bytes <= broadcast_limit(frame)
 
 
 def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
