@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import Pinned, pin
-from kerbside.cluster.skew import BROADCAST_LIMIT, fits_broadcast
+
+# No cascade takes more for each listed key, even as the text in a plan and over a universe of 2 ** 60 keys.
+BYTES_PER_KEY = 40
 
 
 def _bit_number(key: Column, level: int, probe: Column, words: int) -> Column:
@@ -26,11 +28,9 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: Pinned, level: int, false_positive_rate: float) -> "BloomFilter":
-        """Set the bits by an aggregate. Only the filter itself, whose size is checked first, is collected."""
+        """Set the bits by an aggregate. Only the filter itself is collected."""
         probes = max(round(-math.log2(false_positive_rate)), 1)
         size = math.ceil(keys.rows * probes / math.log(2) / 64)
-        if not fits_broadcast(keys.frame, 8 * size):
-            raise ValueError(f"A filter for {keys.rows} keys exceeds {BROADCAST_LIMIT}; split the list.")
         probed = keys.frame.select("key", F.explode(F.sequence(F.lit(1), F.lit(probes))).alias("probe"))
         bits = probed.select(_bit_number(F.col("key"), level, F.col("probe"), size).alias("bit"))
         words = dict(bits.groupBy(F.expr("bit DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).collect())
@@ -56,7 +56,8 @@ class BloomCascade:
         """From two tables with the non-null column ``key``, in which keys may repeat.
 
         Level 0 is made so sharp that it lets through about as many keys as are listed. So the cascade takes a few
-        bytes per listed key however large the universe is, and the universe is scanned but never shuffled.
+        bytes per listed key however large the universe is, and the universe is scanned but never shuffled. Every
+        task gets the whole cascade, so the caller bounds the list by ``BYTES_PER_KEY``.
         """
         inside = pin(listed.select("key").distinct(), "listed-keys")
         if not inside.rows:

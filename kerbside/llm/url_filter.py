@@ -1,17 +1,22 @@
 """Allow or block web pages by rules on their host and path, in built-in expressions and without joining them."""
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
-from kerbside.llm.bloom_cascade import BloomCascade
+from kerbside.cluster.skew import broadcast_limit
+from kerbside.llm.bloom_cascade import BYTES_PER_KEY, BloomCascade
 from kerbside.llm.corpus import set_aside
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_FIT = "struct<length: int, place: int, key: string, allows: boolean>"
+# However low the broadcast limit is set, filters for this many rules are an ordinary constant of a plan.
+_FEWEST_RULES_PER_PASS = 1000
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -33,7 +38,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A page is looked up as a few keys: each ending of its host with each beginning of its path, in the shapes that
     rules have. The keys of all pages are the universe of a Bloom filter cascade, which makes the lookup exact. The
-    pages are therefore scanned three times and must not change meanwhile, but they are never shuffled.
+    pages are therefore scanned three times and must not change meanwhile, but they are never shuffled. Rules whose
+    filters would exceed the broadcast limit are dealt into parts by a hash. Each part then takes a pass of its own,
+    and the pages are stored with their best rule so far in between.
 
     A null url, or one without ``://``, has an empty host and path, which no rule fits. Repeated rows are each
     judged; input columns with the added names are replaced. A rule without a host is ignored, a null path is
@@ -44,20 +51,36 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         F.struct(F.size(F.split("host", r"\.")), F.coalesce(F.length("path"), F.lit(0))).alias("shape"),
         F.col("action").eqNullSafe(ALLOW).alias("allows"),
     )
-    keyed = pin(keyed, "url-rules").frame
-    shapes = sorted(tuple(row.shape) for row in keyed.select("shape").distinct().collect())
+    keyed = pin(keyed, "url-rules")
+    shapes = sorted(tuple(row.shape) for row in keyed.frame.select("shape").distinct().collect())
+    # A pass has two cascades: one tells the rules from other keys, and one the allowing rules from the others.
+    parts = math.ceil(keyed.rows / max(broadcast_limit(rules) // (2 * BYTES_PER_KEY), _FEWEST_RULES_PER_PASS))
 
     pages, restore = set_aside(pages, "url")
-    located = pages.withColumns(url_parts(F.col("url")))
+    judged = pages.withColumns({**url_parts(F.col("url")), "best": F.lit(None).cast(_FIT)})
     keys = _keys(F.col("host"), F.col("path"), shapes)
-    listed = BloomCascade.build(keyed, located.select(F.explode(keys).alias("key")))
-    allowing = BloomCascade.build(keyed.groupBy("key").agg(F.every("allows").alias("allows")).where("allows"), keyed)
-
-    fitting = F.filter(keys, listed.contains)
-    winner = F.array_max(F.transform(fitting, lambda key, place: F.struct(F.length(key), place, key.alias("key"))))
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(allowing.contains(rule), ALLOW).otherwise(BLOCK)
-    return restore(located.withColumn("rule", winner["key"]).withColumn("verdict", verdict))
+    for part in range(parts):
+        judged = _apply_part(pin(judged, "judged-urls").frame if part else judged, keys, keyed.frame, part, parts)
+    best = F.col("best")
+    verdict = F.when(best["allows"], ALLOW).when(best.isNotNull(), BLOCK).otherwise(default)
+    return restore(judged.withColumns({"rule": best["key"], "verdict": verdict}).drop("best"))
+
+
+def _apply_part(pages: DataFrame, keys: Column, rules: DataFrame, part: int, parts: int) -> DataFrame:
+    """Replace each page's ``best`` rule if one of this part of the rules fits it better."""
+
+    def is_own(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)) == part
+
+    rules = rules.where(is_own(F.col("key")))
+    listed = BloomCascade.build(rules, pages.select(F.explode(keys).alias("key")).where(is_own(F.col("key"))))
+    allowing = BloomCascade.build(rules.groupBy("key").agg(F.every("allows").alias("allows")).where("allows"), rules)
+
+    def fit(key: Column, place: Column) -> Column:
+        ranked = F.struct(F.length(key), place, key, allowing.contains(key)).cast(_FIT)
+        return F.when(is_own(key) & listed.contains(key), ranked)
+
+    return pages.withColumn("best", F.greatest("best", F.array_max(F.transform(keys, fit))))
 
 
 def _keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:

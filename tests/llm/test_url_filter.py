@@ -1,8 +1,9 @@
-import pytest
+import random
+
 from pyspark.sql import functions as F
 
 from kerbside.cluster.skew import BROADCAST_LIMIT
-from kerbside.llm.bloom_cascade import BloomCascade
+from kerbside.llm.bloom_cascade import BYTES_PER_KEY, BloomCascade
 from kerbside.llm.queries import URL_RULES
 from kerbside.llm.url_filter import judge_urls
 from kerbside.sources.tables import small_table
@@ -58,7 +59,7 @@ def test_no_rules_or_no_pages(spark):
     assert judge_urls(pages(spark, []), rules(spark, URL_RULES)).collect() == []
 
 
-def test_cascade_is_exact_and_small_where_one_filter_errs(spark, configure):
+def test_cascade_is_exact_and_small_where_one_filter_errs(spark):
     universe = spark.range(200_000).select("id", F.col("id").cast("string").alias("key"))
     is_listed, key = F.col("id") % 40 == 0, F.col("key")
     cascade = BloomCascade.build(universe.where(is_listed), universe)
@@ -66,6 +67,21 @@ def test_cascade_is_exact_and_small_where_one_filter_errs(spark, configure):
     assert universe.where(cascade.contains(key) != is_listed).count() == 0
     assert len(cascade.levels) > 2 and sum(8 * len(level.words) for level in cascade.levels) < 4 * 5000
 
-    configure(BROADCAST_LIMIT, 100)
-    with pytest.raises(ValueError, match="split the list"):
-        BloomCascade.build(universe.where(is_listed), universe)
+
+def test_rules_beyond_the_broadcast_limit_are_applied_in_parts(spark, configure):
+    # Made-up hosts, with rules at several depths so that a page's rivals fall into different parts.
+    rng = random.Random(1)
+    hosts = [f"{prefix}site{number}.org" for number in range(300) for prefix in ("", "a.", "bb.a.")]
+    places = [(host, path) for host in hosts for path in ("/", "/x/", "/x/y/")]
+    listed = [(rng.choice(["allow", "block"]), *place) for place in rng.sample(places, 1500)]
+
+    def by_comparing_all(host, path):
+        fitting = [rule for rule in listed if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1])), default=None)
+        return (host, path, best[1] + best[2], best[0]) if best else (host, path, None, "unlisted")
+
+    configure(BROADCAST_LIMIT, len(listed) * BYTES_PER_KEY)
+    urls = [f"http://{host}{path}" for host, path in places]
+    judged = judge_urls(pages(spark, urls), rules(spark, listed), default="unlisted")
+    assert all("judged-urls" in file for file in judged.inputFiles()) and judged.inputFiles()
+    assert_same_rows(judged.drop("url"), [by_comparing_all(*place) for place in places])
