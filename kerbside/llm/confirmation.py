@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.cluster.scratch import Pinned, pin
 from kerbside.llm.arrays import list_array
 from kerbside.llm.corpus import look_up, measured
+from kerbside.llm.marks import join_marks
 from kerbside.llm.shingles import roots_and_hubs, shingle_sets
 from kerbside.llm.tasks import Columns, map_groups, map_texts
 from kerbside.operators.graphs import connected_components
@@ -67,7 +68,7 @@ class Confirmation:
     def _links_of_strays(self, docs: DataFrame, crowds: Pinned, crowded: DataFrame, in_blocks: DataFrame) -> DataFrame:
         """``doc_id, root``. A stray needs no comparison if too many of its shingles are its own alone."""
         listed = pin(crowded.select("doc_id", "neighbourhood", "n_shingles", "smallest"), "crowded")
-        texts = docs.join(measured(listed), "doc_id")
+        texts = join_marks(docs, listed)
         sets = map_texts(texts, self._list_shingles, f"{listed.frame.schema.toDDL()}, shingles array<long>")
         held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
         holders = held.groupBy(*_SHINGLE).agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
@@ -121,7 +122,7 @@ class Confirmation:
 
     def _compare(self, docs: DataFrame, seats: DataFrame) -> DataFrame:
         """Per seat, the ``root`` and ``hub`` of its component within the tile, and whether that holds the anchor."""
-        seated = docs.join(measured(pin(seats, "seats")), "doc_id")
+        seated = join_marks(docs, pin(seats, "seats"))
         schema = "doc_id long, neighbourhood long, root long, hub long, with_anchor boolean"
         return map_groups(seated, ["neighbourhood", "block", "visit"], self._compare_tile, schema)
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
 from kerbside.llm.arrays import list_array
-from kerbside.llm.corpus import measured, one_per_id
+from kerbside.llm.corpus import one_per_id
 from kerbside.llm.license_templates import TEMPLATES, Template
+from kerbside.llm.marks import join_marks
 from kerbside.llm.tasks import Columns, map_texts
 from kerbside.llm.words import ALPHANUMERIC, Words
 from kerbside.sources.tables import small_table
@@ -65,7 +66,7 @@ def scan_licenses(
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "template", "end"))).alias("spans"))
     )
-    with_spans = docs.join(measured(pin(spans, "license-spans")), "doc_id", "left")
+    with_spans = join_marks(docs, pin(spans, "license-spans"), "left")
     verify = partial(_verify, [(template, _words_of(template)) for template in templates], min_similarity)
     return map_texts(with_spans, verify, f"doc_id long, n_words long, matches {_MATCHES}")
 

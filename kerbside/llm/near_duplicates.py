@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kerbside.cluster.scratch import pin
 from kerbside.llm.arrays import binary_array
 from kerbside.llm.confirmation import Confirmation
-from kerbside.llm.corpus import look_up, measured, one_per_id, set_aside, with_original
+from kerbside.llm.corpus import look_up, one_per_id, set_aside, with_original
 from kerbside.llm.lsh_forest import Forest
+from kerbside.llm.marks import join_marks
 from kerbside.llm.shingles import min_hashes, set_digests, shingle_sets
 from kerbside.llm.tasks import Columns, map_texts
 from kerbside.operators.graphs import connected_components
@@ -50,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row, with all its columns, for the first document of each of the ``near_duplicate_groups``."""
     later = pin(groups.where("doc_id <> component_id").select("doc_id"), "later-copies")
     docs, restore = set_aside(docs, "doc_id", "text")
-    return restore(one_per_id(docs).join(measured(later), "doc_id", "anti").select(*docs.columns))
+    return restore(join_marks(one_per_id(docs), later, "anti"))
 
 
 def _sketch(shingle_words: int, length: int, batch: pa.RecordBatch) -> Columns:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from kerbside.cluster.scratch import pin
 from kerbside.cluster.skew import shuffle_partitions
 from kerbside.llm.arrays import binary_array, list_array, mix, owners_of, ranges, run_heads, runs
-from kerbside.llm.corpus import measured, one_per_id, set_aside, with_original
+from kerbside.llm.corpus import one_per_id, set_aside, with_original
+from kerbside.llm.marks import join_marks
 from kerbside.llm.places import PLACES, Cargo, Router, chain_windows, document_group, group_of, unpack_places
 from kerbside.llm.suffix_trees import maximal_repeats
 from kerbside.llm.tasks import Batches, Columns, annotate, map_batches, map_texts, text_slices
@@ -58,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_suffixes: int = 8
 
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     lists = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
-    return docs.join(measured(pin(lists, "spans")), "doc_id", how).select(*docs.columns, "spans")
+    return join_marks(docs, pin(lists, "spans"), how)
 
 
 def _sieve(docs: DataFrame, window_words: int) -> DataFrame:
