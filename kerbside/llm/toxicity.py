@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
 from kerbside.llm.arrays import HashIndex, list_array, mix, offsets_of, run_heads
-from kerbside.llm.corpus import measured, set_aside
+from kerbside.llm.corpus import one_per_id, set_aside
 from kerbside.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
+from kerbside.llm.marks import join_marks
 from kerbside.llm.tasks import Batches, Columns, annotate, map_batches, map_texts, text_slices
 from kerbside.llm.words import ALPHANUMERIC, Words, extend_grams, fold, hash_spans
 
@@ -118,25 +119,25 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the ``doc_id, text`` that have a ``doc_id, toxic`` label of 0 or 1.
 
-        At most ``max_examples`` labelled documents, and as many sentence pairs, are drawn by a hash. Spark counts
-        all their words and stems and keeps the ``max_keys`` that lean most clearly to the toxic side; only
-        the documents' lists of those are collected. ``pairing_penalty`` weighs the pairs' mean squared difference
-        against the mean loss of the documents.
+        At most ``max_examples`` labelled documents, and as many sentence pairs, are drawn by a hash. The corpus's
+        texts are read once, to set those aside. Spark counts all their words and stems and keeps the ``max_keys``
+        that lean most clearly to the toxic side; only the documents' lists of those are collected.
+        ``pairing_penalty`` weighs the pairs' mean squared difference against the mean loss of the documents.
 
-        Null labels and ids teach nothing; a document labelled both ways is toxic. Without any toxic example the
-        model scores every text near 0.
+        Null labels and ids teach nothing, a document labelled both ways is toxic, and of rows that share an id the
+        greatest text teaches. Without any toxic example the model scores every text near 0.
         """
         known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         drawn = pin(_lowest_hashes(known, ["doc_id"], max_examples), "labels")
-        examples = docs.select("doc_id", F.col("text").alias("text")).join(measured(drawn), "doc_id")
+        labelled = join_marks(docs.select("doc_id", F.col("text").alias("text")), drawn)
+        examples = one_per_id(pin(labelled, "examples", codec="zstd").frame)
 
         identities = _Identities.of(identity_terms)
         keys = np.union1d(_telling_keys(examples, identities, max_keys), identities.hashes)
         width = 2 * len(keys)
         blank = cls(identities, keys, np.zeros(width), 0.0)
         described = map_texts(examples, blank._describe, "doc_id long, toxic boolean, features array<int>")
-        described = described.groupBy("doc_id", "toxic").agg(F.max("features").alias("features"))
         rows = described.groupBy("toxic", "features").count().orderBy("toxic", "features").toArrow()
         pairs = map_texts(examples.select("text"), blank._pair, "original array<int>, swapped array<int>")
         pairs = _lowest_hashes(pairs.distinct(), pairs.columns, max_examples).toArrow()
