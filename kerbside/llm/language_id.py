@@ -9,55 +9,35 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.cluster.scratch import pin
-from kerbside.cluster.skew import BROADCAST_LIMIT, fits_broadcast
-from kerbside.llm.arrays import HashIndex, mix, offsets_of, owners_of, ranges, run_heads, runs
-from kerbside.llm.corpus import measured, set_aside
-from kerbside.llm.tasks import Batches, Columns, annotate, map_batches, text_slices
-from kerbside.llm.words import ALPHABETIC, Words, fold, rolling_grams, text_bytes
+from kerbside.cluster.scratch import Pinned, pin
+from kerbside.cluster.skew import fits_broadcast
+from kerbside.llm.arrays import HashIndex, offsets_of, ranges, run_heads, runs
+from kerbside.llm.corpus import look_up, measured, set_aside
+from kerbside.llm.language_features import WORD, count_features, count_words, distinct_keys, features_of, letter_words
+from kerbside.llm.tasks import Batches, Columns, annotate, map_batches, map_texts, text_slices
 
 UNDETERMINED = "und"
 
-_WORD = 0
 _ENTRY_BYTES = 20
-_PENDING_ROWS = 500_000
+_ADDED = "lang_pred string, score double"
 
 
-def _letter_words(texts: pa.Array) -> Words:
-    return Words.of(fold(texts), ALPHABETIC)
-
-
-def _character_grams(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word's number and the key of each n-gram. In all but single letters, a space marks the word's ends."""
-    space, nothing = (pa.scalar(value, words.type) for value in (" ", ""))
-    padded = pc.binary_join_element_wise(space, words, space, nothing) if length > 1 else words
-    characters = np.frombuffer(text_bytes(padded)[0].decode().encode("utf-32-le"), "<u4")
-    sizes = pc.utf8_length(padded).to_numpy()
-    counts = np.maximum(sizes - length + 1, 0)
-    grams = rolling_grams(characters.astype(np.uint64), length)[ranges(offsets_of(sizes)[:-1], counts)]
-    return owners_of(counts), mix(grams)
-
-
-@dataclass
+@dataclass(frozen=True)
 class LanguageModel:
-    """For each word or n-gram ``keys[i]``, its entries ``bounds[i]`` to ``bounds[i + 1] - 1``.
+    """``entries`` is a stored table of ``key, lang, gain`` for the words and n-grams that each language knows.
 
-    An entry names a language and its gain: the log of how much more frequent the feature is in that language than
-    an unseen one is taken to be. Languages are ordered by their amount of training text, which settles ties.
+    A gain is the log of how much more frequent the feature is in that language than an unseen one is taken to be.
+    ``languages`` are ordered by their amount of training text, which settles ties.
     """
 
     languages: list[str]
     longest_gram: int
-    keys: np.ndarray
-    bounds: np.ndarray
-    entry_languages: np.ndarray
-    entry_gains: np.ndarray
+    entries: Pinned
 
     @classmethod
     def train(cls, docs: DataFrame, longest_gram: int = 5, min_share: float = 2e-6) -> "LanguageModel":
@@ -67,26 +47,53 @@ class LanguageModel:
         That bounds it by ``(longest_gram + 1) / min_share`` entries per language, however large the corpus.
         """
         labelled = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").alias("text")).dropna()
-        words = map_batches(labelled, _count_words, "lang string, text string, count long")
-        words = words.groupBy("lang", "text").agg(F.sum("count").alias("count"))
-        features = map_batches(
-            words, partial(_count_features, longest_gram), "lang string, length int, key long, count long"
-        )
+        schema = "lang string, length int, key long, count long"
+        features = map_batches(_vocabulary(labelled), partial(count_features, longest_gram), schema)
         features = pin(features.groupBy("lang", "length", "key").agg(F.sum("count").alias("count")), "features").frame
         totals = pin(features.groupBy("lang", "length").agg(F.sum("count").alias("total")), "feature-totals")
         share = F.col("count") / F.col("total")
         frequent = features.join(measured(totals), ["lang", "length"]).where(share >= min_share)
         entries = pin(frequent.select("key", "lang", F.log(2 * share / min_share).cast("float").alias("gain")), "model")
-        if not fits_broadcast(docs, entries.rows * _ENTRY_BYTES):
-            raise ValueError(f"A model of {entries.rows} entries exceeds {BROADCAST_LIMIT}; raise that or min_share.")
+        by_size = totals.frame.where(F.col("length") == WORD).orderBy(F.desc("total"), "lang")
+        return cls([row.lang for row in by_size.collect()], longest_gram, entries)
 
-        by_size = totals.frame.where(F.col("length") == _WORD).orderBy(F.desc("total"), "lang")
-        languages = [row.lang for row in by_size.collect()]
-        table = entries.frame.toArrow().sort_by("key")
+    def in_memory(self) -> "LanguageScorer":
+        """The whole model as arrays, which take up to 20 bytes for each entry."""
+        table = self.entries.frame.toArrow().sort_by("key")
         keys = table["key"].to_numpy().view(np.uint64)
         starts, sizes = runs(run_heads(keys))
-        numbers = pc.index_in(table["lang"], pa.array(languages, table["lang"].type)).to_numpy()
-        return cls(languages, longest_gram, keys[starts], offsets_of(sizes), numbers, table["gain"].to_numpy())
+        numbers = pc.index_in(table["lang"], pa.array(self.languages, table["lang"].type)).to_numpy()
+        gains = table["gain"].to_numpy()
+        return LanguageScorer(self.languages, self.longest_gram, keys[starts], offsets_of(sizes), numbers, gains)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred`` and its confidence ``score``, from 0 to 1, to every row by its whole ``text``.
+
+    A model within the broadcast limit goes to the tasks, and nothing is shuffled. A larger one is joined to the
+    texts' words, with the same results but for rounding.
+
+    A text that is null or has no letter, and any text if the model learned nothing, gets ``und`` and 0. Ties go to
+    the language with more training text. Repeated rows are each scored; input columns with the added names are
+    replaced. An empty table gives no rows.
+    """
+    docs, restore = set_aside(docs, "text")
+    if model.entries.rows and not fits_broadcast(docs, model.entries.rows * _ENTRY_BYTES):
+        return restore(_identify_by_joins(docs, model))
+    scorer = docs.sparkSession.sparkContext.broadcast(model.in_memory())
+    return restore(annotate(docs, lambda batch: scorer.value.predict(batch["text"]), _ADDED))
+
+
+@dataclass
+class LanguageScorer:
+    """For each word or n-gram ``keys[i]``, the model's entries ``bounds[i]`` to ``bounds[i + 1] - 1``."""
+
+    languages: list[str]
+    longest_gram: int
+    keys: np.ndarray
+    bounds: np.ndarray
+    entry_languages: np.ndarray
+    entry_gains: np.ndarray
 
     @cached_property
     def _index(self) -> HashIndex:
@@ -109,96 +116,74 @@ class LanguageModel:
         for length in range(self.longest_gram, 0, -1):
             if not len(unseen):
                 break
-            gains[unseen], is_unseen = self._mean_gains(*_character_grams(spellings.take(unseen), length), len(unseen))
+            gains[unseen], is_unseen = self._mean_gains(*features_of(spellings.take(unseen), length), len(unseen))
             unseen = unseen[is_unseen]
         return gains
 
     def predict(self, texts: pa.Array) -> Columns:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        words = _letter_words(texts)
-        numbers, keys, places = _distinct(words.hashes)
+        words = letter_words(texts)
+        numbers, keys, places = distinct_keys(words.hashes)
         gains = self._word_gains(keys, words.strings().take(places))
         sums = np.column_stack([np.bincount(words.owners, column[numbers], len(texts)) for column in gains.T])
-        # The words of one text are far from independent, so the evidence grows only with the root of their number.
-        evidence = sums / np.sqrt(np.maximum(words.counts, 1))[:, None]
-        confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        choice = np.where(has_letter, sums.argmax(axis=1), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(choice), "score": confidence * has_letter}
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its confidence ``score``, from 0 to 1, to every row by its whole ``text``.
-
-    A text that is null or has no letter, and any text if the model learned nothing, gets ``und`` and 0. Ties go to
-    the language with more training text. Repeated rows are each scored; input columns with the added names are
-    replaced. Nothing is shuffled.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs, restore = set_aside(docs, "text")
-    return restore(annotate(docs, lambda batch: shared.value.predict(batch["text"]), "lang_pred string, score double"))
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each key's number among the distinct ones, those, and one place where each of them stands."""
-    numbers, distinct = pd.factorize(keys)
-    places = np.empty(len(distinct), np.int64)
-    places[numbers] = np.arange(len(keys))
-    return numbers, distinct, places
-
-
-def _add_up(counts: Iterator[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[Columns]:
-    """Sum ``count`` over rows of equal keys, holding a bounded number of them at a time."""
-
-    def merged() -> tuple[np.ndarray, pa.RecordBatch]:
-        rows = pa.concat_batches([rows for _, rows in pending])
-        numbers, keys, places = _distinct(np.concatenate([keys for keys, _ in pending]))
-        sums = np.bincount(numbers, rows["count"].to_numpy(), len(keys)).astype(np.int64)
-        return keys, rows.drop_columns("count").take(places).append_column("count", pa.array(sums))
-
-    pending = []
-    for part in counts:
-        pending.append(part)
-        if sum(len(keys) for keys, _ in pending) > _PENDING_ROWS:
-            pending = [merged()]
-            if len(pending[0][0]) > _PENDING_ROWS * 3 // 4:
-                _, rows = pending.pop()
-                yield dict(zip(rows.schema.names, rows.columns))
-    if pending:
-        _, rows = merged()
-        yield dict(zip(rows.schema.names, rows.columns))
-
-
-def _language_keys(languages: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(languages.to_numpy(zero_copy_only=False))
-
-
-def _count_words(batches: Batches) -> Iterator[Columns]:
-    def count(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
-        words = _letter_words(batch["text"])
-        numbers, keys, places = _distinct(words.hashes + _language_keys(batch["lang"])[words.owners])
-        rows = {"lang": batch["lang"].take(words.owners[places]), "text": words.strings().take(places)}
-        return keys, pa.record_batch({**rows, "count": np.bincount(numbers)})
-
-    return _add_up(map(count, text_slices(batches)))
-
-
-def _count_features(longest_gram: int, batches: Batches) -> Iterator[Columns]:
-    """From counted words to counted features, so that a word's n-grams are cut out once for the whole corpus."""
-
-    def count(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, pa.RecordBatch]:
-        if length == _WORD:
-            owners, features = np.arange(batch.num_rows), Words.of(batch["text"], ALPHABETIC).hashes
-        else:
-            owners, features = _character_grams(batch["text"], length)
-        numbers, keys, places = _distinct(features + _language_keys(batch["lang"])[owners])
-        rows = {
-            "lang": batch["lang"].take(owners[places]),
-            "length": np.full(len(keys), length, np.int32),
-            "key": features[places].view(np.int64),
-            "count": np.bincount(numbers, batch["count"].to_numpy()[owners], len(keys)).astype(np.int64),
-        }
-        return keys, pa.record_batch(rows)
-
-    return _add_up(count(batch, length) for batch in text_slices(batches) for length in range(longest_gram + 1))
+        return _decide(self.languages, texts, sums, words.counts)
+
+
+def _decide(languages: list[str], texts: pa.Array, sums: np.ndarray, word_counts: np.ndarray) -> Columns:
+    """From the summed gains of each text's words in each language to its language and confidence."""
+    # The words of one text are far from independent, so the evidence grows only with the root of their number.
+    evidence = sums / np.sqrt(np.maximum(word_counts, 1))[:, None]
+    confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
+    choice = np.where(has_letter, sums.argmax(axis=1), len(languages))
+    return {"lang_pred": pa.array([*languages, UNDETERMINED]).take(choice), "score": confidence * has_letter}
+
+
+def _vocabulary(labelled: DataFrame) -> DataFrame:
+    """``lang, text, count`` for each distinct word of each language."""
+    words = map_batches(labelled, count_words, "lang string, text string, count long")
+    return words.groupBy("lang", "text").agg(F.sum("count").alias("count"))
+
+
+def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Texts are keyed by a digest and get the mean gains of their words, which copies of a text do not change."""
+    docs = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    words = map_texts(docs.select("digest", "text"), _list_words, "digest binary, word long, count long")
+    scored = look_up(words, _gains_of_words(docs, model), "word", how="left")
+    means = (f"sum(count * coalesce(gains[{number}], 0)) / sum(count)" for number in range(len(model.languages)))
+    per_text = pin(scored.groupBy("digest").agg(F.array(*map(F.expr, means)).alias("means")), "text-gains")
+    with_means = look_up(docs, per_text, "digest", how="left").select(*docs.drop("digest").columns, "means")
+    return annotate(with_means, partial(_decide_by_means, model.languages), _ADDED).drop("means")
+
+
+def _gains_of_words(docs: DataFrame, model: LanguageModel) -> Pinned:
+    """``word, gains``: each distinct word backs off once, to the first step at which the model knows a feature."""
+    vocabulary = _vocabulary(docs.select(F.lit(UNDETERMINED).alias("lang"), "text")).select("text")
+    features = map_batches(vocabulary, partial(_list_features, model.longest_gram), "word long, step int, key long")
+    known = model.entries.frame.groupBy("key").agg(F.collect_list(F.struct("lang", "gain")).alias("entries"))
+    found = look_up(features, pin(known, "known-features"), "key").withColumn("gains", F.map_from_entries("entries"))
+    means = (F.avg(F.coalesce(F.try_element_at("gains", F.lit(name)), F.lit(0.0))) for name in model.languages)
+    steps = found.groupBy("word", "step").agg(F.array(*means).alias("gains"))
+    return pin(steps.groupBy("word").agg(F.min_by("gains", "step").alias("gains")), "word-gains")
+
+
+def _list_features(longest_gram: int, batches: Batches) -> Iterator[Columns]:
+    for batch in text_slices(batches):
+        words = features_of(batch["text"], WORD)[1].view(np.int64)
+        for step, length in enumerate([WORD, *range(longest_gram, 0, -1)]):
+            owners, keys = features_of(batch["text"], length)
+            yield {"word": words[owners], "step": np.full(len(keys), step, np.int32), "key": keys.view(np.int64)}
+
+
+def _list_words(batch: pa.RecordBatch) -> Columns:
+    words = letter_words(batch["text"])
+    numbers, _, places = distinct_keys(words.hashes + words.owners.view(np.uint64))
+    digests = batch["digest"].take(words.owners[places])
+    return {"digest": digests, "word": words.hashes[places].view(np.int64), "count": np.bincount(numbers)}
+
+
+def _decide_by_means(languages: list[str], batch: pa.RecordBatch) -> Columns:
+    counts, means = letter_words(batch["text"]).counts, np.zeros((batch.num_rows, len(languages)))
+    means[counts > 0] = batch["means"].flatten().to_numpy().reshape(-1, len(languages))
+    return _decide(languages, batch["text"], means * counts[:, None], counts)

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.cluster.skew import BROADCAST_LIMIT
 from kerbside.llm.language_id import LanguageModel, identify_languages
 from kerbside.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
 from kerbside.sources.tables import small_table
@@ -37,7 +38,19 @@ def test_known_words_decide_and_unseen_ones_back_off(language_model):
         "東京": "en",
         "the " * 10 + "Zeitung " * 100_000: "de",
     }
-    assert language_model.predict(pa.array(expected))["lang_pred"].to_pylist() == list(expected.values())
+    assert language_model.in_memory().predict(pa.array(expected))["lang_pred"].to_pylist() == list(expected.values())
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_languages(spark, language_model, configure):
+    texts = [*ODD_TEXTS, *(text for _, text in SENTENCES), "Lieferung jumping ю 東京", "東京", "\u0301", "die " * 50_000]
+    docs = documents(spark, [*texts, *[(None, "und die und")] * 30])
+    docs = docs.withColumns({"digest": F.lit(1), "SCORE": F.lit(2)})
+    expected = identify_languages(docs, language_model).collect()
+    configure(BROADCAST_LIMIT, 100)
+    joined = identify_languages(docs, language_model)
+    assert any("text-gains" in file for file in joined.inputFiles())
+    assert_same_rows(joined, expected)
+    assert identify_languages(documents(spark, []), language_model).collect() == []
 
 
 def test_languages_of_odd_and_repeated_rows(spark, language_model):
@@ -52,7 +65,7 @@ def test_languages_of_odd_and_repeated_rows(spark, language_model):
 def test_rare_features_are_left_out_of_the_model(spark):
     text = prose(random.Random(1), 5000).translate(str.maketrans("0123456789", "abcdefghij"))
     docs = small_table(spark, [("xx", text)], "lang string, text string")
-    assert 0 < len(LanguageModel.train(docs, longest_gram=3, min_share=0.01).entry_gains) <= 400
+    assert 0 < LanguageModel.train(docs, longest_gram=3, min_share=0.01).entries.rows <= 400
 
 
 def test_a_language_model_without_training_text(spark):
@@ -102,6 +115,26 @@ def test_toxicity_of_odd_long_and_repeated_rows(spark, toxicity_model):
     assert_same_rows(drop_toxic(docs.union(docs), toxicity_model, 0.3), clean.union(clean))
 
 
+def test_training_reads_each_text_once(spark, biased_examples):
+    docs, marks = biased_examples
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(text):
+        reads.add(1)
+        return text
+
+    ToxicityModel.train(docs.withColumn("text", counted("text")), marks)
+    assert 0 < reads.value <= docs.count()
+
+
+def test_copies_of_a_labelled_row_add_no_weight(biased_examples, toxicity_model):
+    docs, marks = biased_examples
+    copies = docs.where("doc_id = 0").withColumn("copy", F.expr("explode(sequence(1, 300))")).drop("copy")
+    model = ToxicityModel.train(docs.union(copies), marks, identity_terms=[["zorblings", "quillers", "marnish"]])
+    assert [*model.weights, model.bias] == pytest.approx([*toxicity_model.weights, toxicity_model.bias])
+
+
 def test_a_toxicity_model_without_examples_rejects_nothing(spark):
     model = ToxicityModel.train(documents(spark, []), labels(spark, []))
     assert model.predict(pa.array(["anything", None])).max() < 1e-6
