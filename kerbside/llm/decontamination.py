@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from kerbside.cluster.scratch import pin
 from kerbside.llm.arrays import distinct_pairs, offsets_of, ranges
 from kerbside.llm.bm25 import BlockMaxIndex
-from kerbside.llm.corpus import measured, set_aside
+from kerbside.llm.corpus import set_aside
+from kerbside.llm.marks import join_marks
 from kerbside.llm.tasks import Columns, map_texts
 from kerbside.llm.words import ALPHANUMERIC, Words, fold, rolling_grams
 
@@ -20,7 +21,10 @@ from kerbside.llm.words import ALPHANUMERIC, Words, fold, rolling_grams
 SEGMENT_WORDS = 64
 GRAM_WORDS = 5
 
-_MATCH = "doc_id long, item_id long, bm25 double, overlap double, question_overlap double, answer_overlap double"
+_MATCH = (
+    "doc_id long, item_id long, bm25 double, overlap double, question_overlap double, answer_overlap double, "
+    "longest_run long"
+)
 
 
 class _Items:
@@ -47,6 +51,7 @@ def find_leaks(
     min_score_share: float = 0.4,
     min_overlap: float = 0.5,
     min_question_overlap: float = 0.8,
+    min_run_words: int = SEGMENT_WORDS,
     index_bytes: int = 8 << 20,
 ) -> DataFrame:
     """One row for each document and test item, ``item_id, question, answer``, that it leaks.
@@ -55,7 +60,8 @@ def find_leaks(
     ``min_score_share`` of their own BM25 score; ``bm25`` is the best such score. ``question_overlap`` and
     ``answer_overlap`` are the shares of these parts' words that lie in five-word sequences which the document has
     too, ignoring case and punctuation, and ``overlap`` is that share for both together. An item leaks if ``overlap``
-    reaches ``min_overlap`` or, for a question without its answer, ``question_overlap`` reaches its minimum.
+    reaches ``min_overlap`` or, for a question without its answer, ``question_overlap`` reaches its minimum. An
+    excerpt of a long item leaks too, if ``longest_run``, the most such words in a row, reaches ``min_run_words``.
 
     The documents are never shuffled. An index is broadcast for about ``index_bytes`` of items at a time, and more
     items take more passes.
@@ -73,14 +79,16 @@ def find_leaks(
         index = docs.sparkSession.sparkContext.broadcast(_Items(some, min_score_share))
         passes.append(map_texts(docs, partial(_search, index), _MATCH))
     leaks = (F.col("overlap") >= min_overlap) | (F.col("question_overlap") >= min_question_overlap)
-    return reduce(DataFrame.unionByName, passes).where(leaks)
+    return reduce(DataFrame.unionByName, passes).where(leaks | (F.col("longest_run") >= min_run_words))
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with their columns unchanged, whose ``doc_id`` has no leak. Null counts as one more id."""
-    leaking = measured(pin(leaks.select(F.col("doc_id").alias("leaking_id")).distinct(), "leaking"))
+    leaking = pin(leaks.select("doc_id").distinct(), "leaking", has_null="bool_or(doc_id IS NULL)")
     docs, restore = set_aside(docs, "doc_id")
-    return restore(docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "anti"))
+    if leaking.measures["has_null"]:
+        docs = docs.where("doc_id IS NOT NULL")
+    return restore(join_marks(docs, leaking, "anti"))
 
 
 def _retrieve(items: _Items, words: Words) -> dict[tuple[int, int], float]:
@@ -105,20 +113,22 @@ def _search(items: Broadcast, batch: pa.RecordBatch) -> Columns:
     def sorted_grams(text: int, length: int) -> np.ndarray:
         return np.sort(rolling_grams(words.hashes[words.bounds[text] : words.bounds[text + 1]], length))
 
-    def covered_words(part: np.ndarray, text: int) -> int:
+    def is_covered(part: np.ndarray, text: int) -> np.ndarray:
         length = min(GRAM_WORDS, len(part))
         if not 0 < length <= words.counts[text]:
-            return 0
+            return np.zeros(len(part), bool)
         grams, present = rolling_grams(part, length), sorted_grams(text, length)
         is_found = present.take(np.searchsorted(present, grams), mode="clip") == grams
-        return np.count_nonzero(np.convolve(is_found, np.ones(length)))
+        return np.convolve(is_found, np.ones(length)) > 0
 
     columns = {field.split()[0]: [] for field in _MATCH.split(",")}
     for (text, item), score in _retrieve(items.value, words).items():
         parts = items.value.parts(item)
-        covered, sizes = [covered_words(part, text) for part in parts], [len(part) for part in parts]
-        overlaps = sum(covered) / sum(sizes), *(count / max(size, 1) for count, size in zip(covered, sizes))
-        row = batch["doc_id"][text].as_py(), items.value.ids[item], score, *overlaps
+        question, answer = (is_covered(part, text) for part in parts)
+        whole = np.append(question, answer) | is_covered(np.concatenate(parts), text)
+        overlaps = (covered.sum() / max(len(covered), 1) for covered in (whole, question, answer))
+        longest_run = np.diff(np.flatnonzero(~whole), prepend=-1, append=len(whole)).max() - 1
+        row = batch["doc_id"][text].as_py(), items.value.ids[item], score, *overlaps, longest_run
         for column, value in zip(columns.values(), row):
             column.append(value)
     return columns

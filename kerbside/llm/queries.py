@@ -126,12 +126,15 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, how many, and the scores of the most complete one."""
+    """Whether each document contains benchmark items, how many, and the scores of the most complete one.
+
+    Rows that share a ``doc_id`` are reported as one. Null counts as one more id, of a document and of an item.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     scores = ["overlap", "question_overlap", "answer_overlap", "bm25"]
-    leaks = find_leaks(docs, benchmark_items(spark, data_dir)).groupBy("doc_id")
-    leaks = leaks.agg(F.count_distinct("item_id").alias("n_items"), F.max(F.struct(*scores)).alias("best"))
-    per_document = docs.select("doc_id").distinct().join(leaks, "doc_id", "left")
+    leaks = find_leaks(docs, benchmark_items(spark, data_dir)).groupBy(F.col("doc_id").alias("leaking_id"))
+    leaks = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.max(F.struct(*scores)).alias("best"))
+    per_document = docs.select("doc_id").distinct().join(leaks, F.expr("doc_id <=> leaking_id"), "left")
     return per_document.selectExpr("doc_id", "best IS NOT NULL AS contaminated", "n_items", "best.*").fillna(
         0, ["n_items", *scores]
     )

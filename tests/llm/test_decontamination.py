@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.arrays import mix
 from kerbside.llm.bm25 import B, K1, BlockMaxIndex
 from kerbside.llm.decontamination import drop_contaminated, find_leaks
+from kerbside.llm.queries import benchmark_leaks
 from kerbside.sources.tables import small_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
@@ -59,7 +60,16 @@ def test_leaks_are_found_anywhere_and_shared_vocabulary_is_no_leak(spark, index_
     ]
     leaks = sorted(find_leaks(documents(spark, texts), items(spark, listed), index_bytes=index_bytes).collect())
     assert [leak[:2] for leak in leaks] == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 40)]
-    assert [leaks[number][3:] for number in (1, 3, 4)] == [(1, 1, 1), (0.75, 1, 0), (1, 1, 0)]
+    assert [leaks[number][3:] for number in (1, 3, 4)] == [(1, 1, 1, 40), (0.75, 1, 0, 30), (1, 1, 0, 400)]
+
+
+def test_a_long_excerpt_of_a_long_item_leaks_and_a_short_quotation_does_not(spark):
+    rng = random.Random(4)
+    item = prose(rng, 640).split()
+    excerpts = [(length, " ".join(item[start : start + length])) for length in (64, 20) for start in range(0, 577, 9)]
+    docs = documents(spark, [(length, f"{prose(rng, 70)} before {text} after") for length, text in excerpts])
+    leaks = find_leaks(docs, items(spark, [(1, " ".join(item[:600]), " ".join(item[600:]))]))
+    assert_same_rows(leaks.select("doc_id", "overlap", "longest_run"), [(64, 0.1, 64)] * 65)
 
 
 def test_an_item_is_found_at_every_offset(spark):
@@ -77,6 +87,20 @@ def test_dropping_keeps_clean_rows_as_they_are(spark):
     assert_same_rows(kept, docs.where("doc_id > 1"))
 
 
+def test_documents_without_an_id_stay_unless_one_of_them_leaks(spark):
+    item = "one two three four five six"
+    docs = documents(spark, [(1, item), (None, "a")])
+    assert_same_rows(drop_contaminated(docs, find_leaks(docs, items(spark, [(1, item, None)]))), [(None, "a")])
+
+
+def test_the_report_counts_null_as_one_more_id(spark, tmp_path):
+    item = "one two three four five six"
+    documents(spark, [(None, item), (None, "a"), (1, "a"), (1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    small_table(spark, [(None, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = benchmark_leaks(spark, str(tmp_path)).select("doc_id", "contaminated", "n_items", "overlap")
+    assert_same_rows(report, [(None, True, 1, 1.0), (1, False, 0, 0.0)])
+
+
 def test_no_items_or_no_documents(spark):
     assert find_leaks(documents(spark, ["a b c d e"]), items(spark, [])).collect() == []
     assert find_leaks(documents(spark, []), items(spark, [(1, "a b c d", "e")])).collect() == []
