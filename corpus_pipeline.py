@@ -5,12 +5,13 @@ repeated passages are cut, since cutting would leave shreds of them that no long
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import releasing_pins, scratch_folder
-from kerbside.cluster.storage import finished_at, join_path, write_parquet
+from kerbside.cluster.storage import exists, finished_at, join_path, write_parquet
 from kerbside.llm.corpus import read_corpus_table, set_aside
 from kerbside.llm.decontamination import drop_contaminated, find_leaks
 from kerbside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -60,19 +61,26 @@ STAGES = [
 ]
 
 
+def _stage_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the stage was committed, or else the first place that no attempt has used."""
+    paths = (join_path(folder, f"{name}-retry{attempt}" if attempt else name) for attempt in count())
+    return next(path for path in paths if not exists(spark, path) or finished_at(spark, path) is not None)
+
+
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of ``sf_dir`` and return the packed pieces.
 
     Each stage's result is a Parquet table under ``folder``, by default a new one in the shared scratch space. A run
-    that is given the folder of a stopped one goes on after the last stage that was committed.
+    that is given the folder of a stopped one goes on after the last stage that was committed. Nothing in the folder
+    is replaced: a stage whose name is taken by an unfinished table writes to ``<name>-retry1``, and so on.
     """
     folder = folder or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = join_path(folder, name)
+        path = _stage_folder(spark, folder, name)
         if finished_at(spark, path) is None:
             with releasing_pins(spark):
-                write_parquet(stage(spark, docs, sf_dir), path)
+                write_parquet(stage(spark, docs, sf_dir), path, mode="errorifexists")
         docs = spark.read.parquet(path)
     return docs
 
