@@ -48,5 +48,16 @@ def test_each_stage_removes_its_own_kind_and_a_second_run_resumes(spark, tmp_pat
     assert_same_rows(corpus_pipeline.run(spark, tables, f"{tables}/out"), pieces)
 
 
+def test_an_unfinished_stage_is_done_again_beside_what_it_left(spark, tmp_path, monkeypatch):
+    tables, left_over = write_tables(spark, tmp_path, [(1, "a")], [], []), tmp_path / "out" / "first" / "part-0"
+    left_over.parent.mkdir(parents=True)
+    left_over.write_text("half a table")
+    for stage in (lambda spark, docs, sf_dir: docs, pytest.fail):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage)])
+        assert_same_rows(corpus_pipeline.run(spark, tables, f"{tables}/out").select("doc_id", "text"), [(1, "a")])
+    assert left_over.exists()
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["first", "first-retry1"]
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
