@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.cluster.scratch import releasing_pins
 from kerbside.cluster.storage import join_path
 from kerbside.operators.cleaning import DEFAULT_RULES
 from kerbside.plans import accounting, duration_model, fare_models, full_run, ingest, loads, samples
@@ -195,8 +196,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    result = args.run(Store(SparkSession.getActiveSession() or build_session(), args.root), args)
-    if args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(50, truncate=80)
+    spark = SparkSession.getActiveSession() or build_session()
+    with releasing_pins(spark):
+        result = args.run(Store(spark, args.root), args)
+        if args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(50, truncate=80)
