@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.cluster.copies import crowded_keys
+from kerbside.cluster.scratch import Pinned
 from kerbside.functions.clock import DAY
-from kerbside.operators.records import NO_BOROUGH, PAIRING_KEY, pair, type_fares, type_trips, with_boroughs
+from kerbside.operators.records import NO_BOROUGH, crowded_ride_keys, pair, type_fares, type_trips, with_boroughs
 from kerbside.spatial.index import ZoneIndex
 
 STANDARD_RATE = 1
@@ -72,13 +72,17 @@ def _computed_once(typed: DataFrame) -> DataFrame:
 
 
 def build_clean_rides(
-    raw_trips: DataFrame, raw_fares: DataFrame, boroughs: ZoneIndex, rules: CleaningRules = DEFAULT_RULES
+    raw_trips: DataFrame,
+    raw_fares: DataFrame,
+    boroughs: ZoneIndex,
+    rules: CleaningRules = DEFAULT_RULES,
+    crowded: Pinned | None = None,
 ) -> DataFrame:
     """The cleaned rides of raw trips and fares. A row that fails a rule goes before the lookups and the shuffle."""
     trips = clean(_computed_once(type_trips(raw_trips)), rules, TRIP_RULES)
     trips = clean(_computed_once(with_boroughs(trips, boroughs)), rules, ZONE_RULES)
-    fares = type_fares(raw_fares)
-    return pair(trips, clean(_computed_once(fares), rules, FARE_RULES), crowded_keys(fares, PAIRING_KEY))
+    fares = clean(_computed_once(type_fares(raw_fares)), rules, FARE_RULES)
+    return pair(trips, fares, crowded or crowded_ride_keys(raw_fares))
 
 
 def rejected(rides: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from kerbside.cluster.copies import join_crowded
+from kerbside.cluster.copies import crowded_keys, join_crowded
 from kerbside.cluster.scratch import Pinned
 from kerbside.functions.measures import great_circle_km, miles_to_km, speed_kmh
 from kerbside.functions.parsing import parse
@@ -61,9 +61,16 @@ def pair(trips: DataFrame, fares: DataFrame, crowded: Pinned | None = None) -> D
     return join_crowded(trips, fares, PAIRING_KEY, crowded).selectExpr(*RIDE_COLUMNS)
 
 
-def build_rides(raw_trips: DataFrame, raw_fares: DataFrame, boroughs: ZoneIndex) -> DataFrame:
-    """The uncleaned rides of raw trips and fares."""
-    return pair(with_boroughs(type_trips(raw_trips), boroughs), type_fares(raw_fares))
+def crowded_ride_keys(raw_fares: DataFrame) -> Pinned:
+    """The ride keys with so many fares that their pairs should be made by several tasks."""
+    return crowded_keys(type_fares(raw_fares), PAIRING_KEY)
+
+
+def build_rides(
+    raw_trips: DataFrame, raw_fares: DataFrame, boroughs: ZoneIndex, crowded: Pinned | None = None
+) -> DataFrame:
+    """The uncleaned rides of raw trips and fares. ``crowded`` is the ``crowded_ride_keys``, if they are known."""
+    return pair(with_boroughs(type_trips(raw_trips), boroughs), type_fares(raw_fares), crowded)
 
 
 def trip_ends(raw_trips: DataFrame) -> DataFrame:
