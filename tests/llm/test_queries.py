@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from kerbside.cluster.skew import BROADCAST_LIMIT
 from kerbside.llm import queries, queries_sql
 from kerbside.llm.tokens import tokenizer_file
 from tests.comparison import assert_same_rows
@@ -43,6 +44,13 @@ def test_query_matches_sql(spark, data_dir, sql, name, statement):
     assert_same_rows(getattr(queries, name)(spark, data_dir).select(expected.columns), expected.fetchall())
 
 
+def test_repeated_passages_whose_spans_are_too_many_to_broadcast(spark, data_dir, sql, configure):
+    configure(BROADCAST_LIMIT, 5000)
+    cut = queries.repeated_passages(spark, data_dir)
+    assert any("marked-ids" in file for file in cut.inputFiles())
+    assert_same_rows(cut, sql(queries_sql.REPEATED_PASSAGES).fetchall())
+
+
 def test_languages_of_held_out_documents(spark, data_dir, sql):
     rows = by_id(queries.document_languages(spark, data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, row in rows.items())
