@@ -51,6 +51,11 @@ def test_repeated_passages_whose_spans_are_too_many_to_broadcast(spark, data_dir
     assert_same_rows(cut, sql(queries_sql.REPEATED_PASSAGES).fetchall())
 
 
+def test_near_duplicates_when_next_to_nothing_can_be_broadcast(spark, data_dir, sql, configure):
+    configure(BROADCAST_LIMIT, 4200)
+    assert_same_rows(queries.near_duplicates(spark, data_dir), sql(queries_sql.NEAR_DUPLICATES).fetchall())
+
+
 def test_languages_of_held_out_documents(spark, data_dir, sql):
     rows = by_id(queries.document_languages(spark, data_dir))
     assert all(row.held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, row in rows.items())
