@@ -1,6 +1,8 @@
 """Running array code in Spark tasks, on slices of bounded size and on groups that Spark has brought together."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
@@ -47,6 +49,13 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+def _return_freed_memory() -> None:
+    """A worker outlives its task, and while it idles the allocators would keep all that the task has freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """Give each partition's batches to ``work``, which yields its results as columns by name."""
     ship_package(frame.sparkSession)
@@ -57,7 +66,7 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[Columns]],
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
-        pa.default_memory_pool().release_unused()
+        _return_freed_memory()
 
     return frame.mapInArrow(run, struct)
 
