@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
+from kerbside.llm.arrays import run_heads
 from kerbside.llm.tasks import Batches, Columns, map_batches
 from kerbside.llm.words import text_bytes
 
-_PAIRS_AND_EDGES = "doc_id long, other_id long, path binary"
+_PAIRS_AND_EDGES = "doc_id long, other_id long, in_crowd boolean, path binary"
 
 
 def _as_matrix(values: pa.Array) -> np.ndarray:
@@ -31,6 +32,9 @@ class Forest:
 
     A document's region in a tree is the shallowest node, at ``min_depth`` or below, that it shares with fewer than
     ``region_size`` documents before it. Sparse regions thus stay shallow, and crowded ones go as deep as they must.
+
+    A node at ``min_depth`` with more than ``region_size`` documents is a crowd. Its regions leave pairs out, so it is
+    kept connected as a whole, which makes the ``miss_rate`` independent of how many documents share a passage.
     """
 
     similarity: float
@@ -49,10 +53,11 @@ class Forest:
         return self.trees * self.min_depth
 
     def candidates(self, sketches: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` of the ``doc_id, signature`` that may be similar, a few per document and tree.
+        """Pairs ``a, b`` of the ``doc_id, signature`` that connect the similar ones, a few per document and tree.
 
-        A document is paired with the rest of its region and with its predecessor, so that a crowd of near copies is
-        connected by a chain instead of all its pairs. Range partitioning cuts such a crowd wherever it must.
+        A document is paired with those of its region that may be similar. A crowd is connected by a chain instead of
+        all its pairs, however unlike the neighbours are, since similar members may stand far apart in it. Range
+        partitioning cuts such a crowd wherever it must.
         """
         paths = sketches.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS tree").selectExpr(
             "doc_id",
@@ -65,7 +70,8 @@ class Forest:
         edges = found.where("path IS NOT NULL").select("doc_id", "path").distinct().repartition(1)
         across = map_batches(edges.sortWithinPartitions("path", "doc_id"), self._pair_neighbours, _PAIRS_AND_EDGES)
         pairs = found.unionByName(across).where("path IS NULL")
-        pairs = pairs.selectExpr("least(doc_id, other_id) AS a", "greatest(doc_id, other_id) AS b").distinct()
+        pairs = pairs.selectExpr("least(doc_id, other_id) AS a", "greatest(doc_id, other_id) AS b", "in_crowd")
+        pairs = pairs.groupBy("a", "b").agg(F.bool_or("in_crowd").alias("in_crowd"))
         for end in "ab":
             pairs = pairs.join(sketches.select(F.col("doc_id").alias(end), F.col("signature").alias(f"of_{end}")), end)
         return map_batches(pairs, self._agreeing, "a long, b long")
@@ -74,7 +80,8 @@ class Forest:
         """Pairs among sorted leaves, and, as rows with a path, the first and last leaves themselves."""
 
         def edge(leaves: pa.RecordBatch) -> Columns:
-            return {"doc_id": leaves["doc_id"], "other_id": pa.nulls(len(leaves)), "path": leaves["path"]}
+            nulls = pa.nulls(len(leaves))
+            return {"doc_id": leaves["doc_id"], "other_id": nulls, "in_crowd": nulls, "path": leaves["path"]}
 
         recent = None
         for batch in batches:
@@ -83,28 +90,33 @@ class Forest:
             if len(recent) < self.region_size:
                 yield edge(batch[: self.region_size])
             leaves = pa.concat_batches([recent, batch])
-            later, earlier = self._neighbours(_as_matrix(leaves["path"]), len(recent))
-            ids = leaves["doc_id"]
-            yield {"doc_id": ids.take(later), "other_id": ids.take(earlier), "path": pa.nulls(len(later))}
+            later, earlier, in_crowd = self._neighbours(_as_matrix(leaves["path"]), len(recent))
+            ids, nulls = leaves["doc_id"], pa.nulls(len(later))
+            yield {"doc_id": ids.take(later), "other_id": ids.take(earlier), "in_crowd": in_crowd, "path": nulls}
             recent = leaves[-self.region_size :]
         if recent is not None:
             yield edge(recent)
 
-    def _neighbours(self, paths: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
-        """For the leaves from ``known`` on, their places and those of their earlier partners."""
+    def _neighbours(self, paths: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the leaves from ``known`` on: their places, their earlier partners', and which pairs chain a crowd."""
         # common[back - 1, leaf] is the depth shared with the leaf so far back; the first two bytes are the tree.
         common = np.full((self.region_size, len(paths)), -1)
         for back in range(1, self.region_size + 1):
             common[back - 1, back:] = np.logical_and.accumulate(paths[back:] == paths[:-back], axis=1).sum(axis=1) - 2
         is_partner = common >= np.maximum(common[-1] + 1, self.min_depth)
         is_partner[0] = common[0] >= self.min_depth
-        backs, later = np.nonzero(is_partner[:, known:])
-        return later + known, later + known - backs - 1
+        # A node shows itself as a crowd at its first surplus leaf, which therefore ties in all the leaves before it.
+        is_surplus = common[-1] >= self.min_depth
+        in_crowd = np.tile(is_surplus & run_heads(is_surplus), (self.region_size, 1))
+        in_crowd[0] = is_surplus
+        backs, later = np.nonzero((is_partner | in_crowd)[:, known:])
+        return later + known, later + known - backs - 1, in_crowd[backs, later + known]
 
     def _agreeing(self, batches: Batches) -> Iterator[Columns]:
-        """Drop pairs whose whole signatures agree five standard deviations less than similar sets would."""
+        """Keep the crowds' chains; drop other pairs that agree five standard deviations less than similar sets."""
         deviation = math.sqrt(self.similarity * (1 - self.similarity) / self.signature_length)
         least = self.similarity - 5 * deviation - 1 / self.signature_length
         for batch in batches:
-            agreeing = batch.filter((_as_matrix(batch["of_a"]) == _as_matrix(batch["of_b"])).mean(axis=1) >= least)
-            yield {"a": agreeing["a"], "b": agreeing["b"]}
+            agrees = (_as_matrix(batch["of_a"]) == _as_matrix(batch["of_b"])).mean(axis=1) >= least
+            kept = batch.filter(agrees | batch["in_crowd"].to_numpy(zero_copy_only=False))
+            yield {"a": kept["a"], "b": kept["b"]}

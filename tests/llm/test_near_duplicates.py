@@ -1,8 +1,9 @@
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, compress
 
+import numpy as np
 import pyarrow as pa
 
 from kerbside.cluster.skew import BROADCAST_LIMIT
@@ -74,6 +75,20 @@ def test_a_crowd_of_several_families_and_pairs_takes_few_comparisons(spark, monk
     assert len(seats) > 2 and sum(seats) < every_block_with_every_other / 4
 
 
+def test_near_copies_are_linked_across_a_crowd_of_unlike_documents_with_their_passage(spark):
+    rng, forest = random.Random(5), Forest(0.85)
+    passage = prose(rng, 204)
+    holders = [f"{passage} {prose(rng, 150)}" for _ in range(30_000)]
+    # Only those holders are used that share a leaf with the passage, so that brute force stays affordable.
+    signatures = min_hashes(*shingle_sets(pa.array([passage, *holders]), 5), forest.signature_length)
+    agrees, starts = np.tile(signatures[1:] == signatures[0], 2), range(0, forest.signature_length, forest.min_depth)
+    in_leaf = np.any([agrees[:, start : start + forest.max_depth].all(axis=1) for start in starts], axis=0)
+    texts = [f"{passage} {prose(rng, 15)}", *compress(holders, in_leaf), f"{passage} {prose(rng, 15)}"]
+    expected = brute_force(texts, "0.85")
+    assert [(number, root) for number, _, root in expected if number != root] == [(len(texts) - 1, 0)]
+    assert_same_rows(near_duplicate_groups(documents(spark, texts), 0.85), expected)
+
+
 def test_forest_finds_borderline_pairs_and_pairs_a_crowd_sparsely(spark):
     rng, forest = random.Random(3), Forest(0.85)
     wholes, original = [prose(rng, 104) for _ in range(1000)], prose(rng, 400)
