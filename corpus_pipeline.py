@@ -16,7 +16,7 @@ from kerbside.llm.corpus import read_corpus_table, set_aside
 from kerbside.llm.decontamination import drop_contaminated, find_leaks
 from kerbside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from kerbside.llm.packing import pack_sequences
-from kerbside.llm.queries import TOXIC_FROM, benchmark_items, packing_encoder
+from kerbside.llm.queries import LEAKING_RUN_WORDS, TOXIC_FROM, benchmark_items, packing_encoder
 from kerbside.llm.substring_dedup import remove_repeats
 from kerbside.llm.toxicity import ToxicityModel, drop_toxic
 from kerbside.session import build_session
@@ -43,8 +43,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(docs, find_leaks(docs, benchmark_items(spark, sf_dir)))
+    """Drop the documents that contain or quote an item of the folder's benchmark. Null and empty texts stay."""
+    leaks = find_leaks(docs, benchmark_items(spark, sf_dir), min_run_words=LEAKING_RUN_WORDS)
+    return drop_contaminated(docs, leaks)
 
 
 def as_packed_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,14 +75,17 @@ class BlockMaxIndex:
         for start, size in zip(*runs(run_heads(queries * block_count // _PROBES_AT_ONCE))):
             hits += self._wand(*self._live_blocks(queries[start : start + size], terms[start : start + size]))
         hit_queries, texts = np.divmod(np.concatenate(hits), max(self.size, 1))
+        scores = self.scores(queries, terms, hit_queries, texts)
+        above = scores >= _NEARLY * self.bars[texts]
+        return hit_queries[above], texts[above], scores[above]
 
+    def scores(self, queries: np.ndarray, terms: np.ndarray, hit_queries: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The full BM25 score of each of ``hit_queries`` on its text; the queries' terms are as for ``search``."""
         sizes = np.diff(self._text_bounds)[texts]
         entries, asked = ranges(self._text_bounds[texts], sizes), queries * len(self.term_keys) + terms
         wanted = np.repeat(hit_queries, sizes) * len(self.term_keys) + self._text_terms[entries]
         is_asked = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
-        scores = np.bincount(owners_of(sizes), self._text_weights[entries] * is_asked, len(texts))
-        above = scores >= _NEARLY * self.bars[texts]
-        return hit_queries[above], texts[above], scores[above]
+        return np.bincount(owners_of(sizes), self._text_weights[entries] * is_asked, len(texts))
 
     def _live_blocks(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The queries' blocks of postings, but only where the maxima of all the query's terms add up to the bar."""

@@ -1,7 +1,7 @@
 """Find training documents that contain test items: BM25 retrieval of every passage, then a check of the overlap."""
 
 import math
-from functools import cache, partial, reduce
+from functools import cache, cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
-from kerbside.llm.arrays import distinct_pairs, offsets_of, ranges
+from kerbside.llm.arrays import HashIndex, distinct_pairs, offsets_of, owners_of, ranges
 from kerbside.llm.bm25 import BlockMaxIndex
 from kerbside.llm.corpus import set_aside
 from kerbside.llm.marks import join_marks
@@ -30,7 +30,7 @@ _MATCH = (
 class _Items:
     """Test items as word hashes: item ``i`` has the parts ``2 * i``, its question, and ``2 * i + 1``, its answer."""
 
-    def __init__(self, items: pa.Table, threshold: float):
+    def __init__(self, items: pa.Table, threshold: float, run_words: int):
         words = Words.of(fold(items["parts"].combine_chunks().flatten()), ALPHANUMERIC)
         self.ids, self.hashes, self.part_bounds = items["item_id"].to_pylist(), words.hashes, words.bounds
         sizes = np.diff(words.bounds[::2])
@@ -41,6 +41,16 @@ class _Items:
         hashes = words.hashes[ranges(words.bounds[2 * indexed], sizes[indexed])]
         self.index = BlockMaxIndex(hashes, segment_sizes, threshold)
 
+        # A short excerpt earns too little of any score, so every run of words also lists the segments it begins in.
+        starts = ranges(offsets_of(sizes[indexed])[:-1], np.maximum(sizes[indexed] - run_words + 1, 0))
+        self.run_keys, numbers = np.unique(rolling_grams(hashes, run_words)[starts], return_inverse=True)
+        numbers, self.run_segments = distinct_pairs(numbers, owners_of(segment_sizes)[starts], self.index.size)
+        self.run_words, self.run_bounds = run_words, offsets_of(np.bincount(numbers))
+
+    @cached_property
+    def runs(self) -> HashIndex:
+        return HashIndex.of(self.run_keys)
+
     def parts(self, item: int) -> list[np.ndarray]:
         return [self.hashes[self.part_bounds[part] : self.part_bounds[part + 1]] for part in (2 * item, 2 * item + 1)]
 
@@ -61,7 +71,8 @@ def find_leaks(
     ``answer_overlap`` are the shares of these parts' words that lie in five-word sequences which the document has
     too, ignoring case and punctuation, and ``overlap`` is that share for both together. An item leaks if ``overlap``
     reaches ``min_overlap`` or, for a question without its answer, ``question_overlap`` reaches its minimum. An
-    excerpt of a long item leaks too, if ``longest_run``, the most such words in a row, reaches ``min_run_words``.
+    excerpt leaks too, if ``longest_run``, the most such words in a row, reaches ``min_run_words``. A passage that
+    quotes so many words verbatim retrieves their item whatever it scores.
 
     The documents are never shuffled. An index is broadcast for about ``index_bytes`` of items at a time, and more
     items take more passes.
@@ -76,7 +87,7 @@ def find_leaks(
     shards, passes = max(math.ceil(items.size_bytes / index_bytes), 1), []
     for shard in range(shards):
         some = items.frame.where(F.pmod(F.xxhash64("item_id", "parts"), shards) == shard).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_Items(some, min_score_share))
+        index = docs.sparkSession.sparkContext.broadcast(_Items(some, min_score_share, min_run_words))
         passes.append(map_texts(docs, partial(_search, index), _MATCH))
     leaks = (F.col("overlap") >= min_overlap) | (F.col("question_overlap") >= min_question_overlap)
     return reduce(DataFrame.unionByName, passes).where(leaks | (F.col("longest_run") >= min_run_words))
@@ -92,7 +103,7 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def _retrieve(items: _Items, words: Words) -> dict[tuple[int, int], float]:
-    """The best score of each text and item of which some passage matches some segment."""
+    """The best score of each text and item of which some passage matches or quotes some segment."""
     terms = items.index.terms.find(words.hashes)
     known = np.flatnonzero(terms >= 0)
     passage_counts = np.maximum(-(-words.counts // SEGMENT_WORDS) - 1, 1)
@@ -101,11 +112,26 @@ def _retrieve(items: _Items, words: Words) -> dict[tuple[int, int], float]:
     passages = [first_passages[owners] + np.clip(halves - back, 0, passage_counts[owners] - 1) for back in (0, 1)]
     pairs = distinct_pairs(np.concatenate(passages), np.tile(terms[known], 2), len(items.index.term_keys))
 
-    passages, segments, scores = items.index.search(*pairs)
+    quotes = _quotes(items, words, first_passages)
+    hits = zip(items.index.search(*pairs), (*quotes, items.index.scores(*pairs, *quotes)))
+    passages, segments, scores = map(np.concatenate, hits)
     texts, best_last = np.searchsorted(first_passages, passages, side="right") - 1, np.argsort(scores)
     return {(texts[hit], items.segment_items[segments[hit]]): scores[hit] for hit in best_last}
 
 
+def _quotes(items: _Items, words: Words, first_passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a passage and a segment in which the same run of words begins."""
+    runs = items.runs.find(words.grams(items.run_words))
+    starts = words.gram_starts(items.run_words)[runs >= 0]
+    owners = words.owners[starts]
+    halves = (starts - words.bounds[owners]) // SEGMENT_WORDS
+    passages = np.minimum(first_passages[owners] + halves, first_passages[owners + 1] - 1)
+    passages, runs = distinct_pairs(passages, runs[runs >= 0], len(items.run_keys))
+    sizes = items.run_bounds[runs + 1] - items.run_bounds[runs]
+    segments = items.run_segments[ranges(items.run_bounds[runs], sizes)]
+    return distinct_pairs(np.repeat(passages, sizes), segments, items.index.size)
+
+
 def _search(items: Broadcast, batch: pa.RecordBatch) -> Columns:
     words = Words.of(fold(batch["text"]), ALPHANUMERIC)
 

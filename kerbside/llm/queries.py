@@ -23,6 +23,7 @@ from kerbside.llm.vector_search import quantise, top_inner_products
 from kerbside.sources.tables import small_table
 
 TOXIC_FROM = 0.3
+LEAKING_RUN_WORDS = 13
 
 URL_RULES = [
     (ALLOW, "com", "/"),
@@ -132,7 +133,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     scores = ["overlap", "question_overlap", "answer_overlap", "bm25"]
-    leaks = find_leaks(docs, benchmark_items(spark, data_dir)).groupBy(F.col("doc_id").alias("leaking_id"))
+    leaks = find_leaks(docs, benchmark_items(spark, data_dir), min_run_words=LEAKING_RUN_WORDS)
+    leaks = leaks.groupBy(F.col("doc_id").alias("leaking_id"))
     leaks = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.max(F.struct(*scores)).alias("best"))
     per_document = docs.select("doc_id").distinct().join(leaks, F.expr("doc_id <=> leaking_id"), "left")
     return per_document.selectExpr("doc_id", "best IS NOT NULL AS contaminated", "n_items", "best.*").fillna(

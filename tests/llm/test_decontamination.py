@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_benchmark_leaks
 from kerbside.llm.arrays import mix
 from kerbside.llm.bm25 import B, K1, BlockMaxIndex
 from kerbside.llm.decontamination import drop_contaminated, find_leaks
@@ -72,6 +73,20 @@ def test_a_long_excerpt_of_a_long_item_leaks_and_a_short_quotation_does_not(spar
     assert_same_rows(leaks.select("doc_id", "overlap", "longest_run"), [(64, 0.1, 64)] * 65)
 
 
+def test_thirteen_quoted_words_or_an_answer_of_that_length_leak_and_twelve_do_not(spark, tmp_path):
+    # A made-up test item.
+    rng = random.Random(5)
+    item = f"{prose(rng, 46)}? {prose(rng, 13)}"
+    excerpts = [" ".join(item.split()[start : start + length]) for length in (13, 12) for start in range(47)]
+    docs = documents(spark, [f"{prose(rng, 3 * number)} before {text}" for number, text in enumerate(excerpts)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = small_table(spark, [(1, item), (2, f"again {item}")], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    report = benchmark_leaks(spark, str(tmp_path)).where("contaminated").selectExpr("doc_id", "n_items", "bm25 > 0")
+    assert_same_rows(report, [(number, 2, True) for number in range(47)])
+    assert_same_rows(without_benchmark_leaks(spark, docs, str(tmp_path)), docs.where("doc_id >= 47"))
+
+
 def test_an_item_is_found_at_every_offset(spark):
     rng = random.Random(3)
     item = prose(rng, 64)
