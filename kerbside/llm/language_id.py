@@ -43,19 +43,21 @@ class LanguageModel:
     def train(cls, docs: DataFrame, longest_gram: int = 5, min_share: float = 2e-6) -> "LanguageModel":
         """Count the words and n-grams of every ``text`` by its ``lang``; rows with either null teach nothing.
 
-        The model keeps what makes up at least ``min_share`` of a language's words, or of its n-grams of one length.
-        That bounds it by ``(longest_gram + 1) / min_share`` entries per language, however large the corpus.
+        The model keeps every word. Of the n-grams, which only stand in for unseen words, it keeps those that make up
+        at least ``min_share`` of a language's n-grams of one length: at most ``longest_gram / min_share`` a language.
         """
         labelled = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").alias("text")).dropna()
         schema = "lang string, length int, key long, count long"
         features = map_batches(_vocabulary(labelled), partial(count_features, longest_gram), schema)
         features = pin(features.groupBy("lang", "length", "key").agg(F.sum("count").alias("count")), "features").frame
         totals = pin(features.groupBy("lang", "length").agg(F.sum("count").alias("total")), "feature-totals")
-        share = F.col("count") / F.col("total")
-        frequent = features.join(measured(totals), ["lang", "length"]).where(share >= min_share)
-        entries = pin(frequent.select("key", "lang", F.log(2 * share / min_share).cast("float").alias("gain")), "model")
-        by_size = totals.frame.where(F.col("length") == WORD).orderBy(F.desc("total"), "lang")
-        return cls([row.lang for row in by_size.collect()], longest_gram, entries)
+        share, is_word = F.col("count") / F.col("total"), F.col("length") == WORD
+        by_size = totals.frame.where(is_word).orderBy(F.desc("total"), "lang").collect()
+        # An unseen feature counts as half as frequent as the rarest that can be kept, so every gain is positive.
+        rarest = F.when(is_word, min([min_share, *(1 / row.total for row in by_size)])).otherwise(min_share)
+        kept = features.join(measured(totals), ["lang", "length"]).where(is_word | (share >= min_share))
+        entries = pin(kept.select("key", "lang", F.log(2 * share / rarest).cast("float").alias("gain")), "model")
+        return cls([row.lang for row in by_size], longest_gram, entries)
 
     def in_memory(self) -> "LanguageScorer":
         """The whole model as arrays, which take up to 20 bytes for each entry."""

@@ -62,10 +62,16 @@ def test_languages_of_odd_and_repeated_rows(spark, language_model):
     assert identify_languages(documents(spark, []), language_model).collect() == []
 
 
-def test_rare_features_are_left_out_of_the_model(spark):
+def test_rare_grams_are_left_out_of_the_model(spark):
     text = prose(random.Random(1), 5000).translate(str.maketrans("0123456789", "abcdefghij"))
     docs = small_table(spark, [("xx", text)], "lang string, text string")
-    assert 0 < LanguageModel.train(docs, longest_gram=3, min_share=0.01).entries.rows <= 400
+    assert 0 < LanguageModel.train(docs, longest_gram=3, min_share=0.01).entries.rows - len(set(text.split())) <= 300
+
+
+def test_a_word_seen_once_in_a_large_corpus_counts_for_its_language(spark):
+    rows = [("en", "the " * 1_200_000 + "zeitung"), ("de", "zeitungen leitung")]
+    model = LanguageModel.train(small_table(spark, rows, "lang string, text string"))
+    assert model.in_memory().predict(pa.array(["zeitung", "leitungen"]))["lang_pred"].to_pylist() == ["en", "de"]
 
 
 def test_a_language_model_without_training_text(spark):
