@@ -5,9 +5,11 @@ that cannot reach a query's k-th best score even so are dropped (de Vries et al.
 Vertically Decomposed Data", 2002).
 """
 
+import heapq
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import mul
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,8 @@ _QUERIES_AT_ONCE = 128
 _LONGEST_STRIP = 2048
 # Below this share of surviving pairs, gathering them is cheaper than a matrix product.
 _SPARSE_SHARE = 0.03
-_LARGEST_SQUARED_NORM = 9.2e18
+# The product of two vectors below this squared norm always fits a long.
+_HUGE_SQUARED_NORM = 9.2e18
 _EXACT_IN_DOUBLES = 2.0**52
 
 
@@ -46,9 +49,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     Neither side is broadcast. Both are dealt into blocks by a hash of the id, so copies of one vector spread evenly,
     and a task searches one block of candidates for one block of queries.
 
-    A vector takes no part if it or its id is null, if it holds a null, or if its product with itself does not fit
-    a long. Shorter vectors are padded with zeros. Of rows that share an id, the greatest vector counts. Other columns
-    are ignored. If either table is empty, so is the result.
+    Ranks are exact however large the components are; a ``score`` that does not fit a long is shown as null.
+
+    A vector takes no part if it or its id is null, or if it holds a null. Shorter vectors are padded with zeros. Of
+    rows that share an id, the greatest vector counts. Other columns are ignored. If either table is empty, so is the
+    result.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     width = max(queries.measures["width"], candidates.measures["width"], 1)
@@ -68,17 +73,19 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> Dat
     tiles = tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks).unionByName(
         tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
     )
-    schema = "query_id long, vec_id long, score long"
+    schema = "query_id long, vec_id long, score long, excess binary"
     found = map_groups(tiles, ["query_block", "candidate_block"], partial(_search_tile, k), schema)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    excess = F.coalesce("excess", F.lit(_sortable(0)))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), excess.desc(), "vec_id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.selectExpr("query_id", "rank", "vec_id", "IF(excess IS NULL, score, NULL) AS score")
 
 
 def _usable(vectors: DataFrame) -> Pinned:
     vectors = vectors.select("vec_id", F.col("vector").cast("array<long>").alias("vector"))
     squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    usable = one_per_id(vectors, "vec_id", "vector").where(squared_norm < _LARGEST_SQUARED_NORM)
-    return pin(usable, "vectors", width="coalesce(max(size(vector)), 0)")
+    usable = one_per_id(vectors, "vec_id", "vector").withColumn("is_huge", squared_norm >= _HUGE_SQUARED_NORM)
+    return pin(usable.where("is_huge IS NOT NULL"), "vectors", width="coalesce(max(size(vector)), 0)")
 
 
 class _Vertical(NamedTuple):
@@ -106,13 +113,40 @@ class _Vertical(NamedTuple):
 
 def _search_tile(k: int, tile: pa.RecordBatch) -> Iterator[Columns]:
     tile = tile.sort_by("vec_id")
+    is_query, is_huge = (tile[name].to_numpy(zero_copy_only=False) for name in ("is_query", "is_huge"))
+    if is_huge.any():
+        yield from _best_without_overflow(tile.filter(is_query & is_huge), tile.filter(~is_query), k)
+        yield from _best_without_overflow(tile.filter(is_query & ~is_huge), tile.filter(~is_query & is_huge), k)
+        tile, is_query = tile.filter(~is_huge), is_query[~is_huge]
+    if not len(tile):
+        return
     vectors = _Vertical.of(tile["vec_id"].to_numpy(), tile["vector"])
-    is_query = tile["is_query"].to_numpy(zero_copy_only=False)
     queries, candidates = vectors.take(is_query), vectors.take(~is_query)
     for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         yield _best_candidates(queries.take(slice(first, first + _QUERIES_AT_ONCE)), candidates, k)
 
 
+def _sortable(number: int) -> bytes:
+    """Bytes that sort as the numbers do, wide enough for any inner product of longs."""
+    return (number + (1 << 159)).to_bytes(20)
+
+
+def _best_without_overflow(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Iterator[Columns]:
+    """Each strip's best by unbounded integers: ``score`` is the nearest long, and ``excess`` what lies beyond it."""
+    for first in range(0, len(candidates) if len(queries) else 0, _LONGEST_STRIP):
+        strip = candidates.slice(first, _LONGEST_STRIP).to_pylist()
+        columns = {"query_id": [], "vec_id": [], "score": [], "excess": []}
+        for query_id, vector in zip(queries["vec_id"].to_pylist(), (vector.as_py() for vector in queries["vector"])):
+            others = (other for other in strip if other["vec_id"] != query_id)
+            scored = ((-sum(map(mul, vector, other["vector"])), other["vec_id"]) for other in others)
+            for negated, vec_id in heapq.nsmallest(k, scored):
+                score = min(max(-negated, -(2**63)), 2**63 - 1)
+                excess = None if score == -negated else _sortable(-negated - score)
+                for column, value in zip(columns.values(), (query_id, vec_id, score, excess)):
+                    column.append(value)
+        yield columns
+
+
 def _best_candidates(queries: _Vertical, candidates: _Vertical, k: int) -> Columns:
     """Go through the candidates in strips of ascending ids. Short strips come first and raise the bars cheaply."""
     best = np.zeros((3, 0), np.int64)
@@ -128,7 +162,7 @@ def _best_candidates(queries: _Vertical, candidates: _Vertical, k: int) -> Colum
         places = ranges(1, runs(run_heads(best[0]))[1])
         bars[best[0, places == k]] = best[2, places == k]
         best, first = best[:, places <= k], end
-    return {"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]}
+    return {"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2], "excess": pa.nulls(best.shape[1])}
 
 
 def _above_bars(queries: _Vertical, strip: _Vertical, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ def brute_force(query_ids, rows: dict[int, list[int]], k: int) -> list[tuple]:
         scores = [(-sum(a * b for a, b in zip(rows[query], vector)), other) for other, vector in rows.items()]
         best = sorted(entry for entry in scores if entry[1] != query)[:k]
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best, start=1)]
-    return expected
+    return [(*row, score if -(2**63) <= score < 2**63 else None) for *row, score in expected]
 
 
 @pytest.mark.parametrize(("largest", "width"), [(1, 3), (100, 70), (300_000_000, 40)])
@@ -36,14 +36,22 @@ def test_matches_brute_force_with_ties_and_copies(spark, largest, width):
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
-    usable = {1: [1, 2], 2: [-3], 3: [], 4: [0, 5, 9]}
-    odd = [(4, [0, 5, 9]), (4, [0, 1]), (5, None), (6, [1, None]), (7, [2**62]), (None, [9, 9])]
+    usable = {1: [1, 2], 2: [-3], 3: [], 4: [0, 5, 9], 7: [2**62]}
+    odd = [(4, [0, 5, 9]), (4, [0, 1]), (5, None), (6, [1, None]), (None, [9, 9])]
     table = vectors(spark, [*usable.items(), *odd]).withColumn("score", F.lit("other"))
     assert_same_rows(top_inner_products(table, table, 5), brute_force(usable, usable, 5))
     assert top_inner_products(table, table.limit(0), 5).collect() == []
     assert top_inner_products(table.limit(0), table.limit(0), 5).collect() == []
 
 
+def test_huge_vectors_are_ranked_exactly_as_queries_and_as_candidates(spark):
+    rng = random.Random(2)
+    rows = {number: [rng.randint(-256, 256) for _ in range(3)] for number in range(60)}
+    rows |= {60: [4 * 10**9, 1, 0], 61: [4 * 10**9, 2, 0], 62: [4 * 10**9, 3, 0], 63: [-(2**63)] * 3, 64: [1, 0, 0]}
+    table = vectors(spark, rows.items())
+    assert sorted(map(tuple, top_inner_products(table, table, 5).collect())) == brute_force(rows, rows, 5)
+
+
 def test_quantising_rounds_down_and_voids_what_is_not_finite(spark):
     given = small_table(spark, [([0.5, -0.001, math.nan, -math.inf, None, 3e38],)], "embedding array<float>")
     assert given.select(quantise(F.col("embedding"), 256)).first()[0] == [128, -1, None, None, None, None]
