@@ -25,8 +25,8 @@ _POINT = ("longitude", "latitude")
 # Each GeoJSON form with its writer and its reader.
 _EXPORT_FORMS = {
     "features": (write_feature_lines, geojson.read_feature_lines),
-    "feature_collection": (write_feature_collection, geojson.read_documents),
-    "geometry_collection": (write_geometry_collection, geojson.read_documents),
+    "feature_collection": (write_feature_collection, geojson.read_collection_lines),
+    "geometry_collection": (write_geometry_collection, geojson.read_collection_lines),
 }
 
 

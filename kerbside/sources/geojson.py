@@ -155,9 +155,28 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     """The features in files of one Feature per line; ``feature_no`` runs on through the files by name."""
-    lines = spark.read.text(path).selectExpr(
+    return _line_features(_read_lines(spark, path))
+
+
+def read_collection_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The members of a collection as ``geojson_export`` lays it out, one per line, so that tasks share the file.
+
+    Each geometry of a GeometryCollection becomes a feature of its own, without id or properties.
+    """
+    lines = _read_lines(spark, path).where(~F.col("value").endswith("[") & (F.col("value") != "]}"))
+    member = F.ltrim("value", F.lit(","))
+    wrapped = F.concat(F.lit('{"type":"Feature","geometry":'), member, F.lit("}"))
+    feature = F.when(member.startswith('{"type":"Feature",'), member).otherwise(wrapped)
+    return _line_features(lines.withColumn("value", feature))
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS in_block", "value"
     )
+
+
+def _line_features(lines: DataFrame) -> DataFrame:
     numbered = number_rows(lines, ["file_path", "file_block_start"], ["in_block"], "line_no")
     documents = numbered.selectExpr("line_no - 1 AS feature_no", "value")
     return explode_features(documents, "value", position="in_line").drop("in_line")

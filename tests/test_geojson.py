@@ -103,6 +103,17 @@ def test_exports_are_valid_and_lose_nothing(spark, configure, tmp_path):
     assert_same_rows(read_back.select(shown), zones.select(shown), tolerance=0)
 
 
+def test_exported_collections_are_read_back_in_splits(spark, configure, tmp_path):
+    zones = as_zones(features_table(spark, EXPORTED))
+    geojson_export.write_feature_collection(zones, "zone_id", str(tmp_path / "features"))
+    geojson_export.write_geometry_collection(zones, "zone_id", str(tmp_path / "geometries"))
+    configure("spark.sql.files.maxPartitionBytes", "150")
+    for form, kept in {"features": ["feature_id", "name"], "geometries": []}.items():
+        read_back = as_zones(geojson.read_collection_lines(spark, str(tmp_path / form)))
+        shown = ["zone_id", "polygons", *kept]
+        assert_same_rows(read_back.select(shown), zones.select(shown), tolerance=0)
+
+
 def test_an_empty_collection_is_valid(spark, tmp_path):
     zones = as_zones(features_table(spark, EXPORTED))
     geojson_export.write_feature_collection(zones.limit(0), "zone_id", str(tmp_path / "empty"))
