@@ -1,7 +1,7 @@
 import random
 import re
 from fractions import Fraction
-from itertools import combinations, compress
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -78,12 +78,15 @@ def test_a_crowd_of_several_families_and_pairs_takes_few_comparisons(spark, monk
 def test_near_copies_are_linked_across_a_crowd_of_unlike_documents_with_their_passage(spark):
     rng, forest = random.Random(5), Forest(0.85)
     passage = prose(rng, 204)
-    holders = [f"{passage} {prose(rng, 150)}" for _ in range(30_000)]
-    # Only those holders are used that share a leaf with the passage, so that brute force stays affordable.
-    signatures = min_hashes(*shingle_sets(pa.array([passage, *holders]), 5), forest.signature_length)
-    agrees, starts = np.tile(signatures[1:] == signatures[0], 2), range(0, forest.signature_length, forest.min_depth)
-    in_leaf = np.any([agrees[:, start : start + forest.max_depth].all(axis=1) for start in starts], axis=0)
-    texts = [f"{passage} {prose(rng, 15)}", *compress(holders, in_leaf), f"{passage} {prose(rng, 15)}"]
+    first, last = (f"{passage} {prose(random.Random(seed), 15)}" for seed in (36, 37))
+    texts = [first, *(f"{passage} {prose(rng, 150)}" for _ in range(30_000)), last]
+    # Only the documents that stand around the pair in some tree are used, so that brute force stays affordable.
+    paths, around = np.tile(min_hashes(*shingle_sets(pa.array(texts), 5), forest.signature_length), 2), set()
+    for start in range(0, forest.signature_length, forest.min_depth):
+        order = np.lexsort(paths[:, start : start + forest.max_depth].T[::-1])
+        is_pair = np.isin(order, [0, len(texts) - 1])
+        around.update(order[np.convolve(is_pair, np.ones(2 * forest.region_size + 1), "same") > 0])
+    texts = [texts[number] for number in sorted(around)]
     expected = brute_force(texts, "0.85")
     assert [(number, root) for number, _, root in expected if number != root] == [(len(texts) - 1, 0)]
     assert_same_rows(near_duplicate_groups(documents(spark, texts), 0.85), expected)
