@@ -1,5 +1,7 @@
 """Joins of straight segments (``x1, y1, x2, y2``) with indexed zones."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from kerbside.spatial.points import with_zone_ids
 # Ends further than this many tolerances from the other's line make a crossing certain.
 _CLEARANCE = 1000
 
+# A task keeps an entry for each of its segments and each zone that the segment meets.
+SEGMENTS_PER_TASK = 40_000
+
 _SEGMENT, _EDGE = Segment.of(), Segment.of("edge_")
 
 
@@ -107,9 +112,11 @@ def _meetings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
     from_start, from_end = (_EDGE.side(end) for end in _SEGMENT)
     # A cut's place along the segment as a whole number, whose last bit tells whether the segment enters there.
     cut = f"2 * bigint({clamp_fraction(f'try_divide({from_start}, {from_start} - {from_end})')} * 1e18)"
-    # Merging equal segments also partitions by segment, so that their many contacts are combined without a shuffle
-    # and in generated code. Settling a segment within its row would spare this one, but is several times slower.
     distinct = segments.where(f"{_SEGMENT.extent} > 0").groupBy(*segments.columns).count()
+    # Partitioned by segment, the many contacts are combined without a shuffle and in generated code. They arise only
+    # after this shuffle, so Spark cannot tell from its size how many tasks they take.
+    tasks = max(math.ceil(segments.count() / SEGMENTS_PER_TASK), segments.sparkSession.sparkContext.defaultParallelism)
+    distinct = distinct.repartition(tasks, *segments.columns)
     carried = (f"IF(plain, NULL, {name}) AS {name}" if name in SEGMENT_COLUMNS else name for name in distinct.columns)
     return (
         index.join_edges(index.grid.cells_along(distinct, index.tolerance))
