@@ -1,24 +1,18 @@
 """Running array code in Spark tasks, on slices of bounded size and on groups that Spark has brought together."""
 
 import ctypes
-import io
 import sys
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
 from itertools import groupby
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.cluster.scratch import scratch_folder
-from kerbside.cluster.storage import join_path, locate
+from kerbside.cluster.shipping import ship_package
 from kerbside.llm.arrays import run_heads, runs
 
 SLICE_BYTES = 1 << 20
@@ -26,28 +20,6 @@ SLICE_BYTES = 1 << 20
 Columns = dict[str, object]
 Batches = Iterable[pa.RecordBatch]
 
-_supplied_contexts = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import Kerbside, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    # Otherwise it is already an archive that was submitted with the application.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        folder = scratch_folder(spark, "kerbside")
-        path = join_path(folder, f"{folder.rpartition('/')[2]}.zip")
-        system, location = locate(spark, path)
-        with closing(system.create(location)) as stream:
-            stream.write(content.getvalue())
-        context.addPyFile(system.makeQualified(location).toUri().toString())
-    _supplied_contexts.add(context)
-
 
 def _return_freed_memory() -> None:
     """A worker outlives its task, and while it idles the allocators would keep all that the task has freed."""
