@@ -40,3 +40,8 @@ def task_sizes(monkeypatch):
 def test_listing_crossings_takes_more_tasks_for_more_lines(lines, square, task_sizes):
     assert_same_rows(segments.join_crossing(lines, square), [(line, 0, False, False) for line in range(LINES)])
     assert max(task_sizes) < 2 * LINES_PER_TASK
+
+
+def test_counting_crossings_takes_more_tasks_for_more_lines(lines, square, task_sizes):
+    assert_same_rows(segments.count_crossings(lines.drop("id"), square), [(0, LINES, LINES)])
+    assert max(task_sizes) < 2 * LINES_PER_TASK
