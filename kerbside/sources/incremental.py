@@ -69,18 +69,24 @@ class AppendTable:
     def read_matching(self, batches: Collection[int], rows: DataFrame, keys: list[str]) -> DataFrame:
         """At least those rows of the batches that share their key, which fixes the month, with the given rows.
 
-        Most new rows fall in a month of their own. Only the late ones can match, so only their keys are
-        broadcast, and only the batches that hold their months are opened.
+        Most new rows fall in a month of which a few early rows at most are stored. Where the stored rows are the
+        fewer, they are all taken. So only the late rows' keys are broadcast, and only the batches that hold the new
+        rows' months are opened.
         """
         partitions = (f"{name}=*" for name in self.partition_by)
         folders = storage.glob_paths(self.spark, join_path(self._folder("*"), *partitions))
         held = {(_partition_value(folder, "batch"), _partition_value(folder, MONTH)) for folder in folders}
         stored = {month for batch, month in held if batch in batches}
-        late = rows.where(F.col(MONTH).isin(list(stored)))
-        months = rows_by_month(late) if stored else {}
+        months = rows_by_month(rows.where(F.col(MONTH).isin(list(stored)))) if stored else {}
         holding = {batch for batch, month in held if batch in batches and month in months}
         same_months = self.read(sorted(holding)).where(F.col(MONTH).isin(list(months)))
-        return narrow_to_keys(same_months, late, keys, sum(months.values()))
+        sizes = rows_by_month(same_months) if months else {}
+        past = [month for month, size in sizes.items() if size > months[month]]
+        if not past:
+            return same_months
+        is_past, late_rows = F.col(MONTH).isin(past), sum(months[month] for month in past)
+        matching = narrow_to_keys(same_months.where(is_past), rows.where(is_past), keys, late_rows)
+        return matching.unionByName(same_months.where(~is_past))
 
 
 @dataclass(frozen=True)
