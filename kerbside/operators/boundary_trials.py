@@ -3,19 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.cluster.scratch import pin
 from kerbside.functions.planar import polygon_area
 from kerbside.schemas import PICKUP
 from kerbside.sources import geojson
-from kerbside.spatial.index import ZoneIndex
-from kerbside.spatial.points import join_first_zone
+from kerbside.spatial.totals import first_zone_totals
 from kerbside.spatial.zones import BOROUGH_PRECEDENCE
 
-# Indexing a cell costs about as much as testing this many points.
-_TESTS_PER_CELL = 10
-
-_IS_COVERED = "size(zones[0].edges) = 0"
-
 
 def sound_zones(features: DataFrame) -> DataFrame:
     """The borough zones of those files, told apart by ``file_id``, in which no feature has a problem."""
@@ -32,28 +25,11 @@ def sound_zones(features: DataFrame) -> DataFrame:
 def upload_impact(features: DataFrame, rides: DataFrame) -> DataFrame:
     """Per sound file, stored ``pickup_borough`` and the ``new_borough`` that the file gives: rides and revenue.
 
-    Each file is a layer of one index. Files and rides both grow, so testing every covered pickup for every file would
-    take their product. A cell that a zone covers whole takes that cell's totals instead, and only the pickups in
-    cells on a file's boundaries are tested.
+    Files and rides both grow, so testing every covered pickup for every file would take their product. Each file is
+    instead a layer of zones that take the totals of whole runs of pickups.
     """
-    zones = pin(sound_zones(features), "uploaded-zones", area="sum(abs(area))", perimeter="4 * sum(sqrt(abs(area)))")
-    width = _cell_width(rides, zones.measures["area"], zones.measures["perimeter"])
-    index = ZoneIndex.build(zones.frame, None, "borough", BOROUGH_PRECEDENCE, cell_width=width, layers=["file_id"])
-    pickups = rides.selectExpr(*PICKUP, "pickup_borough", "1L AS rides", "taxi_revenue AS sum_taxi_revenue")
-    sums = [F.sum(name).alias(name) for name in ("rides", "sum_taxi_revenue")]
-
-    per_cell = pickups.groupBy(*map(F.expr, index.cell_of(PICKUP)), "pickup_borough").agg(*sums)
-    covered = index.where(_IS_COVERED).join_cells(per_cell).withColumn("new_borough", F.expr("zones[0].label"))
-    tested = join_first_zone(pickups, index.where(f"NOT {_IS_COVERED}"), PICKUP, "new_borough")
-    both = covered.unionByName(tested, allowMissingColumns=True)
-    return both.groupBy("file_id", "pickup_borough", "new_borough").agg(*sums)
-
-
-def _cell_width(rides: DataFrame, area: float | None, perimeter: float | None) -> float | None:
-    """The width at which the cells in the zones and the pickups in the cells on their boundaries cost least."""
-    spreads = (F.stddev_pop(degrees) for degrees in PICKUP)
-    count, x_spread, y_spread = rides.agg(F.count("*"), *spreads).first()
-    if not (area and x_spread and y_spread):
-        return None
-    density, zone_width = count / (12 * x_spread * y_spread), 4 * area / perimeter
-    return max((2 * _TESTS_PER_CELL * area / (density * perimeter)) ** (1 / 3), zone_width / 256)
+    zones = sound_zones(features)
+    totals = first_zone_totals(
+        rides, PICKUP, "pickup_borough", "taxi_revenue", zones, "file_id", "borough", BOROUGH_PRECEDENCE
+    )
+    return totals.toDF("file_id", "pickup_borough", "new_borough", "rides", "sum_taxi_revenue")
