@@ -10,15 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.cluster.scratch import pin
-from kerbside.llm.arrays import run_heads
+from kerbside.cluster.skew import join_lookup
+from kerbside.llm.arrays import runs
 from kerbside.llm.tasks import Batches, Columns, map_batches
 from kerbside.llm.words import text_bytes
 
-_PAIRS_AND_EDGES = "doc_id long, other_id long, in_crowd boolean, path binary"
+_PAIRS_AND_EDGES = "doc_id long, other_id long, crowd binary, path binary"
 
 
 def _as_matrix(values: pa.Array) -> np.ndarray:
@@ -30,11 +32,10 @@ def _as_matrix(values: pa.Array) -> np.ndarray:
 class Forest:
     """A forest with so many trees that two sets of the ``similarity`` miss each other with the chance ``miss_rate``.
 
-    A document's region in a tree is the shallowest node, at ``min_depth`` or below, that it shares with fewer than
-    ``region_size`` documents before it. Sparse regions thus stay shallow, and crowded ones go as deep as they must.
+    A document's region in a tree is its node at ``min_depth``. Up to ``region_size`` documents in it are all paired.
 
-    A node at ``min_depth`` with more than ``region_size`` documents is a crowd. Its regions leave pairs out, so it is
-    kept connected as a whole, which makes the ``miss_rate`` independent of how many documents share a passage.
+    A node with more is a crowd. It is kept connected as a whole without forming its pairs, which makes the
+    ``miss_rate`` independent of how many documents share a passage.
     """
 
     similarity: float
@@ -53,11 +54,11 @@ class Forest:
         return self.trees * self.min_depth
 
     def candidates(self, sketches: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` of the ``doc_id, signature`` that connect the similar ones, a few per document and tree.
+        """Pairs ``a, b`` of the ``doc_id, signature`` that connect the similar ones, directly or through others.
 
-        A document is paired with those of its region that may be similar. A crowd is connected by a chain instead of
-        all its pairs, however unlike the neighbours are, since similar members may stand far apart in it. Range
-        partitioning cuts such a crowd wherever it must.
+        The documents of a small node are paired if they may be similar. A crowd is connected as a whole, however unlike
+        its members are, by about one pair each, in however many trees they meet. Range partitioning cuts such a crowd
+        wherever it must.
         """
         paths = sketches.selectExpr("*", f"explode(sequence(0, {self.trees - 1})) AS tree").selectExpr(
             "doc_id",
@@ -69,54 +70,68 @@ class Forest:
         # The few leaves at both ends of each partition meet once more, for the pairs across its borders.
         edges = found.where("path IS NOT NULL").select("doc_id", "path").distinct().repartition(1)
         across = map_batches(edges.sortWithinPartitions("path", "doc_id"), self._pair_neighbours, _PAIRS_AND_EDGES)
-        pairs = found.unionByName(across).where("path IS NULL")
-        pairs = pairs.selectExpr("least(doc_id, other_id) AS a", "greatest(doc_id, other_id) AS b", "in_crowd")
-        pairs = pairs.groupBy("a", "b").agg(F.bool_or("in_crowd").alias("in_crowd"))
+        found = found.unionByName(pin(across, "border-neighbours").frame)
+        pairs = found.where("other_id IS NOT NULL")
+        pairs = pairs.selectExpr("least(doc_id, other_id) AS a", "greatest(doc_id, other_id) AS b").distinct()
         for end in "ab":
             pairs = pairs.join(sketches.select(F.col("doc_id").alias(end), F.col("signature").alias(f"of_{end}")), end)
-        return map_batches(pairs, self._agreeing, "a long, b long")
+        members = found.where("crowd IS NOT NULL").select("doc_id", "crowd")
+        return _with_crowds(map_batches(pairs, self._agreeing, "a long, b long"), members)
 
     def _pair_neighbours(self, batches: Batches) -> Iterator[Columns]:
-        """Pairs among sorted leaves, and, as rows with a path, the first and last leaves themselves."""
+        """Among sorted leaves: pairs, the members of each ``crowd`` and, with a ``path``, the leaves at both ends."""
 
-        def edge(leaves: pa.RecordBatch) -> Columns:
-            nulls = pa.nulls(len(leaves))
-            return {"doc_id": leaves["doc_id"], "other_id": nulls, "in_crowd": nulls, "path": leaves["path"]}
+        def rows(ids: pa.Array, **filled: pa.Array) -> Columns:
+            return {"doc_id": ids, **dict.fromkeys(["other_id", "crowd", "path"], pa.nulls(len(ids))), **filled}
 
         recent = None
         for batch in batches:
             if recent is None:
                 recent = batch.slice(0, 0)
             if len(recent) < self.region_size:
-                yield edge(batch[: self.region_size])
+                yield rows(batch["doc_id"][: self.region_size], path=batch["path"][: self.region_size])
             leaves = pa.concat_batches([recent, batch])
-            later, earlier, in_crowd = self._neighbours(_as_matrix(leaves["path"]), len(recent))
-            ids, nulls = leaves["doc_id"], pa.nulls(len(later))
-            yield {"doc_id": ids.take(later), "other_id": ids.take(earlier), "in_crowd": in_crowd, "path": nulls}
+            # The first two bytes of a path are the tree.
+            ids, nodes = leaves["doc_id"], pc.binary_slice(leaves["path"], 0, 2 + self.min_depth)
+            later, earlier, in_crowd = self._neighbours(_as_matrix(nodes), len(recent))
+            yield rows(ids.take(later), other_id=ids.take(earlier))
+            yield rows(ids.filter(in_crowd), crowd=nodes.filter(in_crowd))
             recent = leaves[-self.region_size :]
         if recent is not None:
-            yield edge(recent)
+            yield rows(recent["doc_id"], path=recent["path"])
 
-    def _neighbours(self, paths: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the leaves from ``known`` on: their places, their earlier partners', and which pairs chain a crowd."""
-        # common[back - 1, leaf] is the depth shared with the leaf so far back; the first two bytes are the tree.
-        common = np.full((self.region_size, len(paths)), -1)
+    def _neighbours(self, nodes: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of the leaves from ``known`` on and of their earlier partners, and whether each leaf is in a crowd."""
+        # shared[back - 1, leaf] says whether the leaf so far back is in the same node.
+        shared = np.zeros((self.region_size, len(nodes)), bool)
         for back in range(1, self.region_size + 1):
-            common[back - 1, back:] = np.logical_and.accumulate(paths[back:] == paths[:-back], axis=1).sum(axis=1) - 2
-        is_partner = common >= np.maximum(common[-1] + 1, self.min_depth)
-        is_partner[0] = common[0] >= self.min_depth
-        # A node shows itself as a crowd at its first surplus leaf, which therefore ties in all the leaves before it.
-        is_surplus = common[-1] >= self.min_depth
-        in_crowd = np.tile(is_surplus & run_heads(is_surplus), (self.region_size, 1))
-        in_crowd[0] = is_surplus
-        backs, later = np.nonzero((is_partner | in_crowd)[:, known:])
-        return later + known, later + known - backs - 1, in_crowd[backs, later + known]
+            shared[back - 1, back:] = (nodes[back:] == nodes[:-back]).all(axis=1)
+        _, sizes = runs(~shared[0])
+        in_crowd = np.repeat(sizes > self.region_size, sizes)
+        backs, later = np.nonzero((shared & ~in_crowd)[:, known:])
+        return later + known, later + known - backs - 1, in_crowd
 
     def _agreeing(self, batches: Batches) -> Iterator[Columns]:
-        """Keep the crowds' chains; drop other pairs that agree five standard deviations less than similar sets."""
+        """Drop the pairs that agree five standard deviations less than similar sets."""
         deviation = math.sqrt(self.similarity * (1 - self.similarity) / self.signature_length)
         least = self.similarity - 5 * deviation - 1 / self.signature_length
         for batch in batches:
-            agrees = (_as_matrix(batch["of_a"]) == _as_matrix(batch["of_b"])).mean(axis=1) >= least
-            kept = batch.filter(agrees | batch["in_crowd"].to_numpy(zero_copy_only=False))
+            kept = batch.filter((_as_matrix(batch["of_a"]) == _as_matrix(batch["of_b"])).mean(axis=1) >= least)
             yield {"a": kept["a"], "b": kept["b"]}
+
+
+def _with_crowds(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Few pairs ``a, b`` that connect just what the given pairs and the ``doc_id, crowd`` memberships connect.
+
+    A member is paired only with its leader, the smallest id in any of its crowds. The leader stands in for it in all
+    other links, most of which then coincide.
+    """
+    firsts = pin(members.groupBy("crowd").agg(F.min("doc_id").alias("a")), "crowd-firsts")
+    spokes = join_lookup(members, firsts.frame, ["crowd"], firsts.size_bytes).selectExpr("a", "doc_id AS b")
+    leaders = pin(spokes.groupBy("b").agg(F.min("a").alias("leader")), "leaders")
+    links = pairs.unionByName(spokes)
+    for end in "ab":
+        led = join_lookup(links, leaders.frame.toDF(end, "leader"), [end], leaders.size_bytes, "left")
+        links = led.withColumn(end, F.coalesce("leader", end)).drop("leader")
+    links = links.unionByName(leaders.frame.toDF("b", "a")).where("a <> b")
+    return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -110,3 +110,14 @@ def test_dropping_keeps_other_columns_and_one_row_per_id(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_a_crowd_of_near_copies_is_connected_by_about_one_pair_each(spark):
+    rng, forest = random.Random(6), Forest(0.8)
+    original = prose(rng, 120)
+    pairs = forest.candidates(sketches(spark, forest, [edited(rng, original, 1) for _ in range(2000)])).collect()
+    assert len(pairs) < 1.25 * 2000
+    reached = {0}
+    while further := {end for pair in pairs if reached.intersection(pair) for end in pair} - reached:
+        reached |= further
+    assert reached == set(range(2000))
