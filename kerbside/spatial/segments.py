@@ -103,8 +103,19 @@ def trace(segments: DataFrame, index: ZoneIndex, zones: str = "true") -> DataFra
     )
 
 
+def _deal_out(counted: DataFrame, rows: int) -> DataFrame:
+    """Add up the ``count`` of equal segments, in as many tasks as this number of ``rows`` needs.
+
+    The segments' many contacts are then combined in the same tasks, without a shuffle and in generated code. They
+    arise only after this shuffle, so Spark cannot tell from its size how many tasks they take.
+    """
+    keys = counted.drop("count").columns
+    tasks = max(math.ceil(rows / SEGMENTS_PER_TASK), counted.sparkSession.sparkContext.defaultParallelism)
+    return counted.repartition(tasks, *keys).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 def _meetings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
-    """One row per distinct segment and ``zone_id`` whose boundary it may meet, with the ``count`` of its copies.
+    """Each segment with each ``zone_id`` whose boundary it may meet, and the ``count`` of its copies per partition.
 
     Nearly all are ``plain``: the segment only cuts across edges, clear of their ends. It then crosses, and its first
     and last cut tell whether it ``starts_inside`` and ``ends_inside``. Only the others keep their coordinates.
@@ -112,12 +123,11 @@ def _meetings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
     from_start, from_end = (_EDGE.side(end) for end in _SEGMENT)
     # A cut's place along the segment as a whole number, whose last bit tells whether the segment enters there.
     cut = f"2 * bigint({clamp_fraction(f'try_divide({from_start}, {from_start} - {from_end})')} * 1e18)"
-    distinct = segments.where(f"{_SEGMENT.extent} > 0").groupBy(*segments.columns).count()
-    # Partitioned by segment, the many contacts are combined without a shuffle and in generated code. They arise only
-    # after this shuffle, so Spark cannot tell from its size how many tasks they take.
-    tasks = max(math.ceil(segments.count() / SEGMENTS_PER_TASK), segments.sparkSession.sparkContext.defaultParallelism)
-    distinct = distinct.repartition(tasks, *segments.columns)
-    carried = (f"IF(plain, NULL, {name}) AS {name}" if name in SEGMENT_COLUMNS else name for name in distinct.columns)
+    with_length = segments.where(f"{_SEGMENT.extent} > 0")
+    # Copies from different partitions stay apart, so that a very frequent segment does not end up in one task.
+    counted = with_length.selectExpr("*", "spark_partition_id() AS from_partition", "1L AS count")
+    distinct = _deal_out(counted, segments.count())
+    carried = (f"IF(plain, NULL, {name}) AS {name}" if name in SEGMENT_COLUMNS else name for name in segments.columns)
     return (
         index.join_edges(index.grid.cells_along(distinct, index.tolerance))
         .where(_straddle(-index.tolerance))
@@ -128,7 +138,7 @@ def _meetings(segments: DataFrame, index: ZoneIndex) -> DataFrame:
             F.expr("min(cut) % 2 = 0 AS starts_inside"),
             F.expr("max(cut) % 2 = 1 AS ends_inside"),
         )
-        .selectExpr(*carried, "zone_id", "plain", "starts_inside", "ends_inside")
+        .selectExpr(*carried, "count", "zone_id", "plain", "starts_inside", "ends_inside")
     )
 
 
@@ -157,6 +167,7 @@ def _settle(meetings: DataFrame, index: ZoneIndex) -> DataFrame:
     if not meetings.measures["open"]:
         return crossings
     pairs = meetings.frame.where("NOT plain").drop("plain", "starts_inside", "ends_inside")
+    pairs = _deal_out(pairs, meetings.measures["open"])
     traced = trace(pairs.withColumnRenamed("zone_id", "wanted"), index, "zone.zone_id = wanted")
     traced = traced.where("goes_inside AND goes_outside")
     for end, name in zip(_SEGMENT, ("starts_inside", "ends_inside")):

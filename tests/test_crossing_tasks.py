@@ -1,5 +1,7 @@
 """However many lines there are, a task that finds their crossings holds a bounded number of them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from kerbside.spatial import segments
 from kerbside.spatial.index import ZoneIndex
 from tests.builders import box, polygon, zones
 from tests.comparison import assert_same_rows
+from tests.test_execution_plans import plan_of
 
 LINES, LINES_PER_TASK = 3000, 100
 
@@ -45,3 +48,31 @@ def test_listing_crossings_takes_more_tasks_for_more_lines(lines, square, task_s
 def test_counting_crossings_takes_more_tasks_for_more_lines(lines, square, task_sizes):
     assert_same_rows(segments.count_crossings(lines.drop("id"), square), [(0, LINES, LINES)])
     assert max(task_sizes) < 2 * LINES_PER_TASK
+
+
+def tasks_after_shuffles_by_line(frame) -> list[int]:
+    return [int(tasks) for tasks in re.findall(r"hashpartitioning\(.*\bx1#.*, (\d+)\)", plan_of(frame))]
+
+
+def test_copies_are_counted_in_the_bounded_tasks_that_cross_them(spark, monkeypatch, lines, square):
+    monkeypatch.setattr(segments, "SEGMENTS_PER_TASK", LINES_PER_TASK)
+    tasks = max(LINES // LINES_PER_TASK, spark.sparkContext.defaultParallelism)
+    assert tasks_after_shuffles_by_line(segments._meetings(lines, square)) == [tasks]
+
+
+def test_tracing_takes_more_tasks_for_more_lines_from_a_corner(spark, monkeypatch, lines, square):
+    monkeypatch.setattr(segments, "SEGMENTS_PER_TASK", LINES_PER_TASK)
+    tasks = max(LINES // LINES_PER_TASK, spark.sparkContext.defaultParallelism)
+    counts = segments.count_crossings(lines.selectExpr("0D AS x1", "0D AS y1", "x2", "y1 AS y2"), square)
+    assert tasks_after_shuffles_by_line(counts) == [tasks]
+    assert_same_rows(counts, [(0, LINES, LINES)])
+
+
+@pytest.mark.parametrize("y1", [1.0, -1.0], ids=["through an edge", "through a corner"])
+def test_copies_in_many_partitions_all_count_and_do_not_meet_in_one_task(spark, square, y1):
+    copies = small_table(spark, [(-1.0, y1, 4.0, 4.0)] * 120, "x1 double, y1 double, x2 double, y2 double")
+    copies = copies.repartition(12)
+    assert_same_rows(segments.count_crossings(copies, square), [(0, 120, 0)])
+    assert_same_rows(segments.join_crossing(copies, square), [(0, False, True)] * 120)
+    by_task = segments._meetings(copies, square).groupBy(F.spark_partition_id()).sum("count")
+    assert max(size for _, size in by_task.collect()) <= 60
