monthly_load_merge: read a backlog once, not once per delivery

Symptom: Loading several months scanned both raw tables again for every month, and searched the archived months three times for each.
Evidence: On sf0.01 the load read 589,729 rows in 171 scans and 180 stages, for 20,038 raw rows. On sf0.1 it had read 3,821,548 rows after 6 of 13 loads when it passed the 1,500 MB allowed to the Spark driver, so larger sizes have no before figure.
Fix: New deliveries are archived in one pass, and the rows whose keys span deliveries are found in one more. Each delivery is still paired and committed by itself. A backlog with too many late keys to broadcast is halved until they fit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1324 -> 1161 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 11.64 -> 5.84 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 288 -> 71 MB; at 6 GB of input CPU 4481 -> 3892 s, shuffle 15.98 -> 15.98 GB, spill 0.00 -> 0.00 GB, read 68.30 -> 34.61 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 638 -> 151 MB; with hot keys, at 1 GB of input CPU 1278 -> 1150 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 11.60 -> 5.62 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 288 -> 71 MB.

@@ -88,6 +88,11 @@ def split_by_keys(
     return stored.join(hashes, same_hash, "semi"), stored.join(hashes, same_hash, "anti")
 
 
+def can_narrow(batch: DataFrame, batch_rows: int) -> bool:
+    """Whether a batch is small enough for ``narrow_to_keys`` to leave any stored rows out."""
+    return fits_broadcast(batch, batch_rows * _BYTES_PER_HASH)
+
+
 def narrow_to_keys(stored: DataFrame, batch: DataFrame, keys: list[str], batch_rows: int) -> DataFrame:
     """At least those stored rows that share their key with a batch."""
     return split_by_keys(stored, batch, keys, batch_rows)[0]

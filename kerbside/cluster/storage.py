@@ -89,6 +89,11 @@ def data_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(file for file in files if not file.rpartition("/")[2].startswith(("_", ".")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def first_line(spark: SparkSession, file: str) -> str | None:
     """The first line of a UTF-8 file; None if the file is empty."""
     system, location = locate(spark, file)

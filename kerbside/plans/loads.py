@@ -2,19 +2,19 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.cluster.concurrency import run_together
-from kerbside.cluster.copies import join_crowded
+from kerbside.cluster.copies import crowded_keys, join_crowded
+from kerbside.cluster.scratch import Pinned, pin, releasing_pins
+from kerbside.cluster.skew import can_narrow, narrow_to_keys, shuffle_partitions
 from kerbside.functions.clock import year_month
 from kerbside.operators import records
 from kerbside.operators.cleaning import DEFAULT_RULES, FARE_RULES, TRIP_RULES, ZONE_RULES, CleaningRules, clean
 from kerbside.schemas import INT, RIDE_FIELDS, RIDE_KEY, RIDES, TEXT, struct_of
 from kerbside.session import with_settings
-from kerbside.sources.incremental import MONTH, AppendTable
+from kerbside.sources.incremental import BATCH, MONTH, AppendTable, rows_by_month
 from kerbside.sources.tables import Store
 from kerbside.spatial.index import ZoneIndex
 
@@ -24,8 +24,13 @@ MERGED_DATASET = "rides_merged"
 STARTING_BATCH = -1
 
 _ARRIVALS = struct_of({**RIDE_FIELDS, "side": TEXT, MONTH: INT})
-# One or two tasks may parse a whole delivery. Small row groups let many tasks read it back to pair it.
-_ARCHIVE_SETTINGS = {"parquet.block.size": 4 * 1024 * 1024}
+_ARCHIVE_SETTINGS = {
+    # One or two tasks may parse a whole delivery. Small row groups let many tasks read it back to pair it.
+    "parquet.block.size": 4 * 1024 * 1024,
+    # A task keeps a file open for each delivery and month instead of sorting its rows. Small pages keep those light.
+    "spark.sql.maxConcurrentOutputFileWriters": 128,
+    "parquet.page.size": 128 * 1024,
+}
 
 
 def as_arrivals(
@@ -63,30 +68,62 @@ class GrowingRides:
 
     def load(self, delivery: int, arrivals: DataFrame) -> None:
         """Add the rides that a numbered delivery completes. Loading a delivery again changes nothing."""
-        self.load_all({delivery: arrivals})
+        self.load_all([delivery], arrivals.withColumn(BATCH, F.lit(delivery)))
 
-    def load_all(self, deliveries: dict[int, DataFrame]) -> None:
-        """Load a backlog in the given order. The deliveries are parsed together but committed one by one."""
-        loaded = set(self._rides.batches()) - {STARTING_BATCH}
-        pending = [delivery for delivery in deliveries if delivery not in loaded]
+    def load_all(self, deliveries: Sequence[int], arrivals: DataFrame) -> None:
+        """Load a backlog in the given order, from arrivals that name their delivery in the column ``batch``.
+
+        The deliveries are parsed and looked up together, but paired and committed one by one.
+        """
+        loaded = [batch for batch in self._rides.batches() if batch != STARTING_BATCH]
+        pending = [delivery for delivery in dict.fromkeys(deliveries) if delivery not in loaded]
         log.info("%d of %d deliveries are not loaded yet", len(pending), len(deliveries))
-        archiving = (partial(self._archive, delivery, deliveries[delivery]) for delivery in pending)
-        run_together(self._rides.spark, archiving)
-        for delivery in pending:
-            self._add_rides(delivery, loaded)
-            loaded.add(delivery)
-
-    def _archive(self, delivery: int, arrivals: DataFrame) -> None:
-        self._arrivals.write(delivery, with_settings(arrivals, _ARCHIVE_SETTINGS))
-
-    def _add_rides(self, delivery: int, loaded: set[int]) -> None:
-        new = self._arrivals.read([delivery])
-        earlier = self._arrivals.read_matching(loaded, new, RIDE_KEY)
+        if pending:
+            self._archive(pending, arrivals)
+            self._pair(pending, loaded)
+
+    def _archive(self, backlog: list[int], arrivals: DataFrame) -> None:
+        self._arrivals.write_all(backlog, with_settings(arrivals, _ARCHIVE_SETTINGS))
+
+    def _pair(self, backlog: list[int], loaded: list[int]) -> None:
+        """Add the rides of archived deliveries, searching the archive once for as many as one broadcast can serve."""
+        if len(backlog) == 1:
+            new = self._arrivals.read(backlog)
+            self._add_rides(backlog[0], new, self._arrivals.read_matching(loaded, new, RIDE_KEY))
+            return
+        strays = self._arrivals.read_strays(backlog, loaded).dropna(subset=RIDE_KEY)
+        late = rows_by_month(strays)
+        if can_narrow(strays, sum(late.values())):
+            matching = self._arrivals.numbered().read_matching(loaded + backlog, strays, RIDE_KEY, late)
+            with releasing_pins(self._rides.spark):
+                self._pair_in_turn(backlog, loaded, matching)
+        else:
+            half = len(backlog) // 2
+            self._pair(backlog[:half], loaded)
+            self._pair(backlog[half:], loaded + backlog[:half])
+
+    def _pair_in_turn(self, backlog: list[int], loaded: list[int], matching: DataFrame) -> None:
+        """``matching`` has all rows of the keys that a delivery of the backlog shares with any other delivery."""
+        counts = ", ".join(f"count_if({BATCH} = {delivery})" for delivery in backlog)
+        # Few of the searched rows match, so a file for each input split would be nearly empty.
+        shared = pin(matching.coalesce(shuffle_partitions(matching)), "shared-arrivals", counts=f"array({counts})")
+
+        def shared_of(deliveries: list[int]) -> DataFrame:
+            return shared.frame.where(F.col(BATCH).isin(deliveries)).drop(BATCH)
+
+        fares = self._arrivals.read(backlog).unionByName(shared_of(loaded)).where("side = 'fare'")
+        crowded = crowded_keys(clean(fares, self._rules, FARE_RULES), records.PAIRING_KEY)
+        for turn, (delivery, count) in enumerate(zip(backlog, shared.measures["counts"])):
+            earlier = narrow_to_keys(shared_of(loaded + backlog[:turn]), shared_of([delivery]), RIDE_KEY, count)
+            self._add_rides(delivery, self._arrivals.read([delivery]), earlier, crowded)
+
+    def _add_rides(self, delivery: int, new: DataFrame, earlier: DataFrame, crowded: Pinned | None = None) -> None:
         known = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         trips = known.where("side = 'trip'").selectExpr(*records.TRIP_COLUMNS, "is_new AS new_trip")
         fares = known.where("side = 'fare'").selectExpr(*records.FARE_COLUMNS, "is_new AS new_fare")
         sides = clean(trips, self._rules, TRIP_RULES + ZONE_RULES), clean(fares, self._rules, FARE_RULES)
-        added = self._rides.write(delivery, join_crowded(*sides, records.PAIRING_KEY).where("new_trip OR new_fare"))
+        pairs = join_crowded(*sides, records.PAIRING_KEY, crowded)
+        added = self._rides.write(delivery, pairs.where("new_trip OR new_fare"))
         log.info("Delivery %d added %d rides", delivery, added.rows)
 
 
@@ -105,4 +142,4 @@ def load_months(
     """Load raw tables one ``file_month`` at a time: the given months, or all in ascending order."""
     arrivals = as_arrivals(raw_trips, raw_fares, boroughs, carry=["file_month"])
     months = delivered_months(raw_trips, raw_fares) if months is None else months
-    table.load_all({month: arrivals.where(F.col("file_month") == month) for month in months})
+    table.load_all(months, arrivals.withColumnRenamed("file_month", BATCH))

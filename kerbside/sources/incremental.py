@@ -4,21 +4,25 @@ Each table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbside.cluster import storage
+from kerbside.cluster.concurrency import run_together
 from kerbside.cluster.skew import narrow_to_keys
 from kerbside.cluster.storage import join_path
 from kerbside.sources.tables import batch_folder, committed_batches, small_table
 
 # Partition column, such as 201307, that lets a batch read and rewrite only the months it touches.
 MONTH = "year_month"
+BATCH = "batch"
 
 
 class Written(NamedTuple):
@@ -48,6 +52,17 @@ class AppendTable:
     def _folder(self, batch: int | str) -> str:
         return batch_folder(self.path, batch)
 
+    def _month_folders(self, batches: Collection[int]) -> dict[str, tuple[int, int]]:
+        """The innermost folders of the batches, each with its batch and month."""
+        partitions = (f"{name}=*" for name in self.partition_by)
+        folders = storage.glob_paths(self.spark, join_path(self._folder("*"), *partitions))
+        held = {folder: (_partition_value(folder, BATCH), _partition_value(folder, MONTH)) for folder in folders}
+        return {folder: (batch, month) for folder, (batch, month) in held.items() if batch in batches}
+
+    def numbered(self) -> "AppendTable":
+        """The same table, to be read with each row's ``batch`` as a further column."""
+        return replace(self, schema=StructType([*self.schema, StructField(BATCH, LongType())]))
+
     def batches(self) -> list[int]:
         """The batches that were written to the end."""
         return committed_batches(self.spark, self.path)
@@ -55,6 +70,27 @@ class AppendTable:
     def write(self, batch: int, rows: DataFrame) -> Written:
         return _write(rows, self.schema, self._folder(batch), self.partition_by)
 
+    def write_all(self, batches: Sequence[int], rows: DataFrame) -> None:
+        """Write the given batches of rows that name their ``batch``. All new batches share one pass over the rows.
+
+        A batch that has a folder already is written by itself, which leaves nothing of the earlier attempt.
+        """
+        new = [batch for batch in batches if not storage.exists(self.spark, self._folder(batch))]
+        together = new if len(new) > 1 else []
+        alone = [batch for batch in batches if batch not in together]
+        writes = [partial(self.write, batch, rows.where(F.col(BATCH) == batch)) for batch in alone]
+        if together:
+            writes.append(partial(self._write_new, together, rows))
+        run_together(self.spark, writes)
+
+    def _write_new(self, batches: list[int], rows: DataFrame) -> None:
+        chosen = rows.where(F.col(BATCH).isin(batches)).select(BATCH, *self.schema.names)
+        # Unlike an append, a dynamic overwrite never commits the files that a killed job left behind.
+        writer = chosen.write.partitionBy(BATCH, *self.partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+        for batch in batches:
+            storage.touch(self.spark, join_path(self._folder(batch), storage.SUCCESS_MARKER))
+
     def read(self, batches: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all finished ones."""
         folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
@@ -66,26 +102,44 @@ class AppendTable:
     def batches_before(self, batch: int) -> list[int]:
         return [earlier for earlier in self.batches() if earlier < batch]
 
-    def read_matching(self, batches: Collection[int], rows: DataFrame, keys: list[str]) -> DataFrame:
+    def read_strays(self, batches: Collection[int], earlier: Collection[int]) -> DataFrame:
+        """The rows that came apart from the bulk of their month, where they or that bulk came in one of the batches.
+
+        A key fixes its month, and only one batch holds a month's bulk. So every key that one of the batches shares
+        with another, or with an earlier one, is the key of a stray.
+        """
+        sizes = Counter()
+        for folder, (batch, month) in self._month_folders({*batches, *earlier}).items():
+            sizes[batch, month] += storage.folder_bytes(self.spark, folder)
+        bulk = {month: batch for batch, month in sorted(sizes, key=sizes.get)}
+        apart = [(batch, month) for batch, month in sizes if batch != bulk[month]]
+        apart = [(batch, month) for batch, month in apart if batch in batches or bulk[month] in batches]
+        rows = self.numbered().read(sorted({batch for batch, _ in apart}))
+        return rows.where(F.concat_ws("/", BATCH, MONTH).isin([f"{batch}/{month}" for batch, month in apart]))
+
+    def read_matching(
+        self, batches: Collection[int], rows: DataFrame, keys: list[str], late: dict[int, int] | None = None
+    ) -> DataFrame:
         """At least those rows of the batches that share their key, which fixes the month, with the given rows.
 
         Most new rows fall in a month of which a few early rows at most are stored. Where the stored rows are the
         fewer, they are all taken. So only the late rows' keys are broadcast, and only the batches that hold the new
-        rows' months are opened.
+        rows' months are opened. If all the rows are known to be late, their ``rows_by_month`` as ``late`` spares
+        counting both sides.
         """
-        partitions = (f"{name}=*" for name in self.partition_by)
-        folders = storage.glob_paths(self.spark, join_path(self._folder("*"), *partitions))
-        held = {(_partition_value(folder, "batch"), _partition_value(folder, MONTH)) for folder in folders}
-        stored = {month for batch, month in held if batch in batches}
-        months = rows_by_month(rows.where(F.col(MONTH).isin(list(stored)))) if stored else {}
-        holding = {batch for batch, month in held if batch in batches and month in months}
+        held = set(self._month_folders(batches).values())
+        months = late
+        if months is None:
+            stored = {month for _, month in held}
+            months = rows_by_month(rows.where(F.col(MONTH).isin(list(stored)))) if stored else {}
+        holding = {batch for batch, month in held if month in months}
         same_months = self.read(sorted(holding)).where(F.col(MONTH).isin(list(months)))
-        sizes = rows_by_month(same_months) if months else {}
-        past = [month for month, size in sizes.items() if size > months[month]]
-        if not past:
+        if late is None and months:
+            late = {month: months[month] for month, size in rows_by_month(same_months).items() if size > months[month]}
+        if not late:
             return same_months
-        is_past, late_rows = F.col(MONTH).isin(past), sum(months[month] for month in past)
-        matching = narrow_to_keys(same_months.where(is_past), rows.where(is_past), keys, late_rows)
+        is_past = F.col(MONTH).isin(list(late))
+        matching = narrow_to_keys(same_months.where(is_past), rows.where(is_past), keys, sum(late.values()))
         return matching.unionByName(same_months.where(~is_past))
 
 
