@@ -16,6 +16,7 @@ from kerbside.spatial.index import ZoneIndex
 from tests import builders
 from tests.builders import CITY, collection, raw_fare, raw_fares, raw_trip, raw_trips, ride, rides, write_csv
 from tests.comparison import assert_same_rows, rows_of
+from tests.counters import bytes_read
 
 
 class Stopped(Exception):
@@ -56,6 +57,25 @@ def test_ingest_without_cleaning(store, tmp_path):
     assert store.rides().count() == 3
 
 
+def deliver_many_trips(root: Path) -> int:
+    """Sound files with null keys, a key twice on each side, and a ride without passengers. Returns the trips' bytes."""
+    keys = [{}, {}, {"medallion": None}, {"pickup_datetime": None}, {"medallion": "M2"}]
+    unpaid = [raw_trip(medallion=f"unpaid{number}") for number in range(20_000)]
+    trips = [raw_trip(**key) for key in keys[:-1]] + [raw_trip(passenger_count="0", **keys[-1])]
+    write_csv(root / "trip_data_1.csv", trips + unpaid)
+    write_csv(root / "trip_fare_1.csv", [raw_fare(**key) for key in keys], separator=", ")
+    (root / ingest.BOUNDARY_FILE).write_text(json.dumps(collection(*CITY)))
+    return (root / "trip_data_1.csv").stat().st_size
+
+
+def test_ingest_reads_sound_trip_files_once_to_check_and_once_to_load_them(store, tmp_path):
+    trip_bytes = deliver_many_trips(tmp_path)
+    assert bytes_read(store.spark, lambda: ingest.run_ingest(store)) // trip_bytes == 2
+    assert_same_rows(store.rides().select("medallion"), [("M1",)] * 4)
+    damaged = store.read(ingest.DAMAGED_DATASET)
+    assert damaged.columns == ["file_name", "line_class", "line_text"] and damaged.isEmpty()
+
+
 @pytest.mark.parametrize(("kept", "missing"), [({"borough": "x"}, "boroughCode"), ({"boroughCode": 9}, "borough")])
 def test_ingest_names_the_feature_that_lacks_a_property(store, tmp_path, kept, missing):
     deliver_files(tmp_path, [*CITY, CITY[0] | {"properties": kept}])
