@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from kerbside import cli
+from kerbside.cluster import copies
 from kerbside.operators.cleaning import clean
 from kerbside.operators.records import build_rides
 from kerbside.plans import accounting, full_run, ingest, loads
@@ -17,6 +18,7 @@ from tests import builders
 from tests.builders import CITY, collection, raw_fare, raw_fares, raw_trip, raw_trips, ride, rides, write_csv
 from tests.comparison import assert_same_rows, rows_of
 from tests.counters import bytes_read
+from tests.test_execution_plans import plan_of
 
 
 class Stopped(Exception):
@@ -76,6 +78,26 @@ def test_ingest_reads_sound_trip_files_once_to_check_and_once_to_load_them(store
     assert damaged.columns == ["file_name", "line_class", "line_text"] and damaged.isEmpty()
 
 
+def test_ingest_splits_only_sampled_lines_to_find_crowded_keys_but_pairs_all(store, tmp_path, monkeypatch):
+    # Empty and unreadable keys that are made up for the test.
+    keys = [{}, {"medallion": None}, {"pickup_datetime": "soon"}]
+    trips = [raw_trip(**key) for key in keys] * 2 + [raw_trip(medallion="M2", passenger_count="0")]
+    write_csv(tmp_path / "trip_data_1.csv", trips)
+    write_csv(tmp_path / "trip_fare_1.csv", [raw_fare(**key) for key in keys] * 400 + [raw_fare(medallion="M2")])
+    (tmp_path / ingest.BOUNDARY_FILE).write_text(json.dumps(collection(*CITY)))
+    searches, pin = {}, copies.pin
+
+    def recorded(search, purpose):
+        return searches.setdefault(plan_of(search, "simple"), pin(search, purpose))
+
+    monkeypatch.setattr(copies, "pin", recorded)
+    assert_same_rows(ingest.run_ingest(store, rules=None).groupBy("medallion").count(), [("M1", 800), ("M2", 1)])
+    [(plan, crowded)] = searches.items()
+    after_sampling, before_sampling = plan.split("Sample ")
+    assert "split(" in after_sampling and "split(" not in before_sampling
+    assert crowded.rows == 1 and crowded.frame.first().parts > 3
+
+
 @pytest.mark.parametrize(("kept", "missing"), [({"borough": "x"}, "boroughCode"), ({"boroughCode": 9}, "borough")])
 def test_ingest_names_the_feature_that_lacks_a_property(store, tmp_path, kept, missing):
     deliver_files(tmp_path, [*CITY, CITY[0] | {"properties": kept}])
